@@ -32,6 +32,23 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write into one folder per value, in few files of moderate size.
+
+    A rebalance splits a large value over many tasks. It would leave all folders of a small frame
+    to one task, though, and opening files is most of the work then.
+    """
+    if fits_broadcast(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Write Parquet to a new folder and return the number of rows, counted on the way."""
     observation = Observation()

@@ -1,61 +1,66 @@
 """Strict reading of JSON text that may be cut off, mistyped or not JSON at all.
 
-A text is usable only if all of it is one JSON object. Spark's path functions are more lenient
-(they accept single quotes and ignore what follows the first value), so texts are parsed into
-variants here. An object that repeats a key is ambiguous and counts as malformed.
+A text is usable only if all of it is one JSON object. Spark's fastest JSON functions are more
+lenient in three ways: they accept single quotes, they accept raw control characters, and they
+ignore whatever follows the first value. They are used only where that cannot matter.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-PARSED = "_parsed"
+# No single quote, no control character, and the only closing brace at the very end.
+_PLAIN = r"\A[^'}\x00-\x1f]*+\}\z"
 
-# The text is parsed as the first item of a two-item array. The second item is this marker only if
-# the text was exactly one value.
-_END_MARKER = "end of payload"
-_IS_COMPLETE = f"try_variant_get({PARSED}, '$[1]', 'string') = '{_END_MARKER}'"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed_text",
+}
 
 
-def with_parsed_json(rows: DataFrame, text: str) -> DataFrame:
-    """Add the column ``PARSED``, which the other functions of this module read.
+def is_json_object(text: str) -> Column:
+    """Whether the text is one complete JSON object; never null."""
+    parses = F.json_object_keys(text).isNotNull()
+    return F.when(F.col(text).rlike(_PLAIN), parses).otherwise(_is_strictly_one_object(text))
+
+
+def json_properties(text: str, *names: str) -> Column:
+    """A generator of top-level properties as text: null if absent or null or in malformed JSON.
 
-    The value comes out of a generator. Filters cannot be pushed through one, so each text is
-    parsed once, however many of its fields are tested.
+    Filters cannot be pushed through a generator, so each text is parsed once, however many of its
+    properties are tested.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
-    return rows.withColumn(PARSED, F.explode(F.array(F.try_parse_json(wrapped))))
+    can_trust_parser = F.col(text).rlike(_PLAIN) | _is_strictly_one_object(text)
+    return F.json_tuple(F.when(can_trust_parser, F.col(text)), *names)
 
 
-def is_json_object(text: str) -> Column:
-    """Whether the parsed text is one complete JSON object; never null."""
-    return F.coalesce(F.expr(_IS_COMPLETE) & F.col(text).rlike(r"^\s*\{"), F.lit(False))
-
-
-def property_text(name: str) -> Column:
-    """A top-level property as text; '' if it is absent or null or the JSON is malformed."""
-    value = f"try_variant_get({PARSED}, '$[0].{name}', 'string')"
-    return F.expr(f"coalesce(CASE WHEN {_IS_COMPLETE} THEN {value} END, '')")
-
-
-def typed_fields(schema: StructType) -> list[Column]:
-    """One column per field of ``schema``. A missing field or one of another JSON type is null."""
-    return [
-        F.expr(f"{_typed(f'$[0].{field.name}', field.dataType)} AS `{field.name}`")
-        for field in schema
-    ]
-
-
-def _typed(path: str, data_type: DataType) -> str:
-    found_type = f"schema_of_variant(try_variant_get({PARSED}, '{path}'))"
-    if isinstance(data_type, StructType):
-        members = ", ".join(
-            f"'{field.name}', {_typed(f'{path}.{field.name}', field.dataType)}"
-            for field in data_type
-        )
-        return f"CASE WHEN startswith({found_type}, 'OBJECT') THEN named_struct({members}) END"
-    wanted = data_type.simpleString().upper()
-    value = f"try_variant_get({PARSED}, '{path}', '{wanted}')"
-    return f"CASE WHEN {found_type} = '{wanted}' THEN {value} END"
+def with_json_record(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
+    """Add the text as a struct of ``schema``, null unless it is one complete JSON object.
+
+    A missing field is null, and so is a number, boolean or struct of another JSON type.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}')),
+        f"items array<{schema.simpleString()}>, ended boolean, flawed_text string",
+        _STRICT,
+    )
+    is_flawless = F.expr("_json.flawed_text IS NULL AND _json.ended AND size(_json.items) = 1")
+    # Spark reports a mistyped field as it does broken JSON; a second look tells them apart.
+    record = F.when(is_flawless | _is_strictly_one_object(text), F.get("_json.items", 0))
+    parsed_once = rows.withColumn("_json", F.explode(F.array(envelope)))
+    return parsed_once.withColumn(name, record).drop("_json")
+
+
+def json_string(variant: Column) -> Column:
+    """A variant's text if it holds a JSON string, else null."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+
+
+def _is_strictly_one_object(text: str) -> Column:
+    """Parses the text as an array's first item; the marker comes second only if it was one value."""
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":true}]'))
+    items = F.from_json(wrapped, "array<struct<_marker: boolean>>", _STRICT)
+    return items.eqNullSafe(F.expr("array(struct(NULL AS _marker), struct(true AS _marker))"))

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from telemetry_marts.functions.values import ColumnOrName, as_column
 
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 # The span of 64-bit nanosecond timestamps (years 1677 to 2262), in epoch milliseconds. Listings
 # hold larger values only by mistake, for instance microseconds.
@@ -37,7 +40,7 @@ def ms_in(unit: timedelta, milliseconds: ColumnOrName) -> Column:
 
 def time_between(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
     """The fractional number of ``unit`` from one timestamp to another."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / (unit / timedelta(microseconds=1))
+    return (F.unix_micros(end) - F.unix_micros(start)) / (unit / MICROSECOND)
 
 
 def slot_number(time: ColumnOrName, width: timedelta) -> Column:
@@ -51,16 +54,18 @@ def slot_start(number: ColumnOrName, width: timedelta) -> Column:
 
 
 def utc_hour(time: ColumnOrName) -> Column:
+    """The start of the UTC hour that holds a time."""
     return slot_start(slot_number(time, HOUR), HOUR)
 
 
 def utc_day(time: ColumnOrName) -> Column:
+    """The UTC date of a time."""
     return F.date_from_unix_date(slot_number(time, DAY))
 
 
-def week_of(day: ColumnOrName) -> Column:
-    """The Monday on or before a date."""
-    return F.trunc(day, "week")
+def utc_week(time: ColumnOrName) -> Column:
+    """The Monday on or before the UTC date of a time."""
+    return F.trunc(utc_day(time), "week")
 
 
 def midnight(day: ColumnOrName) -> Column:
@@ -69,7 +74,7 @@ def midnight(day: ColumnOrName) -> Column:
 
 
 def _whole_seconds(width: timedelta) -> int:
-    seconds, rest = divmod(width, timedelta(seconds=1))
+    seconds, rest = divmod(width, SECOND)
     if seconds < 1 or rest:
         raise ValueError(f"A slot must be a positive number of whole seconds, got {width}")
     return seconds

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import cached
-from telemetry_marts.functions.times import utc_day, week_of
+from telemetry_marts.functions.times import utc_week
 from telemetry_marts.incremental.deliveries import split_evenly
 from telemetry_marts.layers.bronze import flatten_runs
 from telemetry_marts.operators.grouping import greatest_per_key
-from telemetry_marts.session import scratch_path
-from telemetry_marts.sinks.merging import append_unseen, merge
+from telemetry_marts.session import run_together, scratch_path
+from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source, read_feed
 from telemetry_marts.sources.listings import JOB_RUNS
@@ -24,10 +23,11 @@ PRECEDENCE = ("polled_at", "line_id", "duration_ms", "result_state", "life_cycle
 def run_versions(entries: DataFrame) -> DataFrame:
     """Typed entries of the run listing as rows of the runs table."""
     flat = flatten_runs(entries, "polled_at", "line_id")
-    return flat.withColumn("start_week", week_of(utc_day("start_time")))
+    return flat.withColumn("start_week", utc_week("start_time"))
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
+    """Of each run's versions, the one that takes precedence."""
     return greatest_per_key(versions, ["run_id"], PRECEDENCE)
 
 
@@ -40,7 +40,7 @@ class CurrentRuns:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.runs = SavedTable(spark, f"{root}/runs", "start_week")
-        self.quarantine = SavedTable(spark, f"{root}/quarantine")
+        self.quarantine = SavedTable(spark, f"{root}/quarantine", "poll_week")
 
     def merge_snapshot(self, listing: DataFrame) -> None:
         """Merge a full run listing, usually to start the table."""
@@ -51,14 +51,19 @@ class CurrentRuns:
 
     def merge_polls(self, lines: DataFrame) -> None:
         """Insert new runs and update known ones; unusable lines go to the quarantine."""
-        append_unseen(self.quarantine, JOB_RUNS.rejects(lines), ["line_id"])
-        with cached(run_versions(JOB_RUNS.entries(lines))) as versions:
-            self.merge_versions(versions)
+        rejects = JOB_RUNS.rejects(lines).withColumn("poll_week", utc_week("polled_at"))
+        run_together(
+            lines.sparkSession,
+            lambda: merge(self.quarantine, rejects, lambda both: both.distinct()),
+            lambda: self.merge_versions(run_versions(JOB_RUNS.entries(lines))),
+        )
 
     def merge_versions(self, versions: DataFrame, batch: Batch | None = None) -> None:
+        """Merge rows of :func:`run_versions`."""
         merge(self.runs, versions, current_versions, batch, keys=["run_id"])
 
     def read(self) -> DataFrame:
+        """One row per run, wholly from its current version."""
         return self.runs.read()
 
 

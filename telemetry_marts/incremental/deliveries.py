@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_marts.functions.values import flag
+
 # Per feed, the column that tells when a row reached the collector.
 ARRIVAL_COLUMNS = {
     "raw_diagnostics": "time_received",
@@ -16,21 +18,31 @@ ARRIVAL_COLUMNS = {
 }
 
 
-def split_at(rows: DataFrame, arrival: str, cuts: Sequence[Any]) -> list[DataFrame]:
+def split_at(rows: DataFrame, feed: str, cuts: Sequence[Column | datetime]) -> list[DataFrame]:
     """One delivery of the rows before each ascending cut, and a last one with all the others."""
+    arrival = F.col(ARRIVAL_COLUMNS[feed])
     deliveries, left = [], rows
     for cut in cuts:
-        deliveries.append(left.where(F.col(arrival) < cut))
-        left = rows.where((F.col(arrival) >= cut) | F.isnull(arrival))
+        deliveries.append(left.where(arrival < cut))
+        left = rows.where((arrival >= cut) | arrival.isNull())
     return [*deliveries, left]
 
 
 def split_evenly(rows: DataFrame, feed: str, parts: int) -> list[DataFrame]:
     """``parts`` deliveries of about equal size, in the order in which the feed's rows arrived."""
+    return split_at(rows, feed, _even_cuts(rows, feed, parts))
+
+
+def delivery_number(rows: DataFrame, feed: str, parts: int) -> Column:
+    """Which delivery of :func:`split_evenly` holds a row, counted from 0."""
+    arrival = F.col(ARRIVAL_COLUMNS[feed])
+    return sum((1 - flag(arrival < cut) for cut in _even_cuts(rows, feed, parts)), F.lit(0))
+
+
+def _even_cuts(rows: DataFrame, feed: str, parts: int) -> list[Column]:
     if parts < 1:
         raise ValueError(f"There must be at least one delivery, got {parts}")
     arrival = ARRIVAL_COLUMNS[feed]
     shares = [part / parts for part in range(1, parts + 1)]
     (ends,) = rows.agg(F.percentile_approx(F.col(arrival).cast("bigint"), shares, 100)).first()
-    arrival_type = rows.schema[arrival].dataType
-    return split_at(rows, arrival, [F.lit(end).cast(arrival_type) for end in (ends or [])[:-1]])
+    return [F.lit(end).cast(rows.schema[arrival].dataType) for end in (ends or [])[:-1]]

@@ -58,7 +58,7 @@ def query_history_incremental(
     history = RollingQueryHistory(spark, scratch_path(spark, "query-history"))
     loads = [settings.days_earlier(back) for back in reversed(range(days))]
     statements = read_feed(spark, source, "raw_query_history")
-    deliveries = split_at(statements, "end_time", [load.as_of for load in loads[:-1]])
+    deliveries = split_at(statements, "raw_query_history", [load.as_of for load in loads[:-1]])
     for delivery, load in zip(deliveries, loads):
         history.load(delivery, load)
     history.load(deliveries[-1], settings)

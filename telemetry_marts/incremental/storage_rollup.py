@@ -51,7 +51,7 @@ def monitor_storage_incremental(
     rollup = DailyStorageRollup(spark, scratch_path(spark, "storage-rollup"))
     cuts = [settings.days_earlier(back).as_of for back in (2, 1)]
     log = read_feed(spark, source, "raw_diagnostics")
-    backlog, one_day, newest = split_at(log, "time_received", cuts)
+    backlog, one_day, newest = split_at(log, "raw_diagnostics", cuts)
     rollup.apply(backlog, Batch("backlog"))
     rollup.apply(one_day, Batch("one day"))
     rollup.apply(one_day, Batch("one day"))

@@ -4,12 +4,13 @@ Two things are learned from the messages themselves:
 
 * Which words of a line are variable. Among different lines of equal length, the fixed words of a
   template recur at their position about equally often, and its variable words far less often.
-* Which lines state a cause. Such a line opens some message; the frames of a trace never do.
+* Which lines state a cause. Such a line opens most of the messages that have it; the frames of a
+  trace hardly ever do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import materialize, union_by_name
@@ -22,6 +23,9 @@ from telemetry_marts.sources.feeds import Source, read_feed
 
 WILDCARD = "<*>"
 
+# The quotes, brackets and punctuation around a variable word stay, to keep templates readable.
+_WRAPPED_WORD = r"""\A(['"(\[]*+)(?s:.*[^'")\]:,;])?(['")\]:,;]*+)\z"""
+
 # A word is variable if the typical word of its line recurs at least this many times as often.
 RARITY = 3
 
@@ -61,19 +65,28 @@ def error_template_mining(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def with_templates(messages: DataFrame, text: str) -> DataFrame:
-    """Add the learned ``template`` to rows with distinct, non-null texts; a blank text gets ''."""
-    keyed = messages.withColumn("message_key", F.sha1(text))
-    all_lines = F.array_remove(F.transform(F.split(F.lower(text), "\n"), collapse_space), "")
-    lines = keyed.select("message_key", F.posexplode(all_lines).alias("line_no", "line"))
-    lines = lines.withColumn("line_key", F.sha1("line"))
-
-    line_templates = _line_templates(lines.select("line_key", "line").distinct())
+    """Add the learned ``template`` to rows with distinct, non-null texts; '' if it has no cause."""
+    keyed = messages.withColumn("message_key", _digest(text))
+    all_lines = F.posexplode(F.split(F.lower(text), "\n")).alias("line_no", "line")
+    lines = materialize(
+        keyed.select("message_key", all_lines)
+        .withColumn("line", collapse_space("line"))
+        .where("line != ''")
+        .withColumn("line_key", _digest("line"))
+    )
+    line_templates = materialize(_line_templates(lines.select("line_key", "line").distinct()))
+    first_line_no = F.min("line_no").over(Window.partitionBy("message_key"))
     parts = materialize(
         lookup_join(lines, line_templates, ["line_key"], spread_by="message_key")
         .groupBy("message_key", "line_template")
         .agg(F.min("line_no").alias("line_no"))
+        .withColumn("opens", F.col("line_no") == first_line_no)
+    )
+    causes = (
+        parts.groupBy("line_template")
+        .agg(F.expr("2 * count_if(opens) >= count(*) AS is_cause"))
+        .where("is_cause")
     )
-    causes = parts.where("line_no = 0").select("line_template").distinct()
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_template")))
     templates = (
         lookup_join(parts, causes, ["line_template"], spread_by="message_key")
@@ -86,24 +99,29 @@ def with_templates(messages: DataFrame, text: str) -> DataFrame:
 def _line_templates(lines: DataFrame) -> DataFrame:
     """Per distinct line, its words with the variable ones replaced."""
     slot = ("word_count", "position", "word")
-    words = materialize(
-        lines.withColumn("words", F.split("line", " ")).selectExpr(
-            "line_key", "size(words) AS word_count", "posexplode(words) AS (position, word)"
-        )
+    words = lines.withColumn("words", F.split("line", " ")).withColumn("word_count", F.size("words"))
+    words = words.select("line_key", "word_count", F.posexplode("words").alias("position", "word"))
+    recurring = materialize(
+        words.groupBy(*slot).agg(F.count("*").alias("support")).where("support > 1")
     )
-    support = words.groupBy(*slot).agg(F.count("*").alias("support"))
+
+    def masked(word: Column) -> Column:
+        is_fixed = word["support"] * RARITY > F.col("typical")
+        variable = F.regexp_replace(word["word"], _WRAPPED_WORD, f"$1{WILDCARD}$2")
+        return F.when(is_fixed, word["word"]).otherwise(variable)
+
     median_support = F.expr("sort_array(words.support)[int(size(words) div 2)]")
-    masked = F.transform(
-        "words",
-        lambda word: F.when(word["support"] * RARITY > F.col("typical"), word["word"]).otherwise(
-            WILDCARD
-        ),
-    )
     return (
-        lookup_join(words, support, slot, spread_by="line_key")
+        lookup_join(words, recurring, slot, spread_by="line_key", how="left")
+        .fillna({"support": 1})
         .groupBy("line_key")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("words"))
         # A generator evaluates the median once per line; inlined, it would be redone per word.
         .withColumn("typical", F.explode(F.array(median_support)))
-        .select("line_key", F.array_join(masked, " ").alias("line_template"))
+        .select("line_key", F.array_join(F.transform("words", masked), " ").alias("line_template"))
     )
+
+
+def _digest(text: str) -> Column:
+    """A short key for a text of any length."""
+    return F.unhex(F.sha1(text))

@@ -71,10 +71,14 @@ def incident_cause_ranking(spark: SparkSession, source: Source, top: int = 10) -
 
 def _hourly_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Events and failures per hour, signal and candidate cause."""
-    log = read_feed(spark, source, "raw_diagnostics").where(F.col("category").isin(*FAILURE_STATUS))
-    log = with_log_properties(log, "cluster_id", "storage_account", "reason")
-    configs = read_feed(spark, source, "raw_clusters").select(
-        "cluster_id", "node_type_id", "spark_version"
+
+    def outcome(failed: Column) -> tuple[Column, ...]:
+        error = F.when(failed, error_signature("error_message")).alias("error")
+        return utc_hour("start_time").alias("hour_start"), failed.alias("failed"), error
+
+    runs = each_run_once(read_feed(spark, source, "raw_job_history"), *outcome(run_failed()))
+    statements = each_statement_once(
+        read_feed(spark, source, "raw_query_history"), "warehouse_id", *outcome(statement_failed())
     )
     log_causes = {
         "workspace": "resource_id",
@@ -83,44 +87,35 @@ def _hourly_cells(spark: SparkSession, source: Source) -> DataFrame:
         "runtime_version": "spark_version",
         "error": F.lower("reason"),
     }
-    runs = each_run_once(
-        read_feed(spark, source, "raw_job_history"),
-        "start_time",
-        "result_state",
-        error_signature("error_message").alias("error"),
+    return union_by_name(
+        [
+            _cells(_log_events(spark, source), F.col("category"), log_causes),
+            _cells(runs, F.lit("Runs"), {"job": "job_id", "error": "error"}),
+            _cells(statements, F.lit("Statements"), {"warehouse": "warehouse_id", "error": "error"}),
+        ]
     )
-    statements = each_statement_once(
-        read_feed(spark, source, "raw_query_history"),
-        "start_time",
-        "warehouse_id",
-        F.when(statement_failed(), error_signature("error_message")).alias("error"),
+
+
+def _log_events(spark: SparkSession, source: Source) -> DataFrame:
+    """The log's events. Only the few failed ones have their payload read and cluster looked up."""
+    log = (
+        read_feed(spark, source, "raw_diagnostics")
+        .where(F.col("category").isin(*FAILURE_STATUS))
+        .withColumns({"hour_start": utc_hour("time_generated"), "failed": any_log_failure()})
+    )
+    failures = with_log_properties(log.where("failed"), "cluster_id", "storage_account", "reason")
+    configs = read_feed(spark, source, "raw_clusters").select(
+        "cluster_id", "node_type_id", "spark_version"
     )
     return union_by_name(
         [
-            _cells(
-                lookup_join(log, configs, ["cluster_id"], "time_generated", how="left"),
-                F.col("category"),
-                "time_generated",
-                any_log_failure(),
-                log_causes,
-            ),
-            _cells(
-                runs, F.lit("Runs"), "start_time", run_failed(), {"job": "job_id", "error": "error"}
-            ),
-            _cells(
-                statements,
-                F.lit("Statements"),
-                "start_time",
-                F.isnotnull("error"),
-                {"warehouse": "warehouse_id", "error": "error"},
-            ),
+            lookup_join(failures, configs, ["cluster_id"], spread_by="time_generated", how="left"),
+            log.where("failed IS NOT TRUE").select("hour_start", "category", "failed"),
         ]
     )
 
 
-def _cells(
-    events: DataFrame, signal: Column, time: str, failed: Column, causes: Mapping[str, ColumnOrName]
-) -> DataFrame:
+def _cells(events: DataFrame, signal: Column, causes: Mapping[str, ColumnOrName]) -> DataFrame:
     """Every event counts for its whole signal; only a failed one also counts for its causes."""
     whole_signal = [F.lit(WHOLE_SIGNAL), F.lit(WHOLE_SIGNAL)]
     named = [
@@ -128,15 +123,15 @@ def _cells(
         for dimension, cause in causes.items()
         for part in (F.lit(dimension), as_column(cause).cast("string"))
     ]
-    blamed = F.when(failed, F.create_map(*whole_signal, *named)).otherwise(
+    blamed = F.when(F.col("failed"), F.create_map(*whole_signal, *named)).otherwise(
         F.create_map(*whole_signal)
     )
     return (
-        events.where(F.isnotnull(time))
+        events.where("hour_start IS NOT NULL")
         .select(
-            utc_hour(time).alias("hour_start"),
+            "hour_start",
+            "failed",
             signal.alias("signal"),
-            failed.alias("failed"),
             F.explode(blamed).alias("dimension", "cause"),
         )
         .where("cause != ''")

@@ -8,12 +8,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_marts.functions.times import DAY, HOUR, midnight, slot_number, slot_start
+from telemetry_marts.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    midnight,
+    slot_number,
+    slot_start,
+)
 from telemetry_marts.functions.values import totals
 from telemetry_marts.operators.ordered import running_totals, time_bucket
 
-MICROSECOND = timedelta(microseconds=1)
-
 
 def hours_between(start: datetime, end: datetime) -> Column:
     """An array with the start of every UTC hour that overlaps ``[start, end)``."""

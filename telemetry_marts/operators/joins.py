@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_marts.frames import fits_broadcast
+
 # A key with more rows than this is cut into slices of about this size.
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 65_536
@@ -53,12 +55,6 @@ def lookup_join(
     return sliced_rows.join(sliced_details, [*keys, "_slice"], how).drop("_slice")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {ROWS_PER_SLICE}")
     slices = F.least(F.ceil(F.col("_rows") / ROWS_PER_SLICE), F.lit(MAX_SLICES))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.payloads import is_json_object, with_parsed_json
+from telemetry_marts.functions.payloads import is_json_object
 from telemetry_marts.functions.times import HOUR, from_epoch_ms, time_between
 from telemetry_marts.functions.values import or_zero
 from telemetry_marts.layers.bronze import flatten_runs
@@ -54,7 +54,7 @@ def feed_quality_report(
             ),
             _bad_rows(statements, {"bad_start": F.isnull("start_time")}),
         ],
-        "raw_diagnostics": [_bad_rows(with_parsed_json(log, "properties_s"), log_checks)],
+        "raw_diagnostics": [_bad_rows(log, log_checks)],
     }
     report = union_by_name(
         lines.select(F.lit(feed).alias("feed"), "check_name", "failed_rows", "total_rows")

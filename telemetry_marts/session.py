@@ -70,3 +70,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """:func:`run_concurrently` for a few different actions."""
+    return run_concurrently(spark, lambda action: action(), actions)

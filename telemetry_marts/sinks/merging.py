@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from telemetry_marts.frames import cached
 from telemetry_marts.operators.joins import join_null_safe
 from telemetry_marts.sinks.saved_table import Batch, Dates, SavedTable
 
@@ -52,8 +53,12 @@ def merge(
     """
     if table.has_applied(batch):
         return
-    dates = touched_dates(table, changes, keys) if table.dates() else set()
-    table.replace(combine(with_saved(table, changes, dates)), dates, batch)
+    if not table.dates():
+        table.replace(combine(changes), batch=batch)
+        return
+    with cached(changes):
+        dates = touched_dates(table, changes, keys)
+        table.replace(combine(with_saved(table, changes, dates)), dates, batch)
 
 
 def append_unseen(

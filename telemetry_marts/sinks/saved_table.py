@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from telemetry_marts.errors import MissingTableError
 from telemetry_marts.files import SharedPath
-from telemetry_marts.frames import empty_frame, write_counted
+from telemetry_marts.frames import empty_frame, gathered_by, write_counted
 from telemetry_marts.sinks.journal import Journal
 
 # Appends add a folder per date; a date with this many is rewritten as one.
@@ -162,8 +162,7 @@ class SavedTable:
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         write = f"write=w{uuid.uuid4().hex[:12]}"
         if self.date_column:
-            # Gathers small dates into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", self.date_column)
+            rows = gathered_by(rows, self.date_column)
         row_count = write_counted(rows, f"{self.path}/{write}", self.date_column)
         self._own_writes.add(write)
         return self._folders_of(write), row_count

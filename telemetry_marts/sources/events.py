@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from telemetry_marts.functions.payloads import PARSED, property_text, with_parsed_json
+from telemetry_marts.functions.payloads import json_properties
 from telemetry_marts.functions.rules import in_category
 from telemetry_marts.functions.values import ColumnOrName
 
@@ -35,9 +35,8 @@ def each_statement_once(query_history: DataFrame, *columns: ColumnOrName) -> Dat
 
 def with_log_properties(log: DataFrame, *columns: str) -> DataFrame:
     """Replace the payload with columns of ``LOG_PROPERTIES``: text, '' where there is no value."""
-    properties = {column: property_text(LOG_PROPERTIES[column]) for column in columns}
-    parsed = with_parsed_json(log, "properties_s")
-    return parsed.withColumns(properties).drop(PARSED, "properties_s")
+    properties = json_properties("properties_s", *(LOG_PROPERTIES[column] for column in columns))
+    return log.select("*", properties.alias(*columns)).drop("properties_s").fillna("", columns)
 
 
 def cluster_events(log: DataFrame, *more_properties: str) -> DataFrame:

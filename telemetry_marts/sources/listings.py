@@ -2,49 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.payloads import is_json_object, typed_fields, with_parsed_json
+from telemetry_marts.functions.payloads import json_string, with_json_record
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
 
-LINE_COLUMNS = FEED_SCHEMAS["raw_listing_lines"].names
+LINE_COLUMNS = tuple(FEED_SCHEMAS["raw_listing_lines"].names)
 
 
 @dataclass(frozen=True)
 class Listing:
-    """A kind of polled entry, whose bodies have the fields of a raw feed."""
+    """A kind of polled entry, whose bodies have the fields of a raw feed.
+
+    Attributes:
+        label_fields: Text fields that are null unless they hold a JSON string. Any other text
+            field keeps a mistyped value as text.
+    """
 
     name: str
     feed: str
     id_field: str
+    label_fields: tuple[str, ...] = ()
 
     def includes(self) -> Column:
         """Whether a line belongs to this listing."""
         return F.col("listing") == self.name
 
-    def entries(self, lines: DataFrame) -> DataFrame:
-        """The usable lines as ``line_id``, ``polled_at`` and the feed's typed columns."""
-        return self._parsed(lines).where("reason IS NULL").drop("listing", "body", "reason")
+    def entries(self, lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+        """The usable lines as ``line_id``, ``polled_at`` and the feed's typed columns.
+
+        Args:
+            fields: Parse only these columns, among them the id.
+        """
+        parsed = self._parsed(lines, fields or FEED_SCHEMAS[self.feed].names)
+        return parsed.where("reason IS NULL").drop("listing", "body", "reason")
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The listing's other lines, unchanged, with the ``reason`` 'malformed' or 'no_id'."""
-        return self._parsed(lines).where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
-
-    def _parsed(self, lines: DataFrame) -> DataFrame:
-        parsed = with_parsed_json(lines.where(self.includes()), "body").select(
-            *LINE_COLUMNS,
-            *typed_fields(FEED_SCHEMAS[self.feed]),
-            F.when(~is_json_object("body"), "malformed").alias("reason"),
+        parsed = self._parsed(lines, [self.id_field])
+        return parsed.where("reason IS NOT NULL").drop(self.id_field)
+
+    def _parsed(self, lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+        declared = FEED_SCHEMAS[self.feed]
+        labels = [name for name in fields if name in self.label_fields]
+        schema = StructType(
+            [StructField(name, VariantType()) if name in labels else declared[name] for name in fields]
+        )
+        reason = F.when(F.col("malformed"), "malformed").when(F.isnull(self.id_field), "no_id")
+        return (
+            with_json_record(lines.where(self.includes()), "body", schema, "entry")
+            .select(*LINE_COLUMNS, "entry.*", F.isnull("entry").alias("malformed"))
+            .withColumns({name: json_string(F.col(name)) for name in labels})
+            .withColumn("reason", reason)
+            .drop("malformed")
         )
-        no_id = F.when(F.isnull(self.id_field), "no_id")
-        return parsed.withColumn("reason", F.coalesce("reason", no_id))
 
 
-CLUSTERS = Listing("clusters", "raw_clusters", "cluster_id")
+CLUSTERS = Listing("clusters", "raw_clusters", "cluster_id", ("cluster_id", "state"))
 JOBS = Listing("jobs", "raw_jobs", "job_id")
 JOB_RUNS = Listing("job_runs", "raw_job_runs", "run_id")
 LISTINGS = (CLUSTERS, JOBS, JOB_RUNS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from telemetry_marts.frames import gathered_by
 from telemetry_marts.functions.rules import is_recent
 from telemetry_marts.functions.times import utc_day
 from telemetry_marts.session import scratch_path
@@ -25,7 +26,7 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?:
 
 def write_log_export(log: DataFrame, folder: str) -> None:
     """Write the log to a new folder as JSON lines, by UTC day; null times get their own folder."""
-    by_day = log.withColumn("event_date", utc_day("time_generated")).hint("rebalance", "event_date")
+    by_day = gathered_by(log.withColumn("event_date", utc_day("time_generated")), "event_date")
     writer = by_day.write.partitionBy("event_date").option("timeZone", "UTC")
     writer.json(folder, timestampFormat=_EXPORT_TIME_FORMAT)
 

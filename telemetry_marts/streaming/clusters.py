@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import cached, union_by_name
 from telemetry_marts.functions.rules import in_category, is_recent
-from telemetry_marts.functions.times import DAY, time_between, utc_day
+from telemetry_marts.functions.times import SECOND, WEEK, time_between, utc_day, utc_week
 from telemetry_marts.functions.values import totals
 from telemetry_marts.incremental.poll_history import PollHistory
 from telemetry_marts.layers.bronze import startup_counts
 from telemetry_marts.operators.joins import lookup_join
+from telemetry_marts.session import run_together
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sinks.merging import merge, touched_dates, with_saved
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.events import cluster_events
 from telemetry_marts.sources.feeds import Source
-from telemetry_marts.sources.listings import CLUSTERS
+from telemetry_marts.sources.listings import CLUSTERS, LINE_COLUMNS
 from telemetry_marts.streaming.runner import StreamJob
 
 # An outcome later than this after a start does not answer it.
@@ -29,28 +30,31 @@ REQUEST = ("cluster_id", "request_id")
 
 
 class ClusterMonitor(StreamJob):
-    """The cluster start-up rollup, saved per day so that old days fall out of the lookback.
+    """The cluster start-up rollup, counted per day so that old days fall out of the lookback.
 
     A job opened at a later clock reads from the start of that clock's first lookback day.
     """
 
     feed = "raw_diagnostics"
+    columns = ("time_generated", "category", "status_s", "properties_s", "resource_id")
+    keys = ("week", "event_date", "cluster_id", "resource_id")
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.rollup = self.table("rollup", "event_date")
+        self.rollup = self.table("rollup", "week")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        recent = is_recent("time_generated", self.settings)
-        return stream.where(in_category("Clusters") & recent).drop("time_received")
+    def wants(self) -> Column:
+        return in_category("Clusters") & is_recent("time_generated", self.settings)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        keys = ("event_date", "cluster_id", "resource_id")
-        counts = startup_counts(rows.withColumn("event_date", utc_day("time_generated")), *keys)
-        merge(self.rollup, counts, lambda both: _add_up_startups(both, *keys), batch)
+        dates = {"week": utc_week("time_generated"), "event_date": utc_day("time_generated")}
+        counts = startup_counts(rows.withColumns(dates), *self.keys)
+        merge(self.rollup, counts, lambda both: _add_up_startups(both, *self.keys), batch)
 
     def read(self) -> DataFrame:
-        days = self.rollup.read().where(F.col("event_date") >= self.settings.lookback_start.date())
+        first_day = self.settings.lookback_start.date()
+        weeks = self.rollup.read({week for week in self.rollup.dates() if week + WEEK > first_day})
+        days = weeks.where(F.col("event_date") >= first_day)
         return _add_up_startups(days, "cluster_id", "resource_id")
 
 
@@ -69,54 +73,63 @@ class ClusterStartups(StreamJob):
     """
 
     feed = "raw_diagnostics"
+    columns = ("time_generated", "category", "status_s", "properties_s")
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.outcomes = self.table("outcomes", "event_date")
-        self.startups = self.table("startups", "event_date")
-
-    def select(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(in_category("Clusters") & F.isnotnull("time_generated"))
-            .where("status_s IN ('Started', 'Succeeded', 'Failed')")
-            .drop("resource_id", "time_received")
-        )
+        self.outcomes = self.table("outcomes", "week")
+        self.startups = self.table("startups", "week")
+
+    def wants(self) -> Column:
+        is_step = F.col("status_s").isin("Started", "Succeeded", "Failed")
+        return in_category("Clusters") & is_step & F.isnotnull("time_generated")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        events = cluster_events(stream, "request_id").where("'' NOT IN (cluster_id, request_id)")
+        return events.withColumn("week", utc_week("time_generated")).drop("category")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        identified = cluster_events(rows, "request_id").where("'' NOT IN (cluster_id, request_id)")
-        dated = identified.withColumn("event_date", utc_day("time_generated")).drop("category")
-        with cached(dated) as events:
-            self.outcomes.append(events.where("status_s != 'Started'"), batch)
-            days = touched_dates(self.startups, events, REQUEST)
-            new_starts = events.where("status_s = 'Started'").select(
+        with cached(rows):
+            _, weeks = run_together(
+                self.spark,
+                lambda: self.outcomes.append(rows.where("status_s != 'Started'"), batch),
+                lambda: touched_dates(self.startups, rows, REQUEST),
+            )
+            new_starts = rows.where("status_s = 'Started'").select(
                 *REQUEST, F.col("time_generated").alias("started_at")
             )
-            starts = with_saved(self.startups, new_starts, days)
-            outcomes = self.outcomes.read(days | {day + DAY for day in days})
-            self.startups.replace(_answer_starts(starts, outcomes), days, batch)
+            starts = with_saved(self.startups, new_starts, weeks)
+            # A start late on a Sunday may be answered on the Monday.
+            outcomes = self.outcomes.read(weeks | {week + WEEK for week in weeks})
+            self.startups.replace(_answer_starts(starts, outcomes), weeks, batch)
 
     def read(self) -> DataFrame:
-        return self.startups.read().drop("event_date")
+        return self.startups.read().drop("week")
 
 
 def _answer_starts(starts: DataFrame, outcomes: DataFrame) -> DataFrame:
     earliest = starts.groupBy(*REQUEST).agg(F.min("started_at").alias("started_at"))
-    in_time = (
-        lookup_join(outcomes, earliest, REQUEST, spread_by="time_generated")
-        .where(time_between("started_at", "time_generated", ANSWER_WITHIN).between(0, 1))
-        .select(*earliest.columns, F.struct("time_generated", "status_s").alias("answer"))
+    in_time = lookup_join(outcomes, earliest, REQUEST, spread_by="time_generated").where(
+        time_between("started_at", "time_generated", ANSWER_WITHIN).between(0, 1)
+    )
+    outcome = (
+        F.when(F.isnull("finished_at"), "Unanswered")
+        .when(F.col("failed_at") == F.col("finished_at"), "Failed")
+        .otherwise("Succeeded")
     )
-    # 'Failed' sorts before 'Succeeded', so it wins a tie.
-    answer = F.min("answer")
-    finished_at = answer["time_generated"]
     return (
         union_by_name([earliest, in_time])
         .groupBy(*earliest.columns)
         .agg(
-            F.coalesce(answer["status_s"], F.lit("Unanswered")).alias("outcome"),
-            finished_at.alias("finished_at"),
-            time_between("started_at", finished_at, timedelta(seconds=1)).alias("startup_seconds"),
-            utc_day("started_at").alias("event_date"),
+            F.min("time_generated").alias("finished_at"),
+            F.expr("min(time_generated) FILTER (WHERE status_s = 'Failed') AS failed_at"),
+        )
+        .select(
+            *earliest.columns,
+            outcome.alias("outcome"),
+            "finished_at",
+            time_between("started_at", "finished_at", SECOND).alias("startup_seconds"),
+            utc_week("started_at").alias("week"),
         )
     )
 
@@ -125,16 +138,20 @@ class ClusterStateChanges(StreamJob):
     """Changes of state between consecutive polls of the cluster listing."""
 
     feed = "raw_listing_lines"
+    columns = LINE_COLUMNS
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
         self.states = PollHistory(spark, root, "cluster_id", ["state"])
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return stream.where(CLUSTERS.includes())
+    def wants(self) -> Column:
+        return CLUSTERS.includes()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return CLUSTERS.entries(stream, ["cluster_id", "state"]).where("state IS NOT NULL")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.states.merge(CLUSTERS.entries(rows).where("state IS NOT NULL"), batch)
+        self.states.merge(rows, batch)
 
     def read(self) -> DataFrame:
         ended = self.states.read().where("valid_to IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import cached
@@ -19,7 +19,7 @@ from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
-from telemetry_marts.sources.listings import JOB_RUNS
+from telemetry_marts.sources.listings import JOB_RUNS, LINE_COLUMNS
 from telemetry_marts.streaming.runner import StreamJob
 
 
@@ -31,13 +31,17 @@ class JobMetrics(StreamJob):
     """
 
     feed = "raw_listing_lines"
+    columns = LINE_COLUMNS
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
         self.current = CurrentRuns(spark, root)
         self.metrics = self.table("metrics")
 
-    def select(self, stream: DataFrame) -> DataFrame:
+    def wants(self) -> Column:
+        return JOB_RUNS.includes()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return run_versions(JOB_RUNS.entries(stream)).select("run_id", *PRECEDENCE, "start_week")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_marts.functions.times import utc_day
+from telemetry_marts.session import run_together
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import append_unseen
 from telemetry_marts.sinks.saved_table import Batch
@@ -19,21 +20,22 @@ class DiagnosticsLanding(StreamJob):
     """``events`` by event date, and a ``quarantine`` of the deliveries without an event time."""
 
     feed = "raw_diagnostics"
+    columns = (*EVENT_COLUMNS, "time_received")
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
         self.events = self.table("events", "event_date")
         self.quarantine = self.table("quarantine")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.quarantine.append(rows.where("time_generated IS NULL"), batch)
         events = rows.where("time_generated IS NOT NULL").select(
             utc_day("time_generated").alias("event_date"), *EVENT_COLUMNS
         )
-        append_unseen(self.events, events, EVENT_COLUMNS, batch)
+        run_together(
+            self.spark,
+            lambda: self.quarantine.append(rows.where("time_generated IS NULL"), batch),
+            lambda: append_unseen(self.events, events, EVENT_COLUMNS, batch),
+        )
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -3,36 +3,48 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetry_marts.files import SharedPath
-from telemetry_marts.incremental.deliveries import split_evenly
-from telemetry_marts.session import run_concurrently, scratch_path
+from telemetry_marts.incremental.deliveries import delivery_number
+from telemetry_marts.session import scratch_path
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source, read_feed, read_feed_stream
 
 
 class StreamJob(ABC):
-    """Keeps tables under ``root`` current from one feed, and saves its progress there too."""
+    """Keeps tables under ``root`` current from one feed, and saves its progress there too.
+
+    Attributes:
+        feed: The feed that the job follows.
+        columns: The feed's columns that it needs; no others are read.
+    """
 
     feed: ClassVar[str]
+    columns: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         self.spark = spark
         self.root = root
         self.settings = settings
 
-    @abstractmethod
-    def select(self, stream: DataFrame) -> DataFrame:
-        """The feed's rows and columns that the job needs. Only this part reaches the file scan."""
+    def wants(self) -> Column:
+        """Which of the feed's rows the job needs. The condition is pushed into the file scan."""
+        return F.lit(True)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Any steps that run on the stream itself, before it is cut into batches."""
+        return stream
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Merge one micro-batch of selected rows.
+        """Merge one micro-batch of prepared rows.
 
         After a crash the same batch comes again, perhaps with some tables already changed.
         """
@@ -45,8 +57,9 @@ class StreamJob(ABC):
         """Continue from the saved progress: every ``interval``, or else until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.select(stream)
-            .writeStream.option("checkpointLocation", f"{self.root}/_progress")
+            self.prepare(stream.where(self.wants()).select(*self.columns))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.root}/_progress")
             .foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
             .trigger(**trigger)
             .start()
@@ -58,6 +71,7 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def table(self, name: str, date_column: str | None = None) -> SavedTable:
+        """One of the job's saved tables."""
         return SavedTable(self.spark, f"{self.root}/{name}", date_column)
 
     @classmethod
@@ -75,13 +89,19 @@ class StreamJob(ABC):
         each part, and a new job object resumes from nothing but the saved progress.
         """
         folder = SharedPath(spark, scratch_path(spark, "replay"))
-        parts = split_evenly(read_feed(spark, source, cls.feed), cls.feed, deliveries)
-        pending = {f"delivery-{number}": part for number, part in enumerate(parts)}
-        run_concurrently(
-            spark, lambda name: pending[name].write.parquet(f"{folder}/pending/{name}"), pending
-        )
-        for name in pending:
-            (folder / "pending" / name).move_to(folder / "inbox" / name)
-            job = cls(spark, f"{folder}/job", settings, **options)
-            job.catch_up(f"{folder}/inbox")
-        return job.read()
+        pending, inbox = folder / "pending", folder / "inbox"
+        open_job = partial(cls, spark, f"{folder}/job", settings, **options)
+        open_job()._write_deliveries(read_feed(spark, source, cls.feed), pending, deliveries)
+        for number, name in enumerate(pending.names("delivery=*")):
+            (pending / name).move_to(inbox / str(number))
+            open_job().catch_up(str(inbox))
+        return open_job().read()
+
+    def _write_deliveries(self, archive: DataFrame, folder: SharedPath, parts: int) -> None:
+        """One pass that copies what the job will read; an empty archive is one empty delivery."""
+        rows = archive.where(self.wants())
+        delivery = F.lpad(delivery_number(rows, self.feed, parts), len(str(parts)), "0")
+        by_delivery = rows.select(*self.columns, delivery.alias("delivery"))
+        by_delivery.write.parquet(str(folder), partitionBy="delivery")
+        if not folder.names("delivery=*"):
+            archive.limit(0).write.parquet(f"{folder}/delivery=0")

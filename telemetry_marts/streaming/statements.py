@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.functions.rules import is_slow, statement_failed
 from telemetry_marts.functions.text import user_name
-from telemetry_marts.functions.times import DAY, utc_day, utc_hour, week_of
+from telemetry_marts.functions.times import WEEK, utc_hour, utc_week
 from telemetry_marts.functions.values import exact_sum, ratio, totals
 from telemetry_marts.operators.intervals import merge_spans, spans_by_slot
 from telemetry_marts.settings import PINNED, Settings
@@ -24,8 +24,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 def _first_deliveries(seen: SavedTable, statements: DataFrame, batch: Batch) -> DataFrame:
     """The batch's statements that no earlier batch had; the same ones if the batch is replayed."""
-    dated = statements.withColumn("start_date", utc_day("start_time"))
-    append_unseen(seen, dated, ["query_id"], batch)
+    append_unseen(seen, statements.withColumn("week", utc_week("start_time")), ["query_id"], batch)
     return seen.read_last_append()
 
 
@@ -33,6 +32,7 @@ class QueryPerformance(StreamJob):
     """Statements, slow statements and mean duration per warehouse and hour."""
 
     feed = "raw_query_history"
+    columns = ("query_id", "warehouse_id", "start_time", "duration_ms")
     keys = ("warehouse_id", "hour_start", "week")
 
     def __init__(
@@ -40,17 +40,16 @@ class QueryPerformance(StreamJob):
     ) -> None:
         super().__init__(spark, root, settings)
         self.names = warehouses.selectExpr("id AS warehouse_id", "name")
-        self.seen = self.table("seen", "start_date")
+        self.seen = self.table("seen", "week")
         self.hours = self.table("hours", "week")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        started = stream.where("start_time IS NOT NULL")
-        return started.select("query_id", "warehouse_id", "start_time", "duration_ms")
+    def wants(self) -> Column:
+        return F.isnotnull("start_time")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         counts = (
             _first_deliveries(self.seen, rows, batch)
-            .withColumns({"hour_start": utc_hour("start_time"), "week": week_of("start_date")})
+            .withColumn("hour_start", utc_hour("start_time"))
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("query_count"),
@@ -83,21 +82,25 @@ class UserSessions(StreamJob):
     """
 
     feed = "raw_query_history"
+    columns = ("query_id", "user_email", "start_time", "duration_ms", "error_message")
     counts = ("query_count", "slow_query_count", "failed_queries")
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.seen = self.table("seen", "start_date")
+        self.seen = self.table("seen", "week")
         self.sessions = self.table("sessions", "end_week")
 
-    def select(self, stream: DataFrame) -> DataFrame:
+    def wants(self) -> Column:
+        return F.isnotnull("start_time")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
             "query_id",
             user_name("user_email").alias("user_email"),
             "start_time",
             is_slow(self.settings).alias("slow"),
             statement_failed().alias("failed"),
-        ).where("start_time IS NOT NULL AND user_email IS NOT NULL")
+        ).where("user_email IS NOT NULL")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spans = spans_by_slot(
@@ -109,13 +112,13 @@ class UserSessions(StreamJob):
             F.count_if("slow").alias("slow_query_count"),
             F.count_if("failed").alias("failed_queries"),
         )
-        new_days = self.seen.last_append_dates()
+        first_week = min(self.seen.last_append_dates(), default=date.max)
         # A session that ended late on a Sunday can still be extended early on the Monday.
-        weeks = {w for w in self.sessions.dates() if any(w + 7 * DAY >= day for day in new_days)}
+        weeks = {week for week in self.sessions.dates() if week + WEEK >= first_week}
         sessions = merge_spans(
             with_saved(self.sessions, spans, weeks), ["user_email"], SESSION_GAP, self.counts
         )
-        by_week = sessions.withColumn("end_week", week_of(utc_day("last_time")))
+        by_week = sessions.withColumn("end_week", utc_week("last_time"))
         self.sessions.replace(by_week, weeks, batch)
 
     def read(self) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetry_marts.frames import cached
 from telemetry_marts.functions.rules import in_category
-from telemetry_marts.functions.times import utc_day
+from telemetry_marts.functions.times import utc_week
 from telemetry_marts.functions.values import totals
 from telemetry_marts.layers.bronze import connectivity_counts
 from telemetry_marts.settings import Settings
@@ -17,6 +18,7 @@ from telemetry_marts.streaming.runner import StreamJob
 
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
+COUNTS = ("connectivity_attempts", "connectivity_errors")
 IS_BURST = "connectivity_errors >= 3 AND 2 * connectivity_errors >= connectivity_attempts"
 
 
@@ -27,34 +29,38 @@ class StorageErrorAlerts(StreamJob):
     """
 
     feed = "raw_diagnostics"
-    keys = ("storage_account", "window_start", "window_date")
-    counts = ("connectivity_attempts", "connectivity_errors")
+    columns = ("time_generated", "category", "status_s", "properties_s")
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.windows = self.table("windows", "window_date")
-        self.alerts = self.table("alerts", "window_date")
+        self.windows = self.table("windows", "week")
+        self.alerts = self.table("alerts", "week")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        events = stream.where(in_category("Storage") & F.isnotnull("time_generated"))
-        return events.drop("resource_id", "time_received")
+    def wants(self) -> Column:
+        return in_category("Storage") & F.isnotnull("time_generated")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # Rows are counted once per slide; only those counts are repeated for overlapping windows.
-        sliced = rows.withColumn("slide", F.window("time_generated", WINDOW_SLIDE)["start"])
-        slides = connectivity_counts(sliced, "storage_account", "slide")
-        start = F.window("slide", WINDOW_LENGTH, WINDOW_SLIDE)["start"]
-        windows = slides.select("storage_account", start.alias("window_start"), *self.counts)
-        changes = windows.withColumn("window_date", utc_day("window_start"))
-
-        days = touched_dates(self.windows, changes)
-        both = with_saved(self.windows, changes, days)
-        self.windows.replace(both.groupBy(*self.keys).agg(*totals(*self.counts)), days, batch)
-        bursts = self.windows.read(days).where("storage_account != ''").where(IS_BURST)
-        self.alerts.replace(bursts, days, batch)
+        with cached(_window_counts(rows)) as changes:
+            weeks = touched_dates(self.windows, changes)
+            both = with_saved(self.windows, changes, weeks)
+            added_up = both.groupBy("storage_account", "window_start", "week").agg(*totals(*COUNTS))
+            self.windows.replace(added_up, weeks, batch)
+        self.alerts.replace(self.windows.read(weeks).where(IS_BURST), weeks, batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("window_date")
+        return self.alerts.read().drop("week")
+
+
+def _window_counts(log: DataFrame) -> DataFrame:
+    """Rows are counted once per slide; only those counts are repeated for overlapping windows."""
+    sliced = log.withColumn("slide", F.window("time_generated", WINDOW_SLIDE)["start"])
+    window = F.window("slide", WINDOW_LENGTH, WINDOW_SLIDE)
+    return (
+        connectivity_counts(sliced, "storage_account", "slide")
+        .where("storage_account != ''")
+        .select("storage_account", window["start"].alias("window_start"), *COUNTS)
+        .withColumn("week", utc_week("window_start"))
+    )
 
 
 def stream_storage_error_alerts(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_marts.functions.rules import in_category
-from telemetry_marts.functions.times import HOUR, time_between, utc_day, week_of
+from telemetry_marts.functions.times import HOUR, time_between, utc_day, utc_week
 from telemetry_marts.functions.values import ratio, totals
 from telemetry_marts.layers.bronze import uptime_counts
 from telemetry_marts.operators.intervals import merge_spans, spans_by_slot
@@ -26,20 +26,20 @@ class WorkspaceAvailability(StreamJob):
     """Checks, downtime and the share of checks that were up, per workspace and day."""
 
     feed = "raw_diagnostics"
+    columns = ("time_generated", "category", "status_s", "resource_id")
     keys = ("resource_id", "event_date", "week")
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
         self.availability = self.table("availability", "week")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        checks = stream.where(in_category("Workspace") & F.isnotnull("time_generated"))
-        day = utc_day("time_generated")
-        dated = checks.withColumns({"event_date": day, "week": week_of(day)})
-        return dated.drop("properties_s", "time_received")
+    def wants(self) -> Column:
+        return in_category("Workspace") & F.isnotnull("time_generated")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        merge(self.availability, uptime_counts(rows, *self.keys), self._add_up, batch)
+        dates = {"week": utc_week("time_generated"), "event_date": utc_day("time_generated")}
+        counts = uptime_counts(rows.withColumns(dates), *self.keys)
+        merge(self.availability, counts, self._add_up, batch)
 
     def read(self) -> DataFrame:
         return self.availability.read().drop("week")
@@ -62,14 +62,14 @@ class WorkspaceSilences(StreamJob):
     """
 
     feed = "raw_diagnostics"
+    columns = ("time_generated", "category", "resource_id")
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
         self.silences = self.table("silences")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        checks = stream.where(in_category("Workspace")).select("resource_id", "time_generated")
-        return checks.where("resource_id IS NOT NULL AND time_generated IS NOT NULL")
+    def wants(self) -> Column:
+        return in_category("Workspace") & F.isnotnull("resource_id") & F.isnotnull("time_generated")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         spans = spans_by_slot(rows, ["resource_id"], "time_generated", SILENT_AFTER)
