@@ -5,6 +5,10 @@ class MartsError(Exception):
     """Base class of the library's own errors."""
 
 
+class UsageError(MartsError, ValueError):
+    """A job was given a name, setting or combination of options that it cannot work with."""
+
+
 class FeedError(MartsError):
     """A feed is missing or does not have its declared columns."""
 

@@ -33,6 +33,10 @@ class SharedPath:
         """The sorted names of the folder's entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths of whatever matches a glob pattern, which may span several levels."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
         matches = self._matches(pattern)

@@ -7,6 +7,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetry_marts.errors import UsageError
 from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.rules import is_recent, is_slow
 from telemetry_marts.functions.times import utc_day
@@ -76,7 +77,7 @@ class QueryMetricsHistory:
     def backfill(self, statements: DataFrame, first: date, last: date, settings: Settings) -> None:
         """Compute the snapshots from ``first`` to ``last`` and replace just those dates."""
         if first > last:
-            raise ValueError(f"The first date {first} is after the last date {last}")
+            raise UsageError(f"The first date {first} is after the last date {last}")
         self.snapshots.replace(_snapshots(statements, first, last, settings), dates=())
 
     def read(self) -> DataFrame:

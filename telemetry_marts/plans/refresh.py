@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from telemetry_marts.errors import MartsError, RefreshStopped
+from telemetry_marts.errors import MartsError, RefreshStopped, UsageError
 from telemetry_marts.layers.views import publish_views
 from telemetry_marts.plans.tables import (
     BRONZE,
@@ -49,7 +49,7 @@ class Refresh:
         log's tables are reported as skipped.
         """
         if unknown := set(groups) - set(SOURCE_GROUPS):
-            raise ValueError(f"Unknown source groups {sorted(unknown)}; known are {SOURCE_GROUPS}")
+            raise UsageError(f"Unknown source groups {sorted(unknown)}; known are {SOURCE_GROUPS}")
         return self.from_feeds(source, [t for t in BRONZE if t.source_group in groups])
 
     def silver(self) -> list[WriteResult]:
@@ -115,7 +115,7 @@ def run_full_refresh(
             instance to inspect them before the dashboards change.
     """
     if stop_after is not None and stop_after not in TABLES:
-        raise ValueError(f"Unknown table {stop_after!r}")
+        raise UsageError(f"Unknown table {stop_after!r}")
     record = {"refresh_id": uuid.uuid4().hex, "attempt": 1, "settings": settings.to_dict()}
     return _attempt(marts, source, record, stop_after)
 

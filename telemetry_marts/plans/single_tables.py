@@ -24,15 +24,19 @@ def marts_with(spark: SparkSession, source: Source, settings: Settings, *names:
     return marts
 
 
-def build_table(spark: SparkSession, source: Source, settings: Settings, name: str) -> DataFrame:
-    """Save any of the 22 tables and read it back by name."""
+def marts_up_to(spark: SparkSession, source: Source, settings: Settings, name: str) -> Marts:
+    """Scratch marts that hold one table and the saved tables from which it was built."""
     table = TABLES[name]
     if table in BRONZE:
-        marts = marts_with(spark, source, settings, name)
-    else:
-        marts = marts_with(spark, source, settings, *table.inputs)
-        Refresh(marts, settings).from_saved([table])
-    return marts.read(table.layer, name)
+        return marts_with(spark, source, settings, name)
+    marts = marts_with(spark, source, settings, *table.inputs)
+    Refresh(marts, settings).from_saved([table])
+    return marts
+
+
+def build_table(spark: SparkSession, source: Source, settings: Settings, name: str) -> DataFrame:
+    """Save any of the 22 tables and read it back by name."""
+    return marts_up_to(spark, source, settings, name).read(TABLES[name].layer, name)
 
 
 def build_view(spark: SparkSession, source: Source, settings: Settings, name: str) -> DataFrame:
@@ -161,7 +165,7 @@ def gold_infra_metrics(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Start-up success rate and failures, mean cluster age and clusters in error."""
-    return build_table(spark, source, settings, "infra_metrics")
+    return dashboards.infrastructure_tab(marts_up_to(spark, source, settings, "infra_metrics"))
 
 
 def gold_job_metrics(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
@@ -178,14 +182,15 @@ def gold_data_product_metrics(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Tables and stale tables per catalog."""
-    return build_table(spark, source, settings, "data_product_metrics")
+    marts = marts_up_to(spark, source, settings, "data_product_metrics")
+    return dashboards.data_products_tab(marts)
 
 
 def gold_query_performance_metrics(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Mean duration, slow statements and all statements of the lookback."""
-    return build_table(spark, source, settings, "query_performance_metrics")
+    return dashboards.queries_tab(marts_up_to(spark, source, settings, "query_performance_metrics"))
 
 
 def infra_health_view(

@@ -80,5 +80,6 @@ def refresh_resume_after_stop(
     marts = Marts.scratch(spark)
     with suppress(RefreshStopped):
         run_full_refresh(marts, source, settings, stop_after)
-    resume_full_refresh(marts, source)
-    return summaries.refresh_progress(marts)
+    reopened = Marts(spark, str(marts.root), marts.namespace)
+    resume_full_refresh(reopened, source)
+    return summaries.refresh_progress(reopened)

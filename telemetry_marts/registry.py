@@ -1,4 +1,4 @@
-"""The one-call jobs by name: functions that need only a session and a source."""
+"""The library's jobs by name, for the command line and for schedulers."""
 
 from __future__ import annotations
 
@@ -9,8 +9,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from telemetry_marts.streaming.clusters import ClusterMonitor, ClusterStartups, ClusterStateChanges
+from telemetry_marts.streaming.jobs import JobMetrics
+from telemetry_marts.streaming.landing import DiagnosticsLanding
+from telemetry_marts.streaming.runner import StreamJob
+from telemetry_marts.streaming.statements import QueryPerformance, UserSessions
+from telemetry_marts.streaming.storage import StorageErrorAlerts
+from telemetry_marts.streaming.workspaces import WorkspaceAvailability, WorkspaceSilences
+
 JOB_PACKAGES = ("plans", "sources", "incremental", "reports", "models", "streaming")
 
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "diagnostics-landing": DiagnosticsLanding,
+    "monitor-clusters": ClusterMonitor,
+    "cluster-startup-times": ClusterStartups,
+    "cluster-state-changes": ClusterStateChanges,
+    "job-metrics": JobMetrics,
+    "query-performance": QueryPerformance,
+    "user-sessions": UserSessions,
+    "storage-error-alerts": StorageErrorAlerts,
+    "workspace-availability": WorkspaceAvailability,
+    "workspace-silences": WorkspaceSilences,
+}
+
 
 def one_call_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that can be called as ``job(spark, source)`` and returns a frame."""
@@ -26,6 +47,11 @@ def one_call_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
+def purpose(job: Callable[..., object]) -> str:
+    """The first line of a job's docstring."""
+    return inspect.getdoc(job).partition("\n")[0]
+
+
 def _is_one_call(function: Callable[..., object]) -> bool:
     signature = inspect.signature(function)
     required = [p.name for p in signature.parameters.values() if p.default is p.empty]

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from telemetry_marts.errors import UsageError
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -49,7 +51,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if named:
         return named
     if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        raise UsageError("Set spark.checkpoint.dir to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="telemetry-marts-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     context.setCheckpointDir(folder)

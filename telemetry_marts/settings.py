@@ -6,6 +6,8 @@ from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
+from telemetry_marts.errors import UsageError
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -33,9 +35,9 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
-            raise ValueError(f"lookback_days must be at least 1, got {self.lookback_days}")
+            raise UsageError(f"lookback_days must be at least 1, got {self.lookback_days}")
         if self.stale_days < 0 or self.slow_ms < 0:
-            raise ValueError("stale_days and slow_ms must not be negative")
+            raise UsageError("stale_days and slow_ms must not be negative")
         zoned = self.as_of if self.as_of.tzinfo else self.as_of.replace(tzinfo=timezone.utc)
         object.__setattr__(self, "as_of", zoned.astimezone(timezone.utc))
         object.__setattr__(self, "active_states", tuple(self.active_states))

@@ -10,9 +10,9 @@ from typing import TYPE_CHECKING, Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from telemetry_marts.errors import MartsError, MissingTableError
+from telemetry_marts.errors import MartsError, MissingTableError, UsageError
 from telemetry_marts.files import SharedPath
-from telemetry_marts.session import scratch_path
+from telemetry_marts.session import run_concurrently, scratch_path
 from telemetry_marts.sinks.journal import Journal
 from telemetry_marts.sinks.saved_table import SavedTable, TableState
 
@@ -21,6 +21,8 @@ if TYPE_CHECKING:
 
 LAYERS = ("bronze", "silver", "gold")
 
+_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -37,6 +39,7 @@ class Marts:
 
     Opening the marts creates the three namespaces if they are missing and registers whatever was
     saved under ``root`` before. So the names also work in a later session without a metastore.
+    A catalog table that was not registered from this root is never changed.
     """
 
     def __init__(
@@ -45,7 +48,8 @@ class Marts:
         self.spark = spark
         self.root = SharedPath(spark, root).absolute()
         self.namespace = namespace
-        self._prefix = ".".join(_identifier(part) for part in (catalog, namespace) if part)
+        self._prefix = ".".join(map(_identifier, [catalog, namespace] if catalog else [namespace]))
+        self._description = f"Kept by telemetry-marts in {self.root}"
         self._views = Journal(self.root / "_views")
         for layer in LAYERS:
             location = _sql_text(str(self.root / layer))
@@ -58,11 +62,13 @@ class Marts:
         return cls(spark, scratch_path(spark, "marts"), f"health_{uuid.uuid4().hex[:12]}")
 
     def database(self, layer: str) -> str:
+        """A layer's namespace in the catalog."""
         if layer not in LAYERS:
-            raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
+            raise UsageError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
         return f"{self._prefix}_{layer}"
 
     def full_name(self, layer: str, name: str) -> str:
+        """The name by which SQL finds a table or view."""
         return f"{self.database(layer)}.{_identifier(name)}"
 
     def state(self, layer: str, name: str) -> TableState | None:
@@ -96,8 +102,9 @@ class Marts:
                 return WriteResult(layer, name, 0, "skipped")
             rows = self.spark.createDataFrame(rows)
         table = self._saved(layer, name)
+        is_registered = self._is_registered(layer, name)
         row_count = table.replace(rows, keep_if_empty=keep_if_empty, note=note)
-        self._register(layer, name, table.state())
+        self._register(layer, name, table.state(), is_registered)
         status = "skipped" if keep_if_empty and row_count == 0 else "written"
         return WriteResult(layer, name, row_count, status)
 
@@ -106,11 +113,6 @@ class Marts:
         self._create_view(layer, name, query)
         self._views.add({**(self._views.latest() or {}), f"{layer}.{name}": query})
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced snapshots and stopped writes, for a retention job to clear."""
-        tables = (self._saved(layer, name) for layer, name in self._table_folders())
-        return [folder for table in tables for folder in table.unused_folders()]
-
     def _saved(self, layer: str, name: str) -> SavedTable:
         self.full_name(layer, name)
         return SavedTable(self.spark, f"{self.root}/{layer}/{name}")
@@ -124,37 +126,43 @@ class Marts:
         ]
 
     def _register_saved(self) -> None:
-        for layer, name in self._table_folders():
-            if state := self.state(layer, name):
-                self._register(layer, name, state)
+        def register(folder: tuple[str, str]) -> None:
+            if state := self.state(*folder):
+                self._register(*folder, state, self._is_registered(*folder))
+
+        run_concurrently(self.spark, register, self._table_folders())
         for view, query in (self._views.latest() or {}).items():
             self._create_view(*view.split("."), query)
 
-    def _register(self, layer: str, name: str, state: TableState) -> None:
+    def _is_registered(self, layer: str, name: str) -> bool:
+        """Whether the catalog has this table; an error if it has another one of that name."""
+        full_name = self.full_name(layer, name)
+        if not self.spark.catalog.tableExists(full_name):
+            return False
+        if self.spark.catalog.getTable(full_name).description != self._description:
+            raise MartsError(f"{full_name} belongs to someone else; choose another namespace")
+        return True
+
+    def _register(self, layer: str, name: str, state: TableState, is_registered: bool) -> None:
+        """Point an external table at the snapshot. Dropping such a table removes no files."""
         full_name = self.full_name(layer, name)
         schema = StructType.fromJson(state.schema)
         location = f"{self.root}/{layer}/{name}/{state.folders[0]}"
-        catalog = self.spark.catalog
-        if catalog.tableExists(full_name):
-            if catalog.getTable(full_name).tableType != "EXTERNAL":
-                raise MartsError(f"{full_name} belongs to someone else; choose another namespace")
+        if is_registered:
             if self.spark.table(full_name).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(location)}")
                 return
             self.spark.sql(f"DROP TABLE {full_name}")
-        catalog.createTable(full_name, location, "parquet", schema)
+        self.spark.catalog.createTable(full_name, location, "parquet", schema, self._description)
 
     def _create_view(self, layer: str, name: str, query: str) -> None:
         definition = query.replace("{layer}", self.database(layer))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(layer, name)} AS {definition}")
 
 
-_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-
-
 def _identifier(name: str) -> str:
     if not _IDENTIFIER.fullmatch(name):
-        raise ValueError(f"{name!r} is not a name of letters, digits and underscores")
+        raise UsageError(f"{name!r} is not a name of letters, digits and underscores")
     return name
 
 

@@ -21,6 +21,8 @@ from telemetry_marts.files import SharedPath
 from telemetry_marts.frames import empty_frame, gathered_by, write_counted
 from telemetry_marts.sinks.journal import Journal
 
+JOURNAL = "_journal"
+
 # Appends add a folder per date; a date with this many is rewritten as one.
 MAX_FOLDERS_PER_DATE = 64
 
@@ -61,7 +63,7 @@ class SavedTable:
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.date_column = date_column
-        self._journal = Journal(self.path / "_journal")
+        self._journal = Journal(self.path / JOURNAL)
         self._own_writes: set[str] = set()
 
     def state(self) -> TableState | None:
@@ -140,11 +142,10 @@ class SavedTable:
         state = self.state()
         in_use = set(state.folders if state else ())
         writes_in_use = _writes_of(in_use)
-        unused = []
-        for write in self.path.names("write=*"):
-            folders = self._folders_of(write) if write in writes_in_use else [write]
-            unused += [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
-        return unused
+        folders = [write for write in self.path.names("write=*") if write not in writes_in_use]
+        for write in writes_in_use:
+            folders += [f"{write}/{name}" for name in (self.path / write).names("*=*")]
+        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in in_use)
 
     def _required_state(self) -> TableState:
         state = self.state()
@@ -194,6 +195,17 @@ class SavedTable:
         self._own_writes &= needed
 
 
+def unused_folders_under(spark: SparkSession, root: str) -> list[str]:
+    """:meth:`SavedTable.unused_folders` of the marts or the one job whose tables lie in ``root``.
+
+    A write in progress looks like a stopped one, so ask while no job is writing there.
+    """
+    top = SharedPath(spark, root)
+    journals = top.paths(f"*/{JOURNAL}") + top.paths(f"*/*/{JOURNAL}")
+    tables = (SavedTable(spark, journal.removesuffix(f"/{JOURNAL}")) for journal in journals)
+    return [folder for table in tables for folder in table.unused_folders()]
+
+
 def _date_of(folder: str) -> date | None:
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else date.fromisoformat(value)

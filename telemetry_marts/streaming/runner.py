@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import partial
 from typing import ClassVar
 
@@ -24,10 +25,12 @@ class StreamJob(ABC):
     Attributes:
         feed: The feed that the job follows.
         columns: The feed's columns that it needs; no others are read.
+        static_feeds: Per further argument of the constructor, the feed to pass as a DataFrame.
     """
 
     feed: ClassVar[str]
     columns: ClassVar[tuple[str, ...]]
+    static_feeds: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         self.spark = spark
@@ -76,12 +79,7 @@ class StreamJob(ABC):
 
     @classmethod
     def replay(
-        cls,
-        spark: SparkSession,
-        source: Source,
-        settings: Settings = PINNED,
-        deliveries: int = 3,
-        **options: object,
+        cls, spark: SparkSession, source: Source, settings: Settings = PINNED, deliveries: int = 3
     ) -> DataFrame:
         """Stream an archived feed through a new job in scratch space and return its result.
 
@@ -90,7 +88,8 @@ class StreamJob(ABC):
         """
         folder = SharedPath(spark, scratch_path(spark, "replay"))
         pending, inbox = folder / "pending", folder / "inbox"
-        open_job = partial(cls, spark, f"{folder}/job", settings, **options)
+        static = {name: read_feed(spark, source, feed) for name, feed in cls.static_feeds.items()}
+        open_job = partial(cls, spark, f"{folder}/job", settings, **static)
         open_job()._write_deliveries(read_feed(spark, source, cls.feed), pending, deliveries)
         for number, name in enumerate(pending.names("delivery=*")):
             (pending / name).move_to(inbox / str(number))

@@ -15,7 +15,7 @@ from telemetry_marts.operators.intervals import merge_spans, spans_by_slot
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sinks.merging import append_unseen, merge, with_saved
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source
 from telemetry_marts.streaming.runner import StreamJob
 
 # A longer pause between the starts of a user's statements begins a new session.
@@ -33,6 +33,7 @@ class QueryPerformance(StreamJob):
 
     feed = "raw_query_history"
     columns = ("query_id", "warehouse_id", "start_time", "duration_ms")
+    static_feeds = {"warehouses": "raw_warehouses"}
     keys = ("warehouse_id", "hour_start", "week")
 
     def __init__(
@@ -131,8 +132,7 @@ def stream_query_performance(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Stream the query history into hourly figures per warehouse."""
-    warehouses = read_feed(spark, source, "raw_warehouses")
-    return QueryPerformance.replay(spark, source, settings, warehouses=warehouses)
+    return QueryPerformance.replay(spark, source, settings)
 
 
 def stream_user_sessions(

@@ -3,48 +3,61 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from telemetry_marts.expected import expected_sql
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
 
 
-def duckdb_over(feeds: str | Path | Mapping[str, pa.Table]) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with each feed as a table, from a folder or from Arrow tables."""
+def duckdb_over(source: str | Path) -> duckdb.DuckDBPyConnection:
+    """An in-memory database with each Parquet feed of a folder as a table."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in FEED_SCHEMAS:
-        if isinstance(feeds, Mapping):
-            connection.from_arrow(feeds[name]).create(name)
-        else:
-            path = Path(feeds) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
+        path = Path(source) / f"{name}.parquet"
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
     return connection
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Sorted plain tuples, with timestamps in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     ]
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
+    return in_order(zip(*(column.to_pylist() for column in columns)))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples in the order of :func:`rows_of`, with nulls first."""
+    return sorted(rows, key=_sort_key)
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows; floats may differ in their last digits."""
-    table = actual.toArrow()
+    table, expected = _as_arrow(actual), _as_arrow(expected)
     assert _signature(table) == _signature(expected)
     assert table.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(table), rows_of(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_matches_sql(actual: DataFrame, job: Callable[..., DataFrame], source: str) -> None:
+    """The rows that a job's SQL gives on a source; ``actual`` may have further columns."""
+    expected = duckdb_over(source).sql(expected_sql(job)).to_arrow_table()
+    assert_same_rows(actual.select(expected.column_names), expected)
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
