@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from telemetry_marts.session import scratch_path
 
+SMALL_WRITE_TASKS = 8
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty."""
@@ -45,7 +47,7 @@ def gathered_by(rows: DataFrame, column: str) -> DataFrame:
     to one task, though, and opening files is most of the work then.
     """
     if fits_broadcast(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+        return rows.repartition(SMALL_WRITE_TASKS, column)
     return rows.hint("rebalance", column)
 
 

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telemetry_marts.functions.times import HOUR, time_between
 from telemetry_marts.settings import Settings
 
 # Per log category, the status that counts against the platform's health.
@@ -19,16 +20,23 @@ def is_recent(time: str, settings: Settings) -> Column:
     return F.col(time) >= settings.lookback_start
 
 
+def in_lookback(time: str, settings: Settings) -> Column:
+    """Recent, and strictly before the clock."""
+    return is_recent(time, settings) & (F.col(time) < settings.as_of)
+
+
 def is_stale(time: str, settings: Settings) -> Column:
     """Strictly before the staleness cutoff. An unknown time is no evidence of staleness."""
     return F.coalesce(F.col(time) < settings.stale_before, F.lit(False))
 
 
 def is_slow(settings: Settings, duration_ms: str = "duration_ms") -> Column:
+    """Strictly over the threshold."""
     return F.col(duration_ms) > settings.slow_ms
 
 
 def is_base_table() -> Column:
+    """Views and external tables are not data products."""
     return F.expr("table_type = 'BASE TABLE'")
 
 
@@ -38,6 +46,7 @@ def run_failed() -> Column:
 
 
 def run_succeeded() -> Column:
+    """Labels are compared exactly, here as everywhere."""
     return F.expr("result_state = 'SUCCESS'")
 
 
@@ -47,6 +56,7 @@ def statement_failed() -> Column:
 
 
 def in_category(category: str) -> Column:
+    """A log event of this category."""
     return F.col("category") == category
 
 
@@ -60,6 +70,11 @@ def any_log_failure() -> Column:
     return reduce(or_, map(log_failure, FAILURE_STATUS))
 
 
+def arrived_late() -> Column:
+    """A log event that reached the collector more than an hour after it happened."""
+    return time_between("time_generated", "time_received", HOUR) > 1
+
+
 def node_count() -> Column:
     """A cluster's workers plus its head node. Unknown or negative workers count as none."""
     return F.expr("double(greatest(num_workers, 0)) + 1")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.times import from_epoch_ms
+from telemetry_marts.functions.times import from_epoch_ms, utc_day
 from telemetry_marts.session import run_concurrently, scratch_path
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source, read_feed
@@ -24,15 +24,22 @@ class ListingTables:
     """One typed table per listing and a quarantine; each loaded line lands in exactly one."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        def by_poll_date(name: str) -> SavedTable:
+            return SavedTable(spark, f"{root}/{name}", "poll_date", gather=False)
+
         self.spark = spark
-        self.typed = {listing: SavedTable(spark, f"{root}/{listing.name}") for listing in LISTINGS}
-        self.quarantine = SavedTable(spark, f"{root}/quarantine")
+        self.typed = {listing: by_poll_date(listing.name) for listing in LISTINGS}
+        self.quarantine = by_poll_date("quarantine")
 
     def load(self, lines: DataFrame, batch: Batch) -> None:
         """Add one export. No line stops the load, and loading a batch again changes nothing."""
         writes = {table: listing.entries(lines) for listing, table in self.typed.items()}
         writes[self.quarantine] = rejected_lines(lines)
-        run_concurrently(self.spark, lambda table: table.append(writes[table], batch), writes)
+
+        def append(table: SavedTable) -> None:
+            table.append(writes[table].withColumn("poll_date", utc_day("polled_at")), batch)
+
+        run_concurrently(self.spark, append, writes)
 
     def outcomes(self) -> DataFrame:
         """What became of each line, with the id, state and start of what it listed."""

@@ -30,7 +30,7 @@ class PollHistory:
     def __init__(self, spark: SparkSession, root: str, key: str, tracked: Sequence[str]) -> None:
         self.key = key
         self.tracked = tuple(tracked)
-        self.polls = SavedTable(spark, f"{root}/polls", "poll_date")
+        self.polls = SavedTable(spark, f"{root}/polls", "poll_date", gather=False)
         self.versions = SavedTable(spark, f"{root}/versions", "end_date")
 
     def merge(self, entries: DataFrame, batch: Batch | None = None) -> None:
@@ -100,10 +100,12 @@ class JobDefinitionHistory:
         self.history = PollHistory(spark, root, "job_id", JOB_SETTINGS)
 
     def merge_polls(self, lines: DataFrame) -> None:
+        """Merge the usable job lines of one delivery."""
         entries = JOBS.entries(lines).select("*", "settings.*", "settings.schedule.*")
         self.history.merge(entries)
 
     def read(self) -> DataFrame:
+        """One row per job and version; the last version has no ``valid_to``."""
         return self.history.read().drop("replaced_by")
 
 

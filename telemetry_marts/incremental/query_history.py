@@ -38,6 +38,7 @@ class RollingQueryHistory:
         return added
 
     def read(self) -> DataFrame:
+        """The feed's columns, ``ingestion_ts`` and ``start_date``."""
         return self.statements.read()
 
     def _expire(self, settings: Settings) -> None:
@@ -81,6 +82,7 @@ class QueryMetricsHistory:
         self.snapshots.replace(_snapshots(statements, first, last, settings), dates=())
 
     def read(self) -> DataFrame:
+        """One row per date that has been backfilled."""
         return self.snapshots.read()
 
 

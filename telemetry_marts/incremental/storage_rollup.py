@@ -34,6 +34,7 @@ class DailyStorageRollup:
         merge(self.rollup, connectivity_counts(dated, *KEYS), _add_up, batch)
 
     def read(self) -> DataFrame:
+        """The rollup of all batches applied so far."""
         return self.rollup.read()
 
 

@@ -26,6 +26,9 @@ PLATFORM_SLOTS = 4
 # A rate seen on few runs is pulled toward the overall rate, as if by this many more runs.
 PRIOR_RUNS = 8
 
+# Features are rounded to this step, so any number of runs reduces to a few thousand examples.
+LOG_ODDS_STEP = 0.125
+
 # Keeps probabilities strictly between 0 and 1.
 MAX_LOG_ODDS = 12.0
 
@@ -56,7 +59,9 @@ def run_failure_risk(
 
     features = _features(overall_rate)
     described = materialize(
-        _with_platform_record(_with_job_record(runs), runs).withColumns(features)
+        _with_platform_record(_with_job_record(runs), runs)
+        .withColumns(features)
+        .select("job_id", "run_id", "start_time", "is_failed", *features)
     )
     if 0 < failed < trained:
         score = fit_log_odds(described.where(is_training), list(features), "is_failed")
@@ -79,21 +84,19 @@ def _with_job_record(runs: DataFrame) -> DataFrame:
         "is_failed AS failed",
         "2 * unix_micros(known_at) + is_failed AS latest",
     )
-    timeline = (
-        union_by_name([results, runs.selectExpr("job_id", "start_time AS instant")])
-        .groupBy("job_id", "instant")
-        .agg(*totals("ended", "failed"), F.max("latest").alias("latest"))
+    # Within an instant, starts come before results.
+    timeline = union_by_name([runs.withColumn("instant", F.col("start_time")), results]).withColumn(
+        "turn", F.expr("2 * unix_micros(instant) + coalesce(ended, 0)")
     )
     record = running_totals(
-        timeline, ["job_id"], "instant", time_bucket("instant"), ["ended", "failed"], ["latest"]
-    ).selectExpr(
-        "job_id",
-        "instant AS start_time",
+        timeline, ["job_id"], "turn", time_bucket("instant"), ["ended", "failed"], ["latest"]
+    )
+    return record.where("ended IS NULL").selectExpr(
+        *runs.columns,
         "ended_before AS job_runs",
         "failed_before AS job_failures",
         "pmod(latest_before, 2) = 1 AS last_run_failed",
     )
-    return lookup_join(runs, record, ["job_id", "start_time"], spread_by="run_id")
 
 
 def _with_platform_record(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -106,14 +109,14 @@ def _with_platform_record(rows: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(*totals("platform_runs", "platform_failures"))
     )
     slotted = rows.withColumn("slot", slot_number("start_time", PLATFORM_SLOT))
-    joined = lookup_join(slotted, record, ["slot"], spread_by="run_id", how="left")
+    joined = lookup_join(slotted, materialize(record), ["slot"], spread_by="run_id", how="left")
     return joined.fillna(0, ["platform_runs", "platform_failures"])
 
 
 def _features(overall_rate: float) -> dict[str, Column]:
     def log_odds(failures: str, runs: str) -> Column:
         rate = (F.col(failures) + PRIOR_RUNS * overall_rate) / (F.col(runs) + PRIOR_RUNS)
-        return F.log(rate / (1 - rate))
+        return F.rint(F.log(rate / (1 - rate)) / LOG_ODDS_STEP) * LOG_ODDS_STEP
 
     job_odds = log_odds("job_failures", "job_runs")
     is_retry = flag(F.col("trigger_type") == "RETRY")

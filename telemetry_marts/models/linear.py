@@ -34,8 +34,13 @@ def fit_least_squares(training: DataFrame, features: Sequence[str], label: str)
 
 
 def fit_log_odds(training: DataFrame, features: Sequence[str], label: str) -> LinearScore:
-    """Fit a logistic regression. Both labels, 0 and 1, must occur."""
-    return _fit(LogisticRegression(regParam=1e-3, tol=1e-5), training, features, label)
+    """Fit a logistic regression. Both labels, 0 and 1, must occur.
+
+    Equal examples are counted first, so the iterations do not go over the training rows again.
+    """
+    counted = training.groupBy(*features, label).agg(F.count("*").alias("weight"))
+    estimator = LogisticRegression(regParam=1e-3, tol=1e-5, weightCol="weight")
+    return _fit(estimator, counted, features, label)
 
 
 def _fit(
@@ -44,10 +49,8 @@ def _fit(
     features: Sequence[str],
     label: str,
 ) -> LinearScore:
-    examples = training.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    examples = training.withColumns({"features": vector, "label": F.col(label).cast("double")})
     model = estimator.fit(examples)
     weights = [round(float(weight), WEIGHT_DECIMALS) for weight in model.coefficients.toArray()]
     return LinearScore(round(model.intercept, WEIGHT_DECIMALS), dict(zip(features, weights)))

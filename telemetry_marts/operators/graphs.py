@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import materialize, materialize_counted, union_by_name
+from telemetry_marts.frames import fits_broadcast, materialize, materialize_counted, union_by_name
 from telemetry_marts.operators.joins import lookup_join
 
 # The frontiers of a deep search are rewritten as one table whenever this many have piled up.
@@ -56,8 +56,11 @@ def reach_counts(edges: DataFrame) -> DataFrame:
         steps = lookup_join(entering, frontier, ["node"], spread_by="source")
         offered = steps.selectExpr("source AS node", "block", "bits AS offered", "0L AS known")
         known = visited.selectExpr("node", "block", "0L AS offered", "bits AS known")
+        if fits_broadcast(frontier):
+            # The last, small steps of a deep search need not shuffle all that is known.
+            known = known.join(frontier, "block", "left_semi")
         new_bits = F.expr("bit_or(offered) & ~bit_or(known) AS bits")
-        return offered.union(known).groupBy("node", "block").agg(new_bits).where("bits != 0")
+        return offered.unionByName(known).groupBy("node", "block").agg(new_bits).where("bits != 0")
 
     # Each node starts out knowing its own bit, so a cycle never makes it count itself.
     return (

@@ -26,16 +26,21 @@ def hours_between(start: datetime, end: datetime) -> Column:
     return F.transform(F.sequence(first, last), lambda hour: slot_start(hour, HOUR))
 
 
+def clip_to(intervals: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """Cut ``[start_time, end_time)`` to a period, keeping the intervals left with some length."""
+    return (
+        intervals.where("start_time < end_time")
+        .where((F.col("start_time") < until) & (F.col("end_time") > since))
+        .withColumns(_clip(F.lit(since), F.lit(until)))
+    )
+
+
 def split_by_day(intervals: DataFrame, since: datetime, until: datetime, day: str) -> DataFrame:
     """Cut ``[start_time, end_time)`` to a period and then at every UTC midnight.
 
     Each piece of positive length gives one row, with its date in the new column ``day``.
     """
-    clipped = (
-        intervals.where("start_time < end_time")
-        .where((F.col("start_time") < until) & (F.col("end_time") > since))
-        .withColumns(_clip(F.lit(since), F.lit(until)))
-    )
+    clipped = clip_to(intervals, since, until)
     last_instant = F.timestamp_micros(F.unix_micros("end_time") - 1)
     days = F.explode(F.sequence(slot_number("start_time", DAY), slot_number(last_instant, DAY)))
     pieces = clipped.withColumn(day, days).withColumn(day, F.date_from_unix_date(day))

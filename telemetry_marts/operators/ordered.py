@@ -44,8 +44,8 @@ def running_totals(
     none) and ``<name>_in_all`` its sum over the whole key. For each of ``maxima``,
     ``<name>_before`` is its greatest earlier value (null if none).
 
-    ``rows`` must have one row per key and ``order``; aggregating ties first also keeps a hot
-    instant from filling one bucket.
+    Rows that tie in ``order`` follow each other in no fixed order. Aggregate them first where
+    that matters, or where one value may hold many rows.
     """
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
     bucketed = rows.withColumn("_bucket", bucket)

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from telemetry_marts.streaming.clusters import ClusterMonitor, ClusterStartups, ClusterStateChanges
+from telemetry_marts.streaming.collector import CollectorLag
 from telemetry_marts.streaming.jobs import JobMetrics
 from telemetry_marts.streaming.landing import DiagnosticsLanding
 from telemetry_marts.streaming.runner import StreamJob
@@ -21,6 +22,7 @@ JOB_PACKAGES = ("plans", "sources", "incremental", "reports", "models", "streami
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "diagnostics-landing": DiagnosticsLanding,
+    "collector-lag": CollectorLag,
     "monitor-clusters": ClusterMonitor,
     "cluster-startup-times": ClusterStartups,
     "cluster-state-changes": ClusterStateChanges,

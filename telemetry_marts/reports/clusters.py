@@ -1,20 +1,17 @@
-"""Which cluster configurations are unreliable, and where node hours go."""
+"""Which cluster configurations are unreliable, why, and which clusters go unseen."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.rules import is_recent, node_count
-from telemetry_marts.functions.times import HOUR, from_epoch_ms, time_between
+from telemetry_marts.functions.rules import is_recent, log_failure
 from telemetry_marts.functions.values import count_equal, ratio, totals
 from telemetry_marts.layers.bronze import startup_counts
 from telemetry_marts.operators.grouping import with_subtotals
-from telemetry_marts.operators.intervals import split_by_day
 from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.sources.events import cluster_events
 from telemetry_marts.sources.feeds import Source, read_feed
 
 
@@ -39,57 +36,24 @@ def cluster_reliability_by_config(
     )
 
 
-def idle_running_clusters(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = PINNED,
-    idle_after: timedelta = timedelta(hours=2),
-) -> DataFrame:
-    """Running clusters that have long done nothing, with their owner and the node hours wasted."""
-    quiet = (
-        read_feed(spark, source, "raw_cluster_metadata")
-        .groupBy("cluster_id")
-        .agg(F.max("last_activity_time").alias("last_activity_time"))
-        .where(F.col("last_activity_time") < settings.as_of - idle_after)
-    )
-    running = read_feed(spark, source, "raw_clusters").where("state = 'RUNNING'")
-    idle_hours = time_between("last_activity_time", F.lit(settings.as_of), HOUR)
-    return running.join(quiet, "cluster_id").select(
-        "cluster_id",
-        "creator_user_name",
-        "autotermination_minutes",
-        "last_activity_time",
-        idle_hours.alias("idle_hours"),
-        (idle_hours * node_count()).alias("idle_node_hours"),
-    )
-
-
-def cluster_node_hours_daily(
+def cluster_failure_reasons(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """Cluster lifetimes spread over the days of the lookback, as hours per day and node type.
+    """Why cluster operations failed in the lookback, and how widely each reason has spread.
 
-    A running cluster lives until the clock; any other one needs a recorded termination.
+    The failures add up to those of the cluster rollup. Events that give no operation or no reason
+    are listed under ''.
     """
-
-    def known(epoch_ms: str) -> Column:
-        return F.when(F.col(epoch_ms) > 0, from_epoch_ms(epoch_ms))
-
-    still_running = F.when(F.col("state") == "RUNNING", settings.as_of)
-    lifetimes = read_feed(spark, source, "raw_clusters").select(
-        "node_type_id",
-        node_count().alias("nodes"),
-        known("start_time").alias("start_time"),
-        F.coalesce(known("terminated_time"), still_running).alias("end_time"),
-    )
-    hours = time_between("start_time", "end_time", HOUR)
+    log = read_feed(spark, source, "raw_diagnostics").where(is_recent("time_generated", settings))
     return (
-        split_by_day(lifetimes, settings.lookback_start, settings.as_of, "usage_date")
-        .groupBy("usage_date", "node_type_id")
+        cluster_events(log.where(log_failure("Clusters")), "operation", "reason")
+        .groupBy("operation", "reason")
         .agg(
-            F.count("*").alias("cluster_count"),
-            F.sum(hours).alias("cluster_hours"),
-            F.sum(hours * F.col("nodes")).alias("node_hours"),
+            F.count("*").alias("failures"),
+            F.expr("count(DISTINCT nullif(cluster_id, '')) AS affected_clusters"),
+            F.count_distinct("resource_id").alias("affected_workspaces"),
+            F.min("time_generated").alias("first_seen"),
+            F.max("time_generated").alias("last_seen"),
         )
     )
 

@@ -14,7 +14,7 @@ from telemetry_marts.functions.times import DAY, MINUTE, ms_in, slot_number, tim
 from telemetry_marts.functions.values import or_zero, ratio
 from telemetry_marts.operators.intervals import concurrency_steps
 from telemetry_marts.operators.joins import lookup_join
-from telemetry_marts.operators.quantiles import medians
+from telemetry_marts.operators.quantiles import medians, percentile_rank, values_at_ranks
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_run_once
 from telemetry_marts.sources.feeds import Source, read_feed
@@ -156,6 +156,41 @@ def job_duration_trend(
     )
 
 
+def overdue_job_runs(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = PINNED,
+    min_runs: int = 5,
+    tolerance: float = 2.0,
+) -> DataFrame:
+    """Unfinished runs that have gone on far longer than their job needs, and are probably stuck.
+
+    A run is overdue after ``tolerance`` times the 95th percentile of its job's successful runs.
+    Having no result and no duration, it shows in no failure count or mean.
+    """
+    history = read_feed(spark, source, "raw_job_history")
+    unfinished = materialize(
+        each_run_once(history.where("end_time IS NULL AND result_state IS NULL"), "start_time")
+    )
+    waiting_jobs = unfinished.select("job_id").distinct()
+    successes = lookup_join(_timed_successes(spark, source), waiting_jobs, ["job_id"], "run_id")
+    usual = values_at_ranks(
+        each_run_once(successes, "duration_ms"),
+        ["job_id"],
+        "duration_ms",
+        {"p95_ms": percentile_rank(95)},
+    )
+    return (
+        lookup_join(unfinished, usual.where(F.col("n") >= min_runs), ["job_id"], "run_id")
+        .select(
+            *unfinished.columns,
+            time_between("start_time", F.lit(settings.as_of), MINUTE).alias("elapsed_minutes"),
+            ms_in(MINUTE, "p95_ms").alias("usual_minutes"),
+        )
+        .where(F.col("elapsed_minutes") > F.col("usual_minutes") * tolerance)
+    )
+
+
 def _timed_successes(spark: SparkSession, source: Source) -> DataFrame:
     history = read_feed(spark, source, "raw_job_history")
     return history.where(run_succeeded()).where("duration_ms > 0")

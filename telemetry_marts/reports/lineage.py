@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import materialize
-from telemetry_marts.functions.rules import is_base_table, is_stale, statement_failed
+from telemetry_marts.functions.rules import is_base_table, is_recent, is_stale, statement_failed
 from telemetry_marts.functions.text import inventory_name, table_written, tables_read
 from telemetry_marts.operators.graphs import connected_components, nearest_origins, reach_counts
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed
 
 
 def lineage_edges(query_history: DataFrame) -> DataFrame:
     """The distinct pairs of a ``source`` table and a ``target`` that a statement fills from it."""
-    texts = query_history.where(~statement_failed()).select(F.lower("query_text").alias("text"))
-    # The substring test spares the patterns for the many statements that only read.
-    writes = texts.where("contains(text, 'into')").withColumn("target", table_written("text"))
-    edges = writes.select(F.explode(tables_read("text")).alias("source"), "target")
+    edges = _writes(query_history).select(F.explode(tables_read("text")).alias("source"), "target")
     return edges.where("target NOT IN ('', source)").distinct()
 
 
+def _writes(query_history: DataFrame) -> DataFrame:
+    """Successful statements that may fill a table, with its name as ``target``, or else ''."""
+    texts = query_history.where(~statement_failed()).withColumn("text", F.lower("query_text"))
+    # The substring test spares the patterns for the many statements that only read.
+    return texts.where("contains(text, 'into')").withColumn("target", table_written("text"))
+
+
 def lineage_downstream_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How many tables each table feeds, directly or not: what breaks if it fails or is dropped."""
     return reach_counts(_saved_edges(spark, source)).selectExpr(
@@ -54,5 +59,32 @@ def lineage_table_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def lineage_unread_tables(
+    spark: SparkSession, source: Source, settings: Settings = PINNED
+) -> DataFrame:
+    """Tables that are still being filled although nobody selects from them or from what they feed.
+
+    Filling a table keeps it from looking stale, so the dashboard cannot show this wasted work.
+    Writes and selects count within the lookback.
+    """
+    recent = read_feed(spark, source, "raw_query_history").where(is_recent("start_time", settings))
+    selects = recent.where("statement_type = 'SELECT'").where(~statement_failed())
+    selected = materialize(
+        selects.select(F.explode(tables_read(F.lower("query_text"))).alias("node")).distinct()
+    )
+    upstream = _saved_edges(spark, source).selectExpr("target AS source", "source AS target")
+    needed = selected.union(nearest_origins(upstream, selected).select("node"))
+    filled = (
+        each_statement_once(_writes(recent), "target", "start_time", "duration_ms")
+        .groupBy(F.col("target").alias("table_name"))
+        .agg(
+            F.count("*").alias("writing_queries"),
+            F.sum("duration_ms").alias("total_ms"),
+            F.max("start_time").alias("last_written_at"),
+        )
+    )
+    return filled.where("table_name != ''").join(needed.toDF("table_name"), "table_name", "anti")
+
+
 def _saved_edges(spark: SparkSession, source: Source) -> DataFrame:
     return materialize(lineage_edges(read_feed(spark, source, "raw_query_history")))

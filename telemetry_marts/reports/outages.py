@@ -9,14 +9,15 @@ from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.rules import (
     any_log_failure,
     in_category,
-    is_recent,
+    in_lookback,
     is_slow,
     log_failure,
     run_failed,
     statement_failed,
 )
-from telemetry_marts.functions.times import MINUTE, time_between, utc_hour
-from telemetry_marts.functions.values import totals
+from telemetry_marts.functions.times import DAY, MINUTE, time_between, utc_hour
+from telemetry_marts.functions.values import ratio, totals
+from telemetry_marts.layers.bronze import uptime_counts
 from telemetry_marts.operators.intervals import hours_between
 from telemetry_marts.operators.ordered import running_totals, streaks, time_bucket
 from telemetry_marts.settings import PINNED, Settings
@@ -64,15 +65,43 @@ def workspace_outage_impact(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def workspace_error_budget(
+    spark: SparkSession, source: Source, settings: Settings = PINNED, allowed_downtime: float = 0.01
+) -> DataFrame:
+    """How much of its allowed downtime each workspace has used, and how fast it is using it now.
+
+    ``budget_used`` is the lookback's share of down checks over the allowed share, and
+    ``burn_rate`` the same for the last day. Above 1, the budget is 'exhausted' or 'burning'.
+    """
+    log = read_feed(spark, source, "raw_diagnostics").where(in_lookback("time_generated", settings))
+    last_day = (F.col("time_generated") >= settings.as_of - DAY).alias("last_day")
+    down_share = ratio(F.sum("downtime_events"), F.sum("uptime_checks"))
+    last_day_share = F.max(F.when(F.col("last_day"), ratio("downtime_events", "uptime_checks")))
+    status = (
+        F.when(F.col("budget_used") > 1, "exhausted")
+        .when(F.col("burn_rate") > 1, "burning")
+        .otherwise("healthy")
+    )
+    return (
+        uptime_counts(log, "resource_id", last_day)
+        .groupBy("resource_id")
+        .agg(
+            *totals("uptime_checks", "downtime_events"),
+            (down_share / allowed_downtime).alias("budget_used"),
+            (last_day_share / allowed_downtime).alias("burn_rate"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def platform_health_hourly(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Job, query and infrastructure failures on one gap-free hourly timeline of the lookback."""
 
     def by_hour(feed: str, time: str) -> DataFrame:
-        rows = read_feed(spark, source, feed)
-        in_period = is_recent(time, settings) & (F.col(time) < settings.as_of)
-        return rows.where(in_period).withColumn("hour_start", utc_hour(time))
+        rows = read_feed(spark, source, feed).where(in_lookback(time, settings))
+        return rows.withColumn("hour_start", utc_hour(time))
 
     runs = each_run_once(
         by_hour("raw_job_history", "start_time"), "hour_start", run_failed().alias("failed")

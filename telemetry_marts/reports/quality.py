@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.payloads import is_json_object
-from telemetry_marts.functions.times import HOUR, from_epoch_ms, time_between
-from telemetry_marts.functions.values import or_zero
+from telemetry_marts.functions.rules import arrived_late
+from telemetry_marts.functions.times import DAY, from_epoch_ms, midnight, utc_day
+from telemetry_marts.functions.values import or_zero, totals
 from telemetry_marts.layers.bronze import flatten_runs
+from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sinks.marts import Marts
 from telemetry_marts.sources.feeds import Source, read_feed
 
+# The feeds that record events, and the time of each event.
+EVENT_TIMES = {
+    "raw_diagnostics": "time_generated",
+    "raw_job_history": "start_time",
+    "raw_query_history": "start_time",
+}
+
 
 def feed_quality_report(
     spark: SparkSession, source: Source, marts: Marts | None = None
@@ -35,7 +44,7 @@ def feed_quality_report(
     log_checks = {
         "no_time": F.isnull("time_generated"),
         "bad_payload": ~is_json_object("properties_s"),
-        "late": time_between("time_generated", "time_received", HOUR) > 1,
+        "late": arrived_late(),
     }
     checks = {
         "raw_job_runs": [
@@ -93,6 +102,42 @@ def _line(check_name: str, groups: DataFrame, failed_in_group: Column) -> DataFr
     )
 
 
+def feed_volume_anomalies(
+    spark: SparkSession, source: Source, settings: Settings = PINNED, factor: float = 2.0
+) -> DataFrame:
+    """Each event feed's rows per day against its usual volume, to catch lost or doubled extracts.
+
+    A refresh notices only an extract that is wholly empty. Here each finished day of the lookback
+    is compared with the median of its working days or of its weekend days.
+    """
+    first_day, today = settings.lookback_start.date(), settings.as_of.date()
+    every_day = F.explode(F.sequence(F.lit(first_day), F.lit(today - DAY)))
+    calendar = spark.range(1, numPartitions=1).select(every_day.alias("event_date"))
+
+    def dated_rows(feed: str) -> DataFrame:
+        time = F.col(EVENT_TIMES[feed])
+        rows = (
+            read_feed(spark, source, feed)
+            .where((time >= midnight(F.lit(first_day))) & (time < midnight(F.lit(today))))
+            .select(utc_day(time).alias("event_date"), F.lit(1).alias("row_count"))
+        )
+        return union_by_name([calendar, rows]).withColumn("feed", F.lit(feed))
+
+    like_days = Window.partitionBy("feed", F.weekday("event_date") >= 5)
+    verdict = (
+        F.when(F.col("row_count") * factor < F.col("usual_rows"), "low")
+        .when(F.col("row_count") > F.col("usual_rows") * factor, "high")
+        .otherwise("normal")
+    )
+    return (
+        union_by_name(map(dated_rows, EVENT_TIMES))
+        .groupBy("feed", "event_date")
+        .agg(*totals("row_count"))
+        .withColumn("usual_rows", F.median("row_count").over(like_days))
+        .withColumn("verdict", verdict)
+    )
+
+
 def run_source_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Runs that only the listing or only the history has, or on which the two disagree."""
     listing = flatten_runs(read_feed(spark, source, "raw_job_runs"))

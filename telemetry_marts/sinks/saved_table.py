@@ -57,12 +57,19 @@ class SavedTable:
 
     Folders that this object wrote are removed once two later changes have made them obsolete.
     Those of earlier runs are never removed; :meth:`unused_folders` lists them.
+
+    Args:
+        gather: Shuffle each change by date, to write few files. That is needless if a change
+            spans only a date or two, as when the date is that of delivery.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, date_column: str | None = None, gather: bool = True
+    ) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.date_column = date_column
+        self._gather = gather
         self._journal = Journal(self.path / JOURNAL)
         self._own_writes: set[str] = set()
 
@@ -72,6 +79,7 @@ class SavedTable:
         return TableState(**entry) if entry else None
 
     def has_applied(self, batch: Batch | None) -> bool:
+        """Whether a finished change was made for this batch or a later one of its stream."""
         state = self.state() if batch else None
         return state is not None and state.batches.get(batch.origin, -1) >= batch.number
 
@@ -162,7 +170,7 @@ class SavedTable:
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         write = f"write=w{uuid.uuid4().hex[:12]}"
-        if self.date_column:
+        if self.date_column and self._gather:
             rows = gathered_by(rows, self.date_column)
         row_count = write_counted(rows, f"{self.path}/{write}", self.date_column)
         self._own_writes.add(write)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetry_marts.functions.times import utc_day
+from telemetry_marts.functions.times import utc_day, utc_week
 from telemetry_marts.session import run_together
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import append_unseen
@@ -25,15 +25,18 @@ class DiagnosticsLanding(StreamJob):
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
         self.events = self.table("events", "event_date")
-        self.quarantine = self.table("quarantine")
+        self.quarantine = self.table("quarantine", "received_week")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         events = rows.where("time_generated IS NOT NULL").select(
             utc_day("time_generated").alias("event_date"), *EVENT_COLUMNS
         )
+        untimed = rows.where("time_generated IS NULL").withColumn(
+            "received_week", utc_week("time_received")
+        )
         run_together(
             self.spark,
-            lambda: self.quarantine.append(rows.where("time_generated IS NULL"), batch),
+            lambda: self.quarantine.append(untimed, batch),
             lambda: append_unseen(self.events, events, EVENT_COLUMNS, batch),
         )
 

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from telemetry_marts import MissingTableError
@@ -51,6 +52,18 @@ def test_a_failed_write_leaves_the_table_and_its_batches_as_they_were(table, ope
     assert not open_table().has_applied(Batch("load"))
 
 
+def test_tasks_that_die_halfway_neither_double_nor_miscount_rows(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("task lost")
+
+    table = SavedTable(spark, str(tmp_path / "numbers"))
+    numbers = spark.range(90_000, numPartitions=3).mapInArrow(dying_once, "id bigint")
+    assert table.append(numbers) == 90_000
+    assert rows_of(table.read().agg(F.count("*"), F.count_distinct("id"))) == [(90_000, 90_000)]
+
+
 def test_a_merge_counts_once_and_keeps_the_files_of_other_dates(table, open_table, rows):
     untouched = table.read({FIRST}).inputFiles()
     for _ in range(2):
