@@ -73,7 +73,7 @@ def build_parser() -> ArgumentParser:
         "stream", commands.stream, _source_options, _root_option, _clock_options, _output_options
     )
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--inbox", required=True, help="the folder in which the feed's files arrive")
+    stream.add_argument("--inbox", required=True, help="where the feed's files arrive")
     stream.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")

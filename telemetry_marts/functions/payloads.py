@@ -60,7 +60,7 @@ def json_string(variant: Column) -> Column:
 
 
 def _is_strictly_one_object(text: str) -> Column:
-    """Parses the text as an array's first item; the marker comes second only if it was one value."""
+    """In an array after the text, the marker comes second only if the text was one value."""
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":true}]'))
     items = F.from_json(wrapped, "array<struct<_marker: boolean>>", _STRICT)
     return items.eqNullSafe(F.expr("array(struct(NULL AS _marker), struct(true AS _marker))"))

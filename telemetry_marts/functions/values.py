@@ -9,6 +9,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column, whether it was given as one or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -23,6 +24,7 @@ def count_equal(column: ColumnOrName, label: str) -> Column:
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -99,8 +99,9 @@ def with_templates(messages: DataFrame, text: str) -> DataFrame:
 def _line_templates(lines: DataFrame) -> DataFrame:
     """Per distinct line, its words with the variable ones replaced."""
     slot = ("word_count", "position", "word")
-    words = lines.withColumn("words", F.split("line", " ")).withColumn("word_count", F.size("words"))
-    words = words.select("line_key", "word_count", F.posexplode("words").alias("position", "word"))
+    words = lines.withColumn("words", F.split("line", " ")).selectExpr(
+        "line_key", "size(words) AS word_count", "posexplode(words) AS (position, word)"
+    )
     recurring = materialize(
         words.groupBy(*slot).agg(F.count("*").alias("support")).where("support > 1")
     )

@@ -87,11 +87,13 @@ def _hourly_cells(spark: SparkSession, source: Source) -> DataFrame:
         "runtime_version": "spark_version",
         "error": F.lower("reason"),
     }
+    run_causes = {"job": "job_id", "error": "error"}
+    statement_causes = {"warehouse": "warehouse_id", "error": "error"}
     return union_by_name(
         [
             _cells(_log_events(spark, source), F.col("category"), log_causes),
-            _cells(runs, F.lit("Runs"), {"job": "job_id", "error": "error"}),
-            _cells(statements, F.lit("Statements"), {"warehouse": "warehouse_id", "error": "error"}),
+            _cells(runs, F.lit("Runs"), run_causes),
+            _cells(statements, F.lit("Statements"), statement_causes),
         ]
     )
 
@@ -193,5 +195,5 @@ def _candidates(cells: DataFrame, incident_hours: DataFrame) -> DataFrame:
 
 
 def _surprise(observed: str, expected: str) -> Column:
-    """The Poisson log-likelihood ratio of a count against its expectation; null for a count of 0."""
+    """The Poisson log-likelihood ratio of a count against its expectation; null for 0."""
     return F.expr(f"{observed} * ln(try_divide({observed}, {expected})) - {observed} + {expected}")

@@ -7,7 +7,6 @@ raw values beside the results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.rules import in_category, is_base_table, is_recent, is_slow, is_stale

@@ -38,6 +38,7 @@ _CONVERTIBLE = {LongType(): IntegralType, TimestampType(): TimestampNTZType}
 
 
 def has_feed(spark: SparkSession, source: Source, feed: str) -> bool:
+    """Whether the source has the feed at all, be it without rows."""
     return _locate(spark, source, feed) is not None
 
 

@@ -49,11 +49,10 @@ class Listing:
         return parsed.where("reason IS NOT NULL").drop(self.id_field)
 
     def _parsed(self, lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-        declared = FEED_SCHEMAS[self.feed]
         labels = [name for name in fields if name in self.label_fields]
-        schema = StructType(
-            [StructField(name, VariantType()) if name in labels else declared[name] for name in fields]
-        )
+        types = {name: FEED_SCHEMAS[self.feed][name].dataType for name in fields}
+        types |= dict.fromkeys(labels, VariantType())
+        schema = StructType([StructField(*field) for field in types.items()])
         reason = F.when(F.col("malformed"), "malformed").when(F.isnull(self.id_field), "no_id")
         return (
             with_json_record(lines.where(self.includes()), "body", schema, "entry")

@@ -53,7 +53,7 @@ class ClusterMonitor(StreamJob):
 
     def read(self) -> DataFrame:
         first_day = self.settings.lookback_start.date()
-        weeks = self.rollup.read({week for week in self.rollup.dates() if week + WEEK > first_day})
+        weeks = self.rollup.read({week for week in self.rollup.dates() if first_day - week < WEEK})
         days = weeks.where(F.col("event_date") >= first_day)
         return _add_up_startups(days, "cluster_id", "resource_id")
 
@@ -100,8 +100,8 @@ class ClusterStartups(StreamJob):
             )
             starts = with_saved(self.startups, new_starts, weeks)
             # A start late on a Sunday may be answered on the Monday.
-            outcomes = self.outcomes.read(weeks | {week + WEEK for week in weeks})
-            self.startups.replace(_answer_starts(starts, outcomes), weeks, batch)
+            near = {week for week in self.outcomes.dates() if {week, week - WEEK} & weeks}
+            self.startups.replace(_answer_starts(starts, self.outcomes.read(near)), weeks, batch)
 
     def read(self) -> DataFrame:
         return self.startups.read().drop("week")

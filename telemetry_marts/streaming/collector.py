@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.functions.rules import arrived_late
@@ -32,6 +32,13 @@ class CollectorLag(StreamJob):
         super().__init__(spark, root, settings)
         self.hours = self.table("hours", "week")
 
+    def wants(self) -> Column:
+        """A receipt dated before 1970 or in the future lies in no real hour and is left out.
+
+        One from the future would also move the watermark past all real hours.
+        """
+        return F.expr("time_received BETWEEN timestamp_seconds(0) AND now() + INTERVAL 1 DAY")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = time_between("time_generated", "time_received", SECOND)
         return (

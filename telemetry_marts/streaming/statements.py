@@ -115,7 +115,7 @@ class UserSessions(StreamJob):
         )
         first_week = min(self.seen.last_append_dates(), default=date.max)
         # A session that ended late on a Sunday can still be extended early on the Monday.
-        weeks = {week for week in self.sessions.dates() if week + WEEK >= first_week}
+        weeks = {week for week in self.sessions.dates() if first_week - week <= WEEK}
         sessions = merge_spans(
             with_saved(self.sessions, spans, weeks), ["user_email"], SESSION_GAP, self.counts
         )

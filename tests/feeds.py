@@ -67,4 +67,5 @@ def log_event(
 
 
 def listing_line(line_id: int, listing: str, polled_at: datetime, **body) -> dict[str, Any]:
-    return {"line_id": line_id, "listing": listing, "polled_at": polled_at, "body": json.dumps(body)}
+    text = json.dumps(body)
+    return {"line_id": line_id, "listing": listing, "polled_at": polled_at, "body": text}

@@ -65,5 +65,5 @@ def test_a_mistyped_field_is_null_and_spares_its_neighbours(spark):
     values = ['"5"', "5.0", "true", "[5]", '{"n":5}', str(2**63), '""']
     bodies = [(f'{{"n":{value},"inner":{{"n":{value},"after":1}},"after":2}}',) for value in values]
     schema = StructType.fromDDL("n bigint, inner struct<n: bigint, after: bigint>, after bigint")
-    parsed = with_json_record(spark.createDataFrame(bodies, "body string"), "body", schema, "record")
+    parsed = with_json_record(spark.createDataFrame(bodies, ["body"]), "body", schema, "record")
     assert parsed.select(F.col("record.*")).collect() == [(None, (None, 1), 2)] * len(values)

@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from telemetry_marts import read_feed
 from telemetry_marts.functions.times import DAY, HOUR, MICROSECOND

@@ -79,7 +79,8 @@ def test_expected_durations_ignore_the_scored_durations(spark, odd_feeds):
     slowed = F.col("duration_ms") * F.when(F.col("start_time") >= CUTOFF, 9).otherwise(1)
 
     def expected(history):
-        source = {"raw_query_history": history, "raw_warehouses": f"{odd_feeds}/raw_warehouses.parquet"}
+        warehouses = read_feed(spark, odd_feeds, "raw_warehouses")
+        source = {"raw_query_history": history, "raw_warehouses": warehouses}
         return query_duration_model(spark, source).select("query_id", "expected_ms")
 
     assert_same_rows(expected(statements), expected(statements.withColumn("duration_ms", slowed)))

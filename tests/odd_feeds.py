@@ -17,6 +17,7 @@ from tests.feeds import CLOCK, at, epoch_ms
 
 LARGEST = 2**63 - 1
 CLUSTER_IDS = ("c1", "c2", "c3", "C1", " c1", "", "7", "größe")
+CATEGORIES = (*["Clusters", "Storage", "Workspace"] * 5, "Audit", "storage", None)
 JOB_IDS = (1, 1, 1, 2, 3, 4, -5, LARGEST)
 TABLES = [f"{catalog}.s.t{n}" for catalog in ("a", "b") for n in range(7)]
 USERS = ("ann@corp.example", "ANN@corp.example ", "bo@corp.example", "", " ", None)
@@ -34,6 +35,9 @@ ANCHORS = [at(f"2024-{day}") for day in ("01-04", "01-22", "01-27", "02-01", "02
 ANCHORS.append(at("2023-12-22"))
 OFFSETS = [minutes * MINUTE for minutes in (-361, -60, -30, -5, 0, 0, 5, 10, 30, 60, 360)]
 
+# What exporters write for a time that they do not have.
+UNKNOWN_TIMES = (None, None, None, at("1900-01-01"), at("1970-01-01"), at("9999-12-31"))
+
 Row = dict[str, Any]
 
 
@@ -71,10 +75,10 @@ class _Draw(random.Random):
         return self.choice(ANCHORS) + self.choice(OFFSETS) + nudge
 
     def time(self) -> datetime | None:
-        return None if self.random() < 0.06 else self.instant()
+        return self.choice(UNKNOWN_TIMES) if self.random() < 0.08 else self.instant()
 
     def after(self, start: datetime | None) -> datetime | None:
-        if start is None or self.random() < 0.1:
+        if start in UNKNOWN_TIMES or self.random() < 0.1:
             return self.time()
         return start + self.one(0, -5, 5, 5, 10, 30, 90, 3000) * MINUTE
 
@@ -87,8 +91,8 @@ class _Draw(random.Random):
         text = json.dumps(value, ensure_ascii=self.one(True, False), indent=self.one(None, None, 1))
         if self.random() < 0.85:
             return text
-        nested, quoted = f'{{"inner": {text}}}', text.replace('"', "'")
-        return self.one(None, "", "null", text[:-1], text + "}", text * 2, f"[{text}]", nested, quoted)
+        broken = (text[:-1], text + "}", text * 2, text.replace('"', "'"))
+        return self.one(None, "", "null", f"[{text}]", f'{{"inner": {text}}}', *broken)
 
     def log_event(self, _: int) -> Row:
         time = self.time()
@@ -102,7 +106,7 @@ class _Draw(random.Random):
         }
         return {
             "time_generated": time,
-            "category": self.one(*["Clusters", "Storage", "Workspace"] * 5, "Audit", "storage", None),
+            "category": self.choice(CATEGORIES),
             "status_s": self.one(
                 "Started", "Succeeded", "Failed", "Failed", "Failed", "Unavailable", "failed", None
             ),
@@ -259,7 +263,8 @@ class _Draw(random.Random):
         times = ("2024-01-05T10:00:00.123456Z", "2024-01-05T10:00:00+05:45", "2024-13-05T10:00:00Z")
 
         def cells() -> list[str | None] | None:
-            return self.one(None, *[self.choices((*times, "n/a", "", None), k=self.randrange(8))] * 5)
+            values = self.choices((*times, "n/a", "", None), k=self.randrange(8))
+            return self.one(None, *[values] * 5)
 
         return {
             "shard_id": number,

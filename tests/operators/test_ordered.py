@@ -47,7 +47,8 @@ def test_running_totals(spark, width):
 @pytest.mark.parametrize("share_inside", [0.4, 0.95])
 def test_streaks(spark, width, share_inside):
     draw = random.Random(0)
-    rows = [(*row, draw.random() < share_inside or draw.choice([False, None])) for row in positions(2)]
+    outside = (False, None)
+    rows = [(*row, draw.random() < share_inside or draw.choice(outside)) for row in positions(2)]
     expected = []
     for key in set(KEYS):
         own = [(position, bool(inside)) for other, position, inside in rows if other == key]

@@ -75,7 +75,7 @@ def test_the_lookback_includes_its_start_and_slow_is_strict(spark):
     cutoff = PINNED.lookback_start
     timings = [(cutoff, 30_000), (CLOCK + DAY, 30_001), (CLOCK, None)]
     timings += [(cutoff - MICROSECOND, 10**9), (None, 10**9)]
-    statements = [{"query_id": "q", "start_time": start, "duration_ms": ms} for start, ms in timings]
+    statements = [{"query_id": "q", "start_time": time, "duration_ms": ms} for time, ms in timings]
     source = source_of(spark, raw_query_history=statements)
 
     def figures(settings):
@@ -99,7 +99,8 @@ def test_a_table_is_stale_only_on_evidence(spark):
 
 @pytest.mark.parametrize(("states", "active"), [(["ACTIVE"], 1), (["ACTIVE", "RUNNING"], 2)])
 def test_the_active_states_are_a_setting(spark, states, active):
-    flows = [{"pipeline_id": "p", "state": state} for state in ("ACTIVE", "active", "RUNNING", None)]
+    listed = ("ACTIVE", "active", "RUNNING", None)
+    flows = [{"pipeline_id": "p", "state": state} for state in listed]
     source = source_of(spark, raw_dlt_definitions=flows)
     metrics = derive(spark, source, "dlt_metrics", replace(PINNED, active_states=states))
     assert rows_of(metrics) == [("p", None, 4, active)]

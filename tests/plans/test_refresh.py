@@ -18,10 +18,12 @@ from telemetry_marts import (
 from telemetry_marts.layers import dashboards
 from telemetry_marts.plans.single_tables import data_product_health_view
 from telemetry_marts.plans.tables import BRONZE, GOLD, SILVER, TABLES, derive
+from telemetry_marts.session import run_concurrently
 from telemetry_marts.settings import PINNED
 from telemetry_marts.sources.feeds import select_feeds
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
+from tests.feeds import source_of
 
 
 def saved_states(marts):
@@ -30,12 +32,16 @@ def saved_states(marts):
 
 
 def assert_complete(marts, source, settings):
-    for name, table in TABLES.items():
-        assert_same_rows(marts.read(table.layer, name), derive(marts.spark, source, name, settings))
+    def compare(table):
+        expected = derive(marts.spark, source, table.name, settings)
+        assert_same_rows(marts.read(table.layer, table.name), expected)
+
+    run_concurrently(marts.spark, compare, TABLES.values())
 
 
 def with_feed(spark, source, feed, change):
-    return {**select_feeds(spark, source, FEED_SCHEMAS), feed: change(read_feed(spark, source, feed))}
+    changed = change(read_feed(spark, source, feed))
+    return {**select_feeds(spark, source, FEED_SCHEMAS), feed: changed}
 
 
 def test_a_repeated_refresh_leaves_exactly_what_the_feeds_give(marts, odd_feeds):
@@ -101,7 +107,9 @@ def test_unknown_source_groups_are_refused(marts):
         Refresh(marts, PINNED).bronze({}, ["logs"])
 
 
-def test_a_live_view_judges_staleness_when_it_is_queried(spark, odd_feeds):
-    view = data_product_health_view(spark, odd_feeds, replace(PINNED, live_views=True))
-    accessed = view.where("last_access_time IS NOT NULL")
-    assert rows_of(accessed.select("access_status").distinct()) == [("stale",)]
+@pytest.mark.parametrize(("live", "status"), [(False, "active"), (True, "stale")])
+def test_a_live_view_judges_staleness_when_it_is_queried(spark, live, status):
+    tables = [{"table_type": "BASE TABLE", "last_access_time": PINNED.as_of}]
+    settings = replace(PINNED, live_views=live)
+    view = data_product_health_view(spark, source_of(spark, raw_tables=tables), settings)
+    assert rows_of(view.select("access_status")) == [(status,)]

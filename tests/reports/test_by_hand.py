@@ -115,11 +115,11 @@ def test_a_warehouse_waits_for_its_auto_stop_after_each_burst(spark):
     source = source_of(
         spark,
         raw_query_history=numbered_statements(*bursts),
-        raw_warehouses=[{"id": "w", "auto_stop_mins": 30}, {"id": "always on", "auto_stop_mins": 0}],
+        raw_warehouses=[{"id": "w", "auto_stop_mins": 30}, {"id": "nonstop", "auto_stop_mins": 0}],
     )
     idle = costs.warehouse_idle_time(spark, source)
     assert rows_of(idle.select("warehouse_id", "cold_starts", "busy_hours", "idle_hours")) == [
-        ("always on", 0, 0.0, 720.0),
+        ("nonstop", 0, 0.0, 720.0),
         ("w", 2, 1.75, 1.25),
     ]
 
@@ -154,7 +154,8 @@ def test_a_table_is_needed_if_anything_built_from_it_is_selected(spark):
 
 def test_a_lost_day_stands_out_but_a_quiet_weekend_does_not(spark):
     days = [PINNED.lookback_start + number * DAY for number in range(30) if number != 5]
-    log = [log_event("Audit", None, day) for day in days for _ in range(1 + 9 * (day.weekday() < 5))]
+    working_days = [day for day in days if day.weekday() < 5]
+    log = [log_event("Audit", None, day) for day in days + working_days * 9]
     volumes = quality.feed_volume_anomalies(spark, source_of(spark, raw_diagnostics=log))
     assert rows_of(volumes.where("verdict != 'normal'")) == [
         ("raw_diagnostics", date(2024, 1, 9), 0, 10.0, "low")

@@ -84,8 +84,8 @@ def test_a_late_check_shortens_a_silence(deliver):
 
 def test_a_run_counts_only_in_its_latest_state(deliver):
     def poll(day, job_id, result):
-        state = {"result_state": result}
-        return listing_line(day, "job_runs", CLOCK + day * DAY, run_id=1, job_id=job_id, state=state)
+        run = {"run_id": 1, "job_id": job_id, "state": {"result_state": result}}
+        return listing_line(day, "job_runs", CLOCK + day * DAY, **run)
 
     assert deliver(JobMetrics, poll(1, None, None)) == [(None, 1, 0, 0, 1, None)]
     assert deliver(JobMetrics, poll(3, 7, "FAILED")) == [(7, 1, 0, 1, 0, None)]

@@ -28,7 +28,7 @@ def marts_options(spark, tmp_path):
     return "--root", str(tmp_path / "marts"), "--namespace", f"cli_{uuid.uuid4().hex}"
 
 
-def test_a_later_process_serves_what_the_layer_jobs_saved(spark, odd_feeds, marts_options, tmp_path):
+def test_a_later_process_serves_the_saved_layers(spark, odd_feeds, marts_options, tmp_path):
     assert command("refresh", "bronze", "--source", odd_feeds, *marts_options, *CLOCK) == 0
     for layer in ("silver", "gold"):
         assert command("refresh", layer, *marts_options, *CLOCK) == 0

@@ -31,7 +31,8 @@ class Runs(NamedTuple):
 def runs(request, spark) -> Iterator[Runs]:
     """Starts the selected jobs side by side, since each keeps few cores busy on small feeds."""
     source = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["runs"] == request.param]
 
     def run(name: str):
