@@ -3,11 +3,14 @@
 The statements lie in the ``sql`` folder beside the job's code, under the job's name. They read
 the raw feeds as tables, assume the pinned settings and a UTC session, and make no attempt to
 scale. They serve as a readable specification, and the tests hold each job to its statement.
+
+Within a statement, ``${name}`` stands for the statement of that name as a subquery.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -15,4 +18,12 @@ from pathlib import Path
 def expected_sql(job: Callable[..., object]) -> str | None:
     """The SQL for a job, or None if its result is an estimate or a model's output."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    return _expanded(path) if path.exists() else None
+
+
+def _expanded(path: Path) -> str:
+    def subquery(mention: re.Match) -> str:
+        (named,) = Path(__file__).parent.glob(f"*/sql/{mention[1]}.sql")
+        return f"(\n{_expanded(named)})"
+
+    return re.sub(r"\$\{(\w+)\}", subquery, path.read_text(encoding="utf-8"))

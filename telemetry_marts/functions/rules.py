@@ -20,11 +20,6 @@ def is_recent(time: str, settings: Settings) -> Column:
     return F.col(time) >= settings.lookback_start
 
 
-def in_lookback(time: str, settings: Settings) -> Column:
-    """Recent, and strictly before the clock."""
-    return is_recent(time, settings) & (F.col(time) < settings.as_of)
-
-
 def is_stale(time: str, settings: Settings) -> Column:
     """Strictly before the staleness cutoff. An unknown time is no evidence of staleness."""
     return F.coalesce(F.col(time) < settings.stale_before, F.lit(False))

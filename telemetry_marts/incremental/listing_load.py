@@ -25,7 +25,7 @@ class ListingTables:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         def by_poll_date(name: str) -> SavedTable:
-            return SavedTable(spark, f"{root}/{name}", "poll_date", gather=False)
+            return SavedTable(spark, f"{root}/{name}", "poll_date")
 
         self.spark = spark
         self.typed = {listing: by_poll_date(listing.name) for listing in LISTINGS}

@@ -25,7 +25,7 @@ class RollingQueryHistory:
     """The statements of the lookback, once each, by the day on which they started."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.statements = SavedTable(spark, f"{root}/statements", "start_date")
+        self.statements = SavedTable(spark, f"{root}/statements", "start_date", gather=True)
 
     def load(self, delivery: DataFrame, settings: Settings) -> int:
         """Add the statements not stored yet, expire old ones, and return the number added.
@@ -73,7 +73,7 @@ class QueryMetricsHistory:
     """The query dashboard's figures as of each past midnight, which a refresh overwrites."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.snapshots = SavedTable(spark, f"{root}/snapshots", "snapshot_date")
+        self.snapshots = SavedTable(spark, f"{root}/snapshots", "snapshot_date", gather=True)
 
     def backfill(self, statements: DataFrame, first: date, last: date, settings: Settings) -> None:
         """Compute the snapshots from ``first`` to ``last`` and replace just those dates."""

@@ -22,7 +22,7 @@ class DailyStorageRollup:
     """Connection attempts and errors per day, storage account and resource."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.rollup = SavedTable(spark, f"{root}/rollup", "event_date")
+        self.rollup = SavedTable(spark, f"{root}/rollup", "event_date", gather=True)
 
     def apply(self, log: DataFrame, batch: Batch) -> None:
         """Add newly received log rows to the days on which they happened.

@@ -1,23 +1 @@
-WITH monitor_clusters AS (
-    SELECT coalesce(try_cast(properties_s AS JSON) ->> '$.ClusterId', '') AS cluster_id,
-           resource_id,
-           count(*) AS startup_attempts,
-           count(*) FILTER (status_s = 'Succeeded') AS startup_success,
-           count(*) FILTER (status_s = 'Failed') AS startup_failures,
-           max(time_generated) AS last_attempt
-    FROM raw_diagnostics
-    WHERE category = 'Clusters' AND time_generated >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
-    GROUP BY ALL
-),
-infra AS (
-    SELECT cluster_id, cluster_name, state, startup_attempts, startup_success, startup_failures,
-           CASE WHEN abs(start_time::HUGEINT) BETWEEN 1 AND 9223372036854
-                 AND abs(terminated_time::HUGEINT) BETWEEN 1 AND 9223372036854
-                THEN (terminated_time - start_time) / 3600000 END AS cluster_age_hours
-    FROM raw_clusters LEFT JOIN monitor_clusters USING (cluster_id)
-)
-SELECT sum(startup_success) / sum(startup_attempts) AS cluster_startup_success_rate,
-       sum(startup_failures)::BIGINT AS cluster_startup_failure_count,
-       avg(cluster_age_hours) AS avg_cluster_age_hours,
-       sum(if(state = 'ERROR', 1, 0))::BIGINT AS cluster_error_count
-FROM infra
+SELECT * FROM ${gold_infra_metrics}

@@ -1,13 +1 @@
-WITH defined_runs AS (
-    SELECT r.job_id, settings.name, if(j.job_id IS NULL, NULL, 'ACTIVE') AS job_state,
-           state.result_state, try(nullif(end_time, 0) - nullif(start_time, 0)) / 60000 AS minutes
-    FROM raw_job_runs r LEFT JOIN raw_jobs j ON r.job_id = j.job_id
-)
-SELECT job_id, name,
-       count(*) AS total_runs,
-       count(*) FILTER (result_state = 'SUCCESS') AS successful_runs,
-       count(*) FILTER (result_state = 'FAILED') AS failed_runs,
-       avg(minutes) AS avg_duration_minutes
-FROM defined_runs
-GROUP BY ALL
-ORDER BY failed_runs DESC
+SELECT * FROM ${gold_job_metrics} ORDER BY failed_runs DESC

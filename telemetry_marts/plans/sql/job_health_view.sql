@@ -1,8 +1,4 @@
-WITH defined_runs AS (
-    SELECT r.job_id, settings.name, if(j.job_id IS NULL, NULL, 'ACTIVE') AS job_state,
-           state.result_state, try(nullif(end_time, 0) - nullif(start_time, 0)) / 60000 AS minutes
-    FROM raw_job_runs r LEFT JOIN raw_jobs j ON r.job_id = j.job_id
-)
+WITH defined_runs AS ${runs_with_definitions}
 SELECT job_id, name AS job_name, job_state AS pipeline_state, result_state,
        count(*) OVER job AS total_runs,
        count(*) FILTER (result_state = 'FAILED') OVER job AS failed_runs,

@@ -1,19 +1,5 @@
-WITH monitor_clusters AS (
-    SELECT coalesce(try_cast(properties_s AS JSON) ->> '$.ClusterId', '') AS cluster_id,
-           resource_id,
-           count(*) AS startup_attempts,
-           count(*) FILTER (status_s = 'Succeeded') AS startup_success,
-           count(*) FILTER (status_s = 'Failed') AS startup_failures,
-           max(time_generated) AS last_attempt
-    FROM raw_diagnostics
-    WHERE category = 'Clusters' AND time_generated >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
-    GROUP BY ALL
-),
-defined_runs AS (
-    SELECT r.job_id, settings.name, if(j.job_id IS NULL, NULL, 'ACTIVE') AS job_state,
-           state.result_state, try(nullif(end_time, 0) - nullif(start_time, 0)) / 60000 AS minutes
-    FROM raw_job_runs r LEFT JOIN raw_jobs j ON r.job_id = j.job_id
-),
+WITH monitor_clusters AS ${bronze_monitor_clusters},
+defined_runs AS ${runs_with_definitions},
 statements AS (
     SELECT * FROM raw_query_history WHERE start_time >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
 ),

@@ -1,52 +1,5 @@
-WITH statements AS (
-    SELECT * FROM raw_query_history WHERE start_time >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
-),
-base_tables AS (
-    SELECT * FROM raw_tables WHERE table_type = 'BASE TABLE'
-),
-recent_log AS (
-    SELECT category, resource_id,
-           coalesce(try_cast(properties_s AS JSON) ->> '$.ClusterId', '') AS cluster_id,
-           coalesce(try_cast(properties_s AS JSON) ->> '$.storage_account_name', '') AS account
-    FROM raw_diagnostics
-    WHERE time_generated >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
-),
-defined_runs AS (
-    SELECT r.job_id, settings.name, if(j.job_id IS NULL, NULL, 'ACTIVE') AS job_state,
-           state.result_state, try(nullif(end_time, 0) - nullif(start_time, 0)) / 60000 AS minutes
-    FROM raw_job_runs r LEFT JOIN raw_jobs j ON r.job_id = j.job_id
-),
-bronze AS (
-    SELECT 'clusters' AS table_name, 'api' AS source_group, count(*) AS row_count FROM raw_clusters
-    UNION ALL SELECT 'job_runs', 'api', count(*) FROM raw_job_runs
-    UNION ALL SELECT 'pipelines', 'api', count(*) FROM raw_jobs
-    UNION ALL SELECT 'dlt_pipelines', 'api', count(*) FROM raw_dlt_definitions
-    UNION ALL SELECT 'sql_warehouses', 'api', count(*) FROM raw_warehouses
-    UNION ALL SELECT 'sql_query_history', 'system', count(*) FROM statements
-    UNION ALL SELECT 'job_history', 'system', count(*) FROM raw_job_history
-              WHERE start_time >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
-    UNION ALL SELECT 'cluster_metadata', 'system', count(*) FROM raw_cluster_metadata
-    UNION ALL SELECT 'table_metadata', 'system', count(*) FROM base_tables
-    UNION ALL SELECT 'monitor_clusters', 'log', count(DISTINCT [cluster_id, resource_id])
-              FROM recent_log WHERE category = 'Clusters'
-    UNION ALL SELECT 'monitor_storage', 'log', count(DISTINCT [account, resource_id])
-              FROM recent_log WHERE category = 'Storage'
-    UNION ALL SELECT 'monitor_workspace', 'log', count(DISTINCT [resource_id])
-              FROM recent_log WHERE category = 'Workspace'
-)
-SELECT table_name, 'bronze' AS layer, 1 AS attempt, row_count FROM bronze
+SELECT table_name, 'bronze' AS layer, 1 AS attempt, row_count FROM ${refresh_bronze}
 UNION ALL
-SELECT 'infra_health', 'silver', 1, count(*)
-FROM raw_clusters
-LEFT JOIN (SELECT DISTINCT cluster_id, resource_id FROM recent_log WHERE category = 'Clusters')
-    USING (cluster_id)
-UNION ALL SELECT 'pipeline_health', 'silver', 2, count(*) FROM defined_runs
-UNION ALL SELECT 'dlt_health', 'silver', 2, count(*) FROM raw_dlt_definitions
-UNION ALL SELECT 'query_history', 'silver', 2, count(*) FROM statements
-UNION ALL SELECT 'table_accessibility', 'silver', 2, count(*) FROM base_tables
-UNION ALL SELECT 'infra_metrics', 'gold', 2, 1
-UNION ALL SELECT 'pipeline_metrics', 'gold', 2, count(DISTINCT (job_id, name)) FROM defined_runs
-UNION ALL SELECT 'dlt_metrics', 'gold', 2, count(DISTINCT (pipeline_id, name))
-          FROM raw_dlt_definitions
-UNION ALL SELECT 'data_product_metrics', 'gold', 2, count(DISTINCT catalog_name) FROM base_tables
-UNION ALL SELECT 'query_performance_metrics', 'gold', 2, 1
+SELECT table_name, 'silver', if(table_name = 'infra_health', 1, 2), row_count FROM ${refresh_silver}
+UNION ALL
+SELECT table_name, 'gold', 2, row_count FROM ${refresh_gold}

@@ -1,3 +1 @@
-SELECT catalog_name, schema_name, table_name, row_count, last_access_time
-FROM raw_tables
-WHERE table_type = 'BASE TABLE'
+SELECT * FROM ${silver_table_accessibility}

@@ -1,25 +1,5 @@
-WITH clusters AS (
-    SELECT cluster_id, cluster_name, state, state_message,
-           if(start_time BETWEEN -9223372036854 AND 9223372036854, epoch_ms(start_time), NULL)::TIMESTAMPTZ
-               AS start_time,
-           if(terminated_time BETWEEN -9223372036854 AND 9223372036854, epoch_ms(terminated_time), NULL)::TIMESTAMPTZ
-               AS terminate_time,
-           cluster_source, node_type_id, driver_node_type_id, spark_version, num_workers,
-           autotermination_minutes, enable_elastic_disk, policy_id, single_user_name,
-           creator_user_name, TIMESTAMPTZ '2024-02-03 00:00:00+00' AS ingestion_ts
-    FROM raw_clusters
-),
-monitor_clusters AS (
-    SELECT coalesce(try_cast(properties_s AS JSON) ->> '$.ClusterId', '') AS cluster_id,
-           resource_id,
-           count(*) AS startup_attempts,
-           count(*) FILTER (status_s = 'Succeeded') AS startup_success,
-           count(*) FILTER (status_s = 'Failed') AS startup_failures,
-           max(time_generated) AS last_attempt
-    FROM raw_diagnostics
-    WHERE category = 'Clusters' AND time_generated >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
-    GROUP BY ALL
-)
+WITH clusters AS ${bronze_clusters},
+monitor_clusters AS ${bronze_monitor_clusters}
 SELECT clusters.*,
        if(state = 'RUNNING', 1, 0) AS startup_success,
        if(state = 'ERROR', 1, 0) AS startup_failure,

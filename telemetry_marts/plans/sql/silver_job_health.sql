@@ -1,20 +1,5 @@
-WITH job_runs AS (
-    SELECT run_id, job_id, run_name, state.result_state, state.life_cycle_state, state.state_message,
-           if(start_time BETWEEN -9223372036854 AND 9223372036854, epoch_ms(start_time), NULL)::TIMESTAMPTZ
-               AS start_time,
-           if(end_time BETWEEN -9223372036854 AND 9223372036854, epoch_ms(end_time), NULL)::TIMESTAMPTZ
-               AS end_time,
-           try(nullif(end_time, 0) - nullif(start_time, 0)) AS duration_ms,
-           "trigger" AS trigger_type, run_type, attempt_number,
-           TIMESTAMPTZ '2024-02-03 00:00:00+00' AS ingestion_ts
-    FROM raw_job_runs
-),
-definitions AS (
-    SELECT job_id, settings.name, 'ACTIVE' AS state, to_json(settings.schedule)::VARCHAR AS schedule,
-           settings.max_concurrent_runs, settings.timeout_seconds,
-           TIMESTAMPTZ '2024-02-03 00:00:00+00' AS ingestion_ts
-    FROM raw_jobs
-)
+WITH job_runs AS ${bronze_job_runs},
+definitions AS ${bronze_job_definitions}
 SELECT r.job_id, r.* EXCLUDE (job_id),
        duration_ms / 60000 AS duration_minutes,
        if(result_state = 'FAILED', 1, 0) AS is_failed,

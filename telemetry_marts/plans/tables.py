@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetry_marts.frames import empty_frame
 from telemetry_marts.layers import bronze, gold, silver
 from telemetry_marts.settings import Settings
-from telemetry_marts.sources.feeds import Source, has_feed, read_feed
-from telemetry_marts.sources.schemas import FEED_SCHEMAS
+from telemetry_marts.sources.feeds import Source, has_feed, read_feed, read_recent
+from telemetry_marts.sources.schemas import EVENT_TIMES, FEED_SCHEMAS
 
 SOURCE_GROUPS = ("api", "system", "log")
 
@@ -89,4 +89,6 @@ def derive(spark: SparkSession, source: Source, name: str, settings: Settings) -
         return TABLES[name].build(lambda other: derive(spark, source, other, settings), settings)
     if name == LOG_FEED and not has_feed(spark, source, name):
         return empty_frame(spark, FEED_SCHEMAS[name])
+    if name in EVENT_TIMES:
+        return read_recent(spark, source, name, settings)
     return read_feed(spark, source, name)

@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.rules import (
-    is_base_table,
-    is_recent,
-    is_slow,
-    is_stale,
-    statement_failed,
-)
+from telemetry_marts.functions.rules import is_base_table, is_slow, is_stale, statement_failed
 from telemetry_marts.functions.text import inventory_name, tables_read, user_name
 from telemetry_marts.functions.values import or_zero, ratio, totals
 from telemetry_marts.layers.gold import data_product_metrics
 from telemetry_marts.operators.grouping import with_subtotals
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_statement_once
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def table_usage_from_queries(
@@ -80,7 +74,7 @@ def catalog_health_scorecard(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Each catalog's stale tables beside its statements, failures, users and slow share."""
-    history = read_feed(spark, source, "raw_query_history").where(is_recent("start_time", settings))
+    history = read_recent(spark, source, "raw_query_history", settings)
     statements = each_statement_once(
         history,
         "catalog_name",

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.rules import is_recent, log_failure
+from telemetry_marts.functions.rules import log_failure
 from telemetry_marts.functions.values import count_equal, ratio, totals
 from telemetry_marts.layers.bronze import startup_counts
 from telemetry_marts.operators.grouping import with_subtotals
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import cluster_events
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def cluster_reliability_by_config(
@@ -44,7 +44,7 @@ def cluster_failure_reasons(
     The failures add up to those of the cluster rollup. Events that give no operation or no reason
     are listed under ''.
     """
-    log = read_feed(spark, source, "raw_diagnostics").where(is_recent("time_generated", settings))
+    log = read_recent(spark, source, "raw_diagnostics", settings)
     return (
         cluster_events(log.where(log_failure("Clusters")), "operation", "reason")
         .groupBy("operation", "reason")
@@ -84,5 +84,4 @@ def cluster_source_coverage(
 
 
 def _logged_per_cluster(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    log = read_feed(spark, source, "raw_diagnostics")
-    return startup_counts(log.where(is_recent("time_generated", settings)), "cluster_id")
+    return startup_counts(read_recent(spark, source, "raw_diagnostics", settings), "cluster_id")

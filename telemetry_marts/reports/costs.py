@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.rules import in_lookback, node_count
+from telemetry_marts.functions.rules import node_count
 from telemetry_marts.functions.text import user_name
 from telemetry_marts.functions.times import (
     HOUR,
@@ -23,7 +23,7 @@ from telemetry_marts.operators.intervals import clip_to, merge_spans, split_by_d
 from telemetry_marts.reports.warehouses import warehouse_peak_concurrency
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_statement_once
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 
 
 def idle_running_clusters(
@@ -80,7 +80,7 @@ def usage_by_user(spark: SparkSession, source: Source, settings: Settings = PINN
         (time_between("start_time", "end_time", HOUR) * node_count()).alias("node_hours"),
     )
     statements = each_statement_once(
-        read_feed(spark, source, "raw_query_history").where(in_lookback("start_time", settings)),
+        read_lookback(spark, source, "raw_query_history", settings),
         user_name("user_email").alias("user_name"),
         F.expr("greatest(duration_ms, 0) AS duration_ms"),
         F.expr("greatest(data_scanned_bytes, 0) AS scanned_bytes"),

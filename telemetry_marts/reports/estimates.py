@@ -7,12 +7,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemetry_marts.functions.rules import in_category, is_recent
+from telemetry_marts.functions.rules import in_category
 from telemetry_marts.functions.text import user_name
 from telemetry_marts.functions.times import utc_day
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import with_log_properties
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 # A percentile's position is off by at most one in this many.
 PERCENTILE_ACCURACY = 2_000
@@ -28,10 +28,10 @@ def approx_query_latency_percentiles(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Median and tail latency per warehouse and statement type, which a mean hides."""
-    history = read_feed(spark, source, "raw_query_history")
+    history = read_recent(spark, source, "raw_query_history", settings)
     percentiles = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return (
-        history.where(is_recent("start_time", settings) & F.isnotnull("duration_ms"))
+        history.where("duration_ms IS NOT NULL")
         .groupBy("warehouse_id", "statement_type")
         .agg(
             F.count("*").alias("query_count"),
@@ -77,7 +77,7 @@ def approx_noisy_log_sources(
     reported_share = 0.9 * share
     most_reported = math.ceil(1 / reported_share)
     tracked = max(SOURCES_TRACKED, 40 * most_reported)
-    log = read_feed(spark, source, "raw_diagnostics").where(is_recent("time_generated", settings))
+    log = read_recent(spark, source, "raw_diagnostics", settings)
     events = with_log_properties(
         log.where(in_category("Clusters") | in_category("Storage")), "cluster_id", "storage_account"
     ).withColumn("source_name", F.expr("if(category = 'Clusters', cluster_id, storage_account)"))

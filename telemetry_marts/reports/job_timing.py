@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telemetry_marts.frames import materialize
 from telemetry_marts.functions.cron import due_times, with_schedule
-from telemetry_marts.functions.rules import is_recent, run_succeeded
+from telemetry_marts.functions.rules import run_succeeded
 from telemetry_marts.functions.times import DAY, MINUTE, ms_in, slot_number, time_between, utc_day
 from telemetry_marts.functions.values import or_zero, ratio
 from telemetry_marts.operators.intervals import concurrency_steps
@@ -17,7 +17,7 @@ from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.operators.quantiles import medians, percentile_rank, values_at_ranks
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_run_once
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def job_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,7 +79,8 @@ def job_schedule_misses(
         F.explode_outer(in_lookback).alias("due_at"),
     ).withColumn("slot", slot_number("due_at", grace))
 
-    starts = _periodic_starts_by_slot(read_feed(spark, source, "raw_job_history"), settings, grace)
+    history = read_recent(spark, source, "raw_job_history", settings)
+    starts = _periodic_starts_by_slot(history, grace)
     met = (F.col("last_start") >= F.col("due_at")) | (
         time_between("due_at", "next_slot_first_start", grace) <= 1
     )
@@ -95,12 +96,12 @@ def job_schedule_misses(
     )
 
 
-def _periodic_starts_by_slot(history: DataFrame, settings: Settings, grace: timedelta) -> DataFrame:
+def _periodic_starts_by_slot(history: DataFrame, grace: timedelta) -> DataFrame:
     """Per job and slot as wide as the grace: its last start and the first one of the next slot.
 
     Those two decide every due time in the slot, so due times need no range join with runs.
     """
-    starts = history.where(is_recent("start_time", settings)).where("trigger_type = 'PERIODIC'")
+    starts = history.where("trigger_type = 'PERIODIC'")
     own_slot = slot_number("start_time", grace)
     return (
         starts.select("job_id", "start_time", own_slot.alias("own_slot"))

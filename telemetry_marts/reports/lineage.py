@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import materialize
-from telemetry_marts.functions.rules import is_base_table, is_recent, is_stale, statement_failed
+from telemetry_marts.functions.rules import is_base_table, is_stale, statement_failed
 from telemetry_marts.functions.text import inventory_name, table_written, tables_read
 from telemetry_marts.operators.graphs import connected_components, nearest_origins, reach_counts
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_statement_once
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def lineage_edges(query_history: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def lineage_unread_tables(
     Filling a table keeps it from looking stale, so the dashboard cannot show this wasted work.
     Writes and selects count within the lookback.
     """
-    recent = read_feed(spark, source, "raw_query_history").where(is_recent("start_time", settings))
+    recent = read_recent(spark, source, "raw_query_history", settings)
     selects = recent.where("statement_type = 'SELECT'").where(~statement_failed())
     selected = materialize(
         selects.select(F.explode(tables_read(F.lower("query_text"))).alias("node")).distinct()

@@ -9,7 +9,6 @@ from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.rules import (
     any_log_failure,
     in_category,
-    in_lookback,
     is_slow,
     log_failure,
     run_failed,
@@ -22,7 +21,7 @@ from telemetry_marts.operators.intervals import hours_between
 from telemetry_marts.operators.ordered import running_totals, streaks, time_bucket
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_run_once, each_statement_once
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 
 
 def workspace_outage_impact(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,7 +72,7 @@ def workspace_error_budget(
     ``budget_used`` is the lookback's share of down checks over the allowed share, and
     ``burn_rate`` the same for the last day. Above 1, the budget is 'exhausted' or 'burning'.
     """
-    log = read_feed(spark, source, "raw_diagnostics").where(in_lookback("time_generated", settings))
+    log = read_lookback(spark, source, "raw_diagnostics", settings)
     last_day = (F.col("time_generated") >= settings.as_of - DAY).alias("last_day")
     down_share = ratio(F.sum("downtime_events"), F.sum("uptime_checks"))
     last_day_share = F.max(F.when(F.col("last_day"), ratio("downtime_events", "uptime_checks")))
@@ -100,7 +99,7 @@ def platform_health_hourly(
     """Job, query and infrastructure failures on one gap-free hourly timeline of the lookback."""
 
     def by_hour(feed: str, time: str) -> DataFrame:
-        rows = read_feed(spark, source, feed).where(in_lookback(time, settings))
+        rows = read_lookback(spark, source, feed, settings)
         return rows.withColumn("hour_start", utc_hour(time))
 
     runs = each_run_once(

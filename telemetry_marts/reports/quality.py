@@ -16,13 +16,7 @@ from telemetry_marts.layers.bronze import flatten_runs
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sinks.marts import Marts
 from telemetry_marts.sources.feeds import Source, read_feed
-
-# The feeds that record events, and the time of each event.
-EVENT_TIMES = {
-    "raw_diagnostics": "time_generated",
-    "raw_job_history": "start_time",
-    "raw_query_history": "start_time",
-}
+from telemetry_marts.sources.schemas import EVENT_TIMES
 
 
 def feed_quality_report(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemetry_marts.functions.rules import in_lookback, run_failed, run_succeeded, statement_failed
+from telemetry_marts.functions.rules import run_failed, run_succeeded, statement_failed
 from telemetry_marts.functions.text import query_shape
 from telemetry_marts.functions.times import utc_day
 from telemetry_marts.functions.values import or_zero, ratio
@@ -13,7 +13,7 @@ from telemetry_marts.operators.grouping import top_per_key
 from telemetry_marts.operators.quantiles import percentile_rank, values_at_ranks
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_run_once, each_statement_once, storage_events
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 
 # A statement has regressed if it takes this many times as long, by this many standard errors.
 REGRESSED_SLOWDOWN = 1.5
@@ -35,10 +35,9 @@ def query_shape_regressions(
     Times are compared by their logarithms, so one stalled execution is no regression. Only
     successful statements count, and a shape needs ``min_queries`` of them in both periods.
     """
-    history = read_feed(spark, source, "raw_query_history").where(~statement_failed())
-    timed = history.where(in_lookback("start_time", settings)).where("duration_ms >= 0")
+    history = read_lookback(spark, source, "raw_query_history", settings)
     statements = each_statement_once(
-        timed.where("query_text IS NOT NULL"),
+        history.where(~statement_failed()).where("duration_ms >= 0 AND query_text IS NOT NULL"),
         "query_text",
         F.log1p("duration_ms").alias("log_ms"),
         _period("start_time", settings, recent_days),
@@ -69,7 +68,7 @@ def storage_latency_changes(
 
     Storage often slows down before it fails, which the count of connection errors cannot show.
     """
-    log = read_feed(spark, source, "raw_diagnostics").where(in_lookback("time_generated", settings))
+    log = read_lookback(spark, source, "raw_diagnostics", settings)
     keys = ("storage_account", "operation")
     calls = storage_events(log, "operation", "latency_ms").select(
         *keys,

@@ -1,14 +1,7 @@
 WITH statements AS (
     SELECT DISTINCT * FROM raw_query_history WHERE start_time >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
 ),
-stock AS (
-    SELECT catalog_name, count(*) AS table_count,
-           count(*) FILTER (last_access_time < TIMESTAMPTZ '2024-01-27 00:00:00+00')
-               AS stale_table_count
-    FROM raw_tables
-    WHERE table_type = 'BASE TABLE'
-    GROUP BY ALL
-),
+stock AS ${gold_data_product_metrics},
 used AS (
     SELECT catalog_name, count(*) AS query_count, count(error_message) AS failed_queries,
            count(DISTINCT nullif(lower(trim(user_email, ' ')), '')) AS user_count,

@@ -1,10 +1,4 @@
-WITH logged AS (
-    SELECT coalesce(try_cast(properties_s AS JSON) ->> '$.ClusterId', '') AS cluster_id,
-           count(*) AS attempts, count(*) FILTER (status_s = 'Failed') AS failures
-    FROM raw_diagnostics
-    WHERE category = 'Clusters' AND time_generated >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
-    GROUP BY ALL
-)
+WITH logged AS ${log_counts_per_cluster}
 SELECT ['both', 'node_type', 'version', 'all'][1 + grouping(node_type_id, spark_version)]
            AS grouped_by,
        node_type_id, spark_version,

@@ -1,21 +1,8 @@
-WITH statements AS (
-    SELECT DISTINCT * FROM raw_query_history
-),
-steps AS (
-    SELECT *,
-           regexp_replace(query_text, '''([^'']|'''')*''', '?', 'g') AS unquoted,
-           translate(unquoted, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-               AS lowered,
-           regexp_replace(lowered, '\b[0-9]+(\.[0-9]+)?\b', '?', 'g') AS unnumbered,
-           trim(regexp_replace(unnumbered, '[[:space:]]+', ' ', 'g'), ' ') AS spaced
-    FROM statements
-    WHERE query_text IS NOT NULL
-)
-SELECT regexp_replace(spaced, '\?( *, *\?)+', '?', 'g') AS shape,
+SELECT shape,
        count(*) AS query_count,
        count(*) FILTER (duration_ms > 30000) AS slow_query_count,
        sum(duration_ms)::BIGINT AS total_ms,
        sum(data_scanned_bytes)::BIGINT AS scanned_bytes,
        min(query_id) AS example_query_id
-FROM steps
+FROM ${statements_with_shapes}
 GROUP BY ALL

@@ -1,24 +1,10 @@
-WITH statements AS (
-    SELECT DISTINCT query_id, query_text, ln(duration_ms + 1) AS log_ms,
-           start_time >= TIMESTAMPTZ '2024-01-27 00:00:00+00' AS recent
-    FROM raw_query_history
-    WHERE error_message IS NULL AND duration_ms >= 0 AND query_text IS NOT NULL
+WITH periods AS (
+    SELECT shape, start_time >= TIMESTAMPTZ '2024-01-27 00:00:00+00' AS recent, count(*) AS n,
+           avg(ln(duration_ms + 1)) AS mean, var_samp(ln(duration_ms + 1)) AS variance
+    FROM ${statements_with_shapes}
+    WHERE error_message IS NULL AND duration_ms >= 0
       AND start_time >= TIMESTAMPTZ '2024-01-04 00:00:00+00'
       AND start_time < TIMESTAMPTZ '2024-02-03 00:00:00+00'
-),
-steps AS (
-    SELECT *,
-           regexp_replace(query_text, '''([^'']|'''')*''', '?', 'g') AS unquoted,
-           translate(unquoted, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-               AS lowered,
-           regexp_replace(lowered, '\b[0-9]+(\.[0-9]+)?\b', '?', 'g') AS unnumbered,
-           trim(regexp_replace(unnumbered, '[[:space:]]+', ' ', 'g'), ' ') AS spaced
-    FROM statements
-),
-periods AS (
-    SELECT regexp_replace(spaced, '\?( *, *\?)+', '?', 'g') AS shape, recent,
-           count(*) AS n, avg(log_ms) AS mean, var_samp(log_ms) AS variance
-    FROM steps
     GROUP BY ALL
     HAVING n >= 3
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.rules import is_recent, is_slow, statement_failed
+from telemetry_marts.functions.rules import is_slow, statement_failed
 from telemetry_marts.functions.text import query_shape
 from telemetry_marts.functions.times import midnight
 from telemetry_marts.functions.values import flag, totals
@@ -15,14 +15,14 @@ from telemetry_marts.operators.intervals import concurrency_steps, split_by_day
 from telemetry_marts.operators.quantiles import percentile_rank, values_at_ranks
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_statement_once
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def warehouse_query_performance(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """The query dashboard per warehouse, with exact percentiles; unused warehouses show zeros."""
-    history = read_feed(spark, source, "raw_query_history").where(is_recent("start_time", settings))
+    history = read_recent(spark, source, "raw_query_history", settings)
     statements = each_statement_once(
         history, "warehouse_id", "duration_ms", statement_failed().alias("failed")
     )
@@ -77,8 +77,7 @@ def slowest_queries_per_warehouse(
 ) -> DataFrame:
     """The slowest of each warehouse's slow statements in the lookback, with their whole text."""
     details = ("duration_ms", "start_time", "user_email", "query_text")
-    history = read_feed(spark, source, "raw_query_history")
-    slow = history.where(is_recent("start_time", settings) & is_slow(settings))
+    slow = read_recent(spark, source, "raw_query_history", settings).where(is_slow(settings))
     slowest = top_per_key(
         each_statement_once(slow, "warehouse_id", *details),
         keys=["warehouse_id"],

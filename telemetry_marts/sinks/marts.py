@@ -59,7 +59,7 @@ class Marts:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Marts:
         """Empty marts with a name and a scratch folder of their own, for a one-off run."""
-        return cls(spark, scratch_path(spark, "marts"), f"health_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_path(spark, "marts"), f"scratch_{uuid.uuid4().hex[:12]}")
 
     def database(self, layer: str) -> str:
         """A layer's namespace in the catalog."""

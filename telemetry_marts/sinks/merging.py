@@ -71,9 +71,12 @@ def append_unseen(
     if table.has_applied(batch):
         return 0
     fresh = rows.distinct()
-    if table.dates():
-        saved = table.read(touched_dates(table, rows)).select(*keys)
-        # Narrowing the saved keys first lets a small batch avoid shuffling whole days of them.
-        repeated = join_null_safe(saved, rows.select(keys[0]).distinct(), keys[:1], "left_semi")
-        fresh = join_null_safe(fresh, repeated, keys, "left_anti")
-    return table.append(fresh, batch)
+    if not table.dates():
+        return table.append(fresh, batch)
+    saved = table.read(touched_dates(table, rows)).select(*keys)
+    candidates = join_null_safe(saved, rows.select(keys[0]).distinct(), keys[:1], "left_semi")
+    with cached(candidates):
+        # Counting tells Spark how few they are, so the batch is not shuffled again to meet them.
+        if candidates.count():
+            fresh = join_null_safe(fresh, candidates, keys, "left_anti")
+        return table.append(fresh, batch)

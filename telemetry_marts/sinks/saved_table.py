@@ -59,12 +59,12 @@ class SavedTable:
     Those of earlier runs are never removed; :meth:`unused_folders` lists them.
 
     Args:
-        gather: Shuffle each change by date, to write few files. That is needless if a change
-            spans only a date or two, as when the date is that of delivery.
+        gather: Shuffle each change by date before writing it. This keeps files few where changes
+            span many dates, and is a needless shuffle where they span two or three.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, date_column: str | None = None, gather: bool = True
+        self, spark: SparkSession, path: str, date_column: str | None = None, gather: bool = False
     ) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)

@@ -27,7 +27,9 @@ from pyspark.sql.types import (
 
 from telemetry_marts.errors import FeedError
 from telemetry_marts.files import SharedPath
-from telemetry_marts.sources.schemas import FEED_SCHEMAS
+from telemetry_marts.functions.rules import is_recent
+from telemetry_marts.settings import Settings
+from telemetry_marts.sources.schemas import EVENT_DATE, EVENT_TIMES, FEED_SCHEMAS
 
 Source = str | os.PathLike | Mapping[str, DataFrame | str | os.PathLike]
 
@@ -55,18 +57,21 @@ def read_feed(spark: SparkSession, source: Source, feed: str) -> DataFrame:
         FeedError: The source lacks the feed, or the feed lacks a column or has it in another type.
             Reading such a column as nulls would quietly empty the dashboards.
     """
-    declared = FEED_SCHEMAS[feed]
-    found = _locate(spark, source, feed)
-    if found is None:
-        where = "the feeds given" if isinstance(source, Mapping) else source
-        raise FeedError(f"Feed {feed} is not in {where}")
-    rows = found if isinstance(found, DataFrame) else _read_files(spark, os.fspath(found), declared)
-    problems = list(_mismatches(rows.schema, declared, feed))
-    if problems:
-        raise FeedError("; ".join(problems))
-    if rows.schema.simpleString() == declared.simpleString():
-        return rows
-    return rows.select(*_conformed_fields(rows, rows.schema, declared))
+    return _as_declared(_open(spark, source, feed), feed)
+
+
+def read_recent(spark: SparkSession, source: Source, feed: str, settings: Settings) -> DataFrame:
+    """An event feed from the start of the lookback on. Earlier date partitions are not opened."""
+    rows = _open(spark, source, feed)
+    if EVENT_DATE in rows.columns:
+        rows = rows.where(F.col(EVENT_DATE) >= settings.lookback_start.date())
+    return _as_declared(rows, feed).where(is_recent(EVENT_TIMES[feed], settings))
+
+
+def read_lookback(spark: SparkSession, source: Source, feed: str, settings: Settings) -> DataFrame:
+    """:func:`read_recent` without the events at or after the clock."""
+    recent = read_recent(spark, source, feed, settings)
+    return recent.where(F.col(EVENT_TIMES[feed]) < settings.as_of)
 
 
 def read_feed_stream(
@@ -90,6 +95,16 @@ def _locate(spark: SparkSession, source: Source, feed: str) -> DataFrame | str |
     return next((path for path in paths if SharedPath(spark, path).exists()), None)
 
 
+def _open(spark: SparkSession, source: Source, feed: str) -> DataFrame:
+    found = _locate(spark, source, feed)
+    if found is None:
+        where = "the feeds given" if isinstance(source, Mapping) else source
+        raise FeedError(f"Feed {feed} is not in {where}")
+    if isinstance(found, DataFrame):
+        return found
+    return _read_files(spark, os.fspath(found), FEED_SCHEMAS[feed])
+
+
 def _read_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     ending = path.rstrip("/").rpartition(".")[2]
     if ending == "json":
@@ -98,6 +113,15 @@ def _read_files(spark: SparkSession, path: str, declared: StructType) -> DataFra
     return spark.read.orc(path) if ending == "orc" else spark.read.parquet(path)
 
 
+def _as_declared(rows: DataFrame, feed: str) -> DataFrame:
+    declared = FEED_SCHEMAS[feed]
+    if problems := list(_mismatches(rows.schema, declared, feed)):
+        raise FeedError("; ".join(problems))
+    if rows.schema.simpleString() == declared.simpleString():
+        return rows
+    return rows.select(*_conformed_fields(rows, rows.schema, declared))
+
+
 def _mismatches(found: DataType, declared: DataType, name: str) -> Iterator[str]:
     if isinstance(found, StructType) and isinstance(declared, StructType):
         for field in declared:

@@ -158,3 +158,13 @@ FEED_SCHEMAS: dict[str, StructType] = {
         shard_id=INTEGER, column_names=ArrayType(TEXT), row_values=ArrayType(ArrayType(TEXT))
     ),
 }
+
+# The feeds that record events, and the time of each event.
+EVENT_TIMES = {
+    "raw_diagnostics": "time_generated",
+    "raw_job_history": "start_time",
+    "raw_query_history": "start_time",
+}
+
+# An event feed may be partitioned by this further column: the UTC day of its event time.
+EVENT_DATE = "event_date"

@@ -24,7 +24,7 @@ class DiagnosticsLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.events = self.table("events", "event_date")
+        self.events = self.table("events", "event_date", gather=True)
         self.quarantine = self.table("quarantine", "received_week")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:

@@ -73,9 +73,9 @@ class StreamJob(ABC):
         stream = read_feed_stream(self.spark, inbox, self.feed, files_per_batch=files_per_batch)
         self.start(stream).awaitTermination()
 
-    def table(self, name: str, date_column: str | None = None) -> SavedTable:
+    def table(self, name: str, date_column: str | None = None, gather: bool = False) -> SavedTable:
         """One of the job's saved tables."""
-        return SavedTable(self.spark, f"{self.root}/{name}", date_column)
+        return SavedTable(self.spark, f"{self.root}/{name}", date_column, gather)
 
     @classmethod
     def replay(

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from telemetry_marts.functions.times import DAY, MICROSECOND
+from telemetry_marts.plans.tables import derive
 from telemetry_marts.settings import PINNED
 from telemetry_marts.sources.listings import CLUSTERS, JOB_RUNS, rejected_lines
 from telemetry_marts.sources.log_exports import read_log_export, union_log_shards, write_log_export
@@ -38,13 +39,14 @@ def test_each_line_is_an_entry_or_a_reject(spark):
 def test_folders_before_the_lookback_are_not_opened(spark, tmp_path):
     cutoff = PINNED.lookback_start
     times = [cutoff - MICROSECOND, cutoff, CLOCK + DAY + MICROSECOND, None]
-    folder = str(tmp_path / "export")
-    log = frame(spark, "raw_diagnostics", [log_event("Audit", None, time) for time in times])
+    folder = str(tmp_path / "raw_diagnostics.json")
+    log = frame(spark, "raw_diagnostics", [log_event("Workspace", None, time) for time in times])
     write_log_export(log, folder)
     Path(folder, "event_date=2024-01-03", "unreadable.json").write_text("made-up junk")
 
     read = read_log_export(spark, folder, PINNED)
     assert rows_of(read.select("time_generated")) == [(times[1],), (times[2],)]
+    assert rows_of(derive(spark, tmp_path, "monitor_workspace", PINNED)) == [("ws", 2, 0, times[2])]
 
 
 def test_shard_times_must_be_whole_instants(spark):
