@@ -77,6 +77,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+
+    export = add("export", commands.export, _root_option, _output_options)
+    export.add_argument("name", help="the table's folder under the root")
     return parser
 
 

@@ -21,7 +21,7 @@ from telemetry_marts.registry import STREAM_JOBS, one_call_jobs, purpose
 from telemetry_marts.session import build_session
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts, WriteResult
-from telemetry_marts.sinks.saved_table import Batch, unused_folders_under
+from telemetry_marts.sinks.saved_table import Batch, SavedTable, unused_folders_under
 from telemetry_marts.sources.feeds import Source, read_feed, read_feed_stream, select_feeds
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
 
@@ -130,6 +130,11 @@ def stream(options: Namespace) -> None:
     _deliver(job.read(), options)
 
 
+def export(options: Namespace) -> None:
+    """Show or copy out a table that a load, backfill or stream job keeps."""
+    _deliver(SavedTable(build_session(), f"{options.root}/{options.name}").read(), options)
+
+
 def _marts(options: Namespace) -> Marts:
     return Marts(build_session(), options.root, options.namespace, options.catalog)
 

@@ -99,10 +99,10 @@ class JobDefinitionHistory:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.history = PollHistory(spark, root, "job_id", JOB_SETTINGS)
 
-    def merge_polls(self, lines: DataFrame) -> None:
-        """Merge the usable job lines of one delivery."""
+    def merge_polls(self, lines: DataFrame, batch: Batch | None = None) -> None:
+        """Merge the usable job lines of one delivery. Naming it spares a retry the work."""
         entries = JOBS.entries(lines).select("*", "settings.*", "settings.schedule.*")
-        self.history.merge(entries)
+        self.history.merge(entries, batch)
 
     def read(self) -> DataFrame:
         """One row per job and version; the last version has no ``valid_to``."""
@@ -113,6 +113,6 @@ def job_definition_history(spark: SparkSession, source: Source, deliveries: int
     """Merge the polls of the job listing and return each job's settings with validity periods."""
     history = JobDefinitionHistory(spark, scratch_path(spark, "job-history"))
     lines = read_feed(spark, source, "raw_listing_lines")
-    for delivery in split_evenly(lines, "raw_listing_lines", deliveries):
-        history.merge_polls(delivery)
+    for number, delivery in enumerate(split_evenly(lines, "raw_listing_lines", deliveries)):
+        history.merge_polls(delivery, Batch("archive", number))
     return history.read()

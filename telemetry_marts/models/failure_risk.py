@@ -88,9 +88,8 @@ def _with_job_record(runs: DataFrame) -> DataFrame:
     timeline = union_by_name([runs.withColumn("instant", F.col("start_time")), results]).withColumn(
         "turn", F.expr("2 * unix_micros(instant) + coalesce(ended, 0)")
     )
-    record = running_totals(
-        timeline, ["job_id"], "turn", time_bucket("instant"), ["ended", "failed"], ["latest"]
-    )
+    bucket = time_bucket(timeline, "instant")
+    record = running_totals(timeline, ["job_id"], "turn", bucket, ["ended", "failed"], ["latest"])
     return record.where("ended IS NULL").selectExpr(
         *runs.columns,
         "ended_before AS job_runs",

@@ -56,7 +56,7 @@ def reach_counts(edges: DataFrame) -> DataFrame:
         steps = lookup_join(entering, frontier, ["node"], spread_by="source")
         offered = steps.selectExpr("source AS node", "block", "bits AS offered", "0L AS known")
         known = visited.selectExpr("node", "block", "0L AS offered", "bits AS known")
-        if fits_broadcast(frontier):
+        if fits_broadcast(frontier) and not fits_broadcast(visited):
             # The last, small steps of a deep search need not shuffle all that is known.
             known = known.join(frontier, "block", "left_semi")
         new_bits = F.expr("bit_or(offered) & ~bit_or(known) AS bits")

@@ -63,7 +63,8 @@ def concurrency_steps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys, "stack(2, start_time, 1, 0, end_time, 0, 1) AS (instant, started, ended)"
     )
     changes = edges.groupBy(*keys, "instant").agg(*totals("started", "ended"))
-    swept = running_totals(changes, keys, "instant", time_bucket("instant"), ["started", "ended"])
+    bucket = time_bucket(changes, "instant")
+    swept = running_totals(changes, keys, "instant", bucket, ["started", "ended"])
     return swept.selectExpr(
         *keys,
         "instant",

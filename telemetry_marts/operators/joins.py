@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import fits_broadcast
@@ -13,9 +13,9 @@ from telemetry_marts.frames import fits_broadcast
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 65_536
 
-# Bounds the broadcast list of sliced keys. Any other key holds under 0.1% of the rows and is
-# joined as usual.
-MAX_SLICED_KEYS = 1_000
+# Bounds the broadcast list of sliced keys, which has two numbers for each. Any other key holds
+# under 0.01% of the rows and is joined as usual.
+MAX_SLICED_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -44,19 +44,23 @@ def lookup_join(
     if fits_broadcast(details):
         return rows.join(details, list(keys), how)
 
-    busy = F.broadcast(_busiest_keys(rows, keys))
+    # Both sides are hashed in one type, or equal keys could get different numbers of slices.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    busy = F.broadcast(_busiest_keys(rows, key_hash))
+
+    def sliced(side: DataFrame, slices: str) -> DataFrame:
+        counted = side.join(busy, key_hash == F.col("_key_hash"), "left")
+        return counted.withColumn("_slice", F.expr(slices)).drop(*busy.columns)
+
     # The partition number also deals out exact copies, and is the same when a task is retried.
-    slice_of_row = f"coalesce(pmod(xxhash64(`{spread_by}`, spark_partition_id()), _slices), 0)"
+    one_slice = f"coalesce(pmod(xxhash64(`{spread_by}`, spark_partition_id()), _slices), 0)"
     every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1))"
-    sliced_rows, sliced_details = (
-        join_null_safe(side, busy, keys, "left").withColumn("_slice", F.expr(rule)).drop("_slices")
-        for side, rule in ((rows, slice_of_row), (details, every_slice))
-    )
-    return sliced_rows.join(sliced_details, [*keys, "_slice"], how).drop("_slice")
-
-
-def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {ROWS_PER_SLICE}")
-    slices = F.least(F.ceil(F.col("_rows") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
-    busiest = sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_SLICED_KEYS)
-    return busiest.select(*keys, slices.alias("_slices"))
+    joined = sliced(rows, one_slice).join(sliced(details, every_slice), [*keys, "_slice"], how)
+    return joined.drop("_slice")
+
+
+def _busiest_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    sizes = rows.groupBy(key_hash.alias("_key_hash")).count().where(f"count > {ROWS_PER_SLICE}")
+    busiest = sizes.orderBy(F.desc("count"), "_key_hash").limit(MAX_SLICED_KEYS)
+    slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    return busiest.select("_key_hash", slices.alias("_slices"))

@@ -1,7 +1,7 @@
 """Running totals and streaks per key, without putting a whole key in one task.
 
 A plain window sends all rows of a key to one task. Here a key's rows are first cut into *buckets*
-of consecutive rows, such as quarters of an hour, which are worked on independently. Only a row or
+of consecutive rows, such as stretches of time, which are worked on independently. Only a row or
 two per bucket then meet per key, to carry the result across the buckets' edges.
 
 ``bucket`` is always an expression that is never null and never decreases along the order.
@@ -10,24 +10,37 @@ two per bucket then meet per key, to carry the result across the buckets' edges.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_marts.functions.times import slot_number
+from telemetry_marts.frames import estimated_bytes
+from telemetry_marts.functions.times import DAY, SECOND, slot_number
+from telemetry_marts.functions.values import flag
 
-TIME_BUCKET = timedelta(minutes=15)
+# There are enough buckets to cut a key that held all rows into pieces of this size, or to keep all
+# cores busy. Only the speed depends on their number.
+BUCKET_BYTES = 16 * 2**20
+MAX_BUCKETS = 50_000
 
+# The time over which a feed's rows are usually spread.
+USUAL_SPAN = 30 * DAY
 
-def time_bucket(time: str) -> Column:
-    """Buckets for an order by time: a month of one key is spread over about 3,000 of them."""
-    return slot_number(time, TIME_BUCKET)
 
+def time_bucket(rows: DataFrame, time: str) -> Column:
+    """Buckets for an order by time: days for small inputs, down to a minute for the largest."""
+    return slot_number(time, USUAL_SPAN // _bucket_count(rows) // SECOND * SECOND)
 
-def magnitude_bucket(value: str) -> Column:
-    """Buckets for an order by a number of any size: the values in one differ by under 0.4%."""
-    return F.expr(f"floor(signum(`{value}`) * log1p(abs(double(`{value}`))) * 256)")
+
+def magnitude_bucket(rows: DataFrame, value: str) -> Column:
+    """Buckets for an order by a number of any size, evenly spaced in its logarithm."""
+    magnitude = F.expr(f"signum(`{value}`) * log1p(abs(double(`{value}`)))")
+    return F.floor(magnitude * _bucket_count(rows))
+
+
+def _bucket_count(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(estimated_bytes(rows) // BUCKET_BYTES, 2 * cores), MAX_BUCKETS)
 
 
 def running_totals(
@@ -93,12 +106,19 @@ def streaks(
         The keys, the ``length``, and three structs of the ``order`` columns: ``first`` and
         ``last`` for the streak's own rows, and ``ended_by`` for the row after it, null if none.
     """
+    # An outside row that follows another one ends no streak. Most rows are dropped here.
+    previous = F.lag("length", default=1).over(Window.partitionBy(*keys, "_lane").orderBy(*order))
+    telling_rows = (
+        rows.withColumns({"_lane": bucket, "length": flag(inside)})
+        .withColumn("_previous_length", previous)
+        .where("length + _previous_length > 0")
+    )
     position = F.struct(*order)
-    single_rows = rows.select(
+    single_rows = telling_rows.select(
         *keys,
-        bucket.alias("_lane"),
+        "_lane",
+        "length",
         position.alias("_position"),
-        F.when(inside, 1).otherwise(0).alias("length"),
         F.when(inside, position).alias("first"),
         F.when(inside, position).alias("last"),
         F.when(inside, None).otherwise(position).alias("ended_by"),

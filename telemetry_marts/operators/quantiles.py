@@ -19,7 +19,7 @@ def values_at_ranks(
         ranks: For each output column, its position from 1 as SQL in terms of ``n``.
     """
     histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    ranked = running_totals(histogram, keys, value, magnitude_bucket(value), sums=["count"])
+    ranked = running_totals(histogram, keys, value, magnitude_bucket(histogram, value), ["count"])
     picks = [
         F.expr(f"max(if(count_before < {rank}, `{value}`, NULL))").alias(name)
         for name, rank in ranks.items()

@@ -43,9 +43,8 @@ def job_failure_episodes(spark: SparkSession, source: Source) -> DataFrame:
     runs = each_run_once(
         history.where(run_failed() | run_succeeded()), "start_time", run_failed().alias("failed")
     )
-    episodes = streaks(
-        runs, ["job_id"], ["start_time", "run_id"], time_bucket("start_time"), F.col("failed")
-    )
+    bucket = time_bucket(runs, "start_time")
+    episodes = streaks(runs, ["job_id"], ["start_time", "run_id"], bucket, F.col("failed"))
     return episodes.selectExpr(
         "job_id",
         "first.run_id AS first_run_id",

@@ -30,23 +30,22 @@ def workspace_outage_impact(spark: SparkSession, source: Source) -> DataFrame:
     Every check carries the number of failures from its time onward. An outage's failures are
     that number at its start minus that at its end, so no range join is needed.
     """
-    is_check = in_category("Workspace")
-    events = (
-        read_feed(spark, source, "raw_diagnostics")
-        .where("resource_id IS NOT NULL AND time_generated IS NOT NULL")
-        .where(is_check | log_failure("Clusters") | log_failure("Storage"))
-        .withColumn("properties_s", F.when(~is_check, F.col("properties_s")))
-        .drop("time_received")
-        .distinct()
+    log = read_feed(spark, source, "raw_diagnostics").drop("time_received")
+    log = log.where("resource_id IS NOT NULL AND time_generated IS NOT NULL")
+    events = union_by_name(
+        [
+            log.where(in_category("Workspace")),
+            log.where(log_failure("Clusters") | log_failure("Storage")).distinct(),
+        ]
     )
     instants = events.groupBy("resource_id", "time_generated").agg(
-        F.count_if(is_check).alias("checks"),
+        F.count_if(in_category("Workspace")).alias("checks"),
         F.count_if(log_failure("Workspace")).alias("down"),
         F.count_if(in_category("Clusters")).alias("cluster_failures"),
         F.count_if(in_category("Storage")).alias("storage_failures"),
     )
     failures = ("cluster_failures", "storage_failures")
-    keys, bucket = ["resource_id"], time_bucket("time_generated")
+    keys, bucket = ["resource_id"], time_bucket(instants, "time_generated")
     checks = (
         running_totals(instants, keys, "time_generated", bucket, sums=failures)
         .where("checks > 0")

@@ -58,7 +58,8 @@ def merge(
         return
     with cached(changes):
         dates = touched_dates(table, changes, keys)
-        table.replace(combine(with_saved(table, changes, dates)), dates, batch)
+        if dates:
+            table.replace(combine(with_saved(table, changes, dates)), dates, batch)
 
 
 def append_unseen(

@@ -18,8 +18,9 @@ def rows(spark):
 
 @pytest.fixture
 def details(spark):
+    """Key 2 repeats, and the keys have a wider type than those of the rows."""
     pairs = [(1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "e"), (9, "f")]
-    return spark.createDataFrame(pairs, "key int, detail string")
+    return spark.createDataFrame(pairs, "key bigint, detail string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
