@@ -53,7 +53,10 @@ def table_usage_from_queries(
 def stale_storage_rollup(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """The bytes in stale tables, by schema, by catalog and in total."""
+    """The bytes in stale tables, by schema, by catalog and in total.
+
+    ``grouped_by`` names the level of a row. A table of unknown size counts as empty.
+    """
     stale = is_stale("last_access_time", settings)
     schema = ("catalog_name", "schema_name")
     by_schema = (
@@ -73,7 +76,11 @@ def stale_storage_rollup(
 def catalog_health_scorecard(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """Each catalog's stale tables beside its statements, failures, users and slow share."""
+    """Each catalog's stale tables beside its statements, failures, users and slow share.
+
+    Statements count within the lookback. A catalog that only one of the two feeds knows is listed
+    too, with zeros for the other.
+    """
     history = read_recent(spark, source, "raw_query_history", settings)
     statements = each_statement_once(
         history,

@@ -18,7 +18,11 @@ from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 def cluster_reliability_by_config(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """Start-up failure rates by node type and runtime version, with subtotals for each."""
+    """Start-up failure rates by node type and runtime version, with subtotals for each.
+
+    Unlike on the dashboard, a cluster counts once however many workspaces it logs under.
+    ``grouped_by`` tells a subtotal from a group whose node type or version is unknown.
+    """
     config = ("node_type_id", "spark_version")
     by_config = (
         read_feed(spark, source, "raw_clusters")
@@ -61,7 +65,10 @@ def cluster_failure_reasons(
 def cluster_source_coverage(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """Blind spots: clusters that the listing, the metadata or the recent log does not know."""
+    """Blind spots: clusters that the listing, the metadata or the recent log does not know.
+
+    The dashboard drops the log events of unlisted clusters; here they are counted.
+    """
     listing = read_feed(spark, source, "raw_clusters")
     metadata = read_feed(spark, source, "raw_cluster_metadata")
     mentions = union_by_name(

@@ -32,7 +32,10 @@ def idle_running_clusters(
     settings: Settings = PINNED,
     idle_after: timedelta = timedelta(hours=2),
 ) -> DataFrame:
-    """Running clusters that have long done nothing, with their owner and the node hours wasted."""
+    """Running clusters that have long done nothing, with their owner and the node hours wasted.
+
+    A cluster with no recorded activity at all is not listed.
+    """
     quiet = (
         read_feed(spark, source, "raw_cluster_metadata")
         .groupBy("cluster_id")

@@ -19,7 +19,10 @@ from telemetry_marts.sources.feeds import Source, read_feed
 
 
 def job_failure_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Each job's daily runs and failures, with its failure rate over seven calendar days."""
+    """Each job's daily runs and failures, with its failure rate over seven calendar days.
+
+    Only days with a run have a row. Every run counts toward the total, whatever its result.
+    """
     history = read_feed(spark, source, "raw_job_history").where("start_time IS NOT NULL")
     runs = each_run_once(
         history, utc_day("start_time").alias("run_date"), run_failed().alias("failed")
@@ -58,7 +61,11 @@ def job_failure_episodes(spark: SparkSession, source: Source) -> DataFrame:
 def jobs_without_recent_success(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """Defined jobs with no success since the staleness cutoff, even those that never ran."""
+    """Defined jobs with no success since the staleness cutoff, even those that never ran.
+
+    The jobs tab is built from runs, so it cannot show a job that has stopped running. ``reason``
+    tells 'never_ran', 'not_running' and 'not_succeeding' apart. Paused jobs are included.
+    """
     jobs = read_feed(spark, source, "raw_jobs").groupBy("job_id")
     history = read_feed(spark, source, "raw_job_history").where("start_time IS NOT NULL")
     activity = (
@@ -91,7 +98,10 @@ def jobs_without_recent_success(
 
 
 def job_retry_cost(spark: SparkSession, source: Source) -> DataFrame:
-    """Per job with retries: how many there are, how many succeed and their share of run time."""
+    """Per job with retries: how many there are, how many succeed and their share of run time.
+
+    Runs come from the listing with their repeats, so the totals can be set beside the jobs tab.
+    """
     runs = flatten_runs(read_feed(spark, source, "raw_job_runs"))
     is_retry = F.col("attempt_number") > 0
     retry_ms = or_zero(exact_sum(F.when(is_retry, F.col("duration_ms"))))
@@ -110,7 +120,10 @@ def job_retry_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def failure_signatures(spark: SparkSession, source: Source) -> DataFrame:
-    """Failed runs and statements grouped by their message without its numbers and quoted values."""
+    """Failed runs and statements grouped by their message without its numbers and quoted values.
+
+    A failed run without a message counts under the signature ''.
+    """
     details = ("start_time", error_signature("error_message").alias("signature"))
     runs = read_feed(spark, source, "raw_job_history").where(run_failed())
     statements = read_feed(spark, source, "raw_query_history").where(statement_failed())
@@ -127,7 +140,10 @@ def failure_signatures(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dlt_update_health(spark: SparkSession, source: Source) -> DataFrame:
-    """How each declarative data flow's latest updates ended, and the state of its cluster."""
+    """How each declarative data flow's latest updates ended, and the state of its cluster.
+
+    Update lists come unordered and repeated, so the last update is the one created last.
+    """
     updates = (
         read_feed(spark, source, "raw_dlt_definitions")
         .selectExpr("pipeline_id", "cluster_id", "explode_outer(latest_updates) AS entry")

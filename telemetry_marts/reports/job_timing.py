@@ -21,7 +21,11 @@ from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def job_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
-    """Each defined job's runs compared with its timeout and its limit on concurrent runs."""
+    """Each defined job's runs compared with its timeout and its limit on concurrent runs.
+
+    A job that is listed with different limits is held to the most generous. A timeout of 0 is no
+    limit, and a run that starts just as another ends does not overlap it.
+    """
     history = read_feed(spark, source, "raw_job_history")
     limits = (
         read_feed(spark, source, "raw_jobs")
@@ -138,7 +142,11 @@ def job_duration_anomalies(
 def job_duration_trend(
     spark: SparkSession, source: Source, settings: Settings = PINNED, min_days: int = 5
 ) -> DataFrame:
-    """A least-squares line through each job's successful run times, to find jobs slowing down."""
+    """A least-squares line through each job's successful run times, to find jobs slowing down.
+
+    ``minutes_per_day`` is the slope and ``minutes_at_clock`` the line's value now. A job needs
+    successes on ``min_days`` different days.
+    """
     runs = each_run_once(
         _timed_successes(spark, source).where("start_time IS NOT NULL"), "start_time", "duration_ms"
     )

@@ -29,7 +29,11 @@ def _writes(query_history: DataFrame) -> DataFrame:
 
 
 def lineage_downstream_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """How many tables each table feeds, directly or not: what breaks if it fails or is dropped."""
+    """How many tables each table feeds, directly or not: what breaks if it fails or is dropped.
+
+    A table in a cycle does not count itself. ``max_hops`` is the length of the shortest way to its
+    most distant dependent.
+    """
     return reach_counts(_saved_edges(spark, source)).selectExpr(
         "node AS table_name",
         "direct AS direct_dependents",
@@ -41,7 +45,10 @@ def lineage_downstream_impact(spark: SparkSession, source: Source) -> DataFrame:
 def lineage_outdated_inputs(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """Tables that look fresh but are fed, at any depth, by one unchanged since the cutoff."""
+    """Tables that look fresh but are fed, at any depth, by one unchanged since the cutoff.
+
+    Each is listed with its nearest outdated input, the first by name if several are as near.
+    """
     inventory = read_feed(spark, source, "raw_tables")
     outdated = inventory.where(is_base_table() & is_stale("last_altered_at", settings))
     origins = outdated.select(inventory_name().alias("node")).distinct()
@@ -51,7 +58,10 @@ def lineage_outdated_inputs(
 
 
 def lineage_table_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Data products, found as groups of tables that statements connect in either direction."""
+    """Data products, found as groups of tables that statements connect in either direction.
+
+    A group is named after its first table by name.
+    """
     members = connected_components(_saved_edges(spark, source))
     sizes = members.groupBy("component").count()
     return lookup_join(members, sizes, ["component"], spread_by="node").selectExpr(

@@ -27,6 +27,7 @@ from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 def workspace_outage_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Each workspace's outages, with the cluster and storage failures that happened meanwhile.
 
+    An outage lasts from a check that finds the workspace unavailable to the next that does not.
     Every check carries the number of failures from its time onward. An outage's failures are
     that number at its start minus that at its end, so no range join is needed.
     """
@@ -95,7 +96,10 @@ def workspace_error_budget(
 def platform_health_hourly(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """Job, query and infrastructure failures on one gap-free hourly timeline of the lookback."""
+    """Job, query and infrastructure failures on one gap-free hourly timeline of the lookback.
+
+    Runs and statements count once, in the hour of their start. Log rows count as in the rollups.
+    """
 
     def by_hour(feed: str, time: str) -> DataFrame:
         rows = read_lookback(spark, source, feed, settings)

@@ -133,7 +133,11 @@ def feed_volume_anomalies(
 
 
 def run_source_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Runs that only the listing or only the history has, or on which the two disagree."""
+    """Runs that only the listing or only the history has, or on which the two disagree.
+
+    A run may be listed in several states, so each side is represented by its greatest result and
+    duration. Only the first ``finding`` that applies is given.
+    """
     listing = flatten_runs(read_feed(spark, source, "raw_job_runs"))
     history = read_feed(spark, source, "raw_job_history")
     claims = union_by_name(

@@ -21,7 +21,10 @@ from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 def warehouse_query_performance(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """The query dashboard per warehouse, with exact percentiles; unused warehouses show zeros."""
+    """The query dashboard per warehouse, with exact percentiles; unused warehouses show zeros.
+
+    Unlike on the dashboard, a repeated statement counts once. Deleted warehouses have no name.
+    """
     history = read_recent(spark, source, "raw_query_history", settings)
     statements = each_statement_once(
         history, "warehouse_id", "duration_ms", statement_failed().alias("failed")
@@ -51,7 +54,11 @@ def warehouse_query_performance(
 def warehouse_peak_concurrency(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
-    """Per warehouse and day: the most statements at once, when that was, and the time busy."""
+    """Per warehouse and day: the most statements at once, when that was, and the time busy.
+
+    A statement is active up to, not including, its end, and counts on every day of the lookback on
+    which it is active. Unfinished statements are left out.
+    """
     history = read_feed(spark, source, "raw_query_history").where("warehouse_id IS NOT NULL")
     statements = each_statement_once(history, "warehouse_id", "start_time", "end_time")
     pieces = split_by_day(statements, settings.lookback_start, settings.as_of, "usage_date")

@@ -13,7 +13,7 @@ import telemetry_marts
 from telemetry_marts.cli import main
 from telemetry_marts.commands import LOAD_TARGETS
 from telemetry_marts.incremental.query_history import query_metrics_backfill
-from telemetry_marts.registry import one_call_jobs
+from telemetry_marts.registry import STREAM_JOBS, one_call_jobs
 from tests.comparing import assert_matches_sql
 
 CLOCK = ("--as-of", "2024-02-03")
@@ -98,6 +98,13 @@ def test_every_job_is_listed_with_a_purpose(capsys):
     assert listed.keys() == one_call_jobs().keys()
 
 
+def test_every_job_is_documented():
+    pages = (Path(__file__).parents[1] / "docs").glob("*.md")
+    text = "".join(page.read_text(encoding="utf-8") for page in pages)
+    names = [*one_call_jobs(), *STREAM_JOBS, *LOAD_TARGETS]
+    assert [name for name in names if f"`{name}`" not in text] == []
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
