@@ -80,7 +80,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the actions of one block."""
+    """Cache a frame for the actions of one block, unless an outer block already has."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -15,10 +15,9 @@ from telemetry_marts.functions.rules import (
     statement_failed,
 )
 from telemetry_marts.functions.text import error_signature
-from telemetry_marts.functions.times import HOUR, utc_hour
+from telemetry_marts.functions.times import utc_hour
 from telemetry_marts.functions.values import ColumnOrName, as_column, ratio, totals
 from telemetry_marts.operators.grouping import top_per_key
-from telemetry_marts.operators.intervals import merge_spans
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.sources.events import each_run_once, each_statement_once, with_log_properties
 from telemetry_marts.sources.feeds import Source, read_feed
@@ -152,18 +151,24 @@ def _incident_hours(signals: DataFrame) -> DataFrame:
     alarmed = (F.col("failures") >= ALARM_LIFT * F.col("usual")) & (
         _surprise("failures", "usual") >= ALARM_SURPRISE
     )
-    hours = (
+    return (
         signals.withColumn("usual", F.col("events") * usual_rate)
-        .groupBy(F.col("hour_start").alias("first_time"), F.col("hour_start").alias("last_time"))
+        .groupBy("hour_start")
         .agg(F.count_if(alarmed).alias("alarms"), *totals("failures"))
         .where(F.col("alarms") >= ALARMED_SIGNALS)
-    )
-    # One quieter hour does not end an incident.
-    return merge_spans(hours, [], 2 * HOUR, sums=["failures"]).selectExpr(
-        "explode(sequence(first_time, last_time, INTERVAL 1 HOUR)) AS hour_start",
-        "first_time AS incident_start",
-        "last_time + INTERVAL 1 HOUR AS incident_end",
-        "failures AS incident_failures",
+        # One quieter hour does not end an incident.
+        .groupBy(F.session_window("hour_start", "2 hours"))
+        .agg(
+            F.min("hour_start").alias("incident_start"),
+            F.max("hour_start").alias("last_hour"),
+            F.sum("failures").alias("incident_failures"),
+        )
+        .selectExpr(
+            "explode(sequence(incident_start, last_hour, INTERVAL 1 HOUR)) AS hour_start",
+            "incident_start",
+            "last_hour + INTERVAL 1 HOUR AS incident_end",
+            "incident_failures",
+        )
     )
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from telemetry_marts.functions.rules import arrived_late
 from telemetry_marts.functions.times import SECOND, time_between, utc_week
 from telemetry_marts.operators.grouping import greatest_per_key
+from telemetry_marts.session import session_conf
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
@@ -17,6 +19,9 @@ from telemetry_marts.streaming.runner import StreamJob
 # Files must reach the inbox in the order in which their rows were received, give or take this.
 FILE_DISORDER = "7 days"
 
+# The state has one row per hour and category, whatever the log's volume.
+STATE_PARTITIONS = 4
+
 
 class CollectorLag(StreamJob):
     """Deliveries, late deliveries and delay per category and hour of receipt.
@@ -32,6 +37,12 @@ class CollectorLag(StreamJob):
         super().__init__(spark, root, settings)
         self.hours = self.table("hours", "week")
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A stream keeps for good the number of partitions with which it first starts.
+        conf = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        with session_conf(stream.sparkSession, conf):
+            return super().start(stream, interval)
+
     def wants(self) -> Column:
         """A receipt dated before 1970 or in the future lies in no real hour and is left out.
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from telemetry_marts.operators import joins
 from telemetry_marts.operators.joins import join_null_safe, lookup_join
+from telemetry_marts.session import session_conf
 from tests.comparing import assert_same_rows, rows_of
-from tests.sessions import session_conf
 
 
 @pytest.fixture
