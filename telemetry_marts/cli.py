@@ -44,6 +44,9 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
+    check = add("check", commands.check, _source_options, _marts_options)
+    check.add_argument("--max-failed-share", type=float, default=0.1)
+
     refresh = add("refresh", commands.refresh, _source_options, _marts_options, _clock_options)
     refresh.add_argument("layer", choices=("all", *LAYERS))
     refresh.add_argument(
@@ -112,6 +115,7 @@ def _clock_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback-days", type=int, default=Settings.lookback_days)
     parser.add_argument("--stale-days", type=int, default=Settings.stale_days)
     parser.add_argument("--slow-ms", type=int, default=Settings.slow_ms)
+    parser.add_argument("--active-states", nargs="+", default=Settings.active_states)
 
 
 def _output_options(parser: ArgumentParser) -> None:

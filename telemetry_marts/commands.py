@@ -7,7 +7,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetry_marts.errors import UsageError
+from telemetry_marts.errors import FeedError, UsageError
 from telemetry_marts.incremental.current_runs import CurrentRuns
 from telemetry_marts.incremental.listing_load import ListingTables
 from telemetry_marts.incremental.poll_history import JobDefinitionHistory
@@ -18,6 +18,7 @@ from telemetry_marts.plans import summaries
 from telemetry_marts.plans.refresh import Refresh, resume_full_refresh, run_full_refresh
 from telemetry_marts.plans.tables import SOURCE_GROUPS, TABLES
 from telemetry_marts.registry import STREAM_JOBS, one_call_jobs, purpose
+from telemetry_marts.reports.quality import feed_quality_report
 from telemetry_marts.session import build_session
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts, WriteResult
@@ -36,6 +37,16 @@ LOAD_TARGETS = {
 }
 
 
+def check(options: Namespace) -> None:
+    """Save the feed quality report in the marts, and fail if too many rows fail a check."""
+    marts = _marts(options)
+    report = feed_quality_report(marts.spark, _source(marts.spark, options), marts)
+    report.orderBy("feed", "check_name").show(truncate=False)
+    failing = report.where(report.failed_rows > report.total_rows * options.max_failed_share)
+    if names := sorted(f"{line.feed}.{line.check_name}" for line in failing.collect()):
+        raise FeedError(f"Too many rows fail {', '.join(names)}")
+
+
 def refresh(options: Namespace) -> None:
     """Rebuild all three layers, or one of them."""
     if options.group and options.layer != "bronze":
@@ -149,7 +160,8 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
 
 
 def _settings(options: Namespace) -> Settings:
-    thresholds = {name: vars(options)[name] for name in ("lookback_days", "stale_days", "slow_ms")}
+    names = ("lookback_days", "stale_days", "slow_ms", "active_states")
+    thresholds = {name: getattr(options, name) for name in names}
     return Settings(options.as_of, **thresholds) if options.as_of else Settings.now(**thresholds)
 
 

@@ -26,7 +26,7 @@ PLATFORM_SLOTS = 4
 # A rate seen on few runs is pulled toward the overall rate, as if by this many more runs.
 PRIOR_RUNS = 8
 
-# Features are rounded to this step, so any number of runs reduces to a few thousand examples.
+# Features are rounded to this step, which bounds the number of different examples to train on.
 LOG_ODDS_STEP = 0.125
 
 # Keeps probabilities strictly between 0 and 1.

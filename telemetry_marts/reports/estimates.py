@@ -23,6 +23,9 @@ USER_SKETCH_BITS = 14
 # A source's count is off by at most about 3 / this of its category's events.
 SOURCES_TRACKED = 10_000
 
+# With only two categories, one task would merge all sketches; they are merged in groups first.
+MERGE_GROUPS = 256
+
 
 def approx_query_latency_percentiles(
     spark: SparkSession, source: Source, settings: Settings = PINNED
@@ -82,11 +85,17 @@ def approx_noisy_log_sources(
         log.where(in_category("Clusters") | in_category("Storage")), "cluster_id", "storage_account"
     ).withColumn("source_name", F.expr("if(category = 'Clusters', cluster_id, storage_account)"))
     return (
-        events.groupBy("category")
+        events.groupBy("category", F.spark_partition_id() % MERGE_GROUPS)
         .agg(
-            F.expr(f"approx_top_k(source_name, {most_reported}, {tracked}) AS busiest"),
+            F.expr(f"approx_top_k_accumulate(source_name, {tracked}) AS sketch"),
             F.count("*").alias("category_events"),
         )
+        .groupBy("category")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("category_events").alias("category_events"),
+        )
+        .withColumn("busiest", F.expr(f"approx_top_k_estimate(sketch, {most_reported})"))
         .selectExpr(
             "category", "inline(busiest) AS (source_name, estimated_events)", "category_events"
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from dataclasses import dataclass
@@ -102,9 +103,9 @@ class Marts:
                 return WriteResult(layer, name, 0, "skipped")
             rows = self.spark.createDataFrame(rows)
         table = self._saved(layer, name)
-        is_registered = self._is_registered(layer, name)
+        registered_at = self._registered_at(layer, name)
         row_count = table.replace(rows, keep_if_empty=keep_if_empty, note=note)
-        self._register(layer, name, table.state(), is_registered)
+        self._register(layer, name, table.state(), registered_at)
         status = "skipped" if keep_if_empty and row_count == 0 else "written"
         return WriteResult(layer, name, row_count, status)
 
@@ -127,28 +128,34 @@ class Marts:
 
     def _register_saved(self) -> None:
         def register(folder: tuple[str, str]) -> None:
+            # Asked in this order, a refresh in another process cannot make the state the older one.
+            registered_at = self._registered_at(*folder)
             if state := self.state(*folder):
-                self._register(*folder, state, self._is_registered(*folder))
+                self._register(*folder, state, registered_at)
 
         run_concurrently(self.spark, register, self._table_folders())
         for view, query in (self._views.latest() or {}).items():
             self._create_view(*view.split("."), query)
 
-    def _is_registered(self, layer: str, name: str) -> bool:
-        """Whether the catalog has this table; an error if it has another one of that name."""
+    def _registered_at(self, layer: str, name: str) -> str | None:
+        """The table's location in the catalog, if any; an error if another table has its name."""
         full_name = self.full_name(layer, name)
         if not self.spark.catalog.tableExists(full_name):
-            return False
-        if self.spark.catalog.getTable(full_name).description != self._description:
+            return None
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").first()[0])
+        if entry.get("comment") != self._description:
             raise MartsError(f"{full_name} belongs to someone else; choose another namespace")
-        return True
+        return entry["location"]
 
-    def _register(self, layer: str, name: str, state: TableState, is_registered: bool) -> None:
+    def _register(self, layer: str, name: str, state: TableState, known_at: str | None) -> None:
         """Point an external table at the snapshot. Dropping such a table removes no files."""
         full_name = self.full_name(layer, name)
         schema = StructType.fromJson(state.schema)
-        location = f"{self.root}/{layer}/{name}/{state.folders[0]}"
-        if is_registered:
+        (snapshot,) = state.folders
+        location = f"{self.root}/{layer}/{name}/{snapshot}"
+        if known_at:
+            if known_at.endswith(snapshot):
+                return
             if self.spark.table(full_name).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(location)}")
                 return

@@ -17,6 +17,7 @@ from telemetry_marts import (
 )
 from telemetry_marts.layers import dashboards
 from telemetry_marts.plans.single_tables import data_product_health_view
+from telemetry_marts.plans.summaries import extract_outcomes
 from telemetry_marts.plans.tables import BRONZE, GOLD, SILVER, TABLES, derive
 from telemetry_marts.session import run_concurrently
 from telemetry_marts.settings import PINNED
@@ -97,6 +98,17 @@ def test_a_missing_table_stops_the_next_layer_before_any_write(spark, marts, odd
     assert list(saved_states(marts)) == [table.name for table in listings]
 
 
+def test_an_empty_extract_keeps_the_previous_snapshot(spark, marts, odd_feeds):
+    yesterday = PINNED.days_earlier(1)
+    before = Refresh(marts, yesterday).bronze(odd_feeds, ["system"])
+    one_feed = source_of(spark, raw_cluster_metadata=[{"cluster_id": "c"}])
+    outcomes = extract_outcomes(marts, Refresh(marts, PINNED).bronze(one_feed, ["system"]))
+
+    expected = {old.table_name: ("skipped", old.row_count, yesterday.as_of) for old in before}
+    expected["cluster_metadata"] = ("written", 1, PINNED.as_of)
+    assert {line[0]: line[1:] for line in rows_of(outcomes)} == expected
+
+
 def test_without_a_log_its_tables_are_reported_as_skipped(marts):
     results = Refresh(marts, PINNED).bronze({}, ["log"])
     assert [(result.row_count, result.status) for result in results] == [(0, "skipped")] * 3

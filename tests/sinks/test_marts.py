@@ -43,6 +43,10 @@ def test_tables_and_views_are_found_again_from_the_root_alone(spark, marts):
     assert rows_of(marts.read("silver", "total")) == [(6,)]
     assert rows_of(reopened.read("silver", "total")) == [(6,)]
 
+    reopened.write("silver", "numbers", spark.range(5))
+    caught_up = Marts(spark, str(marts.root), marts.namespace)
+    assert rows_of(caught_up.read("silver", "total")) == [(10,)]
+
 
 def test_someone_elses_table_is_not_replaced(spark, marts):
     name = marts.full_name("gold", "theirs")

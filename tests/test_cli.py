@@ -17,6 +17,7 @@ from telemetry_marts.registry import STREAM_JOBS, one_call_jobs
 from tests.comparing import assert_matches_sql
 
 CLOCK = ("--as-of", "2024-02-03")
+DOCS = Path(__file__).parents[1] / "docs"
 
 
 def command(*arguments):
@@ -60,6 +61,15 @@ def test_operating_a_full_refresh(odd_feeds, marts_options, capsys):
     assert tables == ["monitor_clusters", "monitor_storage", "monitor_workspace"]
 
 
+def test_the_feed_check_fails_beyond_its_limit_but_saves_its_report(
+    spark, odd_feeds, sample_feeds, marts_options, capsys
+):
+    assert command("check", "--source", odd_feeds, *marts_options) == 1
+    assert "raw_job_runs.repeated_key" in capsys.readouterr().err
+    assert spark.table(f"{marts_options[-1]}_bronze.feed_quality").count() == 12
+    assert command("check", "--source", sample_feeds, *marts_options) == 0
+
+
 def test_a_report_reads_a_feed_from_a_catalog_table(spark, odd_feeds, tmp_path):
     spark.read.parquet(f"{odd_feeds}/raw_tables.parquet").createOrReplaceTempView("inventory")
     name, output = "stale_storage_rollup", str(tmp_path / "report")
@@ -98,9 +108,9 @@ def test_every_job_is_listed_with_a_purpose(capsys):
     assert listed.keys() == one_call_jobs().keys()
 
 
+@pytest.mark.skipif(not DOCS.exists(), reason="a source distribution has no docs")
 def test_every_job_is_documented():
-    pages = (Path(__file__).parents[1] / "docs").glob("*.md")
-    text = "".join(page.read_text(encoding="utf-8") for page in pages)
+    text = "".join(page.read_text(encoding="utf-8") for page in DOCS.glob("*.md"))
     names = [*one_call_jobs(), *STREAM_JOBS, *LOAD_TARGETS]
     assert [name for name in names if f"`{name}`" not in text] == []
 
