@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import cached, union_by_name
+from telemetry_marts.frames import cached, materialize_counted, union_by_name
 from telemetry_marts.functions.rules import in_category, is_recent
 from telemetry_marts.functions.times import SECOND, WEEK, time_between, utc_day, utc_week
 from telemetry_marts.functions.values import totals
@@ -16,7 +16,7 @@ from telemetry_marts.layers.bronze import startup_counts
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.session import run_together
 from telemetry_marts.settings import PINNED, Settings
-from telemetry_marts.sinks.merging import merge, touched_dates, with_saved
+from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.events import cluster_events
 from telemetry_marts.sources.feeds import Source
@@ -68,8 +68,9 @@ def _add_up_startups(counts: DataFrame, *keys: str) -> DataFrame:
 class ClusterStartups(StreamJob):
     """Each start request paired with its outcome.
 
-    All outcomes are kept, because one may arrive before its start, and a late, earlier start
-    changes which outcome answers a request.
+    ``requests`` holds each request's earliest start, outcome and failure, which batches can lower
+    in any order. That settles a request unless an outcome is dated before its start; for those
+    few, the answer is looked up among all ``outcomes``.
     """
 
     feed = "raw_diagnostics"
@@ -77,8 +78,8 @@ class ClusterStartups(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
+        self.requests = self.table("requests", "week")
         self.outcomes = self.table("outcomes", "week")
-        self.startups = self.table("startups", "week")
 
     def wants(self) -> Column:
         is_step = F.col("status_s").isin("Started", "Succeeded", "Failed")
@@ -86,52 +87,50 @@ class ClusterStartups(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = cluster_events(stream, "request_id").where("'' NOT IN (cluster_id, request_id)")
-        return events.withColumn("week", utc_week("time_generated")).drop("category")
+        return events.select(
+            *REQUEST,
+            utc_week("time_generated").alias("week"),
+            F.expr("if(status_s = 'Started', time_generated, NULL) AS started_at"),
+            F.expr("if(status_s != 'Started', time_generated, NULL) AS finished_at"),
+            F.expr("if(status_s = 'Failed', time_generated, NULL) AS failed_at"),
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            _, weeks = run_together(
+            run_together(
                 self.spark,
-                lambda: self.outcomes.append(rows.where("status_s != 'Started'"), batch),
-                lambda: touched_dates(self.startups, rows, REQUEST),
-            )
-            new_starts = rows.where("status_s = 'Started'").select(
-                *REQUEST, F.col("time_generated").alias("started_at")
+                lambda: merge(self.requests, rows, _earliest_per_request, batch, keys=REQUEST),
+                lambda: self.outcomes.append(rows.where("finished_at IS NOT NULL"), batch),
             )
-            starts = with_saved(self.startups, new_starts, weeks)
-            # A start late on a Sunday may be answered on the Monday.
-            near = {week for week in self.outcomes.dates() if {week, week - WEEK} & weeks}
-            self.startups.replace(_answer_starts(starts, self.outcomes.read(near)), weeks, batch)
 
     def read(self) -> DataFrame:
-        return self.startups.read().drop("week")
-
-
-def _answer_starts(starts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    earliest = starts.groupBy(*REQUEST).agg(F.min("started_at").alias("started_at"))
-    in_time = lookup_join(outcomes, earliest, REQUEST, spread_by="time_generated").where(
-        time_between("started_at", "time_generated", ANSWER_WITHIN).between(0, 1)
-    )
-    outcome = (
-        F.when(F.isnull("finished_at"), "Unanswered")
-        .when(F.col("failed_at") == F.col("finished_at"), "Failed")
-        .otherwise("Succeeded")
-    )
-    return (
-        union_by_name([earliest, in_time])
-        .groupBy(*earliest.columns)
-        .agg(
-            F.min("time_generated").alias("finished_at"),
-            F.expr("min(time_generated) FILTER (WHERE status_s = 'Failed') AS failed_at"),
-        )
-        .select(
-            *earliest.columns,
-            outcome.alias("outcome"),
-            "finished_at",
-            time_between("started_at", "finished_at", SECOND).alias("startup_seconds"),
-            utc_week("started_at").alias("week"),
-        )
-    )
+        started = self.requests.read().where("started_at IS NOT NULL").drop("week")
+        settled = started.where("finished_at IS NULL OR finished_at >= started_at")
+        unsettled, unsettled_count = materialize_counted(started.where("finished_at < started_at"))
+        if unsettled_count:
+            settled = settled.unionByName(self._with_later_outcomes(unsettled))
+
+        in_time = time_between("started_at", "finished_at", ANSWER_WITHIN) <= 1
+        answer = F.expr("if(failed_at = finished_at, 'Failed', 'Succeeded')")
+        return settled.select(
+            *REQUEST,
+            "started_at",
+            F.when(in_time, answer).otherwise("Unanswered").alias("outcome"),
+            F.when(in_time, F.col("finished_at")).alias("finished_at"),
+        ).withColumn("startup_seconds", time_between("started_at", "finished_at", SECOND))
+
+    def _with_later_outcomes(self, requests: DataFrame) -> DataFrame:
+        """The requests with their earliest outcome and failure that are not before their start."""
+        starts = requests.select(*REQUEST, "started_at")
+        outcomes = self.outcomes.read().select(*REQUEST, "finished_at", "failed_at")
+        paired = lookup_join(outcomes, starts, REQUEST, spread_by="finished_at")
+        later = paired.where("finished_at >= started_at")
+        return _earliest_per_request(union_by_name([starts, later]))
+
+
+def _earliest_per_request(times: DataFrame) -> DataFrame:
+    earliest = (F.min(name).alias(name) for name in times.columns if name not in REQUEST)
+    return times.groupBy(*REQUEST).agg(*earliest)
 
 
 class ClusterStateChanges(StreamJob):
