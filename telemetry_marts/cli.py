@@ -81,8 +81,11 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
 
-    export = add("export", commands.export, _root_option, _output_options)
-    export.add_argument("name", help="the table's folder under the root")
+    add("export", commands.export, _kept_table_options, _output_options)
+    expire = add("expire", commands.expire, _kept_table_options)
+    expire.add_argument(
+        "--before", type=date.fromisoformat, required=True, help="a week is dated by its Monday"
+    )
     return parser
 
 
@@ -102,6 +105,11 @@ def _root_option(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="the folder that holds the saved tables")
 
 
+def _kept_table_options(parser: ArgumentParser) -> None:
+    _root_option(parser)
+    parser.add_argument("name", help="the table's folder under the root")
+
+
 def _marts_options(parser: ArgumentParser) -> None:
     _root_option(parser)
     parser.add_argument("--namespace", default="health", help="the prefix of the three databases")

@@ -146,6 +146,16 @@ def export(options: Namespace) -> None:
     _deliver(SavedTable(build_session(), f"{options.root}/{options.name}").read(), options)
 
 
+def expire(options: Namespace) -> None:
+    """Take old partitions out of a kept table, leaving their files to the retention job."""
+    table = SavedTable(build_session(), f"{options.root}/{options.name}")
+    if table.state() is None:
+        raise UsageError(f"There is no table {options.name} in {options.root}")
+    old = {day for day in table.dates() if day and day < options.before}
+    table.drop_dates(old)
+    print(f"Expired {len(old)} partitions")
+
+
 def _marts(options: Namespace) -> Marts:
     return Marts(build_session(), options.root, options.namespace, options.catalog)
 

@@ -29,6 +29,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def file_count(self) -> int:
+        """The number of files in the folder and below it; 1 for a file."""
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the folder's entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

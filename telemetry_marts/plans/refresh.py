@@ -94,7 +94,8 @@ class Refresh:
             result = self.marts.write(
                 table.layer, table.name, rows, keep_if_empty=table in BRONZE, note=self._note
             )
-            logger.info("%s %s: %d rows", result.status, table.name, result.row_count)
+            if result.status == "skipped":
+                logger.warning("Left %s as it was: its extract has no rows", table.name)
             return result
 
         spark = self.marts.spark

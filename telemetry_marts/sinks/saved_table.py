@@ -7,6 +7,7 @@ folders that make up the table, along with the batches applied so far.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
@@ -21,6 +22,8 @@ from telemetry_marts.files import SharedPath
 from telemetry_marts.frames import empty_frame, gathered_by, write_counted
 from telemetry_marts.sinks.journal import Journal
 
+logger = logging.getLogger(__name__)
+
 JOURNAL = "_journal"
 
 # Appends add a folder per date; a date with this many is rewritten as one.
@@ -173,6 +176,7 @@ class SavedTable:
         if self.date_column and self._gather:
             rows = gathered_by(rows, self.date_column)
         row_count = write_counted(rows, f"{self.path}/{write}", self.date_column)
+        logger.info("Wrote %d rows to %s/%s", row_count, self.path, write)
         self._own_writes.add(write)
         return self._folders_of(write), row_count
 

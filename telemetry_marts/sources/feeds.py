@@ -88,6 +88,19 @@ def read_feed_stream(
     return reader.load(inbox, format=file_format, mode="FAILFAST", timeZone="UTC")
 
 
+def streamable_folder(spark: SparkSession, source: Source, feed: str, min_files: int) -> str | None:
+    """The feed's folder, if it has that many Parquet files and they need no conversion."""
+    found = _locate(spark, source, feed)
+    if not isinstance(found, (str, os.PathLike)) or _file_format(found) != "parquet":
+        return None
+    folder = os.fspath(found)
+    if not SharedPath(spark, folder).exists() or SharedPath(spark, folder).file_count() < min_files:
+        return None
+    stored = spark.read.option("recursiveFileLookup", True).parquet(folder).dtypes
+    declared = [(field.name, field.dataType.simpleString()) for field in FEED_SCHEMAS[feed]]
+    return folder if set(declared) <= set(stored) else None
+
+
 def _locate(spark: SparkSession, source: Source, feed: str) -> DataFrame | str | os.PathLike | None:
     if isinstance(source, Mapping):
         return source.get(feed)
@@ -105,12 +118,16 @@ def _open(spark: SparkSession, source: Source, feed: str) -> DataFrame:
     return _read_files(spark, os.fspath(found), FEED_SCHEMAS[feed])
 
 
+def _file_format(path: str | os.PathLike) -> str:
+    ending = os.fspath(path).rstrip("/").rpartition(".")[2]
+    return ending if ending in FILE_FORMATS else "parquet"
+
+
 def _read_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    ending = path.rstrip("/").rpartition(".")[2]
-    if ending == "json":
+    if _file_format(path) == "json":
         # Exports leave null fields out, so an absent field is no error here; a broken line is.
         return spark.read.schema(declared).options(mode="FAILFAST", timeZone="UTC").json(path)
-    return spark.read.orc(path) if ending == "orc" else spark.read.parquet(path)
+    return spark.read.load(path, _file_format(path))
 
 
 def _as_declared(rows: DataFrame, feed: str) -> DataFrame:

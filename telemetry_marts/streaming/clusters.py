@@ -21,6 +21,7 @@ from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.events import cluster_events
 from telemetry_marts.sources.feeds import Source
 from telemetry_marts.sources.listings import CLUSTERS, LINE_COLUMNS
+from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
 # An outcome later than this after a start does not answer it.
@@ -167,14 +168,14 @@ def stream_monitor_clusters(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Stream the log into the cluster start-up rollup; it ends up equal to the batch one."""
-    return ClusterMonitor.replay(spark, source, settings)
+    return replay(ClusterMonitor, spark, source, settings)
 
 
 def stream_cluster_startup_times(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the log to measure how long each cluster start took and find those left unanswered."""
-    return ClusterStartups.replay(spark, source)
+    return replay(ClusterStartups, spark, source)
 
 
 def stream_cluster_state_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Stream polls of the cluster listing into a feed of state changes, corrected by late polls."""
-    return ClusterStateChanges.replay(spark, source)
+    return replay(ClusterStateChanges, spark, source)

@@ -14,6 +14,7 @@ from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
+from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
 # Files must reach the inbox in the order in which their rows were received, give or take this.
@@ -32,6 +33,7 @@ class CollectorLag(StreamJob):
 
     feed = "raw_diagnostics"
     columns = ("category", "time_generated", "time_received")
+    takes_any_order = False
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
@@ -78,4 +80,4 @@ def _latest_totals(hours: DataFrame) -> DataFrame:
 
 def stream_collector_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the log to see how late its rows arrive, and so how current the live views can be."""
-    return CollectorLag.replay(spark, source)
+    return replay(CollectorLag, spark, source)

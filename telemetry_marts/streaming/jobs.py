@@ -20,6 +20,7 @@ from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
 from telemetry_marts.sources.listings import JOB_RUNS, LINE_COLUMNS
+from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
 
@@ -81,4 +82,4 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 def stream_job_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Stream polls of the run listing into per-job counts of runs in their latest state."""
-    return JobMetrics.replay(spark, source)
+    return replay(JobMetrics, spark, source)

@@ -10,6 +10,7 @@ from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import append_unseen
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
+from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
 # Deliveries that agree in these columns are the same event.
@@ -46,4 +47,4 @@ class DiagnosticsLanding(StreamJob):
 
 def stream_diagnostics_landing(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the log into a table that holds each event once, however often or late it came."""
-    return DiagnosticsLanding.replay(spark, source)
+    return replay(DiagnosticsLanding, spark, source)

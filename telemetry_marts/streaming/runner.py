@@ -1,22 +1,18 @@
-"""Running a stream job on a live feed, or replaying an archived feed through it."""
+"""What all stream jobs share: following a feed from saved progress, batch by batch."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetry_marts.files import SharedPath
-from telemetry_marts.incremental.deliveries import delivery_number
-from telemetry_marts.session import scratch_path
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
-from telemetry_marts.sources.feeds import Source, read_feed, read_feed_stream
+from telemetry_marts.sources.feeds import read_feed_stream
 
 
 class StreamJob(ABC):
@@ -26,11 +22,13 @@ class StreamJob(ABC):
         feed: The feed that the job follows.
         columns: The feed's columns that it needs; no others are read.
         static_feeds: Per further argument of the constructor, the feed to pass as a DataFrame.
+        takes_any_order: Whether the result is the same in whatever order rows arrive.
     """
 
     feed: ClassVar[str]
     columns: ClassVar[tuple[str, ...]]
     static_feeds: ClassVar[Mapping[str, str]] = {}
+    takes_any_order: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         self.spark = spark
@@ -76,31 +74,3 @@ class StreamJob(ABC):
     def table(self, name: str, date_column: str | None = None, gather: bool = False) -> SavedTable:
         """One of the job's saved tables."""
         return SavedTable(self.spark, f"{self.root}/{name}", date_column, gather)
-
-    @classmethod
-    def replay(
-        cls, spark: SparkSession, source: Source, settings: Settings = PINNED, deliveries: int = 3
-    ) -> DataFrame:
-        """Stream an archived feed through a new job in scratch space and return its result.
-
-        The feed is delivered in parts, in its original order of arrival. The stream stops after
-        each part, and a new job object resumes from nothing but the saved progress.
-        """
-        folder = SharedPath(spark, scratch_path(spark, "replay"))
-        pending, inbox = folder / "pending", folder / "inbox"
-        static = {name: read_feed(spark, source, feed) for name, feed in cls.static_feeds.items()}
-        open_job = partial(cls, spark, f"{folder}/job", settings, **static)
-        open_job()._write_deliveries(read_feed(spark, source, cls.feed), pending, deliveries)
-        for number, name in enumerate(pending.names("delivery=*")):
-            (pending / name).move_to(inbox / str(number))
-            open_job().catch_up(str(inbox))
-        return open_job().read()
-
-    def _write_deliveries(self, archive: DataFrame, folder: SharedPath, parts: int) -> None:
-        """One pass that copies what the job will read; an empty archive is one empty delivery."""
-        rows = archive.where(self.wants())
-        delivery = F.lpad(delivery_number(rows, self.feed, parts), len(str(parts)), "0")
-        by_delivery = rows.select(*self.columns, delivery.alias("delivery"))
-        by_delivery.write.parquet(str(folder), partitionBy="delivery")
-        if not folder.names("delivery=*"):
-            archive.limit(0).write.parquet(f"{folder}/delivery=0")

@@ -16,6 +16,7 @@ from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sinks.merging import append_unseen, merge, with_saved
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source
+from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
 # A longer pause between the starts of a user's statements begins a new session.
@@ -132,11 +133,11 @@ def stream_query_performance(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Stream the query history into hourly figures per warehouse."""
-    return QueryPerformance.replay(spark, source, settings)
+    return replay(QueryPerformance, spark, source, settings)
 
 
 def stream_user_sessions(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Stream the query history into sessions, to see whose work met slow or failed statements."""
-    return UserSessions.replay(spark, source, settings)
+    return replay(UserSessions, spark, source, settings)

@@ -14,6 +14,7 @@ from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import touched_dates, with_saved
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
+from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
 WINDOW_LENGTH = "10 minutes"
@@ -65,4 +66,4 @@ def _window_counts(log: DataFrame) -> DataFrame:
 
 def stream_storage_error_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the log to find bursts of connection errors per storage account."""
-    return StorageErrorAlerts.replay(spark, source)
+    return replay(StorageErrorAlerts, spark, source)

@@ -16,6 +16,7 @@ from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
+from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
 # A longer pause between two checks of a workspace is a silence.
@@ -95,11 +96,11 @@ def _spells_with_next_start(spans: DataFrame) -> DataFrame:
 
 def stream_workspace_availability(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the log into each workspace's daily availability."""
-    return WorkspaceAvailability.replay(spark, source)
+    return replay(WorkspaceAvailability, spark, source)
 
 
 def stream_workspace_silences(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:
     """Stream the log to find the stretches in which a workspace stopped reporting."""
-    return WorkspaceSilences.replay(spark, source, settings)
+    return replay(WorkspaceSilences, spark, source, settings)

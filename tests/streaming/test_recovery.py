@@ -21,8 +21,7 @@ FILES = 3
 CRASHING_BATCH = Batch("stream", 1)
 CRASH = "crash made up for the test"
 
-# The collector's lag goes by time of receipt, so its files cannot come in any order.
-EVENT_TIME_JOBS = {name: job for name, job in STREAM_JOBS.items() if job is not CollectorLag}
+EVENT_TIME_JOBS = {name: job for name, job in STREAM_JOBS.items() if job.takes_any_order}
 
 
 @pytest.fixture(scope="module")

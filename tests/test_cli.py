@@ -12,7 +12,7 @@ import pytest
 import telemetry_marts
 from telemetry_marts.cli import main
 from telemetry_marts.commands import LOAD_TARGETS
-from telemetry_marts.incremental.query_history import query_metrics_backfill
+from telemetry_marts.incremental.query_history import QueryMetricsHistory, query_metrics_backfill
 from telemetry_marts.registry import STREAM_JOBS, one_call_jobs
 from tests.comparing import assert_matches_sql
 
@@ -84,13 +84,16 @@ def test_a_load_saves_rows(spark, odd_feeds, tmp_path, target):
     assert list(tmp_path.rglob("*.parquet"))
 
 
-def test_a_backfill_can_be_exported(spark, odd_feeds, tmp_path):
+def test_a_backfill_can_be_exported_and_expired(spark, odd_feeds, tmp_path):
     dates = ("--first", "2024-01-21", "--last", "2024-02-03")
     assert command("backfill", "--source", odd_feeds, "--root", tmp_path, *dates) == 0
     output = str(tmp_path / "exported")
     assert command("export", "snapshots", "--root", tmp_path, "--output", output) == 0
     assert_matches_sql(spark.read.parquet(output), query_metrics_backfill, odd_feeds)
 
+    assert command("expire", "snapshots", "--root", tmp_path, "--before", "2024-02-01") == 0
+    assert QueryMetricsHistory(spark, str(tmp_path)).read().count() == 3
+
 
 def test_a_stream_catches_up_with_its_inbox(spark, odd_feeds, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "result")

@@ -6,11 +6,18 @@ import pytest
 
 from telemetry_marts.plans.tables import derive
 from telemetry_marts.registry import one_call_jobs
+from telemetry_marts.session import run_concurrently
 from telemetry_marts.settings import PINNED
 
 REPORTS = {name: job for name, job in one_call_jobs().items() if ".reports." in job.__module__}
 
 
+@pytest.fixture(scope="module")
+def reports(spark, odd_feeds):
+    results = run_concurrently(spark, lambda report: report(spark, odd_feeds), REPORTS.values())
+    return dict(zip(REPORTS, results))
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(rows):
@@ -26,8 +33,8 @@ def nodes(plan, kind):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_pair_no_rows_and_stay_in_the_jvm(spark, odd_feeds, plan_of, name):
-    plan = plan_of(REPORTS[name](spark, odd_feeds))
+def test_reports_pair_no_rows_and_stay_in_the_jvm(reports, plan_of, name):
+    plan = plan_of(reports[name])
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
 
 
