@@ -8,6 +8,7 @@ at most. Pass edges that are already materialized, since every step reads them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -44,27 +45,9 @@ def reach_counts(edges: DataFrame) -> DataFrame:
     nodes a node newly reaches at some distance. No pairs of nodes are listed, and a hub's set is
     spread over as many rows as it has blocks.
     """
-    # Numbering in name order puts the tables of one schema, which tend to be reached together, in
-    # the same blocks.
-    targets = edges.select("target").distinct().orderBy("target")
-    own_bits = targets.withColumn("number", F.monotonically_increasing_id()).selectExpr(
-        "target AS node", "number div 64 AS block", "shiftleft(1L, int(number % 64)) AS bits"
-    )
-    entering = edges.withColumnRenamed("target", "node")
-
-    def advance(frontier: DataFrame, visited: DataFrame) -> DataFrame:
-        steps = lookup_join(entering, frontier, ["node"], spread_by="source")
-        offered = steps.selectExpr("source AS node", "block", "bits AS offered", "0L AS known")
-        known = visited.selectExpr("node", "block", "0L AS offered", "bits AS known")
-        if fits_broadcast(frontier) and not fits_broadcast(visited):
-            # The last, small steps of a deep search need not shuffle all that is known.
-            known = known.join(frontier, "block", "left_semi")
-        new_bits = F.expr("bit_or(offered) & ~bit_or(known) AS bits")
-        return offered.unionByName(known).groupBy("node", "block").agg(new_bits).where("bits != 0")
-
     # Each node starts out knowing its own bit, so a cycle never makes it count itself.
     return (
-        _breadth_first(own_bits, advance)
+        _breadth_first(_own_bits(edges), partial(_newly_reached, edges))
         .where("hops > 0")
         .groupBy("node")
         .agg(
@@ -75,6 +58,54 @@ def reach_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+def shortest_cycles(edges: DataFrame) -> DataFrame:
+    """Every ``node`` that can reach itself, with the ``hops`` of its shortest way back.
+
+    This is the search of :func:`reach_counts`, except that a node has to find its own bit.
+    """
+    inner = materialize(_between_other_edges(edges))
+    own = materialize(_own_bits(inner))
+    one_hop = _newly_reached(inner, own, visited=own.limit(0))
+    return (
+        _breadth_first(one_hop, partial(_newly_reached, inner))
+        .join(own.withColumnRenamed("bits", "own_bit"), ["node", "block"])
+        .where("bits & own_bit != 0")
+        .selectExpr("node", "hops + 1 AS hops")
+    )
+
+
+def _between_other_edges(edges: DataFrame) -> DataFrame:
+    """The edges that have one before and one after them; no others can lie on a cycle."""
+    entered = edges.selectExpr("target AS source").distinct()
+    left = edges.selectExpr("source AS target").distinct()
+    preceded = lookup_join(edges, entered, ["source"], spread_by="target")
+    return lookup_join(preceded, left, ["target"], spread_by="source")
+
+
+def _own_bits(edges: DataFrame) -> DataFrame:
+    """A ``block`` and one of its ``bits`` for each ``node`` that an edge leads to.
+
+    Name order puts the tables of one schema, which tend to be reached together, in the same blocks.
+    """
+    targets = edges.select("target").distinct().orderBy("target")
+    return targets.withColumn("number", F.monotonically_increasing_id()).selectExpr(
+        "target AS node", "number div 64 AS block", "shiftleft(1L, int(number % 64)) AS bits"
+    )
+
+
+def _newly_reached(edges: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
+    """Pass the frontier's bits one edge backwards, keeping those that a node did not have."""
+    entering = edges.withColumnRenamed("target", "node")
+    steps = lookup_join(entering, frontier, ["node"], spread_by="source")
+    offered = steps.selectExpr("source AS node", "block", "bits AS offered", "0L AS known")
+    known = visited.selectExpr("node", "block", "0L AS offered", "bits AS known")
+    if fits_broadcast(frontier) and not fits_broadcast(visited):
+        # The last, small steps of a deep search need not shuffle all that is known.
+        known = known.join(frontier, "block", "left_semi")
+    new_bits = F.expr("bit_or(offered) & ~bit_or(known) AS bits")
+    return offered.unionByName(known).groupBy("node", "block").agg(new_bits).where("bits != 0")
+
+
 def _breadth_first(
     start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from telemetry_marts.frames import materialize
 from telemetry_marts.functions.rules import is_base_table, is_stale, statement_failed
 from telemetry_marts.functions.text import inventory_name, table_written, tables_read
-from telemetry_marts.operators.graphs import connected_components, nearest_origins, reach_counts
+from telemetry_marts.operators.graphs import (
+    connected_components,
+    nearest_origins,
+    reach_counts,
+    shortest_cycles,
+)
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.settings import PINNED, Settings
 from telemetry_marts.sources.events import each_statement_once
@@ -69,6 +74,15 @@ def lineage_table_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def lineage_cycles(spark: SparkSession, source: Source) -> DataFrame:
+    """Tables that feed themselves through others, so that no order of rebuilding them is safe.
+
+    Bad rows in such a table come back after they have been repaired. ``cycle_length`` is the number
+    of tables on its shortest loop.
+    """
+    return shortest_cycles(_saved_edges(spark, source)).toDF("table_name", "cycle_length")
+
+
 def lineage_unread_tables(
     spark: SparkSession, source: Source, settings: Settings = PINNED
 ) -> DataFrame:

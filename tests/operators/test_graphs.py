@@ -6,15 +6,17 @@ import pytest
 
 from telemetry_marts.frames import materialize
 from telemetry_marts.operators import graphs
+from telemetry_marts.session import session_conf
 from tests.comparing import in_order, rows_of
 
 
 def tangled_edges():
-    """A sparse tangle, a chain, a cycle, and a hub with more neighbours than one block of bits."""
+    """A sparse tangle, a chain, cycles, and a hub with more neighbours than one block of bits."""
     draw = random.Random(0)
     edges = {(f"t{draw.randrange(40)}", f"t{draw.randrange(40)}") for _ in range(40)}
     chain = [f"c{number}" for number in draw.sample(range(9), 9)]
-    edges |= {*zip(chain, chain[1:]), ("x", "y"), ("y", "z"), ("z", "x")}
+    edges |= {*zip(chain, chain[1:]), ("x", "y"), ("y", "z"), ("z", "x"), ("y", "x")}
+    edges |= {("p", "q"), ("q", "p"), ("q", "between two cycles"), ("between two cycles", "x")}
     edges |= {("hub", f"leaf{number}") for number in range(150)} | {("z", "hub"), ("leaf7", "é")}
     return sorted((source, target) for source, target in edges if source != target)
 
@@ -37,12 +39,23 @@ def edges(spark, monkeypatch):
     return materialize(spark.createDataFrame(EDGES, "source string, target string"))
 
 
-def test_reach_counts(edges):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "4KB"])
+def test_reach_counts(spark, edges, broadcast_limit):
     expected = []
     for node in {source for source, _ in EDGES}:
         hops = list(distances(EDGES, node).values())
         expected.append((node, hops.count(1), len(hops) - 1, max(hops)))
-    assert rows_of(graphs.reach_counts(edges)) == in_order(expected)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows_of(graphs.reach_counts(edges)) == in_order(expected)
+
+
+def test_shortest_cycles(edges):
+    loops = {}
+    for source, target in EDGES:
+        if way_back := distances(EDGES, target).get(source):
+            loops.setdefault(source, []).append(way_back + 1)
+    expected = [(node, min(lengths)) for node, lengths in loops.items()]
+    assert rows_of(graphs.shortest_cycles(edges)) == in_order(expected)
 
 
 def test_nearest_origins(spark, edges):
