@@ -14,11 +14,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import fits_broadcast, materialize, materialize_counted, union_by_name
+from telemetry_marts.frames import fits_broadcast, materialize, write_counted
 from telemetry_marts.operators.joins import lookup_join
-
-# The frontiers of a deep search are rewritten as one table whenever this many have piled up.
-MAX_FRONTIER_TABLES = 16
+from telemetry_marts.session import scratch_path
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -109,18 +107,21 @@ def _newly_reached(edges: DataFrame, frontier: DataFrame, visited: DataFrame) ->
 def _breadth_first(
     start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """All frontiers with their ``hops``. ``advance(frontier, visited)`` gives the next one."""
-    frontiers: list[DataFrame] = []
+    """All frontiers with their ``hops``. ``advance(frontier, visited)`` gives the next one.
+
+    The frontiers are the partitions of one table, so the plan is the same at any depth.
+    """
+    spark = start.sparkSession
+    folder = scratch_path(spark, "search")
+    columns = start.schema.toNullable().toDDL()
     pending = start
     for hops in count():
-        frontier, size = materialize_counted(pending.withColumn("hops", F.lit(hops)))
-        frontiers.append(frontier)
+        size = write_counted(pending, f"{folder}/hops={hops}")
+        visited = spark.read.schema(f"{columns}, hops int").parquet(folder)
         if size == 0:
             break
-        if len(frontiers) >= MAX_FRONTIER_TABLES:
-            frontiers = [materialize(union_by_name(frontiers))]
-        pending = advance(frontier, union_by_name(frontiers))
-    return union_by_name(frontiers)
+        pending = advance(spark.read.schema(columns).parquet(f"{folder}/hops={hops}"), visited)
+    return visited
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -34,8 +34,7 @@ EDGES = tangled_edges()
 
 
 @pytest.fixture
-def edges(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "MAX_FRONTIER_TABLES", 4)
+def edges(spark):
     return materialize(spark.createDataFrame(EDGES, "source string, target string"))
 
 
