@@ -1,6 +1,12 @@
 """Health marts, reports and alerts from the telemetry of a data platform, on Apache Spark."""
 
-from telemetry_marts.errors import FeedError, MartsError, MissingTableError, RefreshStopped
+from telemetry_marts.errors import (
+    FeedError,
+    MartsError,
+    MissingTableError,
+    RefreshStopped,
+    UsageError,
+)
 from telemetry_marts.plans.refresh import Refresh, resume_full_refresh, run_full_refresh
 from telemetry_marts.session import build_session
 from telemetry_marts.settings import Settings
@@ -15,6 +21,7 @@ __all__ = [
     "Refresh",
     "RefreshStopped",
     "Settings",
+    "UsageError",
     "WriteResult",
     "build_session",
     "read_feed",

@@ -126,6 +126,8 @@ def resume_full_refresh(marts: Marts, source: Source) -> list[WriteResult]:
     record = _refresh_journal(marts).latest()
     if record is None:
         raise MartsError(f"No full refresh has been started in {marts.root}")
+    if record.get("finished"):
+        return []
     return _attempt(marts, source, {**record, "attempt": record["attempt"] + 1}, None)
 
 
@@ -150,6 +152,7 @@ def _attempt(
             raise RefreshStopped(f"Stopped after {stop_after}; resume the refresh to finish it")
         if layer is SILVER:
             publish_views(marts, refresh.settings)
+    _refresh_journal(marts).add({**record, "finished": True})
     return results
 
 

@@ -21,17 +21,20 @@ from telemetry_marts.streaming.workspaces import WorkspaceAvailability, Workspac
 JOB_PACKAGES = ("plans", "sources", "incremental", "reports", "models", "streaming")
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
-    "diagnostics-landing": DiagnosticsLanding,
-    "collector-lag": CollectorLag,
-    "monitor-clusters": ClusterMonitor,
-    "cluster-startup-times": ClusterStartups,
-    "cluster-state-changes": ClusterStateChanges,
-    "job-metrics": JobMetrics,
-    "query-performance": QueryPerformance,
-    "user-sessions": UserSessions,
-    "storage-error-alerts": StorageErrorAlerts,
-    "workspace-availability": WorkspaceAvailability,
-    "workspace-silences": WorkspaceSilences,
+    job.name: job
+    for job in (
+        DiagnosticsLanding,
+        CollectorLag,
+        ClusterMonitor,
+        ClusterStartups,
+        ClusterStateChanges,
+        JobMetrics,
+        QueryPerformance,
+        UserSessions,
+        StorageErrorAlerts,
+        WorkspaceAvailability,
+        WorkspaceSilences,
+    )
 }
 
 

@@ -84,7 +84,10 @@ class SavedTable:
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether a finished change was made for this batch or a later one of its stream."""
         state = self.state() if batch else None
-        return state is not None and state.batches.get(batch.origin, -1) >= batch.number
+        applied = state is not None and state.batches.get(batch.origin, -1) >= batch.number
+        if applied:
+            logger.info("%s already holds %s", self.path, batch)
+        return applied
 
     def dates(self) -> set[date | None]:
         """The partitions that hold rows. An unpartitioned table has the single date None."""
@@ -102,7 +105,7 @@ class SavedTable:
         return self._read_folders(state, wanted)
 
     def read_last_append(self) -> DataFrame:
-        """The rows that the latest change added, if it was an :meth:`append`."""
+        """The rows that the latest write added, if it was an :meth:`append`."""
         state = self._required_state()
         return self._read_folders(state, state.appended)
 
@@ -146,7 +149,8 @@ class SavedTable:
         """Take whole partitions out of the table, without reading or writing any rows."""
         if dates:
             old = self._required_state()
-            self._commit(old, TableState(old.schema, _without_dates(old.folders, dates)), None)
+            left = (_without_dates(folders, dates) for folders in (old.folders, old.appended))
+            self._commit(old, TableState(old.schema, *left), None)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and stopped writes, for a retention job to clear."""

@@ -83,6 +83,8 @@ def read_feed_stream(
 ) -> DataFrame:
     """Follow a folder, with its sub-folders, into which a collector drops files of one feed."""
     reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
+    # By default, Spark skips a file that was written a week before the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(inbox, format=file_format, mode="FAILFAST", timeZone="UTC")

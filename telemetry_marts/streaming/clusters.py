@@ -36,6 +36,7 @@ class ClusterMonitor(StreamJob):
     A job opened at a later clock reads from the start of that clock's first lookback day.
     """
 
+    name = "monitor-clusters"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "status_s", "properties_s", "resource_id")
     keys = ("week", "event_date", "cluster_id", "resource_id")
@@ -74,6 +75,7 @@ class ClusterStartups(StreamJob):
     few, the answer is looked up among all ``outcomes``.
     """
 
+    name = "cluster-startup-times"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "status_s", "properties_s")
 
@@ -137,6 +139,7 @@ def _earliest_per_request(times: DataFrame) -> DataFrame:
 class ClusterStateChanges(StreamJob):
     """Changes of state between consecutive polls of the cluster listing."""
 
+    name = "cluster-state-changes"
     feed = "raw_listing_lines"
     columns = LINE_COLUMNS
 

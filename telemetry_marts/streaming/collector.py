@@ -31,6 +31,7 @@ class CollectorLag(StreamJob):
     Spark's state store, where a watermark lets go of finished hours.
     """
 
+    name = "collector-lag"
     feed = "raw_diagnostics"
     columns = ("category", "time_generated", "time_received")
     takes_any_order = False

@@ -31,6 +31,7 @@ class JobMetrics(StreamJob):
     their current versions added. Other runs are not aggregated again.
     """
 
+    name = "job-metrics"
     feed = "raw_listing_lines"
     columns = LINE_COLUMNS
 

@@ -20,6 +20,7 @@ EVENT_COLUMNS = ("time_generated", "category", "status_s", "properties_s", "reso
 class DiagnosticsLanding(StreamJob):
     """``events`` by event date, and a ``quarantine`` of the deliveries without an event time."""
 
+    name = "diagnostics-landing"
     feed = "raw_diagnostics"
     columns = (*EVENT_COLUMNS, "time_received")
 

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from telemetry_marts.errors import UsageError
+from telemetry_marts.files import SharedPath
 from telemetry_marts.settings import Settings
-from telemetry_marts.sinks.saved_table import Batch, SavedTable
+from telemetry_marts.sinks.saved_table import JOURNAL, Batch, SavedTable
 from telemetry_marts.sources.feeds import read_feed_stream
 
 
@@ -19,12 +21,14 @@ class StreamJob(ABC):
     """Keeps tables under ``root`` current from one feed, and saves its progress there too.
 
     Attributes:
+        name: The job's name on the command line and on its saved progress.
         feed: The feed that the job follows.
         columns: The feed's columns that it needs; no others are read.
         static_feeds: Per further argument of the constructor, the feed to pass as a DataFrame.
         takes_any_order: Whether the result is the same in whatever order rows arrive.
     """
 
+    name: ClassVar[str]
     feed: ClassVar[str]
     columns: ClassVar[tuple[str, ...]]
     static_feeds: ClassVar[Mapping[str, str]] = {}
@@ -55,12 +59,21 @@ class StreamJob(ABC):
         """The job's result as of the last finished batch."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Continue from the saved progress: every ``interval``, or else until caught up."""
+        """Continue from the saved progress: every ``interval``, or else until caught up.
+
+        Raises:
+            UsageError: The root has tables but not this job's progress. Batches would be numbered
+                from 0 again and be mistaken for ones that the tables already hold.
+        """
+        root = SharedPath(self.spark, self.root)
+        progress = root / f"_progress/{self.name}"
+        if not progress.exists() and root.paths(f"*/{JOURNAL}"):
+            raise UsageError(f"{root} has tables but no progress of {self.name}; use a new root")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream.where(self.wants()).select(*self.columns))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.root}/_progress")
+            .option("checkpointLocation", str(progress))
             .foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
             .trigger(**trigger)
             .start()

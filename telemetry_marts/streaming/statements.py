@@ -32,6 +32,7 @@ def _first_deliveries(seen: SavedTable, statements: DataFrame, batch: Batch) ->
 class QueryPerformance(StreamJob):
     """Statements, slow statements and mean duration per warehouse and hour."""
 
+    name = "query-performance"
     feed = "raw_query_history"
     columns = ("query_id", "warehouse_id", "start_time", "duration_ms")
     static_feeds = {"warehouses": "raw_warehouses"}
@@ -83,6 +84,7 @@ class UserSessions(StreamJob):
     join sessions that were not over long before it, so earlier weeks are left alone.
     """
 
+    name = "user-sessions"
     feed = "raw_query_history"
     columns = ("query_id", "user_email", "start_time", "duration_ms", "error_message")
     counts = ("query_count", "slow_query_count", "failed_queries")

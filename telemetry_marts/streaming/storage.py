@@ -29,6 +29,7 @@ class StorageErrorAlerts(StreamJob):
     Counts are kept for every window, since late rows can raise an alert or withdraw one.
     """
 
+    name = "storage-error-alerts"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "status_s", "properties_s")
 

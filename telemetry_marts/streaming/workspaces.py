@@ -26,6 +26,7 @@ SILENT_AFTER = timedelta(hours=6)
 class WorkspaceAvailability(StreamJob):
     """Checks, downtime and the share of checks that were up, per workspace and day."""
 
+    name = "workspace-availability"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "status_s", "resource_id")
     keys = ("resource_id", "event_date", "week")
@@ -62,6 +63,7 @@ class WorkspaceSilences(StreamJob):
     checks themselves are not kept.
     """
 
+    name = "workspace-silences"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "resource_id")
 

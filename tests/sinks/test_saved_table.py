@@ -90,6 +90,12 @@ def test_only_unseen_keys_are_appended(table, rows):
     assert append_unseen(table, delivery, ["key"]) == 0
 
 
+def test_dropping_old_dates_keeps_the_last_append_for_a_replayed_batch(table, rows):
+    table.append(rows((FIRST, "b", 4), (SECOND, "b", 5)), Batch("stream"))
+    table.drop_dates({FIRST})
+    assert rows_of(table.read_last_append()) == [(SECOND, "b", 5)]
+
+
 def test_many_appends_keep_few_folders_and_all_rows(table, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(saved_table, "MAX_FOLDERS_PER_DATE", 3)
     monkeypatch.setattr(journal, "OWN_ENTRIES_KEPT", 2)

@@ -1,7 +1,11 @@
 """How one late batch corrects what a stream job has already published."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
+from telemetry_marts import MartsError
 from telemetry_marts.functions.times import DAY, HOUR, MINUTE, WEEK
 from telemetry_marts.settings import PINNED
 from telemetry_marts.streaming.clusters import ClusterMonitor, ClusterStartups
@@ -11,7 +15,7 @@ from telemetry_marts.streaming.statements import UserSessions
 from telemetry_marts.streaming.storage import StorageErrorAlerts
 from telemetry_marts.streaming.workspaces import WorkspaceSilences
 from tests.comparing import rows_of
-from tests.feeds import CLOCK, at, frame, listing_line, log_event
+from tests.feeds import CLOCK, arrow_feed, at, frame, listing_line, log_event
 
 # Saved tables are partitioned by week, so rows around this instant lie in two partitions.
 MONDAY = at("2024-01-22")
@@ -106,3 +110,17 @@ def test_landing_drops_redeliveries_and_quarantines_untimed_rows(spark, deliver,
     assert len(deliver(DiagnosticsLanding, {**event, "time_received": CLOCK + 90 * DAY})) == 1
     quarantine = DiagnosticsLanding(spark, root, PINNED).quarantine.read()
     assert rows_of(quarantine.select("status_s")) == [("untimed",)]
+
+
+def test_a_file_counts_however_long_ago_it_was_written(deliver, tmp_path):
+    deliver(DiagnosticsLanding, log_event("Audit", None, CLOCK))
+    restored = tmp_path / "inbox" / "restored.parquet"
+    pq.write_table(arrow_feed("raw_diagnostics", [log_event("Audit", None, MONDAY)]), restored)
+    os.utime(restored, (MONDAY.timestamp(), MONDAY.timestamp()))
+    assert len(deliver(DiagnosticsLanding)) == 2
+
+
+def test_a_job_refuses_tables_for_which_it_has_no_progress(deliver):
+    deliver(DiagnosticsLanding, log_event("Clusters", "Failed", CLOCK))
+    with pytest.raises(MartsError, match="no progress of monitor-clusters"):
+        deliver(ClusterMonitor)

@@ -50,10 +50,13 @@ def test_operating_a_full_refresh(odd_feeds, marts_options, capsys):
     source = ("--source", odd_feeds)
     assert command("refresh", "all", *source, *marts_options, *CLOCK) == 0
     assert len(capsys.readouterr().out.splitlines()) == 22
+    assert command("refresh", "bronze", "--group", "log", *source, *marts_options, *CLOCK) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 3
+
+    # The full refresh had finished, so resuming it must not undo the later one.
     assert command("resume", *source, *marts_options) == 0
     assert capsys.readouterr().out == ""
 
-    assert command("refresh", "bronze", "--group", "log", *source, *marts_options, *CLOCK) == 0
     assert command("status", *marts_options) == 0
     assert "query_performance_metrics" in capsys.readouterr().out
     assert command("unused-folders", *marts_options[:2]) == 0
