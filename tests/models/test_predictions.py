@@ -11,6 +11,7 @@ from telemetry_marts.models.query_duration import query_duration_model
 from telemetry_marts.models.segments import job_behaviour_segments
 from telemetry_marts.settings import PINNED
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
+from tests.feeds import frame
 
 CUTOFF = PINNED.days_earlier(7).as_of
 CUTOFF_SQL = f"TIMESTAMPTZ '{CUTOFF}'"
@@ -45,8 +46,13 @@ def test_failure_risk_beats_the_overall_rate(spark, source):
 
 
 def test_a_runs_risk_does_not_depend_on_results_unknown_at_its_start(spark, odd_feeds):
-    history = read_feed(spark, odd_feeds, "raw_job_history")
     now = PINNED.days_earlier(1).as_of
+    over_at_once = [
+        {"job_id": job, "run_id": -1, "start_time": now, "end_time": end, "result_state": "FAILED"}
+        for job, end in ((777, now), (778, CUTOFF))
+    ]
+    history = read_feed(spark, odd_feeds, "raw_job_history")
+    history = history.union(frame(spark, "raw_job_history", over_at_once))
     still_unknown = (F.col("start_time") >= CUTOFF) & (F.greatest("start_time", "end_time") >= now)
     opposite = F.expr("decode(result_state, 'FAILED', 'SUCCESS', 'SUCCESS', 'FAILED')")
     flipped = F.when(still_unknown, opposite).otherwise(F.col("result_state"))
