@@ -172,7 +172,9 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
 def _settings(options: Namespace) -> Settings:
     names = ("lookback_days", "stale_days", "slow_ms", "active_states")
     thresholds = {name: getattr(options, name) for name in names}
-    return Settings(options.as_of, **thresholds) if options.as_of else Settings.now(**thresholds)
+    if options.as_of:
+        return Settings(options.as_of, **thresholds)
+    return Settings.default(**thresholds)
 
 
 def _batch(options: Namespace) -> Batch:

@@ -1,7 +1,7 @@
 """Each job's result, stated a second time in plain DuckDB SQL.
 
 The statements lie in the ``sql`` folder beside the job's code, under the job's name. They read
-the raw feeds as tables, assume the pinned settings and a UTC session, and make no attempt to
+the raw feeds as tables, assume the clock 2024-02-03 and a UTC session, and make no attempt to
 scale. They serve as a readable specification, and the tests hold each job to its statement.
 
 Within a statement, ``${name}`` stands for the statement of that name as a subquery.

@@ -15,7 +15,7 @@ from telemetry_marts.functions.values import exact_sum, ratio, totals
 from telemetry_marts.incremental.deliveries import split_at
 from telemetry_marts.layers.bronze import recent_history
 from telemetry_marts.session import scratch_path
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import append_unseen
 from telemetry_marts.sinks.saved_table import SavedTable
 from telemetry_marts.sources.feeds import Source, read_feed
@@ -51,12 +51,13 @@ class RollingQueryHistory:
 
 
 def query_history_incremental(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, days: int = 3
+    spark: SparkSession, source: Source, settings: Settings | None = None, days: int = 3
 ) -> DataFrame:
     """Replay the daily loads up to the clock, retry the last one, and list what is stored.
 
     A statement is delivered to the first load after its end, or else to the last.
     """
+    settings = settings or Settings.default()
     history = RollingQueryHistory(spark, scratch_path(spark, "query-history"))
     loads = [settings.days_earlier(back) for back in reversed(range(days))]
     statements = read_feed(spark, source, "raw_query_history")
@@ -125,9 +126,10 @@ def _snapshots(statements: DataFrame, first: date, last: date, settings: Setting
 
 
 def query_metrics_backfill(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, days: int = 14
+    spark: SparkSession, source: Source, settings: Settings | None = None, days: int = 14
 ) -> DataFrame:
     """Backfill the query dashboard's figures for the days up to the clock."""
+    settings = settings or Settings.default()
     history = QueryMetricsHistory(spark, scratch_path(spark, "query-metrics"))
     last = settings.as_of.date()
     statements = read_feed(spark, source, "raw_query_history")

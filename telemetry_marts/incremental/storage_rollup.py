@@ -10,7 +10,7 @@ from telemetry_marts.functions.values import totals
 from telemetry_marts.incremental.deliveries import split_at
 from telemetry_marts.layers.bronze import connectivity_counts
 from telemetry_marts.session import scratch_path
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source, read_feed
@@ -46,9 +46,10 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def monitor_storage_incremental(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Build the rollup from the backlog, the last day but one (sent twice) and the newest rows."""
+    settings = settings or Settings.default()
     rollup = DailyStorageRollup(spark, scratch_path(spark, "storage-rollup"))
     cuts = [settings.days_earlier(back).as_of for back in (2, 1)]
     log = read_feed(spark, source, "raw_diagnostics")

@@ -15,7 +15,7 @@ from telemetry_marts.functions.values import flag, totals
 from telemetry_marts.models.linear import LinearScore, fit_log_odds
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.operators.ordered import running_totals, time_bucket
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_run_once
 from telemetry_marts.sources.feeds import Source, read_feed
 
@@ -34,13 +34,14 @@ MAX_LOG_ODDS = 12.0
 
 
 def run_failure_risk(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, scored_days: int = 7
+    spark: SparkSession, source: Source, settings: Settings | None = None, scored_days: int = 7
 ) -> DataFrame:
     """Train on earlier runs and give each run of the last days a probability of failing.
 
     A logistic regression weighs the job's failure rate so far, its latest result, the trigger,
     and the failure rate of the whole platform just before the start.
     """
+    settings = settings or Settings.default()
     history = read_feed(spark, source, "raw_job_history").where("start_time IS NOT NULL")
     # An end before the start is a clock error; it must not reveal a run's result to the run itself.
     known_at = F.when(F.isnotnull("end_time"), F.greatest("start_time", "end_time"))

@@ -11,7 +11,7 @@ from telemetry_marts.frames import materialize, union_by_name
 from telemetry_marts.functions.times import DAY, HOUR, slot_number, time_between, utc_day, utc_hour
 from telemetry_marts.functions.values import or_zero, totals
 from telemetry_marts.operators.intervals import hours_between
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed
 
@@ -27,7 +27,7 @@ PRIOR_STATEMENTS = 100
 
 
 def warehouse_load_forecast(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, forecast_days: int = 7
+    spark: SparkSession, source: Source, settings: Settings | None = None, forecast_days: int = 7
 ) -> DataFrame:
     """Forecast the last days from the history before them, beside what really happened.
 
@@ -35,6 +35,7 @@ def warehouse_load_forecast(
     hour. That is corrected by how far its own history departs from it, the more so the more
     history it has.
     """
+    settings = settings or Settings.default()
     cutoff = settings.days_earlier(forecast_days).as_of.replace(minute=0, second=0, microsecond=0)
     history = read_feed(spark, source, "raw_query_history").where("warehouse_id IS NOT NULL")
     statements = each_statement_once(

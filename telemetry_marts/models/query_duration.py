@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from telemetry_marts.functions.rules import statement_failed
 from telemetry_marts.models.linear import LinearScore, fit_least_squares
 from telemetry_marts.operators.joins import lookup_join
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed
 
@@ -23,13 +23,14 @@ MAX_LOG_MS = math.log(2**63)
 
 
 def query_duration_model(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, scored_days: int = 7
+    spark: SparkSession, source: Source, settings: Settings | None = None, scored_days: int = 7
 ) -> DataFrame:
     """Train on earlier statements and compare those of the last days with their expected time.
 
     The model is linear in the logarithm of the duration, so work, warehouse size and engine act
     as factors. ``slowdown`` shows slow small statements that a fixed threshold misses.
     """
+    settings = settings or Settings.default()
     history = read_feed(spark, source, "raw_query_history")
     timed = history.where(~statement_failed()).where("duration_ms >= 0")
     warehouses = read_feed(spark, source, "raw_warehouses").selectExpr(

@@ -18,14 +18,17 @@ from telemetry_marts.plans import summaries
 from telemetry_marts.plans.refresh import Refresh
 from telemetry_marts.plans.single_tables import marts_with
 from telemetry_marts.plans.tables import TABLES, derive
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts
 from telemetry_marts.sources.events import with_log_properties
 from telemetry_marts.sources.feeds import Source, read_feed
 
 
-def filter_lookback(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def filter_lookback(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """The log rows that fall within the lookback."""
+    settings = settings or Settings.default()
     return read_feed(spark, source, "raw_diagnostics").where(is_recent("time_generated", settings))
 
 
@@ -49,12 +52,15 @@ def cluster_state_flags(spark: SparkSession, source: Source) -> DataFrame:
 
 def cluster_age_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Each cluster's start, termination and the age between them."""
-    aged = silver.with_age(derive(spark, source, "clusters", PINNED))
+    aged = silver.with_age(derive(spark, source, "clusters", Settings.default()))
     return aged.select("cluster_id", "start_time", "terminate_time", "cluster_age_hours")
 
 
-def monitor_conform(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def monitor_conform(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """The log's cluster rollup as it is joined to the listing, unknown clusters included."""
+    settings = settings or Settings.default()
     return silver.with_monitor_names(derive(spark, source, "monitor_clusters", settings))
 
 
@@ -103,14 +109,18 @@ def expr_json_property(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def expr_ingestion_stamp(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each listed cluster with the clock that a refresh stamps on it."""
+    settings = settings or Settings.default()
     return bronze.stamped(read_feed(spark, source, "raw_clusters").select("cluster_id"), settings)
 
 
-def expr_days_ago(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def expr_days_ago(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """On which side of the lookback and of the staleness cutoff each table's last access lies."""
+    settings = settings or Settings.default()
     return read_feed(spark, source, "raw_tables").select(
         "catalog_name",
         "schema_name",
@@ -121,8 +131,11 @@ def expr_days_ago(spark: SparkSession, source: Source, settings: Settings = PINN
     )
 
 
-def expr_indicator(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def expr_indicator(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Each statement's duration and its slow flag, which is 0 for an unknown duration."""
+    settings = settings or Settings.default()
     statements = read_feed(spark, source, "raw_query_history").select("query_id", "duration_ms")
     return statements.withColumn("is_slow_query", flag(is_slow(settings)))
 
@@ -137,36 +150,40 @@ def expr_safe_ratio(spark: SparkSession, source: Source) -> DataFrame:
 def scan_layer_table(
     spark: SparkSession,
     source: Source,
-    settings: Settings = PINNED,
+    settings: Settings | None = None,
     name: str = "table_accessibility",
 ) -> DataFrame:
     """A saved table as a later job sees it, knowing only the storage root."""
+    settings = settings or Settings.default()
     saved = marts_with(spark, source, settings, name)
     reopened = Marts(spark, str(saved.root), f"{saved.namespace}_reopened")
     return reopened.read(TABLES[name].layer, name)
 
 
 def sink_overwrite(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, name: str = "job_history"
+    spark: SparkSession, source: Source, settings: Settings | None = None, name: str = "job_history"
 ) -> DataFrame:
     """A table after today's refresh has replaced yesterday's."""
+    settings = settings or Settings.default()
     marts = marts_with(spark, source, settings.days_earlier(1), name)
     Refresh(marts, settings).from_feeds(source, [TABLES[name]])
     return marts.read(TABLES[name].layer, name)
 
 
 def sink_row_counts(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, group: str = "api"
+    spark: SparkSession, source: Source, settings: Settings | None = None, group: str = "api"
 ) -> DataFrame:
     """The rows that one source group delivers to each of its bronze tables."""
+    settings = settings or Settings.default()
     results = Refresh(Marts.scratch(spark), settings).bronze(source, [group])
     return summaries.write_report(spark, results)
 
 
 def sink_layer_namespaces(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The inventory's way through three new namespaces, with the rows that each layer keeps."""
+    settings = settings or Settings.default()
     marts = marts_with(spark, source, settings, "table_metadata")
     for name in ("table_accessibility", "data_product_metrics"):
         Refresh(marts, settings).from_saved([TABLES[name]])
@@ -174,9 +191,10 @@ def sink_layer_namespaces(
 
 
 def sink_publish_views(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The three published views and the rows that each returns."""
+    settings = settings or Settings.default()
     marts = marts_with(spark, source, settings, *VIEW_TABLES.values())
     publish_views(marts, settings)
     return union_by_name(

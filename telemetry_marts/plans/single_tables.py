@@ -12,7 +12,7 @@ from telemetry_marts.layers import dashboards
 from telemetry_marts.layers.views import VIEW_TABLES, publish_views
 from telemetry_marts.plans.refresh import Refresh
 from telemetry_marts.plans.tables import BRONZE, TABLES
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts
 from telemetry_marts.sources.feeds import Source
 
@@ -34,205 +34,230 @@ def marts_up_to(spark: SparkSession, source: Source, settings: Settings, name: s
     return marts
 
 
-def build_table(spark: SparkSession, source: Source, settings: Settings, name: str) -> DataFrame:
+def build_table(
+    spark: SparkSession, source: Source, settings: Settings | None, name: str
+) -> DataFrame:
     """Save any of the 22 tables and read it back by name."""
+    settings = settings or Settings.default()
     return marts_up_to(spark, source, settings, name).read(TABLES[name].layer, name)
 
 
-def build_view(spark: SparkSession, source: Source, settings: Settings, name: str) -> DataFrame:
+def build_view(
+    spark: SparkSession, source: Source, settings: Settings | None, name: str
+) -> DataFrame:
     """Save a view's silver table, publish the view and read through it."""
+    settings = settings or Settings.default()
     marts = marts_with(spark, source, settings, VIEW_TABLES[name])
     publish_views(marts, settings, [name])
     return marts.read("silver", name)
 
 
-def bronze_clusters(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def bronze_clusters(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """The cluster listing with real timestamps."""
     return build_table(spark, source, settings, "clusters")
 
 
-def bronze_job_runs(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def bronze_job_runs(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """The run listing with each run's state flattened and its duration."""
     return build_table(spark, source, settings, "job_runs")
 
 
 def bronze_job_definitions(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The job definitions with their settings flattened."""
     return build_table(spark, source, settings, "pipelines")
 
 
 def bronze_dlt_definitions(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The declarative data flows with their latest updates as text."""
     return build_table(spark, source, settings, "dlt_pipelines")
 
 
 def bronze_sql_warehouses(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The SQL warehouse listing."""
     return build_table(spark, source, settings, "sql_warehouses")
 
 
 def bronze_sql_query_history(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The SQL statements of the lookback."""
     return build_table(spark, source, settings, "sql_query_history")
 
 
 def bronze_job_history(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The runs of the lookback, as the system table reports them."""
     return build_table(spark, source, settings, "job_history")
 
 
 def bronze_cluster_metadata(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Every recorded version of every cluster."""
     return build_table(spark, source, settings, "cluster_metadata")
 
 
 def bronze_table_metadata(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The inventory of base tables."""
     return build_table(spark, source, settings, "table_metadata")
 
 
 def bronze_monitor_clusters(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Start-up attempts, successes and failures per cluster and resource."""
     return build_table(spark, source, settings, "monitor_clusters")
 
 
 def bronze_monitor_storage(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Connection attempts and errors per storage account and resource."""
     return build_table(spark, source, settings, "monitor_storage")
 
 
 def bronze_monitor_workspace(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Uptime checks and downtime events per resource."""
     return build_table(spark, source, settings, "monitor_workspace")
 
 
 def silver_infra_health(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each cluster with its state flags, age and start-up counts from the log."""
     return build_table(spark, source, settings, "infra_health")
 
 
 def silver_job_health(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each run with its minutes, failure flag and job definition."""
     return build_table(spark, source, settings, "pipeline_health")
 
 
 def silver_dlt_health(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each declarative data flow, marked as active or not."""
     return build_table(spark, source, settings, "dlt_health")
 
 
 def silver_query_history(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each statement of the lookback, marked as slow or not."""
     return build_table(spark, source, settings, "query_history")
 
 
 def silver_table_accessibility(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each base table with its row count and last access."""
     return build_table(spark, source, settings, "table_accessibility")
 
 
 def gold_infra_metrics(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Start-up success rate and failures, mean cluster age and clusters in error."""
+    settings = settings or Settings.default()
     return dashboards.infrastructure_tab(marts_up_to(spark, source, settings, "infra_metrics"))
 
 
-def gold_job_metrics(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def gold_job_metrics(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Runs, successes, failures and mean duration per job."""
     return build_table(spark, source, settings, "pipeline_metrics")
 
 
-def gold_dlt_metrics(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def gold_dlt_metrics(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Listed and active entries per declarative data flow."""
     return build_table(spark, source, settings, "dlt_metrics")
 
 
 def gold_data_product_metrics(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Tables and stale tables per catalog."""
+    settings = settings or Settings.default()
     marts = marts_up_to(spark, source, settings, "data_product_metrics")
     return dashboards.data_products_tab(marts)
 
 
 def gold_query_performance_metrics(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Mean duration, slow statements and all statements of the lookback."""
+    settings = settings or Settings.default()
     return dashboards.queries_tab(marts_up_to(spark, source, settings, "query_performance_metrics"))
 
 
 def infra_health_view(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each cluster's start-up success rate and age."""
     return build_view(spark, source, settings, "infra_health_view")
 
 
-def job_health_view(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def job_health_view(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Every run beside its job's run count, failure count and mean duration."""
     return build_view(spark, source, settings, "pipeline_health_view")
 
 
 def data_product_health_view(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Every base table as stale or active."""
     return build_view(spark, source, settings, "data_product_health_view")
 
 
-def dashboard_infra(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def dashboard_infra(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """The infrastructure tab: do clusters start, and how many are in error?"""
+    settings = settings or Settings.default()
     return dashboards.infrastructure_tab(marts_with(spark, source, settings, "infra_metrics"))
 
 
 def dashboard_job_failures(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The jobs tab: which jobs fail most?"""
+    settings = settings or Settings.default()
     return dashboards.jobs_tab(marts_with(spark, source, settings, "pipeline_metrics"))
 
 
 def dashboard_data_product(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The data product tab: which catalogs hold stale tables?"""
+    settings = settings or Settings.default()
     return dashboards.data_products_tab(marts_with(spark, source, settings, "data_product_metrics"))
 
 
 def dashboard_query_performance(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The query tab: how slow are statements?"""
+    settings = settings or Settings.default()
     return dashboards.queries_tab(marts_with(spark, source, settings, "query_performance_metrics"))

@@ -14,27 +14,36 @@ from telemetry_marts.layers import dashboards
 from telemetry_marts.plans import summaries
 from telemetry_marts.plans.refresh import Refresh, resume_full_refresh, run_full_refresh
 from telemetry_marts.plans.tables import BRONZE, SILVER, inputs_of
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts
 from telemetry_marts.sources.feeds import Source, select_feeds
 
 
-def refresh_bronze(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def refresh_bronze(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Refresh the bronze layer and report the rows written per table."""
+    settings = settings or Settings.default()
     results = Refresh(Marts.scratch(spark), settings).bronze(source)
     return summaries.write_report(spark, results)
 
 
-def refresh_silver(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def refresh_silver(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Save the bronze tables that silver needs, refresh silver and report what it holds."""
+    settings = settings or Settings.default()
     refresh = Refresh(Marts.scratch(spark), settings)
     refresh.from_feeds(source, inputs_of(SILVER))
     refresh.silver()
     return summaries.silver_summary(refresh.marts, settings)
 
 
-def refresh_gold(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def refresh_gold(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Save the silver tables, refresh gold from them and report sizes and headline counts."""
+    settings = settings or Settings.default()
     refresh = Refresh(Marts.scratch(spark), settings)
     refresh.from_feeds(source, SILVER)
     refresh.gold()
@@ -42,18 +51,20 @@ def refresh_gold(spark: SparkSession, source: Source, settings: Settings = PINNE
 
 
 def refresh_all_layers(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Run the whole scheduled chain and return the platform's headline figures."""
+    settings = settings or Settings.default()
     marts = Marts.scratch(spark)
     run_full_refresh(marts, source, settings)
     return dashboards.overview_tab(marts)
 
 
 def refresh_source_group(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, group: str = "system"
+    spark: SparkSession, source: Source, settings: Settings | None = None, group: str = "system"
 ) -> DataFrame:
     """Refresh one source group on top of the previous day's snapshots and show their ages."""
+    settings = settings or Settings.default()
     marts = Marts.scratch(spark)
     Refresh(marts, settings.days_earlier(1)).bronze(source, ("api", "system"))
     Refresh(marts, settings).bronze(source, (group,))
@@ -61,9 +72,10 @@ def refresh_source_group(
 
 
 def refresh_without_log_source(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Run all layers without the diagnostics log and return the infrastructure figures left."""
+    settings = settings or Settings.default()
     feeds = [feed for table in BRONZE if table.source_group != "log" for feed in table.inputs]
     marts = Marts.scratch(spark)
     run_full_refresh(marts, select_feeds(spark, source, feeds), settings)
@@ -73,10 +85,11 @@ def refresh_without_log_source(
 def refresh_resume_after_stop(
     spark: SparkSession,
     source: Source,
-    settings: Settings = PINNED,
+    settings: Settings | None = None,
     stop_after: str = "infra_health",
 ) -> DataFrame:
     """Stop a full refresh between two writes, resume it, and show which attempt wrote what."""
+    settings = settings or Settings.default()
     marts = Marts.scratch(spark)
     with suppress(RefreshStopped):
         run_full_refresh(marts, source, settings, stop_after)

@@ -11,18 +11,19 @@ from telemetry_marts.functions.text import inventory_name, tables_read, user_nam
 from telemetry_marts.functions.values import or_zero, ratio, totals
 from telemetry_marts.layers.gold import data_product_metrics
 from telemetry_marts.operators.grouping import with_subtotals
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def table_usage_from_queries(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each base table's stale label beside the successful statements that really read it.
 
     The inventory's access times can lag, so check ``stale_but_read`` before dropping a table.
     """
+    settings = settings or Settings.default()
     history = read_feed(spark, source, "raw_query_history").where("start_time IS NOT NULL")
     reads = each_statement_once(
         history.where(~statement_failed()),
@@ -51,12 +52,13 @@ def table_usage_from_queries(
 
 
 def stale_storage_rollup(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The bytes in stale tables, by schema, by catalog and in total.
 
     ``grouped_by`` names the level of a row. A table of unknown size counts as empty.
     """
+    settings = settings or Settings.default()
     stale = is_stale("last_access_time", settings)
     schema = ("catalog_name", "schema_name")
     by_schema = (
@@ -74,13 +76,14 @@ def stale_storage_rollup(
 
 
 def catalog_health_scorecard(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Each catalog's stale tables beside its statements, failures, users and slow share.
 
     Statements count within the lookback. A catalog that only one of the two feeds knows is listed
     too, with zeros for the other.
     """
+    settings = settings or Settings.default()
     history = read_recent(spark, source, "raw_query_history", settings)
     statements = each_statement_once(
         history,

@@ -10,19 +10,20 @@ from telemetry_marts.functions.rules import log_failure
 from telemetry_marts.functions.values import count_equal, ratio, totals
 from telemetry_marts.layers.bronze import startup_counts
 from telemetry_marts.operators.grouping import with_subtotals
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import cluster_events
 from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def cluster_reliability_by_config(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Start-up failure rates by node type and runtime version, with subtotals for each.
 
     Unlike on the dashboard, a cluster counts once however many workspaces it logs under.
     ``grouped_by`` tells a subtotal from a group whose node type or version is unknown.
     """
+    settings = settings or Settings.default()
     config = ("node_type_id", "spark_version")
     by_config = (
         read_feed(spark, source, "raw_clusters")
@@ -41,13 +42,14 @@ def cluster_reliability_by_config(
 
 
 def cluster_failure_reasons(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Why cluster operations failed in the lookback, and how widely each reason has spread.
 
     The failures add up to those of the cluster rollup. Events that give no operation or no reason
     are listed under ''.
     """
+    settings = settings or Settings.default()
     log = read_recent(spark, source, "raw_diagnostics", settings)
     return (
         cluster_events(log.where(log_failure("Clusters")), "operation", "reason")
@@ -63,12 +65,13 @@ def cluster_failure_reasons(
 
 
 def cluster_source_coverage(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Blind spots: clusters that the listing, the metadata or the recent log does not know.
 
     The dashboard drops the log events of unlisted clusters; here they are counted.
     """
+    settings = settings or Settings.default()
     listing = read_feed(spark, source, "raw_clusters")
     metadata = read_feed(spark, source, "raw_cluster_metadata")
     mentions = union_by_name(

@@ -21,7 +21,7 @@ from telemetry_marts.functions.times import (
 from telemetry_marts.functions.values import exact_sum, or_zero, ratio, totals
 from telemetry_marts.operators.intervals import clip_to, merge_spans, split_by_day
 from telemetry_marts.reports.warehouses import warehouse_peak_concurrency
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 
@@ -29,13 +29,14 @@ from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 def idle_running_clusters(
     spark: SparkSession,
     source: Source,
-    settings: Settings = PINNED,
+    settings: Settings | None = None,
     idle_after: timedelta = timedelta(hours=2),
 ) -> DataFrame:
     """Running clusters that have long done nothing, with their owner and the node hours wasted.
 
     A cluster with no recorded activity at all is not listed.
     """
+    settings = settings or Settings.default()
     quiet = (
         read_feed(spark, source, "raw_cluster_metadata")
         .groupBy("cluster_id")
@@ -55,9 +56,10 @@ def idle_running_clusters(
 
 
 def cluster_node_hours_daily(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Cluster lifetimes spread over the days of the lookback, as hours per day and node type."""
+    settings = settings or Settings.default()
     lifetimes = _lifetimes(read_feed(spark, source, "raw_clusters"), settings)
     hours = time_between("start_time", "end_time", HOUR)
     return (
@@ -71,11 +73,14 @@ def cluster_node_hours_daily(
     )
 
 
-def usage_by_user(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def usage_by_user(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Each user's node hours and statement hours in the lookback, to show teams what they use.
 
     A cluster counts for its creator. Usage without a user is listed under null.
     """
+    settings = settings or Settings.default()
     lifetimes = _lifetimes(read_feed(spark, source, "raw_clusters"), settings)
     clusters = clip_to(lifetimes, settings.lookback_start, settings.as_of).select(
         "cluster_id",
@@ -112,13 +117,14 @@ def _lifetimes(clusters: DataFrame, settings: Settings) -> DataFrame:
 
 
 def warehouse_idle_time(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The hours that each warehouse waited for work, and its cold starts, to tune its auto-stop.
 
     A warehouse is taken to run from a statement's start until ``auto_stop_mins`` after it last had
     work. One that never stops runs through the whole lookback.
     """
+    settings = settings or Settings.default()
     lookback = settings.as_of - settings.lookback_start
     warehouses = read_feed(spark, source, "raw_warehouses").selectExpr(
         "id AS warehouse_id", "name", "auto_stop_mins"

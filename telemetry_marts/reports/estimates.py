@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from telemetry_marts.functions.rules import in_category
 from telemetry_marts.functions.text import user_name
 from telemetry_marts.functions.times import utc_day
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import with_log_properties
 from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
@@ -28,9 +28,10 @@ MERGE_GROUPS = 256
 
 
 def approx_query_latency_percentiles(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Median and tail latency per warehouse and statement type, which a mean hides."""
+    settings = settings or Settings.default()
     history = read_recent(spark, source, "raw_query_history", settings)
     percentiles = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return (
@@ -70,13 +71,14 @@ def approx_active_users(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_noisy_log_sources(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, share: float = 0.005
+    spark: SparkSession, source: Source, settings: Settings | None = None, share: float = 0.005
 ) -> DataFrame:
     """The clusters and storage accounts that flood the log and so dominate the platform's rates.
 
     Every source with at least ``share`` of its category's events is reported. To allow for the
     sketch's error, those down to nine tenths of that share may be too.
     """
+    settings = settings or Settings.default()
     reported_share = 0.9 * share
     most_reported = math.ceil(1 / reported_share)
     tracked = max(SOURCES_TRACKED, 40 * most_reported)

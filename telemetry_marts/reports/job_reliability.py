@@ -13,7 +13,7 @@ from telemetry_marts.functions.values import count_equal, exact_sum, or_zero, ra
 from telemetry_marts.layers.bronze import flatten_runs
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.operators.ordered import streaks, time_bucket
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_run_once, each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed
 
@@ -59,13 +59,14 @@ def job_failure_episodes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def jobs_without_recent_success(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Defined jobs with no success since the staleness cutoff, even those that never ran.
 
     The jobs tab is built from runs, so it cannot show a job that has stopped running. ``reason``
     tells 'never_ran', 'not_running' and 'not_succeeding' apart. Paused jobs are included.
     """
+    settings = settings or Settings.default()
     jobs = read_feed(spark, source, "raw_jobs").groupBy("job_id")
     history = read_feed(spark, source, "raw_job_history").where("start_time IS NOT NULL")
     activity = (

@@ -15,7 +15,7 @@ from telemetry_marts.functions.values import or_zero, ratio
 from telemetry_marts.operators.intervals import concurrency_steps
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.operators.quantiles import medians, percentile_rank, values_at_ranks
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_run_once
 from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
@@ -59,7 +59,7 @@ def job_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
 def job_schedule_misses(
     spark: SparkSession,
     source: Source,
-    settings: Settings = PINNED,
+    settings: Settings | None = None,
     grace: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Each unpaused schedule's due times in the lookback, and those at which no run started.
@@ -67,6 +67,7 @@ def job_schedule_misses(
     A due time is met by a periodic run of the job that starts at most ``grace`` later. Schedules
     other than daily and weekly ones are listed as unsupported.
     """
+    settings = settings or Settings.default()
     listed = read_feed(spark, source, "raw_jobs").select("job_id", "settings.schedule.*")
     unpaused = listed.where("cron IS NOT NULL AND pause_status IS DISTINCT FROM 'PAUSED'")
     schedules = with_schedule(unpaused.select("job_id", "cron").distinct(), "cron")
@@ -140,13 +141,14 @@ def job_duration_anomalies(
 
 
 def job_duration_trend(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, min_days: int = 5
+    spark: SparkSession, source: Source, settings: Settings | None = None, min_days: int = 5
 ) -> DataFrame:
     """A least-squares line through each job's successful run times, to find jobs slowing down.
 
     ``minutes_per_day`` is the slope and ``minutes_at_clock`` the line's value now. A job needs
     successes on ``min_days`` different days.
     """
+    settings = settings or Settings.default()
     runs = each_run_once(
         _timed_successes(spark, source).where("start_time IS NOT NULL"), "start_time", "duration_ms"
     )
@@ -168,7 +170,7 @@ def job_duration_trend(
 def overdue_job_runs(
     spark: SparkSession,
     source: Source,
-    settings: Settings = PINNED,
+    settings: Settings | None = None,
     min_runs: int = 5,
     tolerance: float = 2.0,
 ) -> DataFrame:
@@ -177,6 +179,7 @@ def overdue_job_runs(
     A run is overdue after ``tolerance`` times the 95th percentile of its job's successful runs.
     Having no result and no duration, it shows in no failure count or mean.
     """
+    settings = settings or Settings.default()
     history = read_feed(spark, source, "raw_job_history")
     unfinished = materialize(
         each_run_once(history.where("end_time IS NULL AND result_state IS NULL"), "start_time")

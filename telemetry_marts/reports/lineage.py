@@ -15,7 +15,7 @@ from telemetry_marts.operators.graphs import (
     shortest_cycles,
 )
 from telemetry_marts.operators.joins import lookup_join
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
@@ -48,12 +48,13 @@ def lineage_downstream_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lineage_outdated_inputs(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Tables that look fresh but are fed, at any depth, by one unchanged since the cutoff.
 
     Each is listed with its nearest outdated input, the first by name if several are as near.
     """
+    settings = settings or Settings.default()
     inventory = read_feed(spark, source, "raw_tables")
     outdated = inventory.where(is_base_table() & is_stale("last_altered_at", settings))
     origins = outdated.select(inventory_name().alias("node")).distinct()
@@ -84,13 +85,14 @@ def lineage_cycles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lineage_unread_tables(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Tables that are still being filled although nobody selects from them or from what they feed.
 
     Filling a table keeps it from looking stale, so the dashboard cannot show this wasted work.
     Writes and selects count within the lookback.
     """
+    settings = settings or Settings.default()
     recent = read_recent(spark, source, "raw_query_history", settings)
     selects = recent.where("statement_type = 'SELECT'").where(~statement_failed())
     selected = materialize(

@@ -19,7 +19,7 @@ from telemetry_marts.functions.values import ratio, totals
 from telemetry_marts.layers.bronze import uptime_counts
 from telemetry_marts.operators.intervals import hours_between
 from telemetry_marts.operators.ordered import running_totals, streaks, time_bucket
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_run_once, each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 
@@ -65,13 +65,17 @@ def workspace_outage_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def workspace_error_budget(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, allowed_downtime: float = 0.01
+    spark: SparkSession,
+    source: Source,
+    settings: Settings | None = None,
+    allowed_downtime: float = 0.01,
 ) -> DataFrame:
     """How much of its allowed downtime each workspace has used, and how fast it is using it now.
 
     ``budget_used`` is the lookback's share of down checks over the allowed share, and
     ``burn_rate`` the same for the last day. Above 1, the budget is 'exhausted' or 'burning'.
     """
+    settings = settings or Settings.default()
     log = read_lookback(spark, source, "raw_diagnostics", settings)
     last_day = (F.col("time_generated") >= settings.as_of - DAY).alias("last_day")
     down_share = ratio(F.sum("downtime_events"), F.sum("uptime_checks"))
@@ -94,12 +98,13 @@ def workspace_error_budget(
 
 
 def platform_health_hourly(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Job, query and infrastructure failures on one gap-free hourly timeline of the lookback.
 
     Runs and statements count once, in the hour of their start. Log rows count as in the rollups.
     """
+    settings = settings or Settings.default()
 
     def by_hour(feed: str, time: str) -> DataFrame:
         rows = read_lookback(spark, source, feed, settings)

@@ -13,7 +13,7 @@ from telemetry_marts.functions.rules import arrived_late
 from telemetry_marts.functions.times import DAY, from_epoch_ms, midnight, utc_day
 from telemetry_marts.functions.values import or_zero, totals
 from telemetry_marts.layers.bronze import flatten_runs
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts
 from telemetry_marts.sources.feeds import Source, read_feed
 from telemetry_marts.sources.schemas import EVENT_TIMES
@@ -97,13 +97,14 @@ def _line(check_name: str, groups: DataFrame, failed_in_group: Column) -> DataFr
 
 
 def feed_volume_anomalies(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, factor: float = 2.0
+    spark: SparkSession, source: Source, settings: Settings | None = None, factor: float = 2.0
 ) -> DataFrame:
     """Each event feed's rows per day against its usual volume, to catch lost or doubled extracts.
 
     A refresh notices only an extract that is wholly empty. Here each finished day of the lookback
     is compared with the median of its working days or of its weekend days.
     """
+    settings = settings or Settings.default()
     first_day, today = settings.lookback_start.date(), settings.as_of.date()
     every_day = F.explode(F.sequence(F.lit(first_day), F.lit(today - DAY)))
     calendar = spark.range(1, numPartitions=1).select(every_day.alias("event_date"))

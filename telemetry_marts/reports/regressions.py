@@ -11,7 +11,7 @@ from telemetry_marts.functions.times import utc_day
 from telemetry_marts.functions.values import or_zero, ratio
 from telemetry_marts.operators.grouping import top_per_key
 from telemetry_marts.operators.quantiles import percentile_rank, values_at_ranks
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_run_once, each_statement_once, storage_events
 from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 
@@ -26,7 +26,7 @@ SIGNIFICANT_SHIFT = 6.0
 def query_shape_regressions(
     spark: SparkSession,
     source: Source,
-    settings: Settings = PINNED,
+    settings: Settings | None = None,
     recent_days: int = 7,
     min_queries: int = 3,
 ) -> DataFrame:
@@ -35,6 +35,7 @@ def query_shape_regressions(
     Times are compared by their logarithms, so one stalled execution is no regression. Only
     successful statements count, and a shape needs ``min_queries`` of them in both periods.
     """
+    settings = settings or Settings.default()
     history = read_lookback(spark, source, "raw_query_history", settings)
     statements = each_statement_once(
         history.where(~statement_failed()).where("duration_ms >= 0 AND query_text IS NOT NULL"),
@@ -62,12 +63,13 @@ def query_shape_regressions(
 
 
 def storage_latency_changes(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, recent_days: int = 7
+    spark: SparkSession, source: Source, settings: Settings | None = None, recent_days: int = 7
 ) -> DataFrame:
     """Tail latency per storage account and operation in the last days, against the time before.
 
     Storage often slows down before it fails, which the count of connection errors cannot show.
     """
+    settings = settings or Settings.default()
     log = read_lookback(spark, source, "raw_diagnostics", settings)
     keys = ("storage_account", "operation")
     calls = storage_events(log, "operation", "latency_ms").select(

@@ -13,18 +13,19 @@ from telemetry_marts.functions.values import flag, totals
 from telemetry_marts.operators.grouping import top_per_key
 from telemetry_marts.operators.intervals import concurrency_steps, split_by_day
 from telemetry_marts.operators.quantiles import percentile_rank, values_at_ranks
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def warehouse_query_performance(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """The query dashboard per warehouse, with exact percentiles; unused warehouses show zeros.
 
     Unlike on the dashboard, a repeated statement counts once. Deleted warehouses have no name.
     """
+    settings = settings or Settings.default()
     history = read_recent(spark, source, "raw_query_history", settings)
     statements = each_statement_once(
         history, "warehouse_id", "duration_ms", statement_failed().alias("failed")
@@ -52,13 +53,14 @@ def warehouse_query_performance(
 
 
 def warehouse_peak_concurrency(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Per warehouse and day: the most statements at once, when that was, and the time busy.
 
     A statement is active up to, not including, its end, and counts on every day of the lookback on
     which it is active. Unfinished statements are left out.
     """
+    settings = settings or Settings.default()
     history = read_feed(spark, source, "raw_query_history").where("warehouse_id IS NOT NULL")
     statements = each_statement_once(history, "warehouse_id", "start_time", "end_time")
     pieces = split_by_day(statements, settings.lookback_start, settings.as_of, "usage_date")
@@ -80,9 +82,10 @@ def warehouse_peak_concurrency(
 
 
 def slowest_queries_per_warehouse(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, top: int = 10
+    spark: SparkSession, source: Source, settings: Settings | None = None, top: int = 10
 ) -> DataFrame:
     """The slowest of each warehouse's slow statements in the lookback, with their whole text."""
+    settings = settings or Settings.default()
     details = ("duration_ms", "start_time", "user_email", "query_text")
     slow = read_recent(spark, source, "raw_query_history", settings).where(is_slow(settings))
     slowest = top_per_key(
@@ -96,9 +99,10 @@ def slowest_queries_per_warehouse(
 
 
 def query_shape_costs(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Time and bytes spent per recurring statement, ignoring its literals, case and spacing."""
+    settings = settings or Settings.default()
     history = read_feed(spark, source, "raw_query_history").where("query_text IS NOT NULL")
     return (
         each_statement_once(history, "query_text", "duration_ms", "data_scanned_bytes")

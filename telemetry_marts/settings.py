@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
 from telemetry_marts.errors import UsageError
 
+# A scheduler can set this to an ISO date or time, to give all jobs that it starts one clock.
+CLOCK_VARIABLE = "TELEMETRY_MARTS_AS_OF"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -47,6 +51,22 @@ class Settings:
         """Settings for a live run: the clock is the present, and views keep following it."""
         return cls(as_of=datetime.now(timezone.utc), live_views=True, **thresholds)
 
+    @classmethod
+    def default(cls, **thresholds: Any) -> Settings:
+        """What a job without settings uses: the present, unless TELEMETRY_MARTS_AS_OF is set."""
+        pinned = os.environ.get(CLOCK_VARIABLE)
+        if not pinned:
+            return cls.now(**thresholds)
+        try:
+            as_of = datetime.fromisoformat(pinned)
+        except ValueError:
+            raise UsageError(f"{CLOCK_VARIABLE} is no ISO date or time: {pinned!r}") from None
+        return cls(as_of, **thresholds)
+
+    def current(self) -> Settings:
+        """For a job that keeps running: a live clock read again, a fixed one as it is."""
+        return replace(self, as_of=datetime.now(timezone.utc)) if self.live_views else self
+
     @property
     def lookback_start(self) -> datetime:
         """The earliest time that counts as recent."""
@@ -69,8 +89,3 @@ class Settings:
     def from_dict(cls, saved: dict[str, Any]) -> Settings:
         """The inverse of :meth:`to_dict`."""
         return cls(**{**saved, "as_of": datetime.fromisoformat(saved["as_of"])})
-
-
-# What one-call jobs use when they are given no settings. The clock is fixed so that the same feeds
-# always give the same answer; pass ``Settings.now()`` to report on the present.
-PINNED = Settings(as_of=datetime(2024, 2, 3, tzinfo=timezone.utc))

@@ -10,7 +10,7 @@ from telemetry_marts.frames import gathered_by
 from telemetry_marts.functions.rules import is_recent
 from telemetry_marts.functions.times import utc_day
 from telemetry_marts.session import scratch_path
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.feeds import Source, read_feed
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
 
@@ -41,8 +41,11 @@ def read_log_export(spark: SparkSession, folder: str, settings: Settings) -> Dat
     )
 
 
-def scan_diagnostics(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def scan_diagnostics(
+    spark: SparkSession, source: Source, settings: Settings | None = None
+) -> DataFrame:
     """Archive the diagnostics log as day folders of JSON lines and read its lookback span back."""
+    settings = settings or Settings.default()
     folder = scratch_path(spark, "log-export")
     write_log_export(read_feed(spark, source, "raw_diagnostics"), folder)
     return read_log_export(spark, folder, settings)

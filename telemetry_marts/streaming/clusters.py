@@ -15,7 +15,7 @@ from telemetry_marts.incremental.poll_history import PollHistory
 from telemetry_marts.layers.bronze import startup_counts
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.session import run_together
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.events import cluster_events
@@ -168,7 +168,7 @@ class ClusterStateChanges(StreamJob):
 
 
 def stream_monitor_clusters(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Stream the log into the cluster start-up rollup; it ends up equal to the batch one."""
     return replay(ClusterMonitor, spark, source, settings)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from telemetry_marts.files import SharedPath
 from telemetry_marts.incremental.deliveries import delivery_number
 from telemetry_marts.session import scratch_path
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.feeds import Source, read_feed, read_feed_stream, streamable_folder
 from telemetry_marts.streaming.runner import StreamJob
 
@@ -20,7 +20,7 @@ def replay(
     job_class: type[StreamJob],
     spark: SparkSession,
     source: Source,
-    settings: Settings = PINNED,
+    settings: Settings | None = None,
     batches: int = 3,
 ) -> DataFrame:
     """Stream the job's feed in about that many batches and return the job's result.
@@ -28,6 +28,7 @@ def replay(
     A folder of many files is streamed where it lies. Any other feed is first copied into
     deliveries. After each stop, a new job object resumes from nothing but the saved progress.
     """
+    settings = settings or Settings.default()
     static = {name: read_feed(spark, source, feed) for name, feed in job_class.static_feeds.items()}
     open_job = partial(job_class, spark, scratch_path(spark, "replay"), settings, **static)
     folder = streamable_folder(spark, source, job_class.feed, min_files=2 * batches)

@@ -12,7 +12,7 @@ from telemetry_marts.functions.text import user_name
 from telemetry_marts.functions.times import WEEK, utc_hour, utc_week
 from telemetry_marts.functions.values import exact_sum, ratio, totals
 from telemetry_marts.operators.intervals import merge_spans, spans_by_slot
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import append_unseen, merge, with_saved
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source
@@ -132,14 +132,14 @@ class UserSessions(StreamJob):
 
 
 def stream_query_performance(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Stream the query history into hourly figures per warehouse."""
     return replay(QueryPerformance, spark, source, settings)
 
 
 def stream_user_sessions(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Stream the query history into sessions, to see whose work met slow or failed statements."""
     return replay(UserSessions, spark, source, settings)

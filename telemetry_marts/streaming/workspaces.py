@@ -12,7 +12,7 @@ from telemetry_marts.functions.times import HOUR, time_between, utc_day, utc_wee
 from telemetry_marts.functions.values import ratio, totals
 from telemetry_marts.layers.bronze import uptime_counts
 from telemetry_marts.operators.intervals import merge_spans, spans_by_slot
-from telemetry_marts.settings import PINNED, Settings
+from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
@@ -102,7 +102,7 @@ def stream_workspace_availability(spark: SparkSession, source: Source) -> DataFr
 
 
 def stream_workspace_silences(
-    spark: SparkSession, source: Source, settings: Settings = PINNED
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Stream the log to find the stretches in which a workspace stopped reporting."""
     return replay(WorkspaceSilences, spark, source, settings)

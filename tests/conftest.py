@@ -10,12 +10,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from telemetry_marts import build_session
+from telemetry_marts.settings import CLOCK_VARIABLE
 from telemetry_marts.sinks.marts import Marts
-from tests.feeds import write_feeds
+from tests.feeds import CLOCK, write_feeds
 from tests.odd_feeds import odd_rows
 from tests.sessions import as_on_a_large_cluster
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_clock() -> Iterator[None]:
+    """Jobs that are given no settings run at the clock of the sample feeds."""
+    with pytest.MonkeyPatch.context() as environment:
+        environment.setenv(CLOCK_VARIABLE, CLOCK.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
@@ -36,6 +45,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample feeds in the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

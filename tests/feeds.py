@@ -13,11 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from telemetry_marts.settings import PINNED
+from telemetry_marts.settings import Settings
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
 
 Rows = Iterable[Mapping[str, Any]]
 
+PINNED = Settings(as_of=datetime(2024, 2, 3))
 CLOCK = PINNED.as_of
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 

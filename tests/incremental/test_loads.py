@@ -16,11 +16,10 @@ from telemetry_marts.incremental.storage_rollup import (
     DailyStorageRollup,
     monitor_storage_incremental,
 )
-from telemetry_marts.settings import PINNED
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.listings import JOB_RUNS
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.feeds import CLOCK, epoch_ms, frame, listing_line
+from tests.feeds import CLOCK, PINNED, epoch_ms, frame, listing_line
 
 # Out of order, and one of them twice.
 DELIVERY_ORDER = (2, 0, 1, 0)

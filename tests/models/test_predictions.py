@@ -9,9 +9,8 @@ from telemetry_marts.models.failure_risk import run_failure_risk
 from telemetry_marts.models.load_forecast import warehouse_load_forecast
 from telemetry_marts.models.query_duration import query_duration_model
 from telemetry_marts.models.segments import job_behaviour_segments
-from telemetry_marts.settings import PINNED
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
-from tests.feeds import frame
+from tests.feeds import PINNED, frame
 
 CUTOFF = PINNED.days_earlier(7).as_of
 CUTOFF_SQL = f"TIMESTAMPTZ '{CUTOFF}'"

@@ -7,9 +7,8 @@ import pytest
 from telemetry_marts.functions.times import DAY, HOUR, MICROSECOND
 from telemetry_marts.plans.single_tables import job_health_view
 from telemetry_marts.plans.tables import derive
-from telemetry_marts.settings import PINNED
 from tests.comparing import rows_of
-from tests.feeds import CLOCK, epoch_ms, log_event, source_of
+from tests.feeds import CLOCK, PINNED, epoch_ms, log_event, source_of
 
 
 def cluster(cluster_id, state, lifetime=None):

@@ -20,11 +20,10 @@ from telemetry_marts.plans.single_tables import data_product_health_view
 from telemetry_marts.plans.summaries import extract_outcomes
 from telemetry_marts.plans.tables import BRONZE, GOLD, SILVER, TABLES, derive
 from telemetry_marts.session import run_concurrently
-from telemetry_marts.settings import PINNED
 from telemetry_marts.sources.feeds import select_feeds
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
-from tests.feeds import source_of
+from tests.feeds import PINNED, source_of
 
 
 def saved_states(marts):

@@ -15,9 +15,8 @@ from telemetry_marts.reports import (
     regressions,
     warehouses,
 )
-from telemetry_marts.settings import PINNED
 from tests.comparing import rows_of
-from tests.feeds import CLOCK, at, log_event, source_of
+from tests.feeds import CLOCK, PINNED, at, log_event, source_of
 
 NOON = at("2024-01-10 12:00")
 

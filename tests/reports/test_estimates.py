@@ -11,9 +11,8 @@ from telemetry_marts.reports.estimates import (
     approx_noisy_log_sources,
     approx_query_latency_percentiles,
 )
-from telemetry_marts.settings import PINNED
 from tests.comparing import duckdb_over, rows_of
-from tests.feeds import CLOCK, frame, log_event
+from tests.feeds import CLOCK, PINNED, frame, log_event
 
 LOOKBACK_START = f"TIMESTAMPTZ '{PINNED.lookback_start}'"
 

@@ -4,11 +4,10 @@ from pathlib import Path
 
 from telemetry_marts.functions.times import DAY, MICROSECOND
 from telemetry_marts.plans.tables import derive
-from telemetry_marts.settings import PINNED
 from telemetry_marts.sources.listings import CLUSTERS, JOB_RUNS, rejected_lines
 from telemetry_marts.sources.log_exports import read_log_export, union_log_shards, write_log_export
 from tests.comparing import rows_of
-from tests.feeds import CLOCK, at, frame, listing_line, log_event
+from tests.feeds import CLOCK, PINNED, at, frame, listing_line, log_event
 
 
 def test_each_line_is_an_entry_or_a_reject(spark):

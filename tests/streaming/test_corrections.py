@@ -7,7 +7,6 @@ import pytest
 
 from telemetry_marts import MartsError
 from telemetry_marts.functions.times import DAY, HOUR, MINUTE, WEEK
-from telemetry_marts.settings import PINNED
 from telemetry_marts.streaming.clusters import ClusterMonitor, ClusterStartups
 from telemetry_marts.streaming.jobs import JobMetrics
 from telemetry_marts.streaming.landing import DiagnosticsLanding
@@ -15,7 +14,7 @@ from telemetry_marts.streaming.statements import UserSessions
 from telemetry_marts.streaming.storage import StorageErrorAlerts
 from telemetry_marts.streaming.workspaces import WorkspaceSilences
 from tests.comparing import rows_of
-from tests.feeds import CLOCK, arrow_feed, at, frame, listing_line, log_event
+from tests.feeds import CLOCK, PINNED, arrow_feed, at, frame, listing_line, log_event
 
 # Saved tables are partitioned by week, so rows around this instant lie in two partitions.
 MONDAY = at("2024-01-22")

@@ -12,10 +12,10 @@ from pyspark.errors import StreamingQueryException
 from telemetry_marts import read_feed
 from telemetry_marts.incremental.deliveries import split_evenly
 from telemetry_marts.registry import STREAM_JOBS, one_call_jobs
-from telemetry_marts.settings import PINNED
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.streaming.collector import CollectorLag, stream_collector_lag
 from tests.comparing import assert_matches_sql
+from tests.feeds import PINNED
 
 FILES = 3
 CRASHING_BATCH = Batch("stream", 1)

@@ -7,7 +7,7 @@ import pytest
 from telemetry_marts.plans.tables import derive
 from telemetry_marts.registry import one_call_jobs
 from telemetry_marts.session import run_concurrently
-from telemetry_marts.settings import PINNED
+from tests.feeds import PINNED
 
 REPORTS = {name: job for name, job in one_call_jobs().items() if ".reports." in job.__module__}
 
