@@ -24,13 +24,17 @@ Batches = Iterable[pa.RecordBatch]
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 1024
 
+# Spark ends a batch just after this size, so most batches are a single slice.
+BATCH_BYTES = SLICE_BYTES * 7 // 8
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping = threading.Lock()
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow``, on executors that need not have this library installed."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -38,7 +42,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """``applyInArrow`` likewise. A group is held in memory, so the keys must bound its size."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
@@ -54,6 +58,14 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
             start += count
 
 
+def _prepare(spark: SparkSession) -> None:
+    # Several copies of a batch lie outside the heap, which at Spark's default size is more than an
+    # executor's usual memory overhead allows. A size that the user has set is respected.
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     with _shipping:
         if spark.sparkContext in _supplied:
