@@ -45,7 +45,8 @@ def lookup_join(
         return rows.join(details, list(keys), how)
 
     # Both sides are hashed in one type, or equal keys could get different numbers of slices.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    fields = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
     busy = F.broadcast(_busiest_keys(rows, key_hash))
 
     def sliced(side: DataFrame, slices: str) -> DataFrame:
