@@ -34,6 +34,14 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the frame's own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows. It ignores filters, so it tends to be too high."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import fits_broadcast
+from telemetry_marts.frames import fits_broadcast, unused_name
 
 # A key with more rows than this is cut into slices of about this size.
 ROWS_PER_SLICE = 20_000
@@ -47,17 +47,18 @@ def lookup_join(
     # Both sides are hashed in one type, or equal keys could get different numbers of slices.
     fields = rows.schema.toNullable()
     key_hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
-    busy = F.broadcast(_busiest_keys(rows, key_hash))
+    hashed, slices, own_slice = (unused_name(rows, n) for n in ("_key_hash", "_slices", "_slice"))
+    busy = F.broadcast(_busiest_keys(rows, key_hash).toDF(hashed, slices))
 
-    def sliced(side: DataFrame, slices: str) -> DataFrame:
-        counted = side.join(busy, key_hash == F.col("_key_hash"), "left")
-        return counted.withColumn("_slice", F.expr(slices)).drop(*busy.columns)
+    def sliced(side: DataFrame, which: str) -> DataFrame:
+        counted = side.join(busy, key_hash == F.col(hashed), "left")
+        return counted.withColumn(own_slice, F.expr(which)).drop(hashed, slices)
 
     # The partition number also deals out exact copies, and is the same when a task is retried.
-    one_slice = f"coalesce(pmod(xxhash64(`{spread_by}`, spark_partition_id()), _slices), 0)"
-    every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1))"
-    joined = sliced(rows, one_slice).join(sliced(details, every_slice), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+    one_slice = f"coalesce(pmod(xxhash64(`{spread_by}`, spark_partition_id()), {slices}), 0)"
+    every_slice = f"explode(sequence(0, coalesce({slices}, 1) - 1))"
+    joined = sliced(rows, one_slice).join(sliced(details, every_slice), [*keys, own_slice], how)
+    return joined.drop(own_slice)
 
 
 def _busiest_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
