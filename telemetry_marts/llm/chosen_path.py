@@ -2,10 +2,10 @@
 
 This is the chosen-path join of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity
 Join" (ICDE 2018). A set is embedded as a *signature* of MinHash tokens. Each bucket samples about
-``1 / threshold`` positions and splits on the tokens there, so a pair at the threshold stays together
-in one child on average, while less similar pairs are soon parted. Small buckets are compared by
-brute force. Independent runs are repeated until the target recall is reached; their number follows
-from the survival probability of a path, so all of them share the same Spark jobs.
+``1 / threshold`` positions and splits on the tokens there, so a pair at the threshold stays
+together in one child on average, while less similar pairs are soon parted. Small buckets are
+compared by brute force. Independent runs are repeated until the target recall is reached; their
+number follows from the survival probability of a path, so all of them share the same Spark jobs.
 """
 
 from __future__ import annotations
@@ -143,9 +143,8 @@ def _peel(crowded: DataFrame, close: int, enough: int) -> tuple[DataFrame, DataF
         The links, and the members that go on splitting.
     """
     pivots = crowded.where("node = pivot").selectExpr("path", "signature AS pivot_signature")
-    agreeing = F.filter(
-        positions(F.lit(TOKENS)), lambda at: _token("signature", at) == _token("pivot_signature", at)
-    )
+    places = positions(F.lit(TOKENS))
+    agreeing = F.filter(places, lambda at: _token("signature", at) == _token("pivot_signature", at))
     compared = lookup_join(crowded, pivots, ["path"], spread_by="node").select(
         "path", "node", "pivot", "signature", F.size(agreeing).alias("agreement")
     )

@@ -59,11 +59,3 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     return F.aggregate(positions(F.ceil(F.log2(F.size(values))).cast("int")), values, widen)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the frame's own columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name

@@ -49,8 +49,8 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def shingle_sets(self, batches: Batches) -> list[np.ndarray]:
-        shingles = (shingle_hashes(word_hashes(b["text"]), self.words) for b in text_slices(batches))
-        return [_distinct(row) for rows in shingles for row in rows]
+        words = (word_hashes(batch["text"]) for batch in text_slices(batches))
+        return [_distinct(row) for some in words for row in shingle_hashes(some, self.words)]
 
 
 def blocks_needed(among: Column) -> Column:

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import materialize_counted
-from telemetry_marts.llm.columns import unused_name
-
-# The Bloom filter has one 64-bit word per few keys, up to a size that is safe to broadcast. With
-# more keys it lets more rows into the shuffle; the result stays the same.
-KEYS_PER_WORD = 4
-BITS_PER_KEY = 3
-MAX_FILTER_WORDS = 2**21
+from telemetry_marts.frames import materialize_counted, unused_name
+from telemetry_marts.operators.bloom import BloomFilter
 
 
 def with_note(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> DataFrame:
@@ -27,16 +19,10 @@ def with_note(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> Data
         notes: The columns ``key`` and ``note``, with no key twice.
     """
     notes, count = materialize_counted(notes)
-    words = min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    word, bits, noted = (unused_name(rows, f"{name}_{part}") for part in ("word", "bits", "key"))
-
-    place, mask = _filter_place(F.col("key"), words)
-    bloom = notes.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
-    place, mask = _filter_place(key, words)
-    may_match = (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask)
-    suspects = rows.join(F.broadcast(bloom), may_match, "left_semi")
-    others = rows.join(F.broadcast(bloom), may_match, "left_anti")
+    bloom = BloomFilter(notes, F.col("key"), count)
+    suspects, others = bloom.possible(rows, key), bloom.impossible(rows, key)
 
+    noted = unused_name(rows, f"{name}_key")
     renamed = notes.select(F.col("key").alias(noted), F.col("note").alias(name))
     matched = suspects.join(renamed, key == F.col(noted), "left").drop(noted)
     return matched.union(others.withColumn(name, F.lit(None).cast(notes.schema["note"].dataType)))
@@ -47,11 +33,3 @@ def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     name = unused_name(rows, "unwanted")
     notes = unwanted.select("key").distinct().withColumn("note", F.lit(True))
     return with_note(rows, key, notes, name).where(F.isnull(name)).drop(name)
-
-
-def _filter_place(key: Column, words: int) -> tuple[Column, Column]:
-    """The word of the filter that stands for a key, and the key's bits in it."""
-    hashed = F.xxhash64(key)
-    shifts = (F.shiftrightunsigned(hashed, 58 - 6 * n).cast("int") for n in range(BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift % 64) for shift in shifts)
-    return F.pmod(hashed, F.lit(words)), reduce(lambda left, right: left.bitwiseOR(right), bits)

@@ -2,8 +2,8 @@
 
 The line may hold billions of groups, so the search looks only at those near its cuts. It assumes
 that a cut is possible wherever it has not looked, which can only make the capacity too small. It
-then looks at the places where it has cut, and searches again. Once every cut lies on a boundary that
-it has seen, the capacity is both a lower bound and reached, hence the exact optimum.
+then looks at the places where it has cut, and searches again. Once every cut lies on a boundary
+that it has seen, the capacity is both a lower bound and reached, hence the exact optimum.
 """
 
 from __future__ import annotations

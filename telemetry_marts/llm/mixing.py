@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_marts.errors import UsageError
-from telemetry_marts.frames import materialize, summary_frame
-from telemetry_marts.llm.columns import document_key, positions, uniform, unused_name, whole_text
+from telemetry_marts.frames import materialize, summary_frame, unused_name
+from telemetry_marts.llm.columns import document_key, positions, uniform, whole_text
 from telemetry_marts.operators.joins import join_null_safe, lookup_join
 
 Weights = Mapping[str | None, float]
@@ -71,7 +71,7 @@ def mix_sources(
 
     Args:
         rates: One ``rate`` per ``source``, as from :func:`repetition_rates`.
-        numbered: Add the number of the ``copy``, from 0, and the ``shuffle_key`` that sorts the rows.
+        numbered: Add the number of the ``copy``, from 0, and the ``shuffle_key`` of the order.
     """
     working = [unused_name(documents, n) for n in ("group", "rate", "number", "place", "origin")]
     group, rate, number, place, origin = working

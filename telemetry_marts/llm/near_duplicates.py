@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_marts.errors import UsageError
-from telemetry_marts.frames import materialize
+from telemetry_marts.frames import materialize, unused_name
 from telemetry_marts.llm.chosen_path import candidate_links, signatures
-from telemetry_marts.llm.columns import document_key, unused_name, whole_text
+from telemetry_marts.llm.columns import document_key, whole_text
 from telemetry_marts.llm.exact_links import Similarity, blocks_needed, exact_links
 from telemetry_marts.llm.lookups import with_note, without_keys
 from telemetry_marts.llm.words import shingle_hashes, word_hashes

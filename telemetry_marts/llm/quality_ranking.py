@@ -23,7 +23,7 @@ from telemetry_marts.llm.text_features import FEATURE_COUNT, text_features
 from telemetry_marts.llm.workers import Batches, map_batches, text_slices
 from telemetry_marts.operators.joins import lookup_join
 
-# Strengths are bounded, so on a grid this fine a quantile of any number of them takes little memory.
+# Strengths are bounded, so on this grid a quantile of any number of them takes little memory.
 QUANTILE_GRID = 1024
 
 

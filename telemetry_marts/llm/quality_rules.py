@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import materialize
-from telemetry_marts.llm.columns import document_key, unused_name
+from telemetry_marts.frames import materialize, unused_name
+from telemetry_marts.llm.columns import document_key
 from telemetry_marts.llm.lookups import without_keys
 from telemetry_marts.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from telemetry_marts.llm.text_statistics import with_text_statistics

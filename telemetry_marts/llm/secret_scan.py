@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_marts.errors import UsageError
-from telemetry_marts.llm.columns import document_key, let, running, unused_name, whole_text
+from telemetry_marts.frames import unused_name
+from telemetry_marts.llm.columns import document_key, let, running, whole_text
 from telemetry_marts.llm.lookups import with_note
 from telemetry_marts.llm.trigram_queries import ANYTHING, AllOf, Query, trigram_query, trigrams_in
 
@@ -143,7 +144,7 @@ def _with_spans(
 def _candidates(
     documents: DataFrame, postings: DataFrame | None, queries: Mapping[int, Query]
 ) -> DataFrame:
-    """The ``key`` of each document that meets a query, with the numbers of those as its ``note``."""
+    """The ``key`` of each document that meets a query, with their numbers as its ``note``."""
     needed = sorted(set().union(*map(trigrams_in, queries.values())))
     if postings is None:
         postings = trigram_postings(documents, needed)

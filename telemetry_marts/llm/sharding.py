@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_marts.errors import UsageError
-from telemetry_marts.frames import materialize
-from telemetry_marts.llm.columns import document_key, unused_name, whole_text
+from telemetry_marts.frames import materialize, unused_name
+from telemetry_marts.llm.columns import document_key, whole_text
 from telemetry_marts.llm.minimax_cuts import Extent, minimax_cuts
 
 ROW_OVERHEAD_BYTES = 16

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.llm.columns import let, positions, unused_name, whole_text
+from telemetry_marts.frames import unused_name
+from telemetry_marts.llm.columns import let, positions, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
