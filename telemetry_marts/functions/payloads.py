@@ -14,11 +14,7 @@ from pyspark.sql.types import StructType
 # No single quote, no control character, and the only closing brace at the very end.
 _PLAIN = r"\A[^'}\x00-\x1f]*+\}\z"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed_text",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: str) -> Column:
@@ -42,16 +38,9 @@ def with_json_record(rows: DataFrame, text: str, schema: StructType, name: str)
 
     A missing field is null, and so is a number, boolean or struct of another JSON type.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}')),
-        f"items array<{schema.simpleString()}>, ended boolean, flawed_text string",
-        _STRICT,
-    )
-    is_flawless = F.expr("_json.flawed_text IS NULL AND _json.ended AND size(_json.items) = 1")
-    # Spark reports a mistyped field as it does broken JSON; a second look tells them apart.
-    record = F.when(is_flawless | _is_strictly_one_object(text), F.get("_json.items", 0))
-    parsed_once = rows.withColumn("_json", F.explode(F.array(envelope)))
-    return parsed_once.withColumn(name, record).drop("_json")
+    record = F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    # Filters cannot be pushed through a generator, so testing the fields parses nothing again.
+    return rows.withColumn(name, F.explode(F.array(record)))
 
 
 def json_string(variant: Column) -> Column:
@@ -60,7 +49,12 @@ def json_string(variant: Column) -> Column:
 
 
 def _is_strictly_one_object(text: str) -> Column:
-    """In an array after the text, the marker comes second only if the text was one value."""
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":true}]'))
-    items = F.from_json(wrapped, "array<struct<_marker: boolean>>", _STRICT)
-    return items.eqNullSafe(F.expr("array(struct(NULL AS _marker), struct(true AS _marker))"))
+    """In an array after the text, a marker comes second only if the text was one value.
+
+    The marker is the text's hash, so a text that closes the array itself cannot supply it.
+    """
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_marker":"'), marker, F.lit('"}]'))
+    items = F.from_json(wrapped, "array<struct<_marker: string>>", _STRICT)
+    is_marker = F.transform(items, lambda x: F.when(x.isNotNull(), x["_marker"].eqNullSafe(marker)))
+    return is_marker.eqNullSafe(F.lit([False, True]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import union_by_name
+from telemetry_marts.frames import cached, union_by_name
 from telemetry_marts.functions.times import from_epoch_ms, utc_day
 from telemetry_marts.session import run_concurrently, scratch_path
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
@@ -16,7 +16,8 @@ from telemetry_marts.sources.listings import (
     JOBS,
     LISTINGS,
     Listing,
-    rejected_lines,
+    classified,
+    rejected,
 )
 
 
@@ -33,13 +34,16 @@ class ListingTables:
 
     def load(self, lines: DataFrame, batch: Batch) -> None:
         """Add one export. No line stops the load, and loading a batch again changes nothing."""
-        writes = {table: listing.entries(lines) for listing, table in self.typed.items()}
-        writes[self.quarantine] = rejected_lines(lines)
+        # Only a rejected line still needs its text.
+        parsed = classified(lines).withColumn("body", F.expr("nvl2(reason, body, NULL)"))
+        writes = {table: listing.usable(parsed) for listing, table in self.typed.items()}
+        writes[self.quarantine] = rejected(parsed)
 
         def append(table: SavedTable) -> None:
             table.append(writes[table].withColumn("poll_date", utc_day("polled_at")), batch)
 
-        run_concurrently(self.spark, append, writes)
+        with cached(parsed):
+            run_concurrently(self.spark, append, writes)
 
     def outcomes(self) -> DataFrame:
         """What became of each line, with the id, state and start of what it listed."""

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.payloads import json_string, with_json_record
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
 
@@ -40,27 +39,37 @@ class Listing:
         Args:
             fields: Parse only these columns, among them the id.
         """
-        parsed = self._parsed(lines, fields or FEED_SCHEMAS[self.feed].names)
-        return parsed.where("reason IS NULL").drop("listing", "body", "reason")
+        return self.usable(self.with_entry(lines.where(self.includes()), fields))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The listing's other lines, unchanged, with the ``reason`` 'malformed' or 'no_id'."""
-        parsed = self._parsed(lines, [self.id_field])
-        return parsed.where("reason IS NOT NULL").drop(self.id_field)
-
-    def _parsed(self, lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-        labels = [name for name in fields if name in self.label_fields]
-        types = {name: FEED_SCHEMAS[self.feed][name].dataType for name in fields}
+        parsed = self.with_entry(lines.where(self.includes()), [self.id_field])
+        return rejected(parsed.withColumn("reason", self.flaw()))
+
+    def with_entry(self, lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+        """Add a struct under the listing's name, null unless the line is its own and whole."""
+        feed = FEED_SCHEMAS[self.feed]
+        types = {name: feed[name].dataType for name in fields or feed.names}
+        labels = [name for name in types if name in self.label_fields]
         types |= dict.fromkeys(labels, VariantType())
         schema = StructType([StructField(*field) for field in types.items()])
-        reason = F.when(F.col("malformed"), "malformed").when(F.isnull(self.id_field), "no_id")
-        return (
-            with_json_record(lines.where(self.includes()), "body", schema, "entry")
-            .select(*LINE_COLUMNS, "entry.*", F.isnull("entry").alias("malformed"))
-            .withColumns({name: json_string(F.col(name)) for name in labels})
-            .withColumn("reason", reason)
-            .drop("malformed")
-        )
+
+        own = lines.withColumn("own_body", F.when(self.includes(), F.col("body")))
+        entry = F.col(self.name)
+        for name in labels:
+            entry = entry.withField(name, json_string(F.col(self.name)[name]))
+        parsed = with_json_record(own, "own_body", schema, self.name)
+        return parsed.withColumn(self.name, entry).drop("own_body")
+
+    def flaw(self) -> Column:
+        """Why a line of :meth:`with_entry` is unusable; null if it is not."""
+        entry = F.col(self.name)
+        return F.when(entry.isNull(), "malformed").when(entry[self.id_field].isNull(), "no_id")
+
+    def usable(self, parsed: DataFrame) -> DataFrame:
+        """:meth:`entries`, from lines that already have the listing's struct."""
+        whole = parsed.where(F.col(self.name)[self.id_field].isNotNull())
+        return whole.select("line_id", "polled_at", f"{self.name}.*")
 
 
 CLUSTERS = Listing("clusters", "raw_clusters", "cluster_id", ("cluster_id", "state"))
@@ -69,10 +78,15 @@ JOB_RUNS = Listing("job_runs", "raw_job_runs", "run_id")
 LISTINGS = (CLUSTERS, JOBS, JOB_RUNS)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every line that no listing can use, with its ``reason``."""
-    unknown = lines.where(~F.col("listing").isin([listing.name for listing in LISTINGS]))
-    return union_by_name(
-        [unknown.withColumn("reason", F.lit("unknown_listing"))]
-        + [listing.rejects(lines) for listing in LISTINGS]
-    )
+def classified(lines: DataFrame) -> DataFrame:
+    """Every line, parsed once: a struct per listing, and a ``reason`` if none can use it."""
+    reason = F.lit("unknown_listing")
+    for listing in LISTINGS:
+        lines = listing.with_entry(lines)
+        reason = F.when(listing.includes(), listing.flaw()).otherwise(reason)
+    return lines.withColumn("reason", reason)
+
+
+def rejected(lines: DataFrame) -> DataFrame:
+    """Of lines with a ``reason``, those that have one, as they were delivered."""
+    return lines.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")

@@ -13,12 +13,14 @@ WHOLE = [
     '{"a":"x","b":2}',
     '{"b":{"a":"inner"},"a":"it\'s }"}',
     '{\n "a": "\\u00e9\\n\\"",\n "b": [1, {}]\n}',
+    '{"_marker":{},"a":"x"}',
 ]
 BROKEN = [
     *(text[:length] for text in WHOLE for length in range(len(text))),
     *(text + tail for text in WHOLE for tail in ("}", "]", " x", ',"c":1', "," + text, text)),
     *("{'a':'x'}", '{"a":"x\ty"}', '{"b":"\\q","a":"x"}', '{"a":"x",}', '{"b":01,"a":"x"}'),
     *('{"b":NaN,"a":"x"}', '{a:"x"}', '[{"a":"x"}]', '"{}"', "null", "5", None),
+    *('{"run_id":1}],"next":[', '{"run_id":2}],"items":[{"run_id":3}', '{},{"_marker":true}]'),
 ]
 OTHERS = ["{}", ' {"a":"padded"}\n', '{"A":"x"}', '{"a":null}', '{"a":7}', '{"a":"x","a":"y"}']
 TEXTS = [*WHOLE, *BROKEN, *OTHERS, json.dumps({"b": "long " * 100_000, "a": "at the end"})]
