@@ -94,6 +94,20 @@ def running_totals(
     return together.withColumns(added).where("_is_carry IS NULL").drop("_bucket", "_is_carry")
 
 
+def with_latest_mark(
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, mark: str
+) -> DataFrame:
+    """An as-of join: add to each row the ``mark`` of its key's last mark at or before its time.
+
+    The mark's value must grow with its time. It is null before a key's first mark, and rows without
+    a time are left out.
+    """
+    both = rows.unionByName(marks.select(*keys, time, mark), allowMissingColumns=True)
+    timed = both.where(F.isnotnull(time)).withColumn("_place", F.struct(time, F.isnull(mark)))
+    swept = running_totals(timed, keys, "_place", time_bucket(timed, time), [], [mark])
+    return swept.where(F.isnull(mark)).select(*rows.columns, F.col(f"{mark}_before").alias(mark))
+
+
 def streaks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, inside: Column
 ) -> DataFrame:

@@ -24,6 +24,13 @@ def _record(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+_JOB_SETTINGS = _record(
+    name=TEXT,
+    schedule=_record(cron=TEXT, pause_status=TEXT),
+    max_concurrent_runs=INTEGER,
+    timeout_seconds=INTEGER,
+)
+
 FEED_SCHEMAS: dict[str, StructType] = {
     "raw_clusters": _record(
         cluster_id=TEXT,
@@ -54,15 +61,8 @@ FEED_SCHEMAS: dict[str, StructType] = {
         run_type=TEXT,
         attempt_number=INTEGER,
     ),
-    "raw_jobs": _record(
-        job_id=INTEGER,
-        settings=_record(
-            name=TEXT,
-            schedule=_record(cron=TEXT, pause_status=TEXT),
-            max_concurrent_runs=INTEGER,
-            timeout_seconds=INTEGER,
-        ),
-    ),
+    "raw_jobs": _record(job_id=INTEGER, settings=_JOB_SETTINGS),
+    "raw_job_polls": _record(job_id=INTEGER, polled_at=INSTANT, settings=_JOB_SETTINGS),
     "raw_dlt_definitions": _record(
         pipeline_id=TEXT,
         name=TEXT,

@@ -57,6 +57,7 @@ def odd_rows(seed: int) -> dict[str, list[Row]]:
         "raw_tables": [draw.table(name) for name in (*TABLES[1:], "A.s.t1", "c.s.größe")],
         "raw_listing_lines": [draw.line(number) for number in range(400)],
         "raw_log_shards": [draw.shard(number) for number in range(25)],
+        "raw_job_polls": draw.rows(len(ANCHORS) * 6, draw.job_poll),
     }
 
 
@@ -91,7 +92,7 @@ class _Draw(random.Random):
         text = json.dumps(value, ensure_ascii=self.one(True, False), indent=self.one(None, None, 1))
         if self.random() < 0.85:
             return text
-        broken = (text[:-1], text + "}", text * 2, text.replace('"', "'"))
+        broken = (text[:-1], text + "}", text * 2, text.replace('"', "'"), text + '],"next":[')
         return self.one(None, "", "null", f"[{text}]", f'{{"inner": {text}}}', *broken)
 
     def log_event(self, _: int) -> Row:
@@ -188,6 +189,11 @@ class _Draw(random.Random):
         }
         return {"job_id": self.one(*JOB_IDS, 6, 7), "settings": self.one(*[settings] * 6, None)}
 
+    def job_poll(self, number: int) -> Row:
+        job, poll = divmod(number, len(ANCHORS))
+        settings = self.one({"name": "load"}, {"name": "load"}, {}, self.job(number)["settings"])
+        return {"job_id": JOB_IDS[2 + job], "polled_at": ANCHORS[poll], "settings": settings}
+
     def cluster(self, cluster_id: object) -> Row:
         return {
             "cluster_id": cluster_id,
