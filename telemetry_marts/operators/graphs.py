@@ -14,10 +14,20 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import fits_broadcast, materialize, write_counted
+from telemetry_marts.frames import (
+    fits_broadcast,
+    materialize,
+    materialize_counted,
+    union_by_name,
+    write_counted,
+)
+from telemetry_marts.operators.bloom import possible_matches
 from telemetry_marts.operators.joins import lookup_join
 from telemetry_marts.session import scratch_path
 
+# After so many levels of a search, what it has visited is rewritten as one table.
+LEVELS_PER_FOLD = 8
+
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that an origin reaches, with its nearest ``origin`` and the ``hops`` from it.
@@ -28,9 +38,9 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     leaving = edges.withColumnRenamed("source", "node")
 
     def advance(frontier: DataFrame, visited: DataFrame) -> DataFrame:
-        steps = lookup_join(leaving, frontier, ["node"], spread_by="target")
-        reached = steps.groupBy(F.col("target").alias("node")).agg(F.min("origin").alias("origin"))
-        return reached.join(visited, "node", "left_anti")
+        steps = _steps(leaving, frontier, "target").selectExpr("target AS node", "origin")
+        reached = steps.groupBy("node").agg(F.min("origin").alias("origin"))
+        return reached.join(_bearing_on(steps, visited, ["node"]), "node", "left_anti")
 
     return _breadth_first(origins.selectExpr("node", "node AS origin"), advance).where("hops > 0")
 
@@ -45,7 +55,7 @@ def reach_counts(edges: DataFrame) -> DataFrame:
     """
     # Each node starts out knowing its own bit, so a cycle never makes it count itself.
     return (
-        _breadth_first(_own_bits(edges), partial(_newly_reached, edges))
+        _breadth_first(_own_bits(edges), partial(_newly_reached, edges), _unfinished_blocks)
         .where("hops > 0")
         .groupBy("node")
         .agg(
@@ -59,25 +69,122 @@ def reach_counts(edges: DataFrame) -> DataFrame:
 def shortest_cycles(edges: DataFrame) -> DataFrame:
     """Every ``node`` that can reach itself, with the ``hops`` of its shortest way back.
 
-    This is the search of :func:`reach_counts`, except that a node has to find its own bit.
+    A way back never leaves its strong component, and one with as many edges as nodes is a single
+    loop. The others take the search of :func:`reach_counts`, where a node looks for its own bit.
     """
-    inner = materialize(_between_other_edges(edges))
-    own = materialize(_own_bits(inner))
-    one_hop = _newly_reached(inner, own, visited=own.limit(0))
+    members = strong_components(edges)
+    inner = materialize(_between_components(edges, members).where("source_unit = target_unit"))
+    sizes = inner.groupBy("source_unit").agg(
+        F.expr("int(count(*)) AS hops"), F.expr("count(*) = count(DISTINCT source) AS is_loop")
+    )
+    sized = materialize(lookup_join(inner, sizes, ["source_unit"], spread_by="source"))
+    tangled = sized.where("NOT is_loop").select("source", "target")
+    own = materialize(_own_bits(tangled))
+    one_hop = _newly_reached(tangled, own, visited=own.limit(0))
     return (
-        _breadth_first(one_hop, partial(_newly_reached, inner))
+        _breadth_first(one_hop, partial(_newly_reached, tangled), _unfinished_blocks)
         .join(own.withColumnRenamed("bits", "own_bit"), ["node", "block"])
         .where("bits & own_bit != 0")
         .selectExpr("node", "hops + 1 AS hops")
+        .union(sized.where("is_loop").select("source", "hops"))
     )
 
 
-def _between_other_edges(edges: DataFrame) -> DataFrame:
-    """The edges that have one before and one after them; no others can lie on a cycle."""
-    entered = edges.selectExpr("target AS source").distinct()
-    left = edges.selectExpr("source AS target").distinct()
-    preceded = lookup_join(edges, entered, ["source"], spread_by="target")
-    return lookup_join(preceded, left, ["target"], spread_by="source")
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` on a cycle, with the smallest node of its strong component as ``unit``.
+
+    Edges that cannot lie on a cycle are trimmed. Each node left then learns the first node, in a
+    random order, that reaches it and the first that it reaches. All nodes of a component learn the
+    same two, so edges between others go; and where the two are one node, the component is complete.
+    """
+    found = [edges.limit(0).selectExpr("source AS node", "source AS leader")]
+    while True:
+        edges, remaining = _trimmed(edges)
+        if remaining == 0:
+            break
+        labels = materialize(_first_nodes_both_ways(edges))
+        found.append(labels.where("ahead = behind").selectExpr("node", "ahead AS leader"))
+        undecided = labels.where("ahead != behind").selectExpr("node", "struct(ahead, behind) unit")
+        edges = _between_components(edges, undecided).where("source_unit = target_unit")
+    members = union_by_name(found)
+    names = members.groupBy("leader").agg(F.min("node").alias("unit"))
+    return materialize(lookup_join(members, names, ["leader"], "node").select("node", "unit"))
+
+
+def longest_paths(edges: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per ``node``: its ``unit``, and the most ``hops`` and greatest ``cost`` of a path to that.
+
+    A unit is a strong component or else the node alone. Paths run between units, and cost the sum
+    over all nodes of the units on them.
+
+    Args:
+        costs: Materialized: every ``node`` once, with a ``cost`` that is not negative.
+    """
+    members = strong_components(edges)
+    nodes = costs.join(members, "node", "left").withColumn("unit", F.coalesce("unit", "node"))
+    units = nodes.groupBy(F.col("unit").alias("target")).agg(F.sum("cost").alias("own_cost"))
+    links = _between_components(edges, members, "left").selectExpr(
+        "coalesce(source_unit, source) AS node", "coalesce(target_unit, target) AS target"
+    )
+    links = links.where("node != target").distinct()
+    links = materialize(lookup_join(links, units, ["target"], spread_by="node"))
+
+    def advance(frontier: DataFrame, _: DataFrame) -> DataFrame:
+        reached = _steps(links, frontier, "target").groupBy(F.col("target").alias("node"))
+        return reached.agg(F.expr("max(cost + own_cost) AS cost"))
+
+    roots = units.join(links.select("target").distinct(), "target", "anti").toDF("node", "cost")
+    paths = _breadth_first(roots, advance, fold=lambda visited, _: visited.limit(0))
+    longest = paths.groupBy(F.col("node").alias("unit")).agg(
+        F.max("hops").alias("hops"), F.max("cost").alias("cost")
+    )
+    return lookup_join(nodes.drop("cost"), longest, ["unit"], spread_by="node")
+
+
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Drop edges that lack one before or one after them until none does, and count the rest."""
+    before = None
+    while True:
+        entered = edges.selectExpr("target AS source").distinct()
+        left = edges.selectExpr("source AS target").distinct()
+        preceded = lookup_join(edges, entered, ["source"], spread_by="target")
+        inner = lookup_join(preceded, left, ["target"], spread_by="source")
+        edges, size = materialize_counted(inner.select("source", "target"))
+        if size in (0, before):
+            return edges, size
+        before = size
+
+
+def _between_components(edges: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``source_unit`` and the ``target_unit`` of each edge."""
+    for end, other in (("source", "target"), ("target", "source")):
+        edges = lookup_join(edges, members.toDF(end, f"{end}_unit"), [end], other, how)
+    return edges
+
+
+def _first_nodes_both_ways(edges: DataFrame) -> DataFrame:
+    """Per ``node``, the first by hash of those that it reaches (``ahead``) and that reach it."""
+    ways = edges.selectExpr(
+        """stack(2, struct(source AS name, true AS down), struct(target AS name, true AS down),
+                    struct(target AS name, false AS down), struct(source AS name, false AS down))
+           AS (node, target)"""
+    )
+
+    def firsts(labels: DataFrame) -> DataFrame:
+        return labels.groupBy("node").agg(F.min("label").alias("label"))
+
+    def advance(frontier: DataFrame, visited: DataFrame) -> DataFrame:
+        offered = _steps(ways, frontier, "target").selectExpr("target AS node", "label AS offer")
+        both = union_by_name([offered, _bearing_on(offered, visited, ["node"])])
+        best = both.groupBy("node").agg(*(F.min(name).alias(name) for name in ("offer", "label")))
+        return best.where("offer < label").selectExpr("node", "offer AS label")
+
+    own = ways.selectExpr("node", "struct(xxhash64(node.name) AS rank, node.name) AS label")
+    labels = _breadth_first(own.distinct(), advance, lambda visited, _: firsts(visited))
+    return labels.groupBy(F.col("node.name").alias("node")).agg(
+        F.expr("min(label) FILTER (WHERE NOT node.down)")["name"].alias("ahead"),
+        F.expr("min(label) FILTER (WHERE node.down)")["name"].alias("behind"),
+    )
 
 
 def _own_bits(edges: DataFrame) -> DataFrame:
@@ -93,35 +200,58 @@ def _own_bits(edges: DataFrame) -> DataFrame:
 
 def _newly_reached(edges: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
     """Pass the frontier's bits one edge backwards, keeping those that a node did not have."""
-    entering = edges.withColumnRenamed("target", "node")
-    steps = lookup_join(entering, frontier, ["node"], spread_by="source")
+    steps = _steps(edges.withColumnRenamed("target", "node"), frontier, "source")
     offered = steps.selectExpr("source AS node", "block", "bits AS offered", "0L AS known")
-    known = visited.selectExpr("node", "block", "0L AS offered", "bits AS known")
-    if fits_broadcast(frontier) and not fits_broadcast(visited):
-        # The last, small steps of a deep search need not shuffle all that is known.
-        known = known.join(frontier, "block", "left_semi")
+    relevant = _bearing_on(offered, visited, ["node", "block"])
+    known = relevant.selectExpr("node", "block", "0L AS offered", "bits AS known")
     new_bits = F.expr("bit_or(offered) & ~bit_or(known) AS bits")
     return offered.unionByName(known).groupBy("node", "block").agg(new_bits).where("bits != 0")
 
 
+def _unfinished_blocks(visited: DataFrame, frontier: DataFrame) -> DataFrame:
+    """One row per node and block, without the blocks whose bits have stopped spreading."""
+    spreading = lookup_join(visited, frontier.select("block").distinct(), ["block"], "node")
+    return spreading.groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
+
+
+def _steps(edges: DataFrame, frontier: DataFrame, far_end: str) -> DataFrame:
+    """The frontier's rows joined with the edges at their ``node``."""
+    if not fits_broadcast(frontier):
+        edges = _bearing_on(frontier, edges, ["node"])
+    return lookup_join(edges, frontier, ["node"], spread_by=far_end)
+
+
+def _bearing_on(level: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sift a large table by a level's keys, so that the level shuffles about its own size."""
+    return rows if fits_broadcast(rows) else possible_matches(rows, level, keys)
+
+
 def _breadth_first(
-    start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]
+    start: DataFrame,
+    advance: Callable[[DataFrame, DataFrame], DataFrame],
+    fold: Callable[[DataFrame, DataFrame], DataFrame] = lambda visited, _: visited,
 ) -> DataFrame:
     """All frontiers with their ``hops``. ``advance(frontier, visited)`` gives the next one.
 
-    The frontiers are the partitions of one table, so the plan is the same at any depth.
+    Every few levels ``fold(visited, frontier)`` keeps what is still needed of the visited rows, so
+    a level opens a handful of folders and has the same plan at any depth.
     """
     spark = start.sparkSession
     folder = scratch_path(spark, "search")
     columns = start.schema.toNullable().toDDL()
-    pending = start
+    read = spark.read.schema(columns).parquet
+    pending, visited = start, []
     for hops in count():
-        size = write_counted(pending, f"{folder}/hops={hops}")
-        visited = spark.read.schema(f"{columns}, hops int").parquet(folder)
-        if size == 0:
+        level = f"{folder}/hops={hops}"
+        if write_counted(pending, level) == 0:
             break
-        pending = advance(spark.read.schema(columns).parquet(f"{folder}/hops={hops}"), visited)
-    return visited
+        visited.append(level)
+        if len(visited) > LEVELS_PER_FOLD:
+            folded = fold(read(*visited), read(level))
+            visited = [scratch_path(spark, "visited")]
+            folded.write.parquet(*visited)
+        pending = advance(read(level), read(*visited))
+    return spark.read.schema(f"{columns}, hops int").parquet(folder)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

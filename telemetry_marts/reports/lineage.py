@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from telemetry_marts.frames import materialize
 from telemetry_marts.functions.rules import is_base_table, is_stale, statement_failed
-from telemetry_marts.functions.text import inventory_name, table_written, tables_read
+from telemetry_marts.functions.text import inventory_name, table_written, tables_read, user_name
 from telemetry_marts.operators.graphs import (
     connected_components,
+    longest_paths,
     nearest_origins,
     reach_counts,
     shortest_cycles,
 )
 from telemetry_marts.operators.joins import lookup_join
+from telemetry_marts.operators.ordered import with_latest_mark
 from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed, read_recent
@@ -90,14 +92,15 @@ def lineage_unread_tables(
     """Tables that are still being filled although nobody selects from them or from what they feed.
 
     Filling a table keeps it from looking stale, so the dashboard cannot show this wasted work.
-    Writes and selects count within the lookback.
+    Writes and selects count within the lookback. A statement that selects without filling a table
+    is a select, whatever its label says and also if it has none.
     """
     settings = settings or Settings.default()
     recent = read_recent(spark, source, "raw_query_history", settings)
-    selects = recent.where("statement_type = 'SELECT'").where(~statement_failed())
-    selected = materialize(
-        selects.select(F.explode(tables_read(F.lower("query_text"))).alias("node")).distinct()
-    )
+    texts = recent.where(~statement_failed()).withColumn("text", F.lower("query_text"))
+    only_reads = F.col("text").rlike(r"(?<!\w)select(?!\w)") & (table_written("text") == "")
+    selects = texts.where((F.col("statement_type") == "SELECT") | only_reads)
+    selected = materialize(selects.select(F.explode(tables_read("text")).alias("node")).distinct())
     upstream = _saved_edges(spark, source).selectExpr("target AS source", "source AS target")
     needed = selected.union(nearest_origins(upstream, selected).select("node"))
     filled = (
@@ -112,5 +115,66 @@ def lineage_unread_tables(
     return filled.where("table_name != ''").join(needed.toDF("table_name"), "table_name", "anti")
 
 
+def lineage_rebuild_plan(spark: SparkSession, source: Source) -> DataFrame:
+    """A safe order for rebuilding all derived tables, and when each can be ready at the earliest.
+
+    Tables that feed each other form a unit, named after the first of them, and are rebuilt in
+    turn. All units of a ``wave`` can run side by side once the earlier waves are done. A table
+    takes as long as its slowest successful load; ``ready_ms`` adds that up along the slowest chain.
+    """
+    writes = _writes(read_feed(spark, source, "raw_query_history")).where("target != ''")
+    loads = materialize(
+        writes.withColumn("source", F.explode_outer(tables_read("text")))
+        .groupBy("source", "target")
+        .agg(F.expr("greatest(max(duration_ms), 0) AS cost"))
+    )
+    tables = loads.selectExpr("stack(2, target, cost, source, 0L) AS (node, cost)").dropna()
+    costs = materialize(tables.groupBy("node").agg(F.max("cost").alias("cost")))
+    return longest_paths(loads.where("source != target").drop("cost"), costs).selectExpr(
+        "node AS table_name", "unit AS unit_name", "hops AS wave", "cost AS ready_ms"
+    )
+
+
+def failed_load_exposure(spark: SparkSession, source: Source) -> DataFrame:
+    """Per table with a failed load: the statements and users that read it before it was mended.
+
+    A read is exposed if the last load that had ended by its start failed. Of loads that end at the
+    same instant, a successful one counts as the later. A load without an end decides nothing.
+    """
+    history = read_feed(spark, source, "raw_query_history")
+    statements = materialize(
+        each_statement_once(
+            history.withColumn("text", F.lower("query_text")),
+            table_written("text").alias("target"),
+            tables_read("text").alias("sources"),
+            statement_failed().alias("failed"),
+            user_name("user_email").alias("reader"),
+            "start_time",
+            "end_time",
+        )
+    )
+    # A load's place in its table's order, as a number that is even if the load failed.
+    loads = statements.where("target != '' AND end_time IS NOT NULL").selectExpr(
+        "target AS table_name", "end_time time", "2 * unix_micros(end_time) + int(NOT failed) load"
+    )
+    troubled = loads.groupBy("table_name").agg(
+        F.expr("count_if(load % 2 = 0) AS failed_loads"),
+        F.expr("max(load) % 2 = 0 AS still_failed"),
+    )
+    troubled = materialize(troubled.where("failed_loads > 0"))
+
+    reads = statements.where("NOT failed").selectExpr(
+        "explode(array_remove(sources, target)) AS table_name", "start_time AS time", "reader"
+    )
+    at_risk = lookup_join(reads, troubled.select("table_name"), ["table_name"], spread_by="time")
+    exposure = (
+        with_latest_mark(at_risk, loads, ["table_name"], "time", "load")
+        .where("load % 2 = 0")
+        .groupBy("table_name")
+        .agg(F.count("*").alias("exposed_reads"), F.count_distinct("reader").alias("exposed_users"))
+    )
+    return troubled.join(exposure, "table_name", "left").fillna(0)
+
+
 def _saved_edges(spark: SparkSession, source: Source) -> DataFrame:
     return materialize(lineage_edges(read_feed(spark, source, "raw_query_history")))

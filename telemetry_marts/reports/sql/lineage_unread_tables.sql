@@ -1,16 +1,13 @@
 WITH RECURSIVE statements AS (
-    SELECT DISTINCT *,
-           regexp_extract_all(
-               lower(query_text), '\b(?:from|join|using)\s+([a-z0-9_]+\.[a-z0-9_]+\.[a-z0-9_]+)', 1
-           ) AS sources,
-           regexp_extract(lower(query_text), '\binto\s+([a-z0-9_]+\.[a-z0-9_]+\.[a-z0-9_]+)', 1)
-               AS target,
-           start_time >= TIMESTAMPTZ '2024-01-04 00:00:00+00' AS recent
-    FROM raw_query_history
+    SELECT *, start_time >= TIMESTAMPTZ '2024-01-04 00:00:00+00' AS recent
+    FROM ${statements_with_tables}
     WHERE error_message IS NULL
 ),
 needed (name) AS (
-    SELECT unnest(sources) FROM statements WHERE recent AND statement_type = 'SELECT'
+    SELECT unnest(sources) FROM statements
+    WHERE recent AND (
+        statement_type = 'SELECT' OR target = '' AND regexp_matches(lower(query_text), '\bselect\b')
+    )
     UNION
     SELECT unnest(sources) FROM statements JOIN needed ON target = name
 )

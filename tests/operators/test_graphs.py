@@ -8,6 +8,7 @@ from telemetry_marts.frames import materialize
 from telemetry_marts.operators import graphs
 from telemetry_marts.session import session_conf
 from tests.comparing import in_order, rows_of
+from tests.effort import measured
 
 
 def tangled_edges():
@@ -79,3 +80,33 @@ def test_a_chain_of_a_thousand_is_one_component(spark):
     nodes = random.Random(0).sample(range(1_000), 1_000)
     chain = materialize(spark.createDataFrame(zip(nodes, nodes[1:]), "source int, target int"))
     assert rows_of(graphs.connected_components(chain)) == [(node, 0) for node in range(1_000)]
+
+
+def test_strong_components_of_a_dense_tangle(spark):
+    draw = random.Random(1)
+    pairs = {(draw.randrange(60), draw.randrange(60)) for _ in range(75)}
+    links = [*EDGES, *((f"d{one}", f"d{other}") for one, other in pairs if one != other)]
+    reached = {node: distances(links, node).keys() for link in links for node in link}
+    units = {node: [other for other in reached[node] if node in reached[other]] for node in reached}
+    expected = [(node, min(unit)) for node, unit in units.items() if len(unit) > 1]
+    edges = materialize(spark.createDataFrame(links, "source string, target string"))
+    assert rows_of(graphs.strong_components(edges)) == in_order(expected)
+
+
+def test_a_long_cycle_with_one_shortcut(spark):
+    links = [(node, (node + 1) % 20) for node in range(20)] + [(4, 0)]
+    edges = materialize(spark.createDataFrame(links, "source int, target int"))
+    assert rows_of(graphs.shortest_cycles(edges)) == [(n, 5 if n < 5 else 20) for n in range(20)]
+
+
+def test_the_levels_of_a_deep_chain_do_not_shuffle_a_hub_again(spark, tmp_path):
+    """Nodes 0 to 20 are a chain, and apart from it node -1 has 100,000 dependents."""
+    targets = spark.range(1, 100_021).toDF("target")
+    edges = materialize(targets.selectExpr("if(target <= 20, target - 1, -1) AS source", "target"))
+    origins = spark.range(-1, 1).toDF("node")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "8KB"}):
+        counts = rows_of(graphs.reach_counts(edges))
+        with measured(spark, tmp_path / "events") as effort:
+            assert graphs.nearest_origins(edges, origins).count() == 100_020
+    assert counts == [(-1, 100_000, 100_000, 1), *((n, 1, 20 - n, 20 - n) for n in range(20))]
+    assert effort["shuffled"] < 500_000
