@@ -10,6 +10,7 @@ from datetime import date, datetime
 
 from telemetry_marts import commands
 from telemetry_marts.errors import MartsError
+from telemetry_marts.incremental.health_alerts import AlertThresholds
 from telemetry_marts.layers.dashboards import TABS
 from telemetry_marts.plans.tables import SOURCE_GROUPS
 from telemetry_marts.registry import STREAM_JOBS, one_call_jobs, purpose
@@ -64,25 +65,32 @@ def build_parser() -> ArgumentParser:
     run = add("run", commands.run_job, _source_options, _clock_options, _output_options)
     run.add_argument("job", choices=one_call_jobs(), metavar="JOB", help="a name from 'list'")
 
-    load = add("load", commands.load, _source_options, _root_option, _clock_options)
+    load = add("load", commands.load, _source_options, _live_job_options, _clock_options)
     load.add_argument("target", choices=commands.LOAD_TARGETS)
     load.add_argument("--batch", help="a name for the delivery, so that a retry counts it once")
 
-    backfill = add("backfill", commands.backfill, _source_options, _root_option, _clock_options)
-    backfill.add_argument("--first", type=date.fromisoformat, required=True)
-    backfill.add_argument("--last", type=date.fromisoformat, required=True)
+    add("backfill", commands.backfill, _source_options, _root_option, _clock_options, _day_options)
 
-    stream = add(
-        "stream", commands.stream, _source_options, _root_option, _clock_options, _output_options
-    )
+    running = (_source_options, _clock_options, _output_options)
+    alerts = add("alerts", commands.alerts, *running, _root_option, _day_options)
+    alerts.add_argument("--min-bad", type=int, default=AlertThresholds.min_bad)
+    alerts.add_argument("--open-percent", type=float, default=AlertThresholds.open_percent)
+    alerts.add_argument("--resolve-percent", type=float, default=AlertThresholds.resolve_percent)
+
+    live = add("live", commands.live, *running, _root_option)
+    live.add_argument("--namespace", default="health_live", help="the database of the views")
+
+    stream = add("stream", commands.stream, *running, _live_job_options)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="where the feed's files arrive")
     stream.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
 
-    add("export", commands.export, _kept_table_options, _output_options)
-    expire = add("expire", commands.expire, _kept_table_options)
+    export = add("export", commands.export, _root_option, _output_options)
+    export.add_argument("name", nargs="?", help="a table under the root, instead of the result")
+    expire = add("expire", commands.expire, _root_option)
+    expire.add_argument("name", help="the table's folder under the root")
     expire.add_argument(
         "--before", type=date.fromisoformat, required=True, help="a week is dated by its Monday"
     )
@@ -105,9 +113,16 @@ def _root_option(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="the folder that holds the saved tables")
 
 
-def _kept_table_options(parser: ArgumentParser) -> None:
+def _live_job_options(parser: ArgumentParser) -> None:
     _root_option(parser)
-    parser.add_argument("name", help="the table's folder under the root")
+    parser.add_argument(
+        "--namespace", help="share the root with other jobs and publish a view in this database"
+    )
+
+
+def _day_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--first", type=date.fromisoformat, required=True)
+    parser.add_argument("--last", type=date.fromisoformat, required=True)
 
 
 def _marts_options(parser: ArgumentParser) -> None:

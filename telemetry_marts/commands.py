@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_marts.errors import FeedError, UsageError
 from telemetry_marts.incremental.current_runs import CurrentRuns
+from telemetry_marts.incremental.health_alerts import AlertThresholds, HealthAlerts
 from telemetry_marts.incremental.listing_load import ListingTables
 from telemetry_marts.incremental.poll_history import JobDefinitionHistory
 from telemetry_marts.incremental.query_history import QueryMetricsHistory, RollingQueryHistory
@@ -22,9 +24,11 @@ from telemetry_marts.reports.quality import feed_quality_report
 from telemetry_marts.session import build_session
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts, WriteResult
+from telemetry_marts.sinks.publishing import Job, LiveResults, read_published
 from telemetry_marts.sinks.saved_table import Batch, SavedTable, unused_folders_under
 from telemetry_marts.sources.feeds import Source, read_feed, read_feed_stream, select_feeds
 from telemetry_marts.sources.schemas import FEED_SCHEMAS
+from telemetry_marts.streaming.live_results import describe_results, load_live_results
 
 # What an incremental load can keep current, and the feed that it takes a delivery of.
 LOAD_TARGETS = {
@@ -103,47 +107,69 @@ def run_job(options: Namespace) -> None:
 
 def load(options: Namespace) -> None:
     """Merge one delivery of a feed into an incrementally kept table."""
-    spark, root = build_session(), options.root
+    spark = build_session()
     delivery = read_feed(spark, _source(spark, options), LOAD_TARGETS[options.target])
     match options.target:
         case "run-snapshot":
-            CurrentRuns(spark, root).merge_snapshot(delivery)
+            _live_job(options, CurrentRuns).merge_snapshot(delivery)
         case "run-polls":
-            CurrentRuns(spark, root).merge_polls(delivery)
+            _live_job(options, CurrentRuns).merge_polls(delivery)
         case "job-definitions":
-            JobDefinitionHistory(spark, root).merge_polls(delivery)
+            _live_job(options, JobDefinitionHistory).merge_polls(delivery)
         case "listings":
-            ListingTables(spark, root).load(delivery, _batch(options))
+            ListingTables(spark, options.root).load(delivery, _batch(options))
         case "query-history":
-            RollingQueryHistory(spark, root).load(delivery, _settings(options))
+            _live_job(options, RollingQueryHistory).load(delivery, _settings(options))
         case "storage-rollup":
-            DailyStorageRollup(spark, root).apply(delivery, _batch(options))
+            _live_job(options, DailyStorageRollup).apply(delivery, _batch(options))
 
 
 def backfill(options: Namespace) -> None:
     """Recompute the query dashboard's figures for a range of past dates."""
     spark = build_session()
-    statements = read_feed(spark, _source(spark, options), "raw_query_history")
     history = QueryMetricsHistory(spark, options.root)
-    history.backfill(statements, options.first, options.last, _settings(options))
+    history.backfill(_source(spark, options), options.first, options.last, _settings(options))
+
+
+def alerts(options: Namespace) -> None:
+    """Run the daily health checks up to a date, and show the alerts that are open."""
+    spark = build_session()
+    kept = HealthAlerts(spark, options.root)
+    thresholds = AlertThresholds(options.min_bad, options.open_percent, options.resolve_percent)
+    kept.check(_source(spark, options), options.first, options.last, _settings(options), thresholds)
+    _deliver(kept.read().where("resolved_on IS NULL"), options)
+
+
+def live(options: Namespace) -> None:
+    """Describe the results of a live namespace; with feeds, first replay them through its jobs."""
+    results = LiveResults(build_session(), options.root, options.namespace)
+    if options.source or options.table:
+        load_live_results(results, _source(results.spark, options), _settings(options))
+    if not results.names():
+        raise UsageError(f"No result has been published in {options.root}")
+    results.register()
+    _deliver(describe_results(results), options)
 
 
 def stream(options: Namespace) -> None:
     """Run a stream job from its saved progress, until it has caught up or for good."""
     spark, job_class = build_session(), STREAM_JOBS[options.job]
-    static = {
-        argument: read_feed(spark, _source(spark, options), feed)
-        for argument, feed in job_class.static_feeds.items()
-    }
-    job = job_class(spark, options.root, _settings(options), **static)
+    source = _source(spark, options) if job_class.static_feeds else {}
+    static = job_class.static_inputs(spark, source)
+    job = _live_job(options, job_class, _settings(options), **static)
     rows = read_feed_stream(spark, options.inbox, job.feed, options.format, options.files_per_batch)
     job.start(rows, options.every).awaitTermination()
+    # Without any new batch, the clock has still moved on.
+    job.publish()
     _deliver(job.read(), options)
 
 
 def export(options: Namespace) -> None:
-    """Show or copy out a table that a load, backfill or stream job keeps."""
-    _deliver(SavedTable(build_session(), f"{options.root}/{options.name}").read(), options)
+    """Show or copy out the result of a load or stream job, also while it runs."""
+    if options.name:
+        _deliver(SavedTable(build_session(), f"{options.root}/{options.name}").read(), options)
+    else:
+        _deliver(read_published(build_session(), options.root), options)
 
 
 def expire(options: Namespace) -> None:
@@ -160,6 +186,13 @@ def _marts(options: Namespace) -> Marts:
     return Marts(build_session(), options.root, options.namespace, options.catalog)
 
 
+def _live_job(options: Namespace, job_class: type[Job], *arguments: Any, **static: Any) -> Job:
+    spark = build_session()
+    if not options.namespace:
+        return job_class(spark, options.root, *arguments, **static)
+    return LiveResults(spark, options.root, options.namespace).open(job_class, *arguments, **static)
+
+
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if not options.table:
         if not options.source:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,6 +73,11 @@ def midnight(day: ColumnOrName) -> Column:
     return slot_start(F.unix_date(day), DAY)
 
 
+def start_of_day(day: date) -> datetime:
+    """:func:`midnight` for a Python date."""
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+
+
 def _whole_seconds(width: timedelta) -> int:
     seconds, rest = divmod(width, SECOND)
     if seconds < 1 or rest:

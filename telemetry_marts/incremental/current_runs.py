@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from telemetry_marts.functions.times import utc_week
 from telemetry_marts.incremental.deliveries import split_evenly
 from telemetry_marts.layers.bronze import flatten_runs
+from telemetry_marts.operators.bloom import possible_matches
 from telemetry_marts.operators.grouping import greatest_per_key
 from telemetry_marts.session import run_together, scratch_path
-from telemetry_marts.sinks.merging import merge
+from telemetry_marts.sinks.merging import append_unseen
+from telemetry_marts.sinks.publishing import LiveJob
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
+from telemetry_marts.sinks.tally import Tally
 from telemetry_marts.sources.feeds import Source, read_feed
 from telemetry_marts.sources.listings import JOB_RUNS
 
@@ -31,15 +34,22 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return greatest_per_key(versions, ["run_id"], PRECEDENCE)
 
 
-class CurrentRuns:
-    """The runs table, by week of start, so a merge rewrites only weeks with polled runs.
+class CurrentRuns(LiveJob):
+    """The runs table. A merge writes only the polled runs; a read takes each run's best version.
 
     A run's current version is a maximum. Merging polls twice or out of order therefore gives the
     same table, and no run is ever deleted.
     """
 
+    result_name = "job_runs_upsert"
+    result_columns = """
+        run_id bigint, job_id bigint, result_state string, life_cycle_state string,
+        duration_ms bigint, polled_at timestamp
+    """
+
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.runs = SavedTable(spark, f"{root}/runs", "start_week")
+        super().__init__(spark, root)
+        self.runs = Tally(spark, f"{root}/runs", "start_week", ["run_id"], version="max")
         self.quarantine = SavedTable(spark, f"{root}/quarantine", "poll_week")
 
     def merge_snapshot(self, listing: DataFrame) -> None:
@@ -48,32 +58,49 @@ class CurrentRuns:
             {"polled_at": F.lit(None).cast("timestamp"), "line_id": F.lit(None).cast("bigint")}
         )
         self.merge_versions(run_versions(unpolled))
+        self.publish()
 
     def merge_polls(self, lines: DataFrame) -> None:
         """Insert new runs and update known ones; unusable lines go to the quarantine."""
         rejects = JOB_RUNS.rejects(lines).withColumn("poll_week", utc_week("polled_at"))
         run_together(
-            lines.sparkSession,
-            lambda: merge(self.quarantine, rejects, lambda both: both.distinct()),
+            self.spark,
+            lambda: append_unseen(self.quarantine, rejects, ["line_id"]),
             lambda: self.merge_versions(run_versions(JOB_RUNS.entries(lines))),
         )
+        self.publish()
 
     def merge_versions(self, versions: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows of :func:`run_versions`."""
-        merge(self.runs, versions, current_versions, batch, keys=["run_id"])
+        others = [name for name in versions.columns if name not in ("run_id", *PRECEDENCE)]
+        self.runs.add(versions.withColumn("version", F.struct(*PRECEDENCE, *others)), batch)
+
+    def saved_versions_of(self, polled: DataFrame) -> DataFrame:
+        """The current version of each polled run that the table has.
+
+        Run ids grow with time, so their range lets the scan skip the files of older runs.
+        """
+        if not self.runs.parts.dates():
+            return polled.limit(0)
+        lowest, highest = polled.agg(F.min("run_id"), F.max("run_id")).first()
+        in_range = self.runs.parts.read().where(F.col("run_id").between(lowest, highest))
+        saved = possible_matches(in_range, polled, ["run_id"]).select("run_id", "version.*")
+        return current_versions(saved).join(polled.select("run_id").distinct(), "run_id", "semi")
+
+    def replay(self, source: Source, deliveries: int = 2) -> None:
+        """Start from an archived run listing and merge the later polls in a few deliveries."""
+        self.merge_snapshot(read_feed(self.spark, source, "raw_job_runs"))
+        lines = read_feed(self.spark, source, "raw_listing_lines")
+        for delivery in split_evenly(lines, "raw_listing_lines", deliveries):
+            self.merge_polls(delivery)
 
-    def read(self) -> DataFrame:
-        """One row per run, wholly from its current version."""
-        return self.runs.read()
+    def result_sql(self) -> str:
+        """One row per run, wholly from its current version and with all its columns."""
+        return f"SELECT run_id, version.* FROM {self.runs.as_sql()}"
 
 
 def job_runs_upsert(spark: SparkSession, source: Source, deliveries: int = 2) -> DataFrame:
     """Start from the run listing, merge the later polls, and return each run's current state."""
     table = CurrentRuns(spark, scratch_path(spark, "current-runs"))
-    table.merge_snapshot(read_feed(spark, source, "raw_job_runs"))
-    lines = read_feed(spark, source, "raw_listing_lines")
-    for delivery in split_evenly(lines, "raw_listing_lines", deliveries):
-        table.merge_polls(delivery)
-    return table.read().select(
-        "run_id", "job_id", "result_state", "life_cycle_state", "duration_ms", "polled_at"
-    )
+    table.replay(source, deliveries)
+    return table.read()

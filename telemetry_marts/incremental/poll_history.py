@@ -12,6 +12,7 @@ from telemetry_marts.functions.times import midnight, utc_day
 from telemetry_marts.incremental.deliveries import split_evenly
 from telemetry_marts.operators.grouping import greatest_per_key
 from telemetry_marts.session import scratch_path
+from telemetry_marts.sinks.publishing import LiveJob
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source, read_feed
 from telemetry_marts.sources.listings import JOBS
@@ -25,6 +26,10 @@ class PollHistory:
     A late poll can split a version or move its start, so the polls themselves are kept too. A
     merge rebuilds the versions from the first day that the batch has a poll for; versions that
     ended before that day, and their polls, are not read.
+
+    Attributes:
+        versions: The key, ``version_no``, ``valid_from``, ``valid_to``, the tracked values, and in
+            the struct ``replaced_by`` the values of the next version.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, tracked: Sequence[str]) -> None:
@@ -48,13 +53,6 @@ class PollHistory:
         elif poll_dates:
             self._rebuild_from(min(poll_dates), batch)
 
-    def read(self) -> DataFrame:
-        """The key, ``version_no``, ``valid_from``, ``valid_to`` and the tracked values.
-
-        The struct ``replaced_by`` holds the values of the next version.
-        """
-        return self.versions.read().drop("end_date")
-
     def _rebuild_from(self, first_day: date, batch: Batch | None) -> None:
         reopened = {day for day in self.versions.dates() if day is None or day >= first_day}
         # The version in force when that day began stands in for all earlier polls.
@@ -93,26 +91,38 @@ class PollHistory:
         )
 
 
-class JobDefinitionHistory:
+class JobDefinitionHistory(LiveJob):
     """The versions of each job's settings, to see what changed before a job broke."""
 
+    result_name = "job_definition_history"
+    result_columns = """
+        job_id bigint, version_no int, valid_from timestamp, valid_to timestamp, name string,
+        cron string, pause_status string, max_concurrent_runs bigint, timeout_seconds bigint
+    """
+
     def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
         self.history = PollHistory(spark, root, "job_id", JOB_SETTINGS)
 
     def merge_polls(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Merge the usable job lines of one delivery. Naming it spares a retry the work."""
         entries = JOBS.entries(lines).select("*", "settings.*", "settings.schedule.*")
         self.history.merge(entries, batch)
+        self.publish()
+
+    def replay(self, source: Source, deliveries: int = 2) -> None:
+        """Merge archived polls in a few deliveries."""
+        lines = read_feed(self.spark, source, "raw_listing_lines")
+        for delivery in split_evenly(lines, "raw_listing_lines", deliveries):
+            self.merge_polls(delivery)
 
-    def read(self) -> DataFrame:
+    def result_sql(self) -> str:
         """One row per job and version; the last version has no ``valid_to``."""
-        return self.history.read().drop("replaced_by")
+        return f"SELECT * FROM {self.history.versions.as_sql()}"
 
 
 def job_definition_history(spark: SparkSession, source: Source, deliveries: int = 2) -> DataFrame:
     """Merge the polls of the job listing and return each job's settings with validity periods."""
     history = JobDefinitionHistory(spark, scratch_path(spark, "job-history"))
-    lines = read_feed(spark, source, "raw_listing_lines")
-    for number, delivery in enumerate(split_evenly(lines, "raw_listing_lines", deliveries)):
-        history.merge_polls(delivery, Batch("archive", number))
+    history.replay(source, deliveries)
     return history.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +10,32 @@ from pyspark.sql import functions as F
 from telemetry_marts.errors import UsageError
 from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.rules import is_recent, is_slow
-from telemetry_marts.functions.times import utc_day
+from telemetry_marts.functions.times import DAY, utc_day
 from telemetry_marts.functions.values import exact_sum, ratio, totals
 from telemetry_marts.incremental.deliveries import split_at
 from telemetry_marts.layers.bronze import recent_history
 from telemetry_marts.session import scratch_path
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import append_unseen
+from telemetry_marts.sinks.publishing import LiveJob
 from telemetry_marts.sinks.saved_table import SavedTable
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_days, read_feed
 
 
-class RollingQueryHistory:
-    """The statements of the lookback, once each, by the day on which they started."""
+class RollingQueryHistory(LiveJob):
+    """The statements of the lookback, once each, by the day on which they started.
+
+    The table ``statements`` has all the feed's columns; the published result has a few of them.
+    """
+
+    result_name = "query_history_incremental"
+    result_columns = """
+        query_id string, start_date date, start_time timestamp, duration_ms bigint,
+        warehouse_id string, ingestion_ts timestamp
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
         self.statements = SavedTable(spark, f"{root}/statements", "start_date", gather=True)
 
     def load(self, delivery: DataFrame, settings: Settings) -> int:
@@ -35,11 +46,23 @@ class RollingQueryHistory:
         recent = recent_history(delivery, settings).withColumn("start_date", utc_day("start_time"))
         added = append_unseen(self.statements, recent, ["query_id"])
         self._expire(settings)
+        self.publish()
         return added
 
-    def read(self) -> DataFrame:
-        """The feed's columns, ``ingestion_ts`` and ``start_date``."""
-        return self.statements.read()
+    def replay(self, source: Source, settings: Settings, days: int = 3) -> None:
+        """Make the daily loads of an archive up to the clock, and retry the last one.
+
+        A statement is delivered to the first load after its end, or else to the last.
+        """
+        loads = [settings.days_earlier(back) for back in reversed(range(days))]
+        statements = read_feed(self.spark, source, "raw_query_history")
+        deliveries = split_at(statements, "raw_query_history", [load.as_of for load in loads[:-1]])
+        for delivery, load in zip(deliveries, loads):
+            self.load(delivery, load)
+        self.load(deliveries[-1], settings)
+
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.statements.as_sql()}"
 
     def _expire(self, settings: Settings) -> None:
         cutoff_day = settings.lookback_start.date()
@@ -53,21 +76,10 @@ class RollingQueryHistory:
 def query_history_incremental(
     spark: SparkSession, source: Source, settings: Settings | None = None, days: int = 3
 ) -> DataFrame:
-    """Replay the daily loads up to the clock, retry the last one, and list what is stored.
-
-    A statement is delivered to the first load after its end, or else to the last.
-    """
-    settings = settings or Settings.default()
+    """Replay the daily loads up to the clock, retry the last one, and list what is stored."""
     history = RollingQueryHistory(spark, scratch_path(spark, "query-history"))
-    loads = [settings.days_earlier(back) for back in reversed(range(days))]
-    statements = read_feed(spark, source, "raw_query_history")
-    deliveries = split_at(statements, "raw_query_history", [load.as_of for load in loads[:-1]])
-    for delivery, load in zip(deliveries, loads):
-        history.load(delivery, load)
-    history.load(deliveries[-1], settings)
-    return history.read().select(
-        "query_id", "start_date", "start_time", "duration_ms", "warehouse_id", "ingestion_ts"
-    )
+    history.replay(source, settings or Settings.default(), days)
+    return history.read()
 
 
 class QueryMetricsHistory:
@@ -76,10 +88,12 @@ class QueryMetricsHistory:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.snapshots = SavedTable(spark, f"{root}/snapshots", "snapshot_date", gather=True)
 
-    def backfill(self, statements: DataFrame, first: date, last: date, settings: Settings) -> None:
+    def backfill(self, source: Source, first: date, last: date, settings: Settings) -> None:
         """Compute the snapshots from ``first`` to ``last`` and replace just those dates."""
         if first > last:
             raise UsageError(f"The first date {first} is after the last date {last}")
+        days = first - settings.lookback_days * DAY, last - DAY
+        statements = read_days(self.snapshots.spark, source, "raw_query_history", *days)
         self.snapshots.replace(_snapshots(statements, first, last, settings), dates=())
 
     def read(self) -> DataFrame:
@@ -89,13 +103,9 @@ class QueryMetricsHistory:
 
 def _snapshots(statements: DataFrame, first: date, last: date, settings: Settings) -> DataFrame:
     """One pass for all dates: each day's totals count toward every snapshot that covers it."""
-    since, until = (
-        datetime.combine(day, time.min, timezone.utc)
-        for day in (first - timedelta(days=settings.lookback_days), last)
-    )
     daily = (
-        statements.where((F.col("start_time") >= since) & (F.col("start_time") < until))
-        .groupBy(utc_day("start_time").alias("day"))
+        statements.withColumn("day", utc_day("start_time"))
+        .groupBy("day")
         .agg(
             F.count("*").alias("query_count"),
             F.count_if(is_slow(settings)).alias("slow_query_count"),
@@ -132,6 +142,5 @@ def query_metrics_backfill(
     settings = settings or Settings.default()
     history = QueryMetricsHistory(spark, scratch_path(spark, "query-metrics"))
     last = settings.as_of.date()
-    statements = read_feed(spark, source, "raw_query_history")
-    history.backfill(statements, last - timedelta(days=days - 1), last, settings)
+    history.backfill(source, last - timedelta(days=days - 1), last, settings)
     return history.read()

@@ -12,16 +12,24 @@ from telemetry_marts.layers.bronze import connectivity_counts
 from telemetry_marts.session import scratch_path
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.merging import merge
+from telemetry_marts.sinks.publishing import LiveJob
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source, read_feed
 
 KEYS = ("event_date", "storage_account", "resource_id")
 
 
-class DailyStorageRollup:
+class DailyStorageRollup(LiveJob):
     """Connection attempts and errors per day, storage account and resource."""
 
+    result_name = "monitor_storage_incremental"
+    result_columns = """
+        event_date date, storage_account string, resource_id string, connectivity_attempts bigint,
+        connectivity_errors bigint, last_check timestamp
+    """
+
     def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
         self.rollup = SavedTable(spark, f"{root}/rollup", "event_date", gather=True)
 
     def apply(self, log: DataFrame, batch: Batch) -> None:
@@ -32,10 +40,20 @@ class DailyStorageRollup:
         timed = log.where("time_generated IS NOT NULL")
         dated = timed.withColumn("event_date", utc_day("time_generated"))
         merge(self.rollup, connectivity_counts(dated, *KEYS), _add_up, batch)
+        self.publish()
+
+    def replay(self, source: Source, settings: Settings) -> None:
+        """Apply an archived log: its backlog, the last day but one (twice) and its newest rows."""
+        cuts = [settings.days_earlier(back).as_of for back in (2, 1)]
+        log = read_feed(self.spark, source, "raw_diagnostics")
+        backlog, one_day, newest = split_at(log, "raw_diagnostics", cuts)
+        self.apply(backlog, Batch("backlog"))
+        self.apply(one_day, Batch("one day"))
+        self.apply(one_day, Batch("one day"))
+        self.apply(newest, Batch("newest"))
 
-    def read(self) -> DataFrame:
-        """The rollup of all batches applied so far."""
-        return self.rollup.read()
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.rollup.as_sql()}"
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -49,13 +67,6 @@ def monitor_storage_incremental(
     spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """Build the rollup from the backlog, the last day but one (sent twice) and the newest rows."""
-    settings = settings or Settings.default()
     rollup = DailyStorageRollup(spark, scratch_path(spark, "storage-rollup"))
-    cuts = [settings.days_earlier(back).as_of for back in (2, 1)]
-    log = read_feed(spark, source, "raw_diagnostics")
-    backlog, one_day, newest = split_at(log, "raw_diagnostics", cuts)
-    rollup.apply(backlog, Batch("backlog"))
-    rollup.apply(one_day, Batch("one day"))
-    rollup.apply(one_day, Batch("one day"))
-    rollup.apply(newest, Batch("newest"))
+    rollup.replay(source, settings or Settings.default())
     return rollup.read()

@@ -5,11 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.functions.rules import in_category, is_base_table, is_recent, log_failure
+from telemetry_marts.functions.rules import (
+    any_log_failure,
+    in_category,
+    is_base_table,
+    is_recent,
+    log_failure,
+)
 from telemetry_marts.functions.times import elapsed_ms, from_epoch_ms
-from telemetry_marts.functions.values import ColumnOrName, as_json, count_equal, list_as_json
+from telemetry_marts.functions.values import (
+    ColumnOrName,
+    as_json,
+    count_equal,
+    flag,
+    list_as_json,
+    totals,
+)
 from telemetry_marts.settings import Settings
-from telemetry_marts.sources.events import cluster_events, storage_events
+from telemetry_marts.sources.events import cluster_events, named_log_events, storage_events
+
+# Per rollup, its log category and its names for the shared counts.
+_ROLLUP_COLUMNS = {
+    "monitor_clusters": (
+        "Clusters",
+        """entity AS cluster_id, resource_id, events AS startup_attempts,
+        successes AS startup_success, failures AS startup_failures, last_time AS last_attempt""",
+    ),
+    "monitor_storage": (
+        "Storage",
+        """entity AS storage_account, resource_id, events AS connectivity_attempts,
+        failures AS connectivity_errors, last_time AS last_check""",
+    ),
+    "monitor_workspace": (
+        "Workspace",
+        """resource_id, events AS uptime_checks, failures AS downtime_events,
+        last_time AS last_check""",
+    ),
+}
 
 
 def stamped(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -95,20 +127,42 @@ def monitor_workspace(log: DataFrame, settings: Settings) -> DataFrame:
     return uptime_counts(_recent(log, settings), "resource_id")
 
 
-def startup_counts(log: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Roll up cluster events. Every event is an attempt, whatever its operation or status."""
-    return (
-        cluster_events(log)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("startup_attempts"),
-            count_equal("status_s", "Succeeded").alias("startup_success"),
-            F.count_if(log_failure("Clusters")).alias("startup_failures"),
-            F.max("time_generated").alias("last_attempt"),
-        )
+def log_counts(log: DataFrame, settings: Settings) -> DataFrame:
+    """The counts behind all three rollups from one scan; :func:`log_rollup` picks each out."""
+    events = named_log_events(_recent(log, settings))
+    return events.groupBy("category", "entity", "resource_id").agg(
+        F.count("*").alias("events"),
+        count_equal("status_s", "Succeeded").alias("successes"),
+        F.count_if(any_log_failure()).alias("failures"),
+        F.max("time_generated").alias("last_time"),
     )
 
 
+def log_rollup(counts: DataFrame, table: str) -> DataFrame:
+    """One of the three rollups, from :func:`log_counts`."""
+    category, columns = _ROLLUP_COLUMNS[table]
+    return counts.where(in_category(category)).selectExpr(*columns.split(","))
+
+
+def startup_figures(log: DataFrame) -> DataFrame:
+    """What each cluster event adds to the rollup. Every one is an attempt, whatever its status."""
+    return cluster_events(log).select(
+        "cluster_id",
+        "resource_id",
+        F.lit(1).alias("startup_attempts"),
+        flag(F.col("status_s") == "Succeeded").alias("startup_success"),
+        flag(log_failure("Clusters")).alias("startup_failures"),
+        F.col("time_generated").alias("last_attempt"),
+    )
+
+
+def startup_counts(log: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Roll up cluster events."""
+    sums = totals("startup_attempts", "startup_success", "startup_failures")
+    latest = F.max("last_attempt").alias("last_attempt")
+    return startup_figures(log).groupBy(*keys).agg(*sums, latest)
+
+
 def connectivity_counts(log: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Roll up storage events."""
     return (

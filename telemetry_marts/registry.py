@@ -9,32 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from telemetry_marts.streaming.clusters import ClusterMonitor, ClusterStartups, ClusterStateChanges
 from telemetry_marts.streaming.collector import CollectorLag
-from telemetry_marts.streaming.jobs import JobMetrics
-from telemetry_marts.streaming.landing import DiagnosticsLanding
+from telemetry_marts.streaming.live_results import DASHBOARD_STREAMS
 from telemetry_marts.streaming.runner import StreamJob
-from telemetry_marts.streaming.statements import QueryPerformance, UserSessions
-from telemetry_marts.streaming.storage import StorageErrorAlerts
-from telemetry_marts.streaming.workspaces import WorkspaceAvailability, WorkspaceSilences
 
 JOB_PACKAGES = ("plans", "sources", "incremental", "reports", "models", "streaming")
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
-    job.name: job
-    for job in (
-        DiagnosticsLanding,
-        CollectorLag,
-        ClusterMonitor,
-        ClusterStartups,
-        ClusterStateChanges,
-        JobMetrics,
-        QueryPerformance,
-        UserSessions,
-        StorageErrorAlerts,
-        WorkspaceAvailability,
-        WorkspaceSilences,
-    )
+    job.name: job for job in (*DASHBOARD_STREAMS, CollectorLag)
 }
 
 

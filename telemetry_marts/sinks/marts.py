@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from dataclasses import dataclass
 from typing import TYPE_CHECKING, Any
@@ -16,14 +15,13 @@ from telemetry_marts.files import SharedPath
 from telemetry_marts.session import run_concurrently, scratch_path
 from telemetry_marts.sinks.journal import Journal
 from telemetry_marts.sinks.saved_table import SavedTable, TableState
+from telemetry_marts.sinks.statements import IDENTIFIER, identifier, quoted
 
 if TYPE_CHECKING:
     import pandas
 
 LAYERS = ("bronze", "silver", "gold")
 
-_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -49,11 +47,11 @@ class Marts:
         self.spark = spark
         self.root = SharedPath(spark, root).absolute()
         self.namespace = namespace
-        self._prefix = ".".join(map(_identifier, [catalog, namespace] if catalog else [namespace]))
+        self._prefix = ".".join(map(identifier, [catalog, namespace] if catalog else [namespace]))
         self._description = f"Kept by telemetry-marts in {self.root}"
         self._views = Journal(self.root / "_views")
         for layer in LAYERS:
-            location = _sql_text(str(self.root / layer))
+            location = quoted(str(self.root / layer))
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.database(layer)} LOCATION {location}")
         self._register_saved()
 
@@ -70,7 +68,7 @@ class Marts:
 
     def full_name(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table or view."""
-        return f"{self.database(layer)}.{_identifier(name)}"
+        return f"{self.database(layer)}.{identifier(name)}"
 
     def state(self, layer: str, name: str) -> TableState | None:
         """The record of the table's last finished write, None if there was none."""
@@ -123,7 +121,7 @@ class Marts:
             (layer, name)
             for layer in LAYERS
             for name in (self.root / layer).names()
-            if _IDENTIFIER.fullmatch(name)
+            if IDENTIFIER.fullmatch(name)
         ]
 
     def _register_saved(self) -> None:
@@ -157,7 +155,7 @@ class Marts:
             if known_at.endswith(snapshot):
                 return
             if self.spark.table(full_name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(location)}")
+                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {quoted(location)}")
                 return
             self.spark.sql(f"DROP TABLE {full_name}")
         self.spark.catalog.createTable(full_name, location, "parquet", schema, self._description)
@@ -165,13 +163,3 @@ class Marts:
     def _create_view(self, layer: str, name: str, query: str) -> None:
         definition = query.replace("{layer}", self.database(layer))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(layer, name)} AS {definition}")
-
-
-def _identifier(name: str) -> str:
-    if not _IDENTIFIER.fullmatch(name):
-        raise UsageError(f"{name!r} is not a name of letters, digits and underscores")
-    return name
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

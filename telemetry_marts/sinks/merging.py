@@ -1,4 +1,4 @@
-"""Merging a batch into a saved table while rewriting only the dates that it touches."""
+"""Merging a batch into a saved table while reading only the dates that it touches."""
 
 from __future__ import annotations
 
@@ -8,33 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from telemetry_marts.frames import cached
+from telemetry_marts.operators.bloom import possible_matches
 from telemetry_marts.operators.joins import join_null_safe
-from telemetry_marts.sinks.saved_table import Batch, Dates, SavedTable
-
-
-def touched_dates(
-    table: SavedTable, changes: DataFrame, keys: Sequence[str] = ()
-) -> set[date | None]:
-    """The partitions that a batch bears on. Only this calendar-sized list leaves the cluster.
-
-    Args:
-        keys: Give the table's key if a row can move from one date to another. The dates that
-            hold the batch's keys now are then found by a scan of just those columns.
-    """
-    if table.date_column is None:
-        return {None}
-    dates = changes.select(table.date_column)
-    if keys and table.dates():
-        holders = table.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
-        dates = dates.union(holders.select(table.date_column))
-    return {day for (day,) in dates.distinct().collect()}
-
-
-def with_saved(table: SavedTable, changes: DataFrame, dates: Dates) -> DataFrame:
-    """The changes together with the same columns of the saved rows of some dates."""
-    if table.state() is None:
-        return changes
-    return changes.unionByName(table.read(dates).select(changes.columns))
+from telemetry_marts.sinks.saved_table import Batch, SavedTable
 
 
 def merge(
@@ -42,14 +18,14 @@ def merge(
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     batch: Batch | None = None,
-    keys: Sequence[str] = (),
 ) -> None:
     """Replace the touched dates by ``combine`` of their saved rows and the changes.
 
+    This suits daily loads and small tables. For frequent batches, use a ``Tally``.
+
     Args:
         combine: Reduces rows with the columns of ``changes`` to one per key. It may add derived
             columns.
-        keys: As for :func:`touched_dates`.
     """
     if table.has_applied(batch):
         return
@@ -57,9 +33,9 @@ def merge(
         table.replace(combine(changes), batch=batch)
         return
     with cached(changes):
-        dates = touched_dates(table, changes, keys)
-        if dates:
-            table.replace(combine(with_saved(table, changes, dates)), dates, batch)
+        if dates := _touched_dates(table, changes):
+            saved = table.read(dates).select(changes.columns)
+            table.replace(combine(changes.unionByName(saved)), dates, batch)
 
 
 def append_unseen(
@@ -67,17 +43,20 @@ def append_unseen(
 ) -> int:
     """Add, once each, the rows whose key the table lacks, and return their number.
 
-    Rows with equal keys must be exact copies, so only their own date has to be searched.
+    Rows with equal keys must be exact copies, so only the key columns of their own date have to be
+    searched. Saved keys that the batch cannot have are dropped in the scan.
     """
     if table.has_applied(batch):
         return 0
-    fresh = rows.distinct()
     if not table.dates():
-        return table.append(fresh, batch)
-    saved = table.read(touched_dates(table, rows)).select(*keys)
-    candidates = join_null_safe(saved, rows.select(keys[0]).distinct(), keys[:1], "left_semi")
-    with cached(candidates):
-        # Counting tells Spark how few they are, so the batch is not shuffled again to meet them.
-        if candidates.count():
-            fresh = join_null_safe(fresh, candidates, keys, "left_anti")
-        return table.append(fresh, batch)
+        return table.append(rows.distinct(), batch)
+    with cached(rows):
+        saved = possible_matches(table.read(_touched_dates(table, rows)).select(*keys), rows, keys)
+        return table.append(join_null_safe(rows.distinct(), saved, keys, "left_anti"), batch)
+
+
+def _touched_dates(table: SavedTable, changes: DataFrame) -> set[date | None]:
+    """The partitions that a batch bears on. Only this calendar-sized list leaves the cluster."""
+    if table.date_column is None:
+        return {None}
+    return {day for (day,) in changes.select(table.date_column).distinct().collect()}

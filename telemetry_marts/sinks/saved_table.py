@@ -8,10 +8,12 @@ folders that make up the table, along with the batches applied so far.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +23,18 @@ from telemetry_marts.errors import MissingTableError
 from telemetry_marts.files import SharedPath
 from telemetry_marts.frames import empty_frame, gathered_by, write_counted
 from telemetry_marts.sinks.journal import Journal
+from telemetry_marts.sinks.statements import no_rows, quoted
 
 logger = logging.getLogger(__name__)
 
 JOURNAL = "_journal"
 
-# Appends add a folder per date; a date with this many is rewritten as one.
-MAX_FOLDERS_PER_DATE = 64
+# Appends add a folder per date. So many of one tier are rewritten as one folder of the next tier,
+# so a row is rewritten only a few times however many batches follow it.
+FOLDERS_PER_TIER = 16
+
+# How long a replaced folder stays, for readers that began before it was replaced.
+KEEP_REPLACED = timedelta(days=1)
 
 Dates = Collection[date | None]
 
@@ -58,23 +65,31 @@ class TableState:
 class SavedTable:
     """A table under ``path``, optionally partitioned by a date column.
 
-    Folders that this object wrote are removed once two later changes have made them obsolete.
+    Folders that this object wrote are removed a day after a later change has made them obsolete.
     Those of earlier runs are never removed; :meth:`unused_folders` lists them.
 
     Args:
         gather: Shuffle each change by date before writing it. This keeps files few where changes
             span many dates, and is a needless shuffle where they span two or three.
+        fold: Reduces the rows of folders that are rewritten as one, without changing their meaning.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, date_column: str | None = None, gather: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        date_column: str | None = None,
+        gather: bool = False,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.date_column = date_column
         self._gather = gather
+        self._fold = fold
         self._journal = Journal(self.path / JOURNAL)
         self._own_writes: set[str] = set()
+        self._replaced_at: dict[str, float] = {}
 
     def state(self) -> TableState | None:
         """The entry in force, or None if no write has ever finished."""
@@ -101,8 +116,19 @@ class SavedTable:
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The table, or only some of its partitions."""
         state = self._required_state()
-        wanted = [f for f in state.folders if dates is None or _date_of(f) in dates]
-        return self._read_folders(state, wanted)
+        return self._read_folders(state, _with_dates(state.folders, dates))
+
+    def as_sql(self, dates: Dates | None = None) -> str:
+        """:meth:`read` as a subquery that names the present folders, for any session to run."""
+        state = self._required_state()
+        schema, folders = StructType.fromJson(state.schema), _with_dates(state.folders, dates)
+        if not folders:
+            return no_rows(schema)
+        root = str(self.path.absolute())
+        columns = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+        files = f"{root}/{{{','.join(folders)}}}".replace("`", "``")
+        relation = f"parquet.`{files}` WITH (basePath {quoted(root)})"
+        return f"(SELECT {', '.join(columns)} FROM {relation})"
 
     def read_last_append(self) -> DataFrame:
         """The rows that the latest write added, if it was an :meth:`append`."""
@@ -175,8 +201,8 @@ class SavedTable:
         reader = self.spark.read.schema(schema).option("basePath", str(self.path))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        write = f"write=w{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, tier: int = 0) -> tuple[list[str], int]:
+        write = f"write=w{uuid.uuid4().hex[:12]}-{tier}"
         if self.date_column and self._gather:
             rows = gathered_by(rows, self.date_column)
         row_count = write_counted(rows, f"{self.path}/{write}", self.date_column)
@@ -190,25 +216,25 @@ class SavedTable:
         return [f"{write}/{name}" for name in (self.path / write).names(f"{self.date_column}=*")]
 
     def _compacted(self, state: TableState) -> list[str]:
-        by_date: dict[date | None, list[str]] = {}
-        for folder in state.folders:
-            by_date.setdefault(_date_of(folder), []).append(folder)
-        crowded = [day for day, folders in by_date.items() if len(folders) >= MAX_FOLDERS_PER_DATE]
-        if not crowded:
-            return state.folders
-        rows = self._read_folders(state, [folder for day in crowded for folder in by_date[day]])
-        return _without_dates(state.folders, crowded) + self._write(rows)[0]
+        sizes = Counter((_tier_of(folder), _date_of(folder)) for folder in state.folders)
+        crowded = [f for f in state.folders if sizes[_tier_of(f), _date_of(f)] >= FOLDERS_PER_TIER]
+        folders = [folder for folder in state.folders if folder not in crowded]
+        for tier in sorted(set(map(_tier_of, crowded))):
+            rows = self._read_folders(state, [f for f in crowded if _tier_of(f) == tier])
+            folders += self._write(self._fold(rows), tier + 1)[0]
+        return folders
 
     def _commit(self, old: TableState | None, new: TableState, batch: Batch | None) -> None:
         batches = dict(old.batches) if old else {}
         if batch:
             batches[batch.origin] = batch.number
         self._journal.add(asdict(replace(new, batches=batches)))
-        # The version just replaced stays, for readers that are still working on it.
-        needed = _writes_of(new.folders + (old.folders if old else []))
-        for write in self._own_writes - needed:
-            (self.path / write).remove()
-        self._own_writes &= needed
+        now = time.monotonic()
+        for write in self._own_writes - _writes_of(new.folders):
+            if now - self._replaced_at.setdefault(write, now) > KEEP_REPLACED.total_seconds():
+                (self.path / write).remove()
+                self._own_writes.remove(write)
+                del self._replaced_at[write]
 
 
 def unused_folders_under(spark: SparkSession, root: str) -> list[str]:
@@ -227,6 +253,14 @@ def _date_of(folder: str) -> date | None:
     return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else date.fromisoformat(value)
 
 
+def _tier_of(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
+
+
+def _with_dates(folders: Iterable[str], dates: Dates | None) -> list[str]:
+    return [folder for folder in folders if dates is None or _date_of(folder) in dates]
+
+
 def _without_dates(folders: Iterable[str], dates: Dates) -> list[str]:
     return [folder for folder in folders if _date_of(folder) not in dates]
 

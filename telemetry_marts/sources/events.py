@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from telemetry_marts.functions.payloads import json_properties
-from telemetry_marts.functions.rules import in_category
+from telemetry_marts.functions.rules import FAILURE_STATUS, in_category
 from telemetry_marts.functions.values import ColumnOrName
 
 # The payload property behind each column that is drawn from the diagnostics log.
@@ -48,3 +49,17 @@ def storage_events(log: DataFrame, *more_properties: str) -> DataFrame:
     """The log's storage events, with their ``storage_account``."""
     events = log.where(in_category("Storage"))
     return with_log_properties(events, "storage_account", *more_properties)
+
+
+def named_log_events(log: DataFrame) -> DataFrame:
+    """Cluster, storage and workspace events, with the ``entity`` that each is about."""
+    events = log.where(F.col("category").isin(*FAILURE_STATUS))
+    payload = F.when(~in_category("Workspace"), F.col("properties_s"))
+    entity = (
+        F.when(in_category("Clusters"), F.col("cluster_id"))
+        .when(in_category("Storage"), F.col("storage_account"))
+        .otherwise(F.col("resource_id"))
+    )
+    names = ("cluster_id", "storage_account")
+    parsed = with_log_properties(events.withColumn("properties_s", payload), *names)
+    return parsed.withColumn("entity", entity).drop(*names)

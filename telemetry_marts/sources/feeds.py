@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator, Mapping
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql.types import (
 
 from telemetry_marts.errors import FeedError
 from telemetry_marts.files import SharedPath
-from telemetry_marts.functions.rules import is_recent
+from telemetry_marts.functions.times import DAY, MICROSECOND, start_of_day
 from telemetry_marts.settings import Settings
 from telemetry_marts.sources.schemas import EVENT_DATE, EVENT_TIMES, FEED_SCHEMAS
 
@@ -60,18 +61,52 @@ def read_feed(spark: SparkSession, source: Source, feed: str) -> DataFrame:
     return _as_declared(_open(spark, source, feed), feed)
 
 
-def read_recent(spark: SparkSession, source: Source, feed: str, settings: Settings) -> DataFrame:
-    """An event feed from the start of the lookback on. Earlier date partitions are not opened."""
-    rows = _open(spark, source, feed)
+def require_columns(spark: SparkSession, source: Source, feed: str) -> None:
+    """Raise ``FeedError`` if a JSON feed has records but none of them names a declared column.
+
+    Exports leave null fields out, so no single record shows that a column is gone. The whole feed
+    is searched only if its first records leave a column in doubt. Other formats have a schema, and
+    :func:`read_feed` checks that.
+    """
+    found = _locate(spark, source, feed)
+    if not isinstance(found, (str, os.PathLike)) or _file_format(found) != "json":
+        return
+    lines = spark.read.text(os.fspath(found)).where("trim(value) != ''")
+    absent = set(FEED_SCHEMAS[feed].names) - set(lines.columns)
+    for searched in (lines.limit(10_000), lines):
+        named = searched.select(F.explode(F.json_object_keys("value")).alias("name"))
+        absent -= {name for (name,) in named.where(named["name"].isin(absent)).distinct().collect()}
+        if not absent or lines.isEmpty():
+            return
+    missing = "; ".join(f"{feed}.{name} is missing" for name in sorted(absent))
+    raise FeedError(f"{missing}. If it has no values, write it as null in at least one record.")
+
+
+def read_between(
+    spark: SparkSession, source: Source, feed: str, since: datetime, until: datetime | None = None
+) -> DataFrame:
+    """An event feed from one UTC time up to another. Other date partitions are not opened."""
+    rows, time = _open(spark, source, feed), F.col(EVENT_TIMES[feed])
     if EVENT_DATE in rows.columns:
-        rows = rows.where(F.col(EVENT_DATE) >= settings.lookback_start.date())
-    return _as_declared(rows, feed).where(is_recent(EVENT_TIMES[feed], settings))
+        last_day = (until - MICROSECOND).date() if until else date.max
+        rows = rows.where(F.col(EVENT_DATE).between(since.date(), last_day))
+    rows = _as_declared(rows, feed).where(time >= since)
+    return rows.where(time < until) if until else rows
+
+
+def read_recent(spark: SparkSession, source: Source, feed: str, settings: Settings) -> DataFrame:
+    """An event feed from the start of the lookback on."""
+    return read_between(spark, source, feed, settings.lookback_start)
 
 
 def read_lookback(spark: SparkSession, source: Source, feed: str, settings: Settings) -> DataFrame:
     """:func:`read_recent` without the events at or after the clock."""
-    recent = read_recent(spark, source, feed, settings)
-    return recent.where(F.col(EVENT_TIMES[feed]) < settings.as_of)
+    return read_between(spark, source, feed, settings.lookback_start, settings.as_of)
+
+
+def read_days(spark: SparkSession, source: Source, feed: str, first: date, last: date) -> DataFrame:
+    """An event feed on the UTC days from ``first`` to ``last``, both included."""
+    return read_between(spark, source, feed, start_of_day(first), start_of_day(last + DAY))
 
 
 def read_feed_stream(
@@ -90,17 +125,15 @@ def read_feed_stream(
     return reader.load(inbox, format=file_format, mode="FAILFAST", timeZone="UTC")
 
 
-def streamable_folder(spark: SparkSession, source: Source, feed: str, min_files: int) -> str | None:
-    """The feed's folder, if it has that many Parquet files and they need no conversion."""
+def streamable_folder(spark: SparkSession, source: Source, feed: str) -> str:
+    """The feed's folder, whose Parquet files must have all its columns in their declared types."""
     found = _locate(spark, source, feed)
-    if not isinstance(found, (str, os.PathLike)) or _file_format(found) != "parquet":
-        return None
-    folder = os.fspath(found)
-    if not SharedPath(spark, folder).exists() or SharedPath(spark, folder).file_count() < min_files:
-        return None
-    stored = spark.read.option("recursiveFileLookup", True).parquet(folder).dtypes
-    declared = [(field.name, field.dataType.simpleString()) for field in FEED_SCHEMAS[feed]]
-    return folder if set(declared) <= set(stored) else None
+    if isinstance(found, (str, os.PathLike)) and _file_format(found) == "parquet":
+        stored = spark.read.option("recursiveFileLookup", True).parquet(os.fspath(found)).dtypes
+        declared = [(field.name, field.dataType.simpleString()) for field in FEED_SCHEMAS[feed]]
+        if set(declared) <= set(stored):
+            return os.fspath(found)
+    raise FeedError(f"{feed} is not in Parquet files with its declared columns")
 
 
 def _locate(spark: SparkSession, source: Source, feed: str) -> DataFrame | str | os.PathLike | None:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep saved tables current from live feeds.
 
 Log rows arrive up to days late and must still count, which a watermark would prevent; without
-one, Spark's state store could never let go of anything. So jobs that go by event time keep their
-state in saved tables partitioned by day or week. A micro-batch rewrites only the partitions that it
-has rows for, and each table records the batch with its change, which makes a replay harmless.
+one, Spark's state store could never let go of anything. So the jobs keep their state in saved
+tables. A micro-batch appends its own partial figures, which are combined when the result is read,
+and each table records the batch with its change, which makes a replay harmless.
 """

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import cached, materialize_counted, union_by_name
+from telemetry_marts.frames import cached
 from telemetry_marts.functions.rules import in_category, is_recent
-from telemetry_marts.functions.times import SECOND, WEEK, time_between, utc_day, utc_week
-from telemetry_marts.functions.values import totals
+from telemetry_marts.functions.times import DAY, MICROSECOND, WEEK, utc_day, utc_week
 from telemetry_marts.incremental.poll_history import PollHistory
-from telemetry_marts.layers.bronze import startup_counts
-from telemetry_marts.operators.joins import lookup_join
+from telemetry_marts.layers.bronze import startup_figures
 from telemetry_marts.session import run_together
 from telemetry_marts.settings import Settings
-from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.events import cluster_events
 from telemetry_marts.sources.feeds import Source
@@ -28,43 +25,63 @@ from telemetry_marts.streaming.runner import StreamJob
 ANSWER_WITHIN = timedelta(minutes=30)
 
 REQUEST = ("cluster_id", "request_id")
+COUNTS = ("startup_attempts", "startup_success", "startup_failures")
 
 
 class ClusterMonitor(StreamJob):
     """The cluster start-up rollup, counted per day so that old days fall out of the lookback.
 
-    A job opened at a later clock reads from the start of that clock's first lookback day.
+    Where the lookback begins within a day, the rest of that day is counted from ``instants``, which
+    has the same figures for each event time. So the result equals the batch rollup at any clock.
     """
 
     name = "monitor-clusters"
+    result_name = "stream_monitor_clusters"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "status_s", "properties_s", "resource_id")
-    keys = ("week", "event_date", "cluster_id", "resource_id")
+    result_columns = """
+        cluster_id string, resource_id string, startup_attempts bigint, startup_success bigint,
+        startup_failures bigint, last_attempt timestamp
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.rollup = self.table("rollup", "week")
+        keys, sums = ["event_date", "cluster_id", "resource_id"], dict.fromkeys(COUNTS, "sum")
+        self.rollup = self.tally("rollup", keys, **sums, last_attempt="max")
+        self.instants = self.table("instants", "week")
 
     def wants(self) -> Column:
         return in_category("Clusters") & is_recent("time_generated", self.settings)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        dates = {"week": utc_week("time_generated"), "event_date": utc_day("time_generated")}
-        counts = startup_counts(rows.withColumns(dates), *self.keys)
-        merge(self.rollup, counts, lambda both: _add_up_startups(both, *self.keys), batch)
-
-    def read(self) -> DataFrame:
-        first_day = self.settings.lookback_start.date()
-        weeks = self.rollup.read({week for week in self.rollup.dates() if first_day - week < WEEK})
-        days = weeks.where(F.col("event_date") >= first_day)
-        return _add_up_startups(days, "cluster_id", "resource_id")
-
+        counts = startup_figures(rows).withColumn("week", utc_week("last_attempt"))
+        with cached(counts):
+            by_day = counts.withColumn("event_date", utc_day("last_attempt"))
+            run_together(
+                self.spark,
+                lambda: self.rollup.add(by_day, batch),
+                lambda: self.instants.append(counts, batch),
+            )
 
-def _add_up_startups(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(
-        *totals("startup_attempts", "startup_success", "startup_failures"),
-        F.max("last_attempt").alias("last_attempt"),
-    )
+    def result_sql(self) -> str:
+        start = self.settings.current().lookback_start
+        first_whole_day = (start - MICROSECOND).date() + DAY
+        weeks = {week for week in self.rollup.parts.dates() if first_whole_day - week < WEEK}
+        edge_weeks = {start.date() - start.weekday() * DAY} if start.time() != time.min else set()
+        figures = f"cluster_id, resource_id, {', '.join(COUNTS)}, last_attempt"
+        return f"""
+            SELECT cluster_id, resource_id, {", ".join(f"sum({n}) AS {n}" for n in COUNTS)},
+                   max(last_attempt) AS last_attempt
+            FROM (
+                SELECT {figures} FROM {self.rollup.parts.as_sql(weeks)}
+                WHERE event_date >= DATE '{first_whole_day}'
+                UNION ALL
+                SELECT {figures} FROM {self.instants.as_sql(edge_weeks)}
+                WHERE last_attempt >= TIMESTAMP '{start.isoformat()}'
+                  AND last_attempt < TIMESTAMP '{first_whole_day} 00:00:00Z'
+            )
+            GROUP BY cluster_id, resource_id
+        """
 
 
 class ClusterStartups(StreamJob):
@@ -76,12 +93,18 @@ class ClusterStartups(StreamJob):
     """
 
     name = "cluster-startup-times"
+    result_name = "stream_cluster_startup_times"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "status_s", "properties_s")
+    result_columns = """
+        cluster_id string, request_id string, started_at timestamp, outcome string,
+        finished_at timestamp, startup_seconds double
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.requests = self.table("requests", "week")
+        earliest = dict.fromkeys(("started_at", "finished_at", "failed_at"), "min")
+        self.requests = self.tally("requests", REQUEST, **earliest)
         self.outcomes = self.table("outcomes", "week")
 
     def wants(self) -> Column:
@@ -102,46 +125,58 @@ class ClusterStartups(StreamJob):
         with cached(rows):
             run_together(
                 self.spark,
-                lambda: merge(self.requests, rows, _earliest_per_request, batch, keys=REQUEST),
+                lambda: self.requests.add(rows, batch),
                 lambda: self.outcomes.append(rows.where("finished_at IS NOT NULL"), batch),
             )
 
-    def read(self) -> DataFrame:
-        started = self.requests.read().where("started_at IS NOT NULL").drop("week")
-        settled = started.where("finished_at IS NULL OR finished_at >= started_at")
-        unsettled, unsettled_count = materialize_counted(started.where("finished_at < started_at"))
-        if unsettled_count:
-            settled = settled.unionByName(self._with_later_outcomes(unsettled))
-
-        in_time = time_between("started_at", "finished_at", ANSWER_WITHIN) <= 1
-        answer = F.expr("if(failed_at = finished_at, 'Failed', 'Succeeded')")
-        return settled.select(
-            *REQUEST,
-            "started_at",
-            F.when(in_time, answer).otherwise("Unanswered").alias("outcome"),
-            F.when(in_time, F.col("finished_at")).alias("finished_at"),
-        ).withColumn("startup_seconds", time_between("started_at", "finished_at", SECOND))
-
-    def _with_later_outcomes(self, requests: DataFrame) -> DataFrame:
-        """The requests with their earliest outcome and failure that are not before their start."""
-        starts = requests.select(*REQUEST, "started_at")
-        outcomes = self.outcomes.read().select(*REQUEST, "finished_at", "failed_at")
-        paired = lookup_join(outcomes, starts, REQUEST, spread_by="finished_at")
-        later = paired.where("finished_at >= started_at")
-        return _earliest_per_request(union_by_name([starts, later]))
-
-
-def _earliest_per_request(times: DataFrame) -> DataFrame:
-    earliest = (F.min(name).alias(name) for name in times.columns if name not in REQUEST)
-    return times.groupBy(*REQUEST).agg(*earliest)
+    def result_sql(self) -> str:
+        """An answer lies in its start's time slot or the next, which spreads a hot request."""
+        limit = ANSWER_WITHIN // MICROSECOND
+        return f"""
+            WITH requests AS {self.requests.as_sql()},
+            unsettled AS (
+                SELECT cluster_id, request_id, started_at,
+                       unix_micros(started_at) div {limit} + step AS slot
+                FROM requests LATERAL VIEW explode(array(0, 1)) AS step
+                WHERE finished_at < started_at
+            ),
+            outcomes AS (
+                SELECT * EXCEPT (started_at), unix_micros(finished_at) div {limit} AS slot
+                FROM {self.outcomes.as_sql()}
+            ),
+            settled AS (
+                SELECT * FROM requests WHERE coalesce(finished_at, started_at) >= started_at
+                UNION ALL
+                SELECT cluster_id, request_id, started_at,
+                       min(finished_at) FILTER (WHERE finished_at >= started_at),
+                       min(failed_at) FILTER (WHERE failed_at >= started_at)
+                FROM unsettled LEFT JOIN outcomes USING (cluster_id, request_id, slot)
+                GROUP BY cluster_id, request_id, started_at
+            ),
+            timed AS (
+                SELECT *, unix_micros(finished_at) - unix_micros(started_at) AS micros FROM settled
+            )
+            SELECT cluster_id, request_id, started_at,
+                   CASE WHEN micros IS NULL OR micros > {limit} THEN 'Unanswered'
+                        WHEN failed_at = finished_at THEN 'Failed'
+                        ELSE 'Succeeded' END AS outcome,
+                   if(micros <= {limit}, finished_at, NULL) AS finished_at,
+                   if(micros <= {limit}, micros / 1e6, NULL) AS startup_seconds
+            FROM timed
+        """
 
 
 class ClusterStateChanges(StreamJob):
     """Changes of state between consecutive polls of the cluster listing."""
 
     name = "cluster-state-changes"
+    result_name = "stream_cluster_state_changes"
     feed = "raw_listing_lines"
     columns = LINE_COLUMNS
+    result_columns = """
+        cluster_id string, changed_at timestamp, from_state string, to_state string,
+        from_state_since timestamp
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
@@ -156,15 +191,13 @@ class ClusterStateChanges(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.states.merge(rows, batch)
 
-    def read(self) -> DataFrame:
-        ended = self.states.read().where("valid_to IS NOT NULL")
-        return ended.selectExpr(
-            "cluster_id",
-            "valid_to AS changed_at",
-            "state AS from_state",
-            "replaced_by.state AS to_state",
-            "valid_from AS from_state_since",
-        )
+    def result_sql(self) -> str:
+        return f"""
+            SELECT cluster_id, valid_to AS changed_at, state AS from_state,
+                   replaced_by.state AS to_state, valid_from AS from_state_since
+            FROM {self.states.versions.as_sql()}
+            WHERE valid_to IS NOT NULL
+        """
 
 
 def stream_monitor_clusters(

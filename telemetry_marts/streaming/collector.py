@@ -2,81 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from telemetry_marts.functions.rules import arrived_late
-from telemetry_marts.functions.times import SECOND, time_between, utc_week
-from telemetry_marts.operators.grouping import greatest_per_key
-from telemetry_marts.session import session_conf
+from telemetry_marts.functions.times import utc_hour, utc_week
+from telemetry_marts.functions.values import flag
 from telemetry_marts.settings import Settings
-from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
 from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
-# Files must reach the inbox in the order in which their rows were received, give or take this.
-FILE_DISORDER = "7 days"
-
-# The state has one row per hour and category, whatever the log's volume.
-STATE_PARTITIONS = 4
-
 
 class CollectorLag(StreamJob):
     """Deliveries, late deliveries and delay per category and hour of receipt.
 
-    Unlike event times, times of receipt only move forward. So this job can leave its counts in
-    Spark's state store, where a watermark lets go of finished hours.
+    Every delivery counts, in whatever order the files reach the inbox and however odd its times.
     """
 
     name = "collector-lag"
+    result_name = "stream_collector_lag"
     feed = "raw_diagnostics"
     columns = ("category", "time_generated", "time_received")
-    takes_any_order = False
+    result_columns = """
+        hour_start timestamp, category string, deliveries bigint, late_deliveries bigint,
+        avg_delay_seconds double, max_delay_seconds double
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.hours = self.table("hours", "week")
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # A stream keeps for good the number of partitions with which it first starts.
-        conf = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
-        with session_conf(stream.sparkSession, conf):
-            return super().start(stream, interval)
-
-    def wants(self) -> Column:
-        """A receipt dated before 1970 or in the future lies in no real hour and is left out.
-
-        One from the future would also move the watermark past all real hours.
-        """
-        return F.expr("time_received BETWEEN timestamp_seconds(0) AND now() + INTERVAL 1 DAY")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        delay = time_between("time_generated", "time_received", SECOND)
-        return (
-            stream.withWatermark("time_received", FILE_DISORDER)
-            .groupBy(F.window("time_received", "1 hour"), "category")
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count_if(arrived_late()).alias("late_deliveries"),
-                F.avg(delay).alias("avg_delay_seconds"),
-                F.max(delay).alias("max_delay_seconds"),
-            )
-        )
+        sums = dict.fromkeys(("deliveries", "late_deliveries", "timed", "total_micros"), "sum")
+        self.hours = self.tally("hours", ["hour_start", "category"], **sums, max_micros="max")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # A replayed batch is not skipped, since Spark saves its state only as the rows are read.
-        hours = rows.selectExpr("window.start AS hour_start", "*").drop("window")
-        merge(self.hours, hours.withColumn("week", utc_week("hour_start")), _latest_totals)
-
-    def read(self) -> DataFrame:
-        return self.hours.read().drop("week")
-
-
-def _latest_totals(hours: DataFrame) -> DataFrame:
-    return greatest_per_key(hours, ["hour_start", "category"], ["deliveries"])
+        delay = F.unix_micros("time_received") - F.unix_micros("time_generated")
+        figures = {
+            "week": utc_week("time_received"),
+            "hour_start": utc_hour("time_received"),
+            "deliveries": F.lit(1),
+            "late_deliveries": flag(arrived_late()),
+            "timed": flag(delay.isNotNull()),
+            "total_micros": delay.cast("decimal(38, 0)"),
+            "max_micros": delay,
+        }
+        self.hours.add(rows.withColumns(figures), batch)
+
+    def result_sql(self) -> str:
+        return f"""
+            SELECT *, try_divide(double(total_micros), timed) / 1e6 AS avg_delay_seconds,
+                   max_micros / 1e6 AS max_delay_seconds
+            FROM {self.hours.as_sql()}
+        """
 
 
 def stream_collector_lag(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetry_marts.frames import cached
 from telemetry_marts.functions.rules import run_failed, run_succeeded
-from telemetry_marts.functions.times import MINUTE, ms_in
-from telemetry_marts.functions.values import flag, ratio, totals
+from telemetry_marts.functions.values import flag
 from telemetry_marts.incremental.current_runs import (
     PRECEDENCE,
     CurrentRuns,
@@ -16,13 +15,15 @@ from telemetry_marts.incremental.current_runs import (
     run_versions,
 )
 from telemetry_marts.settings import Settings
-from telemetry_marts.sinks.merging import merge
 from telemetry_marts.sinks.saved_table import Batch
+from telemetry_marts.sinks.tally import Tally
 from telemetry_marts.sources.feeds import Source
 from telemetry_marts.sources.listings import JOB_RUNS, LINE_COLUMNS
 from telemetry_marts.streaming.replays import replay
 from telemetry_marts.streaming.runner import StreamJob
 
+COUNTS = ("total_runs", "successful_runs", "failed_runs", "open_runs", "timed_runs", "total_ms")
+
 
 class JobMetrics(StreamJob):
     """Counts each run once, in its latest state.
@@ -32,13 +33,19 @@ class JobMetrics(StreamJob):
     """
 
     name = "job-metrics"
+    result_name = "stream_job_metrics"
     feed = "raw_listing_lines"
     columns = LINE_COLUMNS
+    result_columns = """
+        job_id bigint, total_runs bigint, successful_runs bigint, failed_runs bigint,
+        open_runs bigint, avg_duration_minutes double
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
         self.current = CurrentRuns(spark, root)
-        self.metrics = self.table("metrics")
+        sums = dict.fromkeys(COUNTS, "sum")
+        self.metrics = Tally(spark, f"{root}/metrics", None, ["job_id"], **sums)
 
     def wants(self) -> Column:
         return JOB_RUNS.includes()
@@ -49,16 +56,18 @@ class JobMetrics(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             # The metrics go first, while the runs table still holds the versions to take back.
-            merge(self.metrics, self._corrections(rows), _add_up, batch)
+            self.metrics.add(self._corrections(rows), batch)
             self.current.merge_versions(rows, batch)
 
-    def read(self) -> DataFrame:
-        return self.metrics.read().drop("timed_runs", "total_ms")
+    def result_sql(self) -> str:
+        return f"""
+            SELECT *, try_divide(double(total_ms), timed_runs) / 60000 AS avg_duration_minutes
+            FROM {self.metrics.as_sql()}
+            WHERE total_runs > 0
+        """
 
     def _corrections(self, polled: DataFrame) -> DataFrame:
-        if self.current.runs.state() is None:
-            return _counts(current_versions(polled), 1)
-        previous = self.current.read().join(polled.select("run_id").distinct(), "run_id", "semi")
+        previous = self.current.saved_versions_of(polled)
         latest = current_versions(polled.unionByName(previous))
         return _counts(latest, 1).unionByName(_counts(previous, -1))
 
@@ -75,12 +84,6 @@ def _counts(runs: DataFrame, sign: int) -> DataFrame:
     return runs.select("job_id", *((count * sign).alias(name) for name, count in counts.items()))
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    per_job = counts.groupBy("job_id").agg(*totals(*counts.columns[1:])).where("total_runs > 0")
-    mean_minutes = ms_in(MINUTE, ratio("total_ms", "timed_runs"))
-    return per_job.withColumn("avg_duration_minutes", mean_minutes)
-
-
 def stream_job_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Stream polls of the run listing into per-job counts of runs in their latest state."""
     return replay(JobMetrics, spark, source)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetry_marts.functions.times import utc_day, utc_week
 from telemetry_marts.session import run_together
@@ -18,11 +19,20 @@ EVENT_COLUMNS = ("time_generated", "category", "status_s", "properties_s", "reso
 
 
 class DiagnosticsLanding(StreamJob):
-    """``events`` by event date, and a ``quarantine`` of the deliveries without an event time."""
+    """``events`` by event date, and a ``quarantine`` of the deliveries without an event time.
+
+    Each event is stored with a ``digest`` of its columns. Only those are read to recognise a
+    redelivery, never the stored payloads.
+    """
 
     name = "diagnostics-landing"
+    result_name = "stream_diagnostics_landing"
     feed = "raw_diagnostics"
     columns = (*EVENT_COLUMNS, "time_received")
+    result_columns = """
+        event_date date, time_generated timestamp, category string, status_s string,
+        properties_s string, resource_id string
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
@@ -31,7 +41,7 @@ class DiagnosticsLanding(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         events = rows.where("time_generated IS NOT NULL").select(
-            utc_day("time_generated").alias("event_date"), *EVENT_COLUMNS
+            utc_day("time_generated").alias("event_date"), *EVENT_COLUMNS, _digest().alias("digest")
         )
         untimed = rows.where("time_generated IS NULL").withColumn(
             "received_week", utc_week("time_received")
@@ -39,11 +49,18 @@ class DiagnosticsLanding(StreamJob):
         run_together(
             self.spark,
             lambda: self.quarantine.append(untimed, batch),
-            lambda: append_unseen(self.events, events, EVENT_COLUMNS, batch),
+            lambda: append_unseen(self.events, events, ["digest"], batch),
         )
 
-    def read(self) -> DataFrame:
-        return self.events.read()
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.events.as_sql()}"
+
+
+def _digest() -> Column:
+    """SHA-256 of an event. Each text follows its length, so no two events are spelled alike."""
+    texts = (f"coalesce(octet_length({name}), -1), {name}" for name in EVENT_COLUMNS[1:])
+    spelled = f"concat_ws(' ', unix_micros(time_generated), {', '.join(texts)})"
+    return F.unhex(F.sha2(F.expr(spelled), 256))
 
 
 def stream_diagnostics_landing(spark: SparkSession, source: Source) -> DataFrame:

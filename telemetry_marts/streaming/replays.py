@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -22,23 +23,46 @@ def replay(
     source: Source,
     settings: Settings | None = None,
     batches: int = 3,
+    in_place: bool = False,
 ) -> DataFrame:
     """Stream the job's feed in about that many batches and return the job's result.
 
-    A folder of many files is streamed where it lies. Any other feed is first copied into
-    deliveries. After each stop, a new job object resumes from nothing but the saved progress.
+    After each stop, a new job object resumes from nothing but the saved progress.
+
+    Args:
+        in_place: Stream a folder of Parquet files where it lies, a share of its files per batch.
+            By default, what the job reads of any feed is first copied into deliveries.
     """
-    settings = settings or Settings.default()
-    static = {name: read_feed(spark, source, feed) for name, feed in job_class.static_feeds.items()}
-    open_job = partial(job_class, spark, scratch_path(spark, "replay"), settings, **static)
-    folder = streamable_folder(spark, source, job_class.feed, min_files=2 * batches)
-    if folder and job_class.takes_any_order:
+    root, static = scratch_path(spark, "replay"), job_class.static_inputs(spark, source)
+    open_job = partial(job_class, spark, root, settings or Settings.default(), **static)
+    if in_place:
+        folder = streamable_folder(spark, source, job_class.feed)
         _replay_folder(open_job, folder, SharedPath(spark, folder).file_count() // batches + 1)
     else:
-        _replay_deliveries(open_job, read_feed(spark, source, job_class.feed), batches)
+        replay_deliveries(open_job, source, batches)
     return open_job().read()
 
 
+def replay_deliveries(open_job: Callable[[], StreamJob], source: Source, parts: int = 3) -> None:
+    """Deliver a feed to a job in its original order of arrival, and stop the job after each part.
+
+    The deliveries lie under the job's root, so a second call goes on with those still left.
+    """
+    job = open_job()
+    folder = SharedPath(job.spark, job.root) / "_deliveries"
+    pending, inbox = folder / "pending", folder / "inbox"
+    if not pending.exists():
+        draft = folder / f"draft-{uuid.uuid4().hex[:12]}"
+        _write_deliveries(job, read_feed(job.spark, source, job.feed), parts, draft)
+        draft.move_to(pending)
+    elif inbox.exists():
+        job.catch_up(str(inbox))
+
+    for name in pending.names("delivery=*"):
+        (pending / name).move_to(inbox / name.removeprefix("delivery="))
+        open_job().catch_up(str(inbox))
+
+
 def _replay_folder(open_job: Callable[[], StreamJob], folder: str, files_per_batch: int) -> None:
     """Stops once, after the first batch, while a long interval keeps the stream waiting."""
     job = open_job()
@@ -52,20 +76,8 @@ def _replay_folder(open_job: Callable[[], StreamJob], folder: str, files_per_bat
     open_job().catch_up(folder, files_per_batch)
 
 
-def _replay_deliveries(open_job: Callable[[], StreamJob], archive: DataFrame, parts: int) -> None:
-    """Copies what the job will read, in its original order of arrival; stops after each part."""
-    job = open_job()
-    folder = SharedPath(job.spark, scratch_path(job.spark, "deliveries"))
-    pending, inbox = folder / "pending", folder / "inbox"
-
+def _write_deliveries(job: StreamJob, archive: DataFrame, parts: int, folder: SharedPath) -> None:
     rows = archive.where(job.wants())
     delivery = F.lpad(delivery_number(rows, job.feed, parts), len(str(parts)), "0")
     by_delivery = rows.select(*job.columns, delivery.alias("delivery"))
-    by_delivery.write.parquet(str(pending), partitionBy="delivery")
-    if not pending.names("delivery=*"):
-        # Without rows, one empty delivery still lets the job create its tables.
-        rows.write.parquet(f"{pending}/delivery=0")
-
-    for number, name in enumerate(pending.names("delivery=*")):
-        (pending / name).move_to(inbox / str(number))
-        open_job().catch_up(str(inbox))
+    by_delivery.write.parquet(str(folder), partitionBy="delivery")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,32 +13,38 @@ from pyspark.sql.streaming import StreamingQuery
 from telemetry_marts.errors import UsageError
 from telemetry_marts.files import SharedPath
 from telemetry_marts.settings import Settings
-from telemetry_marts.sinks.saved_table import JOURNAL, Batch, SavedTable
-from telemetry_marts.sources.feeds import read_feed_stream
+from telemetry_marts.sinks.publishing import LiveJob
+from telemetry_marts.sinks.saved_table import Batch, SavedTable
+from telemetry_marts.sinks.tally import Tally
+from telemetry_marts.sources.feeds import Source, read_feed, read_feed_stream
 
 
-class StreamJob(ABC):
+class StreamJob(LiveJob):
     """Keeps tables under ``root`` current from one feed, and saves its progress there too.
 
+    The result is the same in whatever order the rows arrive.
+
     Attributes:
         name: The job's name on the command line and on its saved progress.
         feed: The feed that the job follows.
         columns: The feed's columns that it needs; no others are read.
         static_feeds: Per further argument of the constructor, the feed to pass as a DataFrame.
-        takes_any_order: Whether the result is the same in whatever order rows arrive.
     """
 
     name: ClassVar[str]
     feed: ClassVar[str]
     columns: ClassVar[tuple[str, ...]]
     static_feeds: ClassVar[Mapping[str, str]] = {}
-    takes_any_order: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
-        self.spark = spark
-        self.root = root
+        super().__init__(spark, root)
         self.settings = settings
 
+    @classmethod
+    def static_inputs(cls, spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+        """The constructor's further arguments, read from a source."""
+        return {name: read_feed(spark, source, feed) for name, feed in cls.static_feeds.items()}
+
     def wants(self) -> Column:
         """Which of the feed's rows the job needs. The condition is pushed into the file scan."""
         return F.lit(True)
@@ -54,10 +60,6 @@ class StreamJob(ABC):
         After a crash the same batch comes again, perhaps with some tables already changed.
         """
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The job's result as of the last finished batch."""
-
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Continue from the saved progress: every ``interval``, or else until caught up.
 
@@ -67,14 +69,15 @@ class StreamJob(ABC):
         """
         root = SharedPath(self.spark, self.root)
         progress = root / f"_progress/{self.name}"
-        if not progress.exists() and root.paths(f"*/{JOURNAL}"):
+        if not self.has_tables():
+            self.publish()
+        elif not progress.exists():
             raise UsageError(f"{root} has tables but no progress of {self.name}; use a new root")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream.where(self.wants()).select(*self.columns))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", str(progress))
-            .foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
+            .writeStream.option("checkpointLocation", str(progress))
+            .foreachBatch(self._take_batch)
             .trigger(**trigger)
             .start()
         )
@@ -87,3 +90,11 @@ class StreamJob(ABC):
     def table(self, name: str, date_column: str | None = None, gather: bool = False) -> SavedTable:
         """One of the job's saved tables."""
         return SavedTable(self.spark, f"{self.root}/{name}", date_column, gather)
+
+    def tally(self, name: str, keys: Sequence[str], /, **figures: str) -> Tally:
+        """One of the job's tallies. Its rows need a ``week``, by which old ones can be expired."""
+        return Tally(self.spark, f"{self.root}/{name}", "week", keys, **figures)
+
+    def _take_batch(self, rows: DataFrame, number: int) -> None:
+        self.apply(rows, Batch("stream", number))
+        self.publish()

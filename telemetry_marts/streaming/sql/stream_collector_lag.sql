@@ -6,6 +6,5 @@ SELECT date_trunc('hour', time_received) AS hour_start, category,
 FROM (
     SELECT *, (epoch_us(time_received) - epoch_us(time_generated)) / 1e6 AS delay
     FROM raw_diagnostics
-    WHERE time_received BETWEEN to_timestamp(0) AND now() + INTERVAL 1 DAY
 )
 GROUP BY ALL

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.functions.rules import is_slow, statement_failed
 from telemetry_marts.functions.text import user_name
-from telemetry_marts.functions.times import WEEK, utc_hour, utc_week
-from telemetry_marts.functions.values import exact_sum, ratio, totals
-from telemetry_marts.operators.intervals import merge_spans, spans_by_slot
+from telemetry_marts.functions.times import MICROSECOND, slot_number, utc_day, utc_hour, utc_week
+from telemetry_marts.functions.values import exact_sum, flag
 from telemetry_marts.settings import Settings
-from telemetry_marts.sinks.merging import append_unseen, merge, with_saved
+from telemetry_marts.sinks.merging import append_unseen
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 from telemetry_marts.sources.feeds import Source
 from telemetry_marts.streaming.replays import replay
@@ -25,26 +24,31 @@ SESSION_GAP = timedelta(minutes=30)
 
 def _first_deliveries(seen: SavedTable, statements: DataFrame, batch: Batch) -> DataFrame:
     """The batch's statements that no earlier batch had; the same ones if the batch is replayed."""
-    append_unseen(seen, statements.withColumn("week", utc_week("start_time")), ["query_id"], batch)
-    return seen.read_last_append()
+    append_unseen(seen, statements.withColumn("day", utc_day("start_time")), ["query_id"], batch)
+    return seen.read_last_append().withColumn("week", utc_week("start_time"))
 
 
 class QueryPerformance(StreamJob):
     """Statements, slow statements and mean duration per warehouse and hour."""
 
     name = "query-performance"
+    result_name = "stream_query_performance"
     feed = "raw_query_history"
     columns = ("query_id", "warehouse_id", "start_time", "duration_ms")
     static_feeds = {"warehouses": "raw_warehouses"}
-    keys = ("warehouse_id", "hour_start", "week")
+    result_columns = """
+        warehouse_id string, hour_start timestamp, name string, query_count bigint,
+        slow_query_count bigint, avg_query_ms double
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, settings: Settings, warehouses: DataFrame
     ) -> None:
         super().__init__(spark, root, settings)
         self.names = warehouses.selectExpr("id AS warehouse_id", "name")
-        self.seen = self.table("seen", "week")
-        self.hours = self.table("hours", "week")
+        self.seen = self.table("seen", "day", gather=True)
+        sums = dict.fromkeys(("query_count", "slow_query_count", "timed_count", "total_ms"), "sum")
+        self.hours = self.tally("hours", ["warehouse_id", "hour_start"], **sums, name="max")
 
     def wants(self) -> Column:
         return F.isnotnull("start_time")
@@ -53,7 +57,7 @@ class QueryPerformance(StreamJob):
         counts = (
             _first_deliveries(self.seen, rows, batch)
             .withColumn("hour_start", utc_hour("start_time"))
-            .groupBy(*self.keys)
+            .groupBy("warehouse_id", "hour_start", "week")
             .agg(
                 F.count("*").alias("query_count"),
                 F.count_if(is_slow(self.settings)).alias("slow_query_count"),
@@ -61,38 +65,35 @@ class QueryPerformance(StreamJob):
                 exact_sum("duration_ms").alias("total_ms"),
             )
         )
-        merge(self.hours, counts, self._add_up, batch)
-
-    def read(self) -> DataFrame:
-        return self.hours.read().select(
-            "warehouse_id", "hour_start", "name", "query_count", "slow_query_count", "avg_query_ms"
-        )
+        self.hours.add(counts.join(self.names, "warehouse_id", "left"), batch)
 
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return (
-            counts.groupBy(*self.keys)
-            .agg(*totals("query_count", "slow_query_count", "timed_count", "total_ms"))
-            .withColumn("avg_query_ms", ratio("total_ms", "timed_count"))
-            .join(self.names, "warehouse_id", "left")
-        )
+    def result_sql(self) -> str:
+        mean = "try_divide(double(total_ms), timed_count)"
+        return f"SELECT *, {mean} AS avg_query_ms FROM {self.hours.as_sql()}"
 
 
 class UserSessions(StreamJob):
     """Each user's statements grouped into working sessions.
 
-    Sessions are saved by the week of their last statement. A new statement can only extend or
-    join sessions that were not over long before it, so earlier weeks are left alone.
+    No pause within a slot as long as the session gap can end a session. So only one span per user
+    and slot is kept, and a late statement that joins two sessions changes nothing but its own.
     """
 
     name = "user-sessions"
+    result_name = "stream_user_sessions"
     feed = "raw_query_history"
     columns = ("query_id", "user_email", "start_time", "duration_ms", "error_message")
     counts = ("query_count", "slow_query_count", "failed_queries")
+    result_columns = """
+        user_email string, first_start timestamp, last_start timestamp, query_count bigint,
+        slow_query_count bigint, failed_queries bigint
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.seen = self.table("seen", "week")
-        self.sessions = self.table("sessions", "end_week")
+        self.seen = self.table("seen", "day", gather=True)
+        figures = {"first_start": "min", "last_start": "max", **dict.fromkeys(self.counts, "sum")}
+        self.spans = self.tally("spans", ["user_email", "slot"], **figures)
 
     def wants(self) -> Column:
         return F.isnotnull("start_time")
@@ -107,28 +108,29 @@ class UserSessions(StreamJob):
         ).where("user_email IS NOT NULL")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spans = spans_by_slot(
-            _first_deliveries(self.seen, rows, batch),
-            ["user_email"],
-            "start_time",
-            SESSION_GAP,
-            F.count("*").alias("query_count"),
-            F.count_if("slow").alias("slow_query_count"),
-            F.count_if("failed").alias("failed_queries"),
-        )
-        first_week = min(self.seen.last_append_dates(), default=date.max)
-        # A session that ended late on a Sunday can still be extended early on the Monday.
-        weeks = {week for week in self.sessions.dates() if first_week - week <= WEEK}
-        sessions = merge_spans(
-            with_saved(self.sessions, spans, weeks), ["user_email"], SESSION_GAP, self.counts
-        )
-        by_week = sessions.withColumn("end_week", utc_week("last_time"))
-        self.sessions.replace(by_week, weeks, batch)
-
-    def read(self) -> DataFrame:
-        return self.sessions.read().selectExpr(
-            "user_email", "first_time AS first_start", "last_time AS last_start", *self.counts
-        )
+        figures = {
+            "slot": slot_number("start_time", SESSION_GAP),
+            "first_start": F.col("start_time"),
+            "last_start": F.col("start_time"),
+            "query_count": F.lit(1),
+            "slow_query_count": flag(F.col("slow")),
+            "failed_queries": flag(F.col("failed")),
+        }
+        self.spans.add(_first_deliveries(self.seen, rows, batch).withColumns(figures), batch)
+
+    def result_sql(self) -> str:
+        in_order, gap = "(PARTITION BY user_email ORDER BY slot)", SESSION_GAP // MICROSECOND
+        return f"""
+            WITH spans AS (
+                SELECT *, unix_micros(first_start) - unix_micros(lag(last_start) OVER {in_order})
+                          AS pause
+                FROM {self.spans.as_sql()}
+            )
+            SELECT user_email, min(first_start) AS first_start, max(last_start) AS last_start,
+                   {", ".join(f"sum({name}) AS {name}" for name in self.counts)}
+            FROM (SELECT *, count_if(pause > {gap}) OVER {in_order} AS session FROM spans)
+            GROUP BY user_email, session
+        """
 
 
 def stream_query_performance(

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import cached
 from telemetry_marts.functions.rules import in_category
 from telemetry_marts.functions.times import utc_week
 from telemetry_marts.functions.values import totals
 from telemetry_marts.layers.bronze import connectivity_counts
+from telemetry_marts.operators.bloom import possible_matches
 from telemetry_marts.settings import Settings
-from telemetry_marts.sinks.merging import touched_dates, with_saved
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
 from telemetry_marts.streaming.replays import replay
@@ -19,38 +18,49 @@ from telemetry_marts.streaming.runner import StreamJob
 
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
+WINDOW = ["storage_account", "window_start"]
 COUNTS = ("connectivity_attempts", "connectivity_errors")
-IS_BURST = "connectivity_errors >= 3 AND 2 * connectivity_errors >= connectivity_attempts"
+HAS_ENOUGH_ERRORS = "connectivity_errors >= 3"
+IS_HALF_FAILING = "2 * connectivity_errors >= connectivity_attempts"
 
 
 class StorageErrorAlerts(StreamJob):
     """The sliding windows in which at least half of a storage account's connections failed.
 
-    Counts are kept for every window, since late rows can raise an alert or withdraw one.
+    Counts are kept for every window, since late rows can raise an alert or withdraw one. A batch
+    adds up only the windows that it has rows for, and saves the totals of those with enough errors
+    in ``alerts``. Totals only grow, so a window's greatest ones are its latest.
     """
 
     name = "storage-error-alerts"
+    result_name = "stream_storage_error_alerts"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "status_s", "properties_s")
+    result_columns = """
+        storage_account string, window_start timestamp, connectivity_attempts bigint,
+        connectivity_errors bigint
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.windows = self.table("windows", "week")
-        self.alerts = self.table("alerts", "week")
+        self.windows = self.tally("windows", WINDOW, **dict.fromkeys(COUNTS, "sum"))
+        self.alerts = self.tally("alerts", WINDOW, **dict.fromkeys(COUNTS, "max"))
 
     def wants(self) -> Column:
         return in_category("Storage") & F.isnotnull("time_generated")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(_window_counts(rows)) as changes:
-            weeks = touched_dates(self.windows, changes)
-            both = with_saved(self.windows, changes, weeks)
-            added_up = both.groupBy("storage_account", "window_start", "week").agg(*totals(*COUNTS))
-            self.windows.replace(added_up, weeks, batch)
-        self.alerts.replace(self.windows.read(weeks).where(IS_BURST), weeks, batch)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read().drop("week")
+        self.windows.add(_window_counts(rows), batch)
+        parts = self.windows.parts
+        changed = parts.read_last_append()
+        (earliest,) = changed.agg(F.min(F.unix_seconds("window_start"))).first()
+        in_range = F.col("window_start") >= F.timestamp_seconds(F.lit(earliest))
+        nearby = parts.read(parts.last_append_dates()).where(in_range)
+        added_up = possible_matches(nearby, changed, WINDOW).groupBy(*WINDOW, "week")
+        self.alerts.add(added_up.agg(*totals(*COUNTS)).where(HAS_ENOUGH_ERRORS), batch)
+
+    def result_sql(self) -> str:
+        return f"SELECT * FROM {self.alerts.as_sql()} WHERE {IS_HALF_FAILING}"
 
 
 def _window_counts(log: DataFrame) -> DataFrame:

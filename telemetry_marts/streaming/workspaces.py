@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_marts.functions.rules import in_category
-from telemetry_marts.functions.times import HOUR, time_between, utc_day, utc_week
-from telemetry_marts.functions.values import ratio, totals
+from telemetry_marts.functions.times import HOUR, MICROSECOND, utc_day, utc_week
 from telemetry_marts.layers.bronze import uptime_counts
 from telemetry_marts.operators.intervals import merge_spans, spans_by_slot
 from telemetry_marts.settings import Settings
@@ -27,32 +26,31 @@ class WorkspaceAvailability(StreamJob):
     """Checks, downtime and the share of checks that were up, per workspace and day."""
 
     name = "workspace-availability"
+    result_name = "stream_workspace_availability"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "status_s", "resource_id")
-    keys = ("resource_id", "event_date", "week")
+    keys = ("resource_id", "event_date")
+    result_columns = """
+        resource_id string, event_date date, uptime_checks bigint, downtime_events bigint,
+        availability double, last_check timestamp
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        self.availability = self.table("availability", "week")
+        self.availability = self.tally(
+            "availability", self.keys, uptime_checks="sum", downtime_events="sum", last_check="max"
+        )
 
     def wants(self) -> Column:
         return in_category("Workspace") & F.isnotnull("time_generated")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         dates = {"week": utc_week("time_generated"), "event_date": utc_day("time_generated")}
-        counts = uptime_counts(rows.withColumns(dates), *self.keys)
-        merge(self.availability, counts, self._add_up, batch)
-
-    def read(self) -> DataFrame:
-        return self.availability.read().drop("week")
-
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        checks, down = F.sum("uptime_checks"), F.sum("downtime_events")
-        return counts.groupBy(*self.keys).agg(
-            *totals("uptime_checks", "downtime_events"),
-            ratio(checks - down, checks).alias("availability"),
-            F.max("last_check").alias("last_check"),
-        )
+        self.availability.add(uptime_counts(rows.withColumns(dates), *self.keys, "week"), batch)
+
+    def result_sql(self) -> str:
+        share_up = "(uptime_checks - downtime_events) / uptime_checks"
+        return f"SELECT *, {share_up} AS availability FROM {self.availability.as_sql()}"
 
 
 class WorkspaceSilences(StreamJob):
@@ -64,8 +62,12 @@ class WorkspaceSilences(StreamJob):
     """
 
     name = "workspace-silences"
+    result_name = "stream_workspace_silences"
     feed = "raw_diagnostics"
     columns = ("time_generated", "category", "resource_id")
+    result_columns = """
+        resource_id string, silent_since timestamp, resumed_at timestamp, silent_hours double
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
@@ -78,16 +80,15 @@ class WorkspaceSilences(StreamJob):
         spans = spans_by_slot(rows, ["resource_id"], "time_generated", SILENT_AFTER)
         merge(self.silences, spans, _spells_with_next_start, batch)
 
-    def read(self) -> DataFrame:
+    def result_sql(self) -> str:
         """A workspace's last spell is followed by a silence if it ended long before the clock."""
-        until = F.coalesce("resumed_at", F.lit(self.settings.as_of))
-        pauses = self.silences.read().select(
-            "resource_id",
-            F.col("last_time").alias("silent_since"),
-            "resumed_at",
-            time_between("last_time", until, HOUR).alias("silent_hours"),
-        )
-        return pauses.where(F.col("silent_hours") > SILENT_AFTER / HOUR)
+        until = f"coalesce(resumed_at, TIMESTAMP '{self.settings.current().as_of.isoformat()}')"
+        pause = f"(unix_micros({until}) - unix_micros(last_time))"
+        return f"""
+            SELECT *, last_time AS silent_since, {pause} / {HOUR // MICROSECOND} AS silent_hours
+            FROM {self.silences.as_sql()}
+            WHERE {pause} > {SILENT_AFTER // MICROSECOND}
+        """
 
 
 def _spells_with_next_start(spans: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def test_a_run_whose_start_is_corrected_moves_instead_of_doubling(spark, tmp_pat
     table.merge_snapshot(frame(spark, "raw_job_runs", [{"run_id": 1, "start_time": 0}]))
     line = listing_line(1, "job_runs", CLOCK, run_id=1, start_time=epoch_ms(CLOCK))
     table.merge_polls(frame(spark, "raw_listing_lines", [line]))
-    assert rows_of(table.read().select("run_id", "start_time")) == [(1, CLOCK)]
+    assert rows_of(spark.sql(table.result_sql()).select("run_id", "start_time")) == [(1, CLOCK)]
 
 
 def test_job_definition_history(spark, odd_feeds, deliveries, tmp_path):
@@ -122,7 +122,8 @@ def test_a_load_at_noon_expires_half_a_day_and_leaves_other_days_alone(spark, tm
 def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
     history = QueryMetricsHistory(spark, str(tmp_path))
     days = [date(2024, 2, day) for day in (3, 4, 5)]
-    history.backfill(statements(spark, a=CLOCK), days[0], days[2], PINNED)
-    history.backfill(statements(spark, a=CLOCK, b=CLOCK), days[1], days[1], PINNED)
+    one, two = statements(spark, a=CLOCK), statements(spark, a=CLOCK, b=CLOCK)
+    history.backfill({"raw_query_history": one}, days[0], days[2], PINNED)
+    history.backfill({"raw_query_history": two}, days[1], days[1], PINNED)
     counts = rows_of(history.read().select("snapshot_date", "query_count"))
     assert counts == list(zip(days, [0, 2, 1]))

@@ -1,6 +1,6 @@
 """A saved table changes all at once, and a batch counts once."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from telemetry_marts.functions.values import totals
 from telemetry_marts.sinks import journal, saved_table
 from telemetry_marts.sinks.merging import append_unseen, merge
 from telemetry_marts.sinks.saved_table import Batch, SavedTable, unused_folders_under
+from telemetry_marts.sinks.tally import Tally
 from tests.comparing import rows_of
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
@@ -97,7 +98,7 @@ def test_dropping_old_dates_keeps_the_last_append_for_a_replayed_batch(table, ro
 
 
 def test_many_appends_keep_few_folders_and_all_rows(table, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved_table, "MAX_FOLDERS_PER_DATE", 3)
+    monkeypatch.setattr(saved_table, "FOLDERS_PER_TIER", 3)
     monkeypatch.setattr(journal, "OWN_ENTRIES_KEPT", 2)
     for number in range(6):
         table.append(rows((FIRST, "b", number)), Batch("stream", number))
@@ -106,9 +107,20 @@ def test_many_appends_keep_few_folders_and_all_rows(table, rows, tmp_path, monke
     assert len(list(tmp_path.glob("table/_journal/[0-9]*.json"))) == 2
 
 
+def test_a_tally_folds_its_parts_and_keeps_their_sum(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved_table, "FOLDERS_PER_TIER", 2)
+    tally = Tally(spark, str(tmp_path / "tally"), "day", ["key"], n="sum")
+    for number in (*range(8), 7):
+        tally.add(rows((FIRST, "a", number), (None, "a", 100)), Batch("stream", number))
+    assert rows_of(spark.sql(tally.as_sql())) == [("a", 828)]
+    assert rows_of(spark.sql(tally.as_sql({None}))) == [("a", 800)]
+    assert tally.parts.read({FIRST}).count() <= 4
+
+
 def test_folders_of_an_earlier_run_are_listed_but_never_removed(
-    spark, table, open_table, rows, tmp_path
+    spark, table, open_table, rows, tmp_path, monkeypatch
 ):
+    monkeypatch.setattr(saved_table, "KEEP_REPLACED", timedelta(0))
     (earlier,) = tmp_path.glob("table/write=*")
     later_run = open_table()
     for number in range(4):

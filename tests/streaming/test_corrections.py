@@ -1,13 +1,16 @@
 """How one late batch corrects what a stream job has already published."""
 
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from telemetry_marts import MartsError
-from telemetry_marts.functions.times import DAY, HOUR, MINUTE, WEEK
+from telemetry_marts.functions.times import DAY, HOUR, MICROSECOND, MINUTE, WEEK
+from telemetry_marts.layers.bronze import monitor_clusters
 from telemetry_marts.streaming.clusters import ClusterMonitor, ClusterStartups
+from telemetry_marts.streaming.collector import CollectorLag
 from telemetry_marts.streaming.jobs import JobMetrics
 from telemetry_marts.streaming.landing import DiagnosticsLanding
 from telemetry_marts.streaming.statements import UserSessions
@@ -103,6 +106,25 @@ def test_old_days_fall_out_of_the_cluster_rollup(spark, deliver, root):
     assert rows_of(tomorrow.read()) == [("c", "ws", 1, 0, 1, CLOCK)]
 
 
+def test_the_cluster_rollup_equals_the_batch_one_at_a_noon_clock(spark, deliver, root):
+    noon = replace(PINNED, as_of=CLOCK + 36 * HOUR)
+    times = [noon.lookback_start + shift for shift in (-MICROSECOND, 0 * HOUR, 12 * HOUR, WEEK)]
+    events = [log_event("Clusters", "Failed", time, ClusterId="c") for time in times]
+    deliver(ClusterMonitor, *events)
+    batch = rows_of(monitor_clusters(frame(spark, "raw_diagnostics", events), noon))
+    assert rows_of(ClusterMonitor(spark, root, noon).read()) == batch
+    assert batch == [("c", "ws", 3, 0, 3, times[-1])]
+
+
+def test_the_collectors_lag_counts_a_file_that_is_a_month_late_or_misdated(deliver):
+    def delivery(received):
+        return {**log_event("Audit", None, received - 2 * HOUR), "time_received": received}
+
+    receipts = [at("2999-01-01"), CLOCK, CLOCK - 30 * DAY, at("1960-01-01")]
+    *_, hours = (deliver(CollectorLag, delivery(received)) for received in receipts)
+    assert hours == [(received, "Audit", 1, 1, 7200.0, 7200.0) for received in sorted(receipts)]
+
+
 def test_landing_drops_redeliveries_and_quarantines_untimed_rows(spark, deliver, root):
     event = log_event("Audit", None, CLOCK, resource=None)
     deliver(DiagnosticsLanding, event, log_event("Audit", "untimed", None))

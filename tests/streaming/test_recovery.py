@@ -10,10 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from telemetry_marts import read_feed
-from telemetry_marts.incremental.deliveries import split_evenly
 from telemetry_marts.registry import STREAM_JOBS, one_call_jobs
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
-from telemetry_marts.streaming.collector import CollectorLag, stream_collector_lag
 from tests.comparing import assert_matches_sql
 from tests.feeds import PINNED
 
@@ -21,8 +19,6 @@ FILES = 3
 CRASHING_BATCH = Batch("stream", 1)
 CRASH = "crash made up for the test"
 
-EVENT_TIME_JOBS = {name: job for name, job in STREAM_JOBS.items() if job.takes_any_order}
-
 
 @pytest.fixture(scope="module")
 def crashed_tables():
@@ -70,32 +66,14 @@ def finished_jobs(spark, odd_feeds, crashed_tables, tmp_path_factory):
     with ThreadPoolExecutor(6) as pool:
         yield {
             name: pool.submit(run, job_class, tmp_path_factory.mktemp(name))
-            for name, job_class in EVENT_TIME_JOBS.items()
+            for name, job_class in STREAM_JOBS.items()
         }
 
 
-@pytest.mark.parametrize("name", EVENT_TIME_JOBS)
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_late_rows_and_crashes_do_not_change_the_result(
     finished_jobs, crashed_tables, odd_feeds, name
 ):
     job = finished_jobs[name].result()
     assert any(path.startswith(job.root) for path in crashed_tables.copy())
-    assert_matches_sql(job.read(), one_call_jobs()[f"stream_{name.replace('-', '_')}"], odd_feeds)
-
-
-def test_counts_in_the_state_store_survive_a_crash_after_their_batch(spark, odd_feeds, tmp_path):
-    class Crashing(CollectorLag):
-        def apply(self, rows, batch):
-            super().apply(rows, batch)
-            raise ConnectionError(CRASH)
-
-    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "job")
-    first, second = split_evenly(read_feed(spark, odd_feeds, Crashing.feed), Crashing.feed, 2)
-    first.write.parquet(inbox)
-    with pytest.raises(StreamingQueryException, match=CRASH):
-        Crashing(spark, root, PINNED).catch_up(inbox)
-
-    second.write.mode("append").parquet(inbox)
-    job = CollectorLag(spark, root, PINNED)
-    job.catch_up(inbox)
-    assert_matches_sql(job.read(), stream_collector_lag, odd_feeds)
+    assert_matches_sql(job.read(), one_call_jobs()[job.result_name], odd_feeds)

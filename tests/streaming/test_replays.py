@@ -1,32 +1,42 @@
-"""An archive of many files is streamed where it lies, unless that would change the result."""
+"""Every stream job gives the same result when an archive is streamed where it lies."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from telemetry_marts import read_feed
-from telemetry_marts.streaming.collector import stream_collector_lag
+from telemetry_marts import FeedError, read_feed
+from telemetry_marts.registry import STREAM_JOBS, one_call_jobs
 from telemetry_marts.streaming.replays import replay
-from telemetry_marts.streaming.workspaces import (
-    WorkspaceAvailability,
-    stream_workspace_availability,
-)
+from telemetry_marts.streaming.workspaces import WorkspaceAvailability
 from tests.comparing import assert_matches_sql
 
 
-@pytest.fixture
-def archive(spark, odd_feeds, tmp_path):
-    def write(partition_by=None):
-        folder = str(tmp_path / "log")
-        log = read_feed(spark, odd_feeds, "raw_diagnostics")
-        log.repartition(8).write.parquet(folder, partitionBy=partition_by)
-        return {"raw_diagnostics": folder}
+@pytest.fixture(scope="module")
+def archive(spark, odd_feeds, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("archive")
+    feeds = {"raw_warehouses", *(job.feed for job in STREAM_JOBS.values())}
+    for feed in feeds:
+        read_feed(spark, odd_feeds, feed).repartition(8).write.parquet(str(folder / feed))
+    return {feed: str(folder / feed) for feed in feeds}
+
+
+@pytest.fixture(scope="module")
+def replayed_in_place(spark, archive):
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            name: pool.submit(replay, job, spark, archive, in_place=True)
+            for name, job in STREAM_JOBS.items()
+        }
+
 
-    return write
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_replay_in_place_gives_the_stated_result(replayed_in_place, odd_feeds, name):
+    job = one_call_jobs()[STREAM_JOBS[name].result_name]
+    assert_matches_sql(replayed_in_place[name].result(), job, odd_feeds)
 
 
-@pytest.mark.parametrize(("partition_by", "in_place"), [(None, True), ("category", False)])
-def test_a_replay_has_several_batches_and_a_restart(
-    spark, odd_feeds, archive, partition_by, in_place
-):
+@pytest.mark.parametrize("in_place", [True, False])
+def test_a_replay_has_several_batches_and_a_restart(spark, odd_feeds, archive, in_place):
     appliers, inboxes = [], []
 
     class Watched(WorkspaceAvailability):
@@ -38,11 +48,14 @@ def test_a_replay_has_several_batches_and_a_restart(
             inboxes.append(inbox)
             super().catch_up(inbox, files_per_batch)
 
-    source = archive(partition_by)
-    assert_matches_sql(replay(Watched, spark, source), stream_workspace_availability, odd_feeds)
+    result = replay(Watched, spark, archive, in_place=in_place)
+    assert_matches_sql(result, one_call_jobs()[Watched.result_name], odd_feeds)
     assert appliers[0] is not appliers[1]
-    assert (inboxes == [source["raw_diagnostics"]]) == in_place
+    assert (inboxes == [archive["raw_diagnostics"]]) == in_place
 
 
-def test_a_job_with_a_watermark_gets_its_rows_in_order_of_arrival(spark, odd_feeds, archive):
-    assert_matches_sql(stream_collector_lag(spark, archive()), stream_collector_lag, odd_feeds)
+def test_files_that_lack_a_column_are_not_streamed_in_place(spark, odd_feeds, tmp_path):
+    folder = str(tmp_path / "log")
+    read_feed(spark, odd_feeds, "raw_diagnostics").write.parquet(folder, partitionBy="category")
+    with pytest.raises(FeedError):
+        replay(WorkspaceAvailability, spark, {"raw_diagnostics": folder}, in_place=True)

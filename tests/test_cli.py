@@ -24,6 +24,16 @@ def command(*arguments):
     return main([str(argument) for argument in arguments])
 
 
+def in_another_process(folder, *arguments):
+    subprocess.run(
+        [sys.executable, "-m", "telemetry_marts", *arguments],
+        cwd=folder,
+        env={**os.environ, "PYTHONPATH": str(Path(telemetry_marts.__file__).parents[1])},
+        check=True,
+        timeout=300,
+    )
+
+
 @pytest.fixture
 def marts_options(spark, tmp_path):
     return "--root", str(tmp_path / "marts"), "--namespace", f"cli_{uuid.uuid4().hex}"
@@ -35,14 +45,7 @@ def test_a_later_process_serves_the_saved_layers(spark, odd_feeds, marts_options
         assert command("refresh", layer, *marts_options, *CLOCK) == 0
 
     output = str(tmp_path / "overview")
-    subprocess.run(
-        [sys.executable, "-m", "telemetry_marts", "dashboard", "overview", "--output", output]
-        + list(marts_options),
-        cwd=tmp_path,
-        env={**os.environ, "PYTHONPATH": str(Path(telemetry_marts.__file__).parents[1])},
-        check=True,
-        timeout=300,
-    )
+    in_another_process(tmp_path, "dashboard", "overview", "--output", output, *marts_options)
     assert_matches_sql(spark.read.parquet(output), one_call_jobs()["refresh_all_layers"], odd_feeds)
 
 
@@ -108,6 +111,25 @@ def test_a_stream_catches_up_with_its_inbox(spark, odd_feeds, tmp_path):
     assert_matches_sql(spark.read.parquet(output), job, odd_feeds)
 
 
+def test_another_process_gets_a_published_result_by_name(spark, odd_feeds, marts_options, tmp_path):
+    source = ("--source", odd_feeds, "--batch", "all")
+    assert command("load", "storage-rollup", *source, *marts_options) == 0
+    name, output = "monitor_storage_incremental", str(tmp_path / "result")
+    assert command("export", "--root", f"{marts_options[1]}/{name}", "--output", output) == 0
+    assert_matches_sql(spark.read.parquet(output), one_call_jobs()[name], odd_feeds)
+
+    in_another_process(tmp_path, "live", *marts_options, "--output", f"{output}-described")
+    described = spark.read.parquet(f"{output}-described").first()
+    assert described[:2] == (name, spark.read.parquet(output).count())
+
+
+def test_the_alert_check_keeps_its_notifications(spark, odd_feeds, tmp_path):
+    days, output = ("--first", "2024-01-04", "--last", "2024-02-02"), str(tmp_path / "sent")
+    assert command("alerts", "--source", odd_feeds, "--root", tmp_path, *days) == 0
+    assert command("export", "notifications", "--root", tmp_path, "--output", output) == 0
+    assert spark.read.parquet(output).where("event = 'opened'").count() > 0
+
+
 def test_every_job_is_listed_with_a_purpose(capsys):
     assert command("list") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
