@@ -40,40 +40,36 @@ def _cluster_success_rates() -> str:
 def _runs_beside_job_totals() -> str:
     """A window over ``job_id`` would put all runs of the busiest job in one task.
 
-    The totals are aggregated and joined back instead, salted as in :func:`joins.lookup_join`.
+    The totals are aggregated once and joined back instead. Those of the busiest jobs are broadcast,
+    and their runs pass through the second join under scattered keys, which they do not need.
     """
+    figures = ("total_runs", "failed_runs", "avg_duration_minutes")
     return f"""
-        WITH busy AS (
-            SELECT job_id AS busy_job,
-                   least(ceil(count(*) / {joins.ROWS_PER_SLICE}), {joins.MAX_SLICES}) AS slices
-            FROM {{layer}}.pipeline_health
-            GROUP BY job_id
-            HAVING slices > 1
-            ORDER BY slices DESC, busy_job
-            LIMIT {joins.MAX_SLICED_KEYS}
-        ),
-        totals AS (
-            SELECT job_id, count(*) AS total_runs, sum(is_failed) AS failed_runs,
-                   avg(duration_minutes) AS avg_duration_minutes
+        WITH totals AS (
+            SELECT job_id, struct(
+                count(*) AS total_runs,
+                sum(is_failed) AS failed_runs,
+                avg(duration_minutes) AS avg_duration_minutes
+            ) AS figures
             FROM {{layer}}.pipeline_health
             GROUP BY job_id
         ),
-        sliced_totals AS (
-            SELECT /*+ BROADCAST(busy) */
-                   totals.*, explode(sequence(0, coalesce(slices, 1) - 1)) AS slice
-            FROM totals LEFT JOIN busy ON job_id <=> busy_job
+        busy AS (
+            SELECT * FROM totals
+            WHERE figures.total_runs > {joins.ROWS_PER_SLICE}
+            ORDER BY figures.total_runs DESC, job_id
+            LIMIT {joins.MAX_SLICED_KEYS}
         ),
         runs AS (
             SELECT job_id, name, state, result_state, xxhash64(run_id, _metadata.row_index) AS salt
             FROM {{layer}}.pipeline_health
-        ),
-        sliced_runs AS (
-            SELECT /*+ BROADCAST(busy) */ runs.*, coalesce(pmod(salt, slices), 0) AS slice
-            FROM runs LEFT JOIN busy ON job_id <=> busy_job
         )
-        SELECT r.job_id, r.name AS job_name, r.state AS pipeline_state, r.result_state,
-               t.total_runs, t.failed_runs, t.avg_duration_minutes
-        FROM sliced_runs r LEFT JOIN sliced_totals t ON r.job_id <=> t.job_id AND r.slice = t.slice
+        SELECT /*+ BROADCAST(busy) */
+               runs.job_id, name AS job_name, state AS pipeline_state, result_state,
+               {", ".join(f"coalesce(busy.figures, totals.figures).{n} AS {n}" for n in figures)}
+        FROM runs
+        LEFT JOIN busy ON runs.job_id <=> busy.job_id
+        LEFT JOIN totals ON if(busy.figures IS NULL, runs.job_id, salt) <=> totals.job_id
     """
 
 

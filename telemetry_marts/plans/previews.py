@@ -21,7 +21,7 @@ from telemetry_marts.plans.tables import TABLES, derive
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts
 from telemetry_marts.sources.events import with_log_properties
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_feed, read_recent
 
 
 def filter_lookback(
@@ -29,7 +29,7 @@ def filter_lookback(
 ) -> DataFrame:
     """The log rows that fall within the lookback."""
     settings = settings or Settings.default()
-    return read_feed(spark, source, "raw_diagnostics").where(is_recent("time_generated", settings))
+    return read_recent(spark, source, "raw_diagnostics", settings)
 
 
 def filter_log_category(

@@ -5,11 +5,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from telemetry_marts.errors import MartsError, RefreshStopped, UsageError
+from telemetry_marts.frames import cached
+from telemetry_marts.layers.bronze import log_counts, log_rollup
 from telemetry_marts.layers.views import publish_views
 from telemetry_marts.plans.tables import (
     BRONZE,
@@ -20,12 +23,13 @@ from telemetry_marts.plans.tables import (
     TABLES,
     Table,
     derive,
+    feeds_behind,
 )
 from telemetry_marts.session import run_concurrently
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.journal import Journal
 from telemetry_marts.sinks.marts import Marts, WriteResult
-from telemetry_marts.sources.feeds import Source, has_feed
+from telemetry_marts.sources.feeds import Source, has_feed, require_columns
 
 logger = logging.getLogger(__name__)
 
@@ -63,22 +67,34 @@ class Refresh:
         return self.from_saved(GOLD)
 
     def from_feeds(self, source: Source, tables: Sequence[Table]) -> list[WriteResult]:
-        """Save tables of any layer straight from the feeds, without saving the layers below."""
-        spark = self.marts.spark
-        unfed = [table for table in tables if table.source_group == "log"]
-        if unfed and has_feed(spark, source, LOG_FEED):
-            unfed = []
-        results = self._write(
-            [table for table in tables if table not in unfed],
-            lambda name: derive(spark, source, name, self.settings),
-        )
-        if unfed:
-            logger.warning("Skipped the log group: the source has no %s", LOG_FEED)
-        return results + [WriteResult(table.layer, table.name, 0, "skipped") for table in unfed]
+        """Save tables of any layer straight from the feeds, without saving the layers below.
+
+        Several rollups of the log share one scan of it.
+        """
+        spark, settings = self.marts.spark, self.settings
+        rollups = [table for table in tables if table.source_group == "log"]
+        if rollups and not has_feed(spark, source, LOG_FEED):
+            logger.warning("Skipping the log group: the source has no %s", LOG_FEED)
+            results = self.from_feeds(source, [table for table in tables if table not in rollups])
+            return results + [WriteResult(t.layer, t.name, 0, "skipped") for t in rollups]
+
+        for feed in feeds_behind(tables):
+            require_columns(spark, source, feed)
+        shared = nullcontext()
+        if len(rollups) > 1:
+            shared = cached(log_counts(derive(spark, source, LOG_FEED, settings), settings))
+        with shared as counts:
+
+            def plan(table: Table) -> DataFrame:
+                if counts is not None and table in rollups:
+                    return log_rollup(counts, table.name)
+                return derive(spark, source, table.name, settings)
+
+            return self._write(tables, plan)
 
     def from_saved(self, tables: Sequence[Table]) -> list[WriteResult]:
         """Save silver or gold tables from the saved tables of the layer below."""
-        return self._write(tables, self._read_saved)
+        return self._write(tables, lambda table: table.build(self._read_saved, self.settings))
 
     def _read_saved(self, name: str) -> DataFrame:
         table = TABLES[name]
@@ -87,7 +103,7 @@ class Refresh:
         return self.marts.read(table.layer, name)
 
     def _write(
-        self, tables: Sequence[Table], read: Callable[[str], DataFrame]
+        self, tables: Sequence[Table], plan: Callable[[Table], DataFrame]
     ) -> list[WriteResult]:
         def save(planned: tuple[Table, DataFrame]) -> WriteResult:
             table, rows = planned
@@ -99,8 +115,7 @@ class Refresh:
             return result
 
         spark = self.marts.spark
-        plans = run_concurrently(spark, lambda table: table.build(read, self.settings), tables)
-        return run_concurrently(spark, save, zip(tables, plans))
+        return run_concurrently(spark, save, zip(tables, run_concurrently(spark, plan, tables)))
 
 
 def run_full_refresh(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +80,12 @@ def inputs_of(tables: Iterable[Table]) -> list[Table]:
     return [table for table in TABLES.values() if table.name in needed]
 
 
+def feeds_behind(tables: Collection[Table]) -> set[str]:
+    """The feeds from which the tables are built, directly or through other tables."""
+    own = {name for table in tables for name in table.inputs if name not in TABLES}
+    return own | feeds_behind(inputs_of(tables)) if tables else set()
+
+
 def derive(spark: SparkSession, source: Source, name: str, settings: Settings) -> DataFrame:
     """A table's rows as one lazy plan over the feeds, with nothing saved on the way.
 

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_marts.functions.rules import run_failed, run_succeeded, statement_failed
-from telemetry_marts.functions.text import query_shape
 from telemetry_marts.functions.times import utc_day
 from telemetry_marts.functions.values import or_zero, ratio
 from telemetry_marts.operators.grouping import top_per_key
 from telemetry_marts.operators.quantiles import percentile_rank, values_at_ranks
+from telemetry_marts.reports.warehouses import per_shape
 from telemetry_marts.settings import Settings
-from telemetry_marts.sources.events import each_run_once, each_statement_once, storage_events
+from telemetry_marts.sources.events import each_run_once, storage_events
 from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
 
 # A statement has regressed if it takes this many times as long, by this many standard errors.
@@ -37,18 +37,14 @@ def query_shape_regressions(
     """
     settings = settings or Settings.default()
     history = read_lookback(spark, source, "raw_query_history", settings)
-    statements = each_statement_once(
-        history.where(~statement_failed()).where("duration_ms >= 0 AND query_text IS NOT NULL"),
-        "query_text",
-        F.log1p("duration_ms").alias("log_ms"),
-        _period("start_time", settings, recent_days),
-    )
+    timed = history.where(~statement_failed()).where("duration_ms >= 0")
+    measures = F.log1p("duration_ms").alias("log_ms"), _period("start_time", settings, recent_days)
+    figures = _per_period(queries="count(*)", mean="avg(log_ms)", variance="var_samp(log_ms)")
     change = F.col("recent_mean") - F.col("earlier_mean")
     error = F.expr("sqrt(recent_variance / recent_queries + earlier_variance / earlier_queries)")
     regressed = (F.exp(change) >= REGRESSED_SLOWDOWN) & (change >= REGRESSED_ERRORS * error)
     return (
-        statements.groupBy(query_shape("query_text").alias("shape"))
-        .agg(*_per_period(queries="count(*)", mean="avg(log_ms)", variance="var_samp(log_ms)"))
+        per_shape(timed, measures, *figures)
         .where(F.least("earlier_queries", "recent_queries") >= min_queries)
         .select(
             "shape",

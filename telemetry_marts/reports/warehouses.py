@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.rules import is_slow, statement_failed
 from telemetry_marts.functions.text import query_shape
 from telemetry_marts.functions.times import midnight
-from telemetry_marts.functions.values import flag, totals
-from telemetry_marts.operators.grouping import top_per_key
+from telemetry_marts.functions.values import ColumnOrName, flag, totals
 from telemetry_marts.operators.intervals import concurrency_steps, split_by_day
 from telemetry_marts.operators.quantiles import percentile_rank, values_at_ranks
 from telemetry_marts.settings import Settings
@@ -88,14 +89,11 @@ def slowest_queries_per_warehouse(
     settings = settings or Settings.default()
     details = ("duration_ms", "start_time", "user_email", "query_text")
     slow = read_recent(spark, source, "raw_query_history", settings).where(is_slow(settings))
-    slowest = top_per_key(
-        each_statement_once(slow, "warehouse_id", *details),
-        keys=["warehouse_id"],
-        order=[F.desc("duration_ms"), "query_id"],
-        top=top,
-        rank="slow_rank",
-    )
-    return slowest.select("warehouse_id", "slow_rank", "query_id", *details)
+    # Copies of a statement share their dense rank, so each task cuts before anything is shuffled.
+    slowest_first = Window.partitionBy("warehouse_id").orderBy(F.desc("duration_ms"), "query_id")
+    ranked = slow.withColumn("slow_rank", F.dense_rank().over(slowest_first))
+    slowest = ranked.where(F.col("slow_rank") <= top)
+    return slowest.select("warehouse_id", "slow_rank", "query_id", *details).distinct()
 
 
 def query_shape_costs(
@@ -103,15 +101,28 @@ def query_shape_costs(
 ) -> DataFrame:
     """Time and bytes spent per recurring statement, ignoring its literals, case and spacing."""
     settings = settings or Settings.default()
-    history = read_feed(spark, source, "raw_query_history").where("query_text IS NOT NULL")
-    return (
-        each_statement_once(history, "query_text", "duration_ms", "data_scanned_bytes")
-        .groupBy(query_shape("query_text").alias("shape"))
-        .agg(
-            F.count("*").alias("query_count"),
-            F.count_if(is_slow(settings)).alias("slow_query_count"),
-            F.sum("duration_ms").alias("total_ms"),
-            F.sum("data_scanned_bytes").alias("scanned_bytes"),
-            F.min("query_id").alias("example_query_id"),
-        )
+    return per_shape(
+        read_feed(spark, source, "raw_query_history"),
+        ["duration_ms", "data_scanned_bytes"],
+        F.count("query_id").alias("query_count"),
+        F.count_if(is_slow(settings)).alias("slow_query_count"),
+        F.sum("duration_ms").alias("total_ms"),
+        F.sum("data_scanned_bytes").alias("scanned_bytes"),
+        F.min("query_id").alias("example_query_id"),
+    )
+
+
+def per_shape(history: DataFrame, measures: Sequence[ColumnOrName], *figures: Column) -> DataFrame:
+    """Aggregate ``query_id`` and some measures of each statement, once, by its ``shape``.
+
+    A statement is shuffled with a digest of its shape. The text travels in a further row, which a
+    task sends once per shape. All else is null in that row, so the figures must skip nulls.
+    """
+    shaped = history.where("query_text IS NOT NULL").select(
+        query_shape("query_text").alias("shape"), F.struct("query_id", *measures).alias("statement")
+    )
+    rows = shaped.withColumn("digest", F.unhex(F.sha2("shape", 256))).selectExpr(
+        "digest", "stack(2, statement, NULL, NULL, shape) AS (measured, text)"
     )
+    once = rows.select("digest", "text", "measured.*").distinct()
+    return once.groupBy("digest").agg(F.max("text").alias("shape"), *figures).drop("digest")

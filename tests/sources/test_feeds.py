@@ -1,11 +1,15 @@
 """Finding feeds and holding them to their declared schemas."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from telemetry_marts import FeedError, read_feed
+from telemetry_marts import FeedError, Refresh, read_feed
+from telemetry_marts.plans.tables import TABLES
+from telemetry_marts.sources.schemas import FEED_SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
-from tests.feeds import at, frame
+from tests.feeds import PINNED, at, frame
 
 SETTINGS = {"name": "load", "schedule": {"cron": "0 0 6 * * ?"}, "timeout_seconds": 60}
 
@@ -54,3 +58,17 @@ def test_every_mismatch_is_named(spark, jobs):
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FeedError, match="raw_jobs is not in"):
         read_feed(spark, tmp_path, "raw_jobs")
+
+
+def test_a_column_that_no_json_record_names_stops_a_refresh(marts, tmp_path):
+    def refresh(*records):
+        (tmp_path / "raw_clusters.json").write_text("\n".join(map(json.dumps, records)))
+        (result,) = Refresh(marts, PINNED).from_feeds(tmp_path, [TABLES["clusters"]])
+        return result.row_count
+
+    stateless = dict.fromkeys(set(FEED_SCHEMAS["raw_clusters"].names) - {"state"})
+    with pytest.raises(FeedError, match=r"^raw_clusters.state is missing\."):
+        refresh(stateless)
+    assert marts.state("bronze", "clusters") is None
+    assert refresh() == 0
+    assert refresh(stateless, *[{}] * 20_000, {"state": "ERROR"}) == 20_002
