@@ -31,7 +31,10 @@ RARITY = 3
 
 
 def error_template_mining(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per learned template, with the runs, statements and clusters that reported it."""
+    """One row per learned template, with the runs, statements and clusters that reported it.
+
+    A cluster's message counts only if its state is exactly 'ERROR', as on the dashboard.
+    """
     runs = read_feed(spark, source, "raw_job_history").where("error_message IS NOT NULL")
     statements = read_feed(spark, source, "raw_query_history").where(statement_failed())
     clusters = read_feed(spark, source, "raw_clusters").where("state = 'ERROR'")

@@ -40,7 +40,7 @@ def incident_cause_ranking(spark: SparkSession, source: Source, top: int = 10) -
     error. Its ``expected_failures`` are the share of the incident's failures that it has in calm
     hours, so being large or always flaky explains nothing. ``score`` is the surprise of its
     actual ``failures``, and ``explained_share`` the part of all the incident's failures that it
-    has beyond the expected.
+    has beyond the expected. Every candidate is scored, and each incident shows its ``top`` best.
     """
     cells = materialize(_hourly_cells(spark, source))
     incident_hours = materialize(_incident_hours(cells.where(F.col("dimension") == WHOLE_SIGNAL)))

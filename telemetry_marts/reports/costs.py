@@ -8,19 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_marts.frames import union_by_name
-from telemetry_marts.functions.rules import node_count
+from telemetry_marts.functions.rules import node_count, statement_failed
 from telemetry_marts.functions.text import user_name
 from telemetry_marts.functions.times import (
     HOUR,
+    MICROSECOND,
     MINUTE,
     from_epoch_ms,
     ms_in,
     slot_number,
     time_between,
 )
-from telemetry_marts.functions.values import exact_sum, or_zero, ratio, totals
-from telemetry_marts.operators.intervals import clip_to, merge_spans, split_by_day
-from telemetry_marts.reports.warehouses import warehouse_peak_concurrency
+from telemetry_marts.functions.values import exact_sum, flag, or_zero, ratio, totals
+from telemetry_marts.operators.intervals import (
+    clip_to,
+    concurrency_steps,
+    merge_spans,
+    split_by_day,
+)
 from telemetry_marts.settings import Settings
 from telemetry_marts.sources.events import each_statement_once
 from telemetry_marts.sources.feeds import Source, read_feed, read_lookback
@@ -117,56 +122,79 @@ def _lifetimes(clusters: DataFrame, settings: Settings) -> DataFrame:
 
 
 def warehouse_idle_time(
-    spark: SparkSession, source: Source, settings: Settings | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings | None = None,
+    statement_timeout: timedelta = timedelta(days=2),
 ) -> DataFrame:
     """The hours that each warehouse waited for work, and its cold starts, to tune its auto-stop.
 
     A warehouse is taken to run from a statement's start until ``auto_stop_mins`` after it last had
-    work. One that never stops runs through the whole lookback.
+    work. One that never stops runs through the whole lookback; if the setting is unknown, so are
+    its waiting hours and cold starts.
+
+    A statement with neither end nor error is still running, unless it began longer ago than the
+    ``statement_timeout``. Any other without an end adds no time and is one of the
+    ``queries_without_end``.
     """
     settings = settings or Settings.default()
-    lookback = settings.as_of - settings.lookback_start
+    since, clock = settings.lookback_start, settings.as_of
     warehouses = read_feed(spark, source, "raw_warehouses").selectExpr(
         "id AS warehouse_id", "name", "auto_stop_mins"
     )
-    busy = (
-        warehouse_peak_concurrency(spark, source, settings)
-        .groupBy("warehouse_id")
-        .agg((F.sum("busy_seconds") / HOUR.total_seconds()).alias("busy_hours"))
-    )
-    running = _running_time(read_feed(spark, source, "raw_query_history"), warehouses, settings)
-    up_hours = F.when(F.col("auto_stop_mins") > 0, F.col("up_hours")).otherwise(lookback / HOUR)
+    is_running = ~statement_failed() & (F.col("start_time") >= clock - statement_timeout)
+    end = F.coalesce("end_time", F.when(is_running, clock))
+    statements = read_feed(spark, source, "raw_query_history").withColumn("end_time", end)
+    endless = read_lookback(spark, source, "raw_query_history", settings).where(end.isNull())
+    lost = endless.groupBy("warehouse_id").agg(F.count_distinct("query_id").alias("endless"))
+
+    stop_mins = F.col("auto_stop_mins")
+    up_hours = F.when(stop_mins > 0, F.col("up_hours")).when(stop_mins <= 0, (clock - since) / HOUR)
     idle_hours = up_hours - F.col("busy_hours")
     return (
-        warehouses.join(busy, "warehouse_id", "left")
-        .join(running, "warehouse_id", "left")
-        .fillna(0, ["busy_hours", "up_hours", "cold_starts"])
+        warehouses.join(_busy_time(statements, settings), "warehouse_id", "left")
+        .join(_running_time(statements, warehouses, settings), "warehouse_id", "left")
+        .join(lost, "warehouse_id", "left")
+        .fillna(0, ["busy_hours", "up_hours", "cold_starts", "endless"])
         .select(
             *warehouses.columns,
-            "cold_starts",
+            F.when(stop_mins.isNotNull(), F.col("cold_starts")).alias("cold_starts"),
             "busy_hours",
             idle_hours.alias("idle_hours"),
             ratio(idle_hours, up_hours).alias("idle_share"),
+            F.col("endless").alias("queries_without_end"),
         )
     )
 
 
+def _busy_time(statements: DataFrame, settings: Settings) -> DataFrame:
+    """The sum of the instants at which all work stops, less those at which it starts."""
+    since = settings.lookback_start
+    steps = concurrency_steps(clip_to(statements, since, settings.as_of), ["warehouse_id"])
+    sign = flag(F.col("active") == 0) - flag(F.col("active_before") == 0)
+    micros = F.sum((F.unix_micros("instant") - F.unix_micros(F.lit(since))) * sign)
+    return steps.groupBy("warehouse_id").agg((micros / (HOUR / MICROSECOND)).alias("busy_hours"))
+
+
 def _running_time(statements: DataFrame, warehouses: DataFrame, settings: Settings) -> DataFrame:
-    """No warehouse stops within a minute, so each minute's statements first become one span."""
-    wait_mins = F.least("auto_stop_mins", F.lit(timedelta(days=settings.lookback_days) // MINUTE))
-    stops_at = F.col("last_end") + wait_mins * F.lit(MINUTE)
+    """No warehouse stops within a minute, so each minute's statements first become one span.
+
+    Spans are merged before they are cut to the lookback, so that the cut is no cold start.
+    """
+    since, lookback = settings.lookback_start, settings.as_of - settings.lookback_start
+    stops_at = F.col("last_end") + F.least("auto_stop_mins", F.lit(lookback // MINUTE)) * MINUTE
     spans = (
-        clip_to(statements, settings.lookback_start, settings.as_of)
+        clip_to(statements, since - lookback, settings.as_of)
         .groupBy("warehouse_id", slot_number("start_time", MINUTE).alias("minute"))
         .agg(F.min("start_time").alias("first_time"), F.max("end_time").alias("last_end"))
         .join(warehouses.where("auto_stop_mins > 0"), "warehouse_id")
         .withColumn("last_time", F.least(stops_at, F.lit(settings.as_of)))
+        .where(F.col("last_time") >= since)
     )
+    hours = time_between(F.greatest("first_time", F.lit(since)), "last_time", HOUR)
+    is_cold_start = F.col("first_time") >= since
     return (
         merge_spans(spans, ["warehouse_id"], gap=timedelta(0))
         .groupBy("warehouse_id")
-        .agg(
-            F.count("*").alias("cold_starts"),
-            F.sum(time_between("first_time", "last_time", HOUR)).alias("up_hours"),
-        )
+        .agg(F.count_if(is_cold_start).alias("cold_starts"), F.sum(hours).alias("up_hours"))
     )

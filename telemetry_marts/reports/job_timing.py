@@ -177,29 +177,32 @@ def overdue_job_runs(
     """Unfinished runs that have gone on far longer than their job needs, and are probably stuck.
 
     A run is overdue after ``tolerance`` times the 95th percentile of its job's successful runs.
-    Having no result and no duration, it shows in no failure count or mean.
+    Having no result and no duration, it shows in no failure count or mean. The ``basis`` is 'job',
+    or 'platform' where the job has fewer than ``min_runs`` successes and all jobs' runs stand in.
+    A run that nothing clears is listed too: one without a start, or with the basis 'none'.
     """
     settings = settings or Settings.default()
     history = read_feed(spark, source, "raw_job_history")
     unfinished = materialize(
         each_run_once(history.where("end_time IS NULL AND result_state IS NULL"), "start_time")
     )
-    waiting_jobs = unfinished.select("job_id").distinct()
-    successes = lookup_join(_timed_successes(spark, source), waiting_jobs, ["job_id"], "run_id")
-    usual = values_at_ranks(
-        each_run_once(successes, "duration_ms"),
-        ["job_id"],
-        "duration_ms",
-        {"p95_ms": percentile_rank(95)},
-    )
+    successes = materialize(each_run_once(_timed_successes(spark, source), "duration_ms"))
+    p95 = {"p95_ms": percentile_rank(95)}
+    platform = values_at_ranks(successes, [], "duration_ms", p95).first()
+    waiting = lookup_join(successes, unfinished.select("job_id").distinct(), ["job_id"], "run_id")
+    own = values_at_ranks(waiting, ["job_id"], "duration_ms", p95).where(F.col("n") >= min_runs)
+
+    usual_ms = F.coalesce("p95_ms", F.lit(platform and platform.p95_ms))
+    basis = F.when(F.isnotnull("p95_ms"), "job").otherwise("platform" if platform else "none")
     return (
-        lookup_join(unfinished, usual.where(F.col("n") >= min_runs), ["job_id"], "run_id")
+        lookup_join(unfinished, own, ["job_id"], "run_id", "left")
         .select(
             *unfinished.columns,
             time_between("start_time", F.lit(settings.as_of), MINUTE).alias("elapsed_minutes"),
-            ms_in(MINUTE, "p95_ms").alias("usual_minutes"),
+            ms_in(MINUTE, usual_ms).alias("usual_minutes"),
+            basis.alias("basis"),
         )
-        .where(F.col("elapsed_minutes") > F.col("usual_minutes") * tolerance)
+        .where(~(F.col("elapsed_minutes") <= F.col("usual_minutes") * tolerance).eqNullSafe(True))
     )
 
 

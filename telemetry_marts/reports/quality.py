@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.payloads import is_json_object
 from telemetry_marts.functions.rules import arrived_late
-from telemetry_marts.functions.times import DAY, from_epoch_ms, midnight, utc_day
+from telemetry_marts.functions.times import DAY, WEEK, from_epoch_ms, utc_day
 from telemetry_marts.functions.values import or_zero, totals
 from telemetry_marts.layers.bronze import flatten_runs
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts
-from telemetry_marts.sources.feeds import Source, read_feed
+from telemetry_marts.sources.feeds import Source, read_days, read_feed
 from telemetry_marts.sources.schemas import EVENT_TIMES
 
 
@@ -102,25 +102,32 @@ def feed_volume_anomalies(
     """Each event feed's rows per day against its usual volume, to catch lost or doubled extracts.
 
     A refresh notices only an extract that is wholly empty. Here each finished day of the lookback
-    is compared with the median of its working days or of its weekend days.
+    is compared with the median of the earlier working days, or weekend days, that had any rows,
+    from two weeks before the lookback on. So an outage never becomes the norm. The ``verdict`` is
+    'low', 'high' or 'normal'; 'empty' for a day without rows; and 'new' with nothing to compare.
     """
     settings = settings or Settings.default()
-    first_day, today = settings.lookback_start.date(), settings.as_of.date()
-    every_day = F.explode(F.sequence(F.lit(first_day), F.lit(today - DAY)))
+    first_shown = settings.lookback_start.date()
+    first, last = first_shown - 2 * WEEK, settings.as_of.date() - DAY
+    every_day = F.explode(F.sequence(F.lit(first), F.lit(last)))
     calendar = spark.range(1, numPartitions=1).select(every_day.alias("event_date"))
 
     def dated_rows(feed: str) -> DataFrame:
-        time = F.col(EVENT_TIMES[feed])
-        rows = (
-            read_feed(spark, source, feed)
-            .where((time >= midnight(F.lit(first_day))) & (time < midnight(F.lit(today))))
-            .select(utc_day(time).alias("event_date"), F.lit(1).alias("row_count"))
+        rows = read_days(spark, source, feed, first, last).select(
+            utc_day(EVENT_TIMES[feed]).alias("event_date"), F.lit(1).alias("row_count")
         )
         return union_by_name([calendar, rows]).withColumn("feed", F.lit(feed))
 
-    like_days = Window.partitionBy("feed", F.weekday("event_date") >= 5)
+    earlier_like_days = (
+        Window.partitionBy("feed", F.weekday("event_date") >= 5)
+        .orderBy("event_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    usual = F.expr("percentile(nullif(row_count, 0), 0.5)").over(earlier_like_days)
     verdict = (
-        F.when(F.col("row_count") * factor < F.col("usual_rows"), "low")
+        F.when(F.col("row_count") == 0, "empty")
+        .when(F.isnull("usual_rows"), "new")
+        .when(F.col("row_count") * factor < F.col("usual_rows"), "low")
         .when(F.col("row_count") > F.col("usual_rows") * factor, "high")
         .otherwise("normal")
     )
@@ -128,8 +135,9 @@ def feed_volume_anomalies(
         union_by_name(map(dated_rows, EVENT_TIMES))
         .groupBy("feed", "event_date")
         .agg(*totals("row_count"))
-        .withColumn("usual_rows", F.median("row_count").over(like_days))
+        .withColumn("usual_rows", usual)
         .withColumn("verdict", verdict)
+        .where(F.col("event_date") >= first_shown)
     )
 
 

@@ -64,7 +64,18 @@ def test_a_run_is_overdue_after_twice_its_jobs_usual_time(spark):
     unfinished = [{"start_time": CLOCK - minutes * MINUTE} for minutes in (20, 21)]
     source = source_of(spark, raw_job_history=numbered_runs(*successes, *unfinished))
     assert rows_of(job_timing.overdue_job_runs(spark, source)) == [
-        (1, 6, CLOCK - 21 * MINUTE, 21.0, 10.0)
+        (1, 6, CLOCK - 21 * MINUTE, 21.0, 10.0, "job")
+    ]
+
+
+@pytest.mark.parametrize(
+    ("successes", "usual", "basis"), [(1, 10.0, "platform"), (0, None, "none")]
+)
+def test_a_stuck_run_of_a_job_that_never_succeeded_is_overdue(spark, successes, usual, basis):
+    others = [{"job_id": 2, "result_state": "SUCCESS", "duration_ms": 600_000}] * successes
+    source = source_of(spark, raw_job_history=numbered_runs({"start_time": CLOCK - DAY}, *others))
+    assert rows_of(job_timing.overdue_job_runs(spark, source)) == [
+        (1, 0, CLOCK - DAY, 1440.0, usual, basis)
     ]
 
 
@@ -123,6 +134,26 @@ def test_a_warehouse_waits_for_its_auto_stop_after_each_burst(spark):
     ]
 
 
+def test_a_warehouse_gets_no_waiting_time_or_cold_start_that_the_feeds_do_not_show(spark):
+    statements = numbered_statements(
+        {**busy(PINNED.lookback_start - HOUR, 120), "warehouse_id": "already busy"},
+        {**busy(PINNED.lookback_start - HOUR, 45), "warehouse_id": "already waiting"},
+        {"start_time": CLOCK - 5 * HOUR, "warehouse_id": "still busy"},
+        {"start_time": NOON, "warehouse_id": "end lost"},
+    )
+    listed = [{"id": row["warehouse_id"], "auto_stop_mins": 30} for row in statements]
+    listed.append({"id": "unknown setting"})
+    source = source_of(spark, raw_query_history=statements, raw_warehouses=listed)
+    idle = costs.warehouse_idle_time(spark, source).drop("name", "auto_stop_mins", "idle_share")
+    assert rows_of(idle) == [
+        ("already busy", 0, 1.0, 0.5, 0),
+        ("already waiting", 0, 0.0, 0.25, 0),
+        ("end lost", 0, 0.0, 0.0, 1),
+        ("still busy", 1, 5.0, 0.0, 0),
+        ("unknown setting", None, 0.0, None, 0),
+    ]
+
+
 def test_failures_count_from_an_outages_start_up_to_its_end(spark):
     checks = [(0, "Succeeded"), (1, "Unavailable"), (1, "Succeeded"), (2, "Unavailable"), (3, None)]
     log = [log_event("Workspace", status, NOON + hour * HOUR) for hour, status in checks]
@@ -151,11 +182,35 @@ def test_a_table_is_needed_if_anything_built_from_it_is_selected(spark):
     assert rows_of(unread.select("table_name")) == [("c.s.loop",), ("c.s.orphan",)]
 
 
-def test_a_lost_day_stands_out_but_a_quiet_weekend_does_not(spark):
-    days = [PINNED.lookback_start + number * DAY for number in range(30) if number != 5]
+def test_a_select_without_a_label_keeps_its_table_in_use(spark):
+    texts = ["INSERT INTO c.s.t VALUES (1)", "with recent as (Select * FROM c.s.t) TABLE recent"]
+    statements = numbered_statements(*({"query_text": text, "start_time": NOON} for text in texts))
+    source = source_of(spark, raw_query_history=statements)
+    assert lineage.lineage_unread_tables(spark, source).isEmpty()
+
+
+def volume_verdicts(spark, day_numbers):
+    days = [PINNED.lookback_start + number * DAY for number in day_numbers]
     working_days = [day for day in days if day.weekday() < 5]
     log = [log_event("Audit", None, day) for day in days + working_days * 9]
-    volumes = quality.feed_volume_anomalies(spark, source_of(spark, raw_diagnostics=log))
-    assert rows_of(volumes.where("verdict != 'normal'")) == [
-        ("raw_diagnostics", date(2024, 1, 9), 0, 10.0, "low")
+    return quality.feed_volume_anomalies(spark, source_of(spark, raw_diagnostics=log))
+
+
+def test_a_lost_or_partial_day_stands_out_but_a_quiet_weekend_does_not(spark):
+    whole_days = [number for number in range(-7, 30) if number not in (5, 6)]
+    volumes = volume_verdicts(spark, [*whole_days * 3, 6, *[7] * 4])
+    assert rows_of(volumes.where("feed = 'raw_diagnostics' AND verdict != 'normal'")) == [
+        ("raw_diagnostics", date(2024, 1, 9), 0, 30.0, "empty"),
+        ("raw_diagnostics", date(2024, 1, 10), 10, 30.0, "low"),
+        ("raw_diagnostics", date(2024, 1, 11), 70, 30.0, "high"),
+    ]
+
+
+def test_a_long_outage_never_becomes_the_norm(spark):
+    assert rows_of(volume_verdicts(spark, range(10)).groupBy("feed", "verdict").count()) == [
+        ("raw_diagnostics", "empty", 20),
+        ("raw_diagnostics", "new", 2),
+        ("raw_diagnostics", "normal", 8),
+        ("raw_job_history", "empty", 30),
+        ("raw_query_history", "empty", 30),
     ]

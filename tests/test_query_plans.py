@@ -1,13 +1,18 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import random
 import re
 
 import pytest
 
+from telemetry_marts import Refresh, read_feed
+from telemetry_marts.functions.times import DAY, utc_day
 from telemetry_marts.plans.tables import derive
 from telemetry_marts.registry import one_call_jobs
-from telemetry_marts.session import run_concurrently
-from tests.feeds import PINNED
+from telemetry_marts.session import run_concurrently, session_conf
+from telemetry_marts.sources.schemas import EVENT_TIMES
+from tests.effort import measured
+from tests.feeds import CLOCK, PINNED, frame, write_feeds
 
 REPORTS = {name: job for name, job in one_call_jobs().items() if ".reports." in job.__module__}
 
@@ -65,4 +70,50 @@ def test_large_definitions_are_joined_by_key_and_slice(spark, sample_feeds, larg
 
 def test_slowest_queries_are_cut_before_their_shuffle(spark, sample_feeds, plan_of):
     plan = plan_of(REPORTS["slowest_queries_per_warehouse"](spark, sample_feeds))
-    assert "row_number(), 10, Partial" in plan
+    assert re.search(r"dense_rank\(.*\), 10, Partial", plan) and nodes(plan, "Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["query_shape_costs", "query_shape_regressions", "slowest_queries_per_warehouse"]
+)
+def test_statements_are_shuffled_without_their_texts(spark, tmp_path, name):
+    text = "".join(random.Random(0).choices("abcdefgh ", k=100_000))
+    statements = [
+        {"query_id": str(n), "query_text": f"{text} {n}", "duration_ms": 40_000 + n}
+        | {"start_time": CLOCK - DAY}
+        for n in range(200)
+    ]
+    source = write_feeds(tmp_path / "feeds", {"raw_query_history": statements})
+    with measured(spark, tmp_path / "events") as effort:
+        REPORTS[name](spark, source).collect()
+    assert effort["shuffled_bytes"] < 11 * len(text)
+
+
+def test_a_refresh_scans_the_log_once(spark, sample_feeds, marts, tmp_path):
+    log_rows = read_feed(spark, sample_feeds, "raw_diagnostics").count()
+    with measured(spark, tmp_path / "events") as effort:
+        Refresh(marts, PINNED).bronze(sample_feeds, ["log"])
+    assert log_rows <= effort["read"] < 1.1 * log_rows
+
+
+@pytest.mark.parametrize(
+    "name", ["filter_lookback", "feed_volume_anomalies", "query_metrics_backfill"]
+)
+def test_date_partitions_out_of_range_are_not_opened(spark, tmp_path, name):
+    for feed, time in EVENT_TIMES.items():
+        rows = frame(spark, feed, [{time: CLOCK - DAY}, *[{time: CLOCK - 99 * DAY}] * 5000])
+        # Unlike Parquet, JSON has no statistics by which a scan could skip the old rows anyway.
+        dated = rows.withColumn("event_date", utc_day(time))
+        dated.write.partitionBy("event_date").json(str(tmp_path / f"{feed}.json"))
+    unfiltered = session_conf(spark, {"spark.sql.json.filterPushdown.enabled": "false"})
+    with unfiltered, measured(spark, tmp_path / "events") as effort:
+        assert one_call_jobs()[name](spark, str(tmp_path)).collect()
+    assert effort["read"] < 100
+
+
+def test_the_job_view_aggregates_once_with_hot_jobs(spark, sample_feeds, large_cluster, capsys):
+    view = one_call_jobs()["job_health_view"](spark, sample_feeds)
+    view.collect()
+    view.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 2 and "ReusedExchange" in final_plan
