@@ -11,10 +11,12 @@ from telemetry_marts.plans.refresh import Refresh, resume_full_refresh, run_full
 from telemetry_marts.session import build_session
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.marts import Marts, WriteResult
+from telemetry_marts.sinks.publishing import LiveResults
 from telemetry_marts.sources.feeds import read_feed
 
 __all__ = [
     "FeedError",
+    "LiveResults",
     "Marts",
     "MartsError",
     "MissingTableError",
