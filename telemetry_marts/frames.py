@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import reduce
-from typing import Any
+from contextvars import ContextVar
+from functools import reduce, wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from telemetry_marts.files import SharedPath
 from telemetry_marts.session import scratch_path
 
 SMALL_WRITE_TASKS = 8
 
+Arguments = ParamSpec("Arguments")
+
+_steps_made: ContextVar[list[str]] = ContextVar("steps_made")
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty."""
@@ -71,9 +77,16 @@ def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -
     return observation.get["rows"]
 
 
+def step_path(spark: SparkSession) -> str:
+    """A new scratch folder for an intermediate result; see :func:`frees_its_steps`."""
+    path = scratch_path(spark, "step")
+    _steps_made.get([]).append(path)
+    return path
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, which also returns the number of rows."""
-    path = scratch_path(rows.sparkSession, "step")
+    path = step_path(rows.sparkSession)
     row_count = write_counted(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), row_count
 
@@ -86,6 +99,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_counted(rows)[0]
 
 
+def frees_its_steps(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Materialize a function's result, then remove the intermediate results that this call made."""
+
+    @wraps(compute)
+    def freeing(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        outer = _steps_made.set(steps := [])
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _steps_made.reset(outer)
+        result = materialize(rows)
+        for path in steps:
+            SharedPath(rows.sparkSession, path).remove()
+        return result
+
+    return freeing
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions of one block, unless an outer block already has."""

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from telemetry_marts.frames import (
     fits_broadcast,
+    frees_its_steps,
     materialize,
     materialize_counted,
+    step_path,
     union_by_name,
     write_counted,
 )
 from telemetry_marts.operators.bloom import possible_matches
 from telemetry_marts.operators.joins import lookup_join
-from telemetry_marts.session import scratch_path
 
 # After so many levels of a search, what it has visited is rewritten as one table.
 LEVELS_PER_FOLD = 8
@@ -45,6 +46,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return _breadth_first(origins.selectExpr("node", "node AS origin"), advance).where("hops > 0")
 
 
+@frees_its_steps
 def reach_counts(edges: DataFrame) -> DataFrame:
     """Per ``node`` with an outgoing edge: ``direct`` and all ``reachable`` nodes, and ``max_hops``.
 
@@ -66,6 +68,7 @@ def reach_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+@frees_its_steps
 def shortest_cycles(edges: DataFrame) -> DataFrame:
     """Every ``node`` that can reach itself, with the ``hops`` of its shortest way back.
 
@@ -90,6 +93,7 @@ def shortest_cycles(edges: DataFrame) -> DataFrame:
     )
 
 
+@frees_its_steps
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` on a cycle, with the smallest node of its strong component as ``unit``.
 
@@ -108,9 +112,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
         edges = _between_components(edges, undecided).where("source_unit = target_unit")
     members = union_by_name(found)
     names = members.groupBy("leader").agg(F.min("node").alias("unit"))
-    return materialize(lookup_join(members, names, ["leader"], "node").select("node", "unit"))
+    return lookup_join(members, names, ["leader"], spread_by="node").select("node", "unit")
 
 
+@frees_its_steps
 def longest_paths(edges: DataFrame, costs: DataFrame) -> DataFrame:
     """Per ``node``: its ``unit``, and the most ``hops`` and greatest ``cost`` of a path to that.
 
@@ -237,7 +242,7 @@ def _breadth_first(
     a level opens a handful of folders and has the same plan at any depth.
     """
     spark = start.sparkSession
-    folder = scratch_path(spark, "search")
+    folder = step_path(spark)
     columns = start.schema.toNullable().toDDL()
     read = spark.read.schema(columns).parquet
     pending, visited = start, []
@@ -248,12 +253,13 @@ def _breadth_first(
         visited.append(level)
         if len(visited) > LEVELS_PER_FOLD:
             folded = fold(read(*visited), read(level))
-            visited = [scratch_path(spark, "visited")]
+            visited = [step_path(spark)]
             folded.write.parquet(*visited)
         pending = advance(read(level), read(*visited))
     return spark.read.schema(f"{columns}, hops int").parquet(folder)
 
 
+@frees_its_steps
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with the smallest node of its ``component``, ignoring direction.
 

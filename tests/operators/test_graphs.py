@@ -1,5 +1,6 @@
 """Graph searches against a plain breadth-first search."""
 
+import os
 import random
 
 import pytest
@@ -76,6 +77,13 @@ def test_connected_components(edges):
     assert rows_of(graphs.connected_components(edges)) == in_order(expected)
 
 
+def test_a_search_leaves_only_its_result_in_the_scratch_folder(spark, edges):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    assert graphs.connected_components(edges).count() > edges.count() / 2
+    assert before < set(os.listdir(shared)) and len(os.listdir(shared)) == len(before) + 1
+
+
 def test_a_chain_of_a_thousand_is_one_component(spark):
     nodes = random.Random(0).sample(range(1_000), 1_000)
     chain = materialize(spark.createDataFrame(zip(nodes, nodes[1:]), "source int, target int"))
