@@ -1,13 +1,15 @@
 """Token ids from a ``tokenizers`` vocabulary file, with each distinct word encoded only once.
 
-Most tokenizers never merge across the white space before a word. A text can then be cut there, and
-its ids are those of its chunks in a row. A few chunks make up most of any corpus, so each worker
-remembers their ids and asks the tokenizer only about chunks that it has not met.
+Most tokenizers never merge across the white space before a word or the punctuation after it. A text
+can then be cut there, and its ids are those of its chunks in a row. A few chunks make up most of
+any corpus, so each worker remembers their ids and asks the tokenizer only about new ones.
 """
 
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, product
@@ -25,12 +27,12 @@ MEMORY_BYTES = 48 * 2**20
 CHUNKS_PER_CALL = 256
 
 # UTF-8 bytes that never begin a white-space character; C2 and E1 to E3 may.
-BEGINS_VISIBLE = np.arange(256) > 0x20
-BEGINS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+VISIBLE = bytes(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
 
-# Where texts are cut, best first. The first choice that leaves the ids of a probe unchanged is
-# used; the probe has every sequence of three of the fragments.
-SEPARATOR_CHOICES = (b" \n", b" ", b"")
+# Where a text may be cut: between any byte of the first kind and any of the second. A seam is used
+# only if it leaves the ids of a probe unchanged, which has every sequence of three fragments.
+Seam = tuple[bytes, bytes]
+SEAMS = ((b" ", VISIBLE), (b"\n", VISIBLE), (string.ascii_letters.encode(), b",.;:!?\"#$%&*)]"))
 PROBE_FRAGMENTS = ("of", "The", "é", "12", ".", "'s", " ", "  ", "\n", "\t", " the", "\xa0")
 
 
@@ -74,10 +76,10 @@ class _ChunkEncoder:
         self._chunks = pa.array([], pa.large_string())
         self._ids = self._ask_tokenizer(self._chunks)
         self._times_met = np.empty(0, np.int32)
-        self._separators = next(filter(self._can_cut_before, SEPARATOR_CHOICES))
+        self._seams = _seam_table(list(filter(self._can_cut_at, SEAMS)))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        chunks, first_chunks = _cut(texts, self._separators)
+        chunks, first_chunks = _cut(texts, self._seams)
         distinct = chunks.dictionary_encode()
         ids = self._recall(distinct.dictionary).take(distinct.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[first_chunks])
@@ -95,6 +97,7 @@ class _ChunkEncoder:
         ids = self._ids.take(places)
         while self._chunks.nbytes + self._ids.values.nbytes > MEMORY_BYTES:
             self._forget_half()
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _learn(self, chunks: pa.Array) -> None:
@@ -115,11 +118,11 @@ class _ChunkEncoder:
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
         return Ragged.from_lengths(np.concatenate(values), np.concatenate(lengths))
 
-    def _can_cut_before(self, separators: bytes) -> bool:
+    def _can_cut_at(self, seam: Seam) -> bool:
         probe = "".join(map("".join, product(PROBE_FRAGMENTS, repeat=3)))
-        chunks, _ = _cut(pa.array([probe]), separators)
+        chunks, _ = _cut(pa.array([probe]), _seam_table([seam]))
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        return not separators or self._ask_tokenizer(chunks).values.tolist() == whole
+        return self._ask_tokenizer(chunks).values.tolist() == whole
 
 
 @lru_cache(maxsize=2)
@@ -127,8 +130,16 @@ def _encoder(path: str) -> _ChunkEncoder:
     return _ChunkEncoder(path)
 
 
-def _cut(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each separator that a visible character follows.
+def _seam_table(seams: Sequence[Seam]) -> np.ndarray:
+    """Whether two bytes, read as one little-endian number, have a seam between them."""
+    table = np.zeros((256, 256), bool)
+    for first, second in seams:
+        table[np.ix_(list(second), list(first))] = True
+    return table.ravel()
+
+
+def _cut(texts: pa.Array, seams: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts at their seams. White space before a seam goes with the word after it.
 
     Returns:
         The chunks of all texts, and the offsets that say which of them belong to each text.
@@ -136,9 +147,9 @@ def _cut(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
     content = Ragged.from_texts(texts)
     data = content.values
     is_cut = np.zeros(len(data) + 1, bool)
-    for separator in separators:
-        places = np.flatnonzero(data[:-1] == separator)
-        is_cut[places] = BEGINS_VISIBLE[data[places + 1]]
+    pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=[1])
+    places = np.flatnonzero(seams[pairs])
+    is_cut[places + (data[places] > 0x20)] = True
     is_cut[content.offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
