@@ -97,6 +97,7 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float, small: int
         close = math.floor(threshold * TOKENS) if levels_left else 0
         pivot_links, members = _peel(crowded, close, enough)
         links.append(pivot_links)
+        sets = members.select("node", "signature").distinct()
 
     task = F.pmod("path", F.lit(max(leaf_rows // ROWS_PER_TASK, MIN_TASKS))).alias("task")
     dealt = union_by_name(leaves).select(task, "path", "node", "signature")

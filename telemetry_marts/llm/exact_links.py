@@ -1,17 +1,19 @@
 """Exact Jaccard links within groups of candidates, counted without listing the pairs.
 
 A group that fits a block is compared by one task. A larger one is cut into blocks, and a task
-compares two of them. Its *core*, the texts so near to the group's consensus that any two of them
-must be similar, is counted without comparing; so a flood of near copies of one text costs linear
-work. Only the rest, the *rim*, is compared with the whole group.
+compares two of them. Its *core* is not compared with itself, so a flood of near copies of one text
+costs linear work; only the rest, the *rim*, is compared with the whole group. Where links are
+counted, the core is the texts so near to the group's consensus that any two must be similar. Where
+only classes matter, it is all texts that one block shows to be connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_marts.errors import UsageError
-from telemetry_marts.frames import materialize
+from telemetry_marts.frames import estimated_bytes, materialize
 from telemetry_marts.llm.columns import positions
 from telemetry_marts.llm.union_find import merge_roots
 from telemetry_marts.llm.words import shingle_hashes, word_hashes
-from telemetry_marts.llm.workers import Batches, map_batches, map_groups, text_slices
+from telemetry_marts.llm.workers import Batches, map_groups, text_slices
 from telemetry_marts.operators.graphs import connected_components
 from telemetry_marts.operators.joins import lookup_join
 
@@ -31,6 +33,15 @@ BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1_000_000
 MATRIX_CELLS = 4_000_000
 
+# Small groups are handed to Python in lots of about this size, since each call has a fixed cost.
+LOT_BYTES = 2**20
+MIN_LOTS = 32
+
+TILE = ("group", "left", "right")
+
+Sets = Sequence[np.ndarray]
+CoreRule = Callable[[Sets, Sets, Fraction], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -60,21 +71,26 @@ def blocks_needed(among: Column) -> Column:
     return F.least(F.ceil(F.greatest(texts / BLOCK_TEXTS, by_shingles)), texts).cast("int")
 
 
-def exact_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def exact_links(candidates: DataFrame, similarity: Similarity, counted: bool = True) -> DataFrame:
     """Per ``node`` with a similar one: the ``root`` of its class and its ``links`` to other nodes.
 
     Args:
         candidates: Materialized. Per node its ``text`` and ``n_shingles``, the ``copies`` that a
             link to it counts for, its ``group``, and the group's number of ``blocks``.
+        counted: If false, the classes are the same, but ``links`` is merely some positive number.
     """
+    lots = max(estimated_bytes(candidates) // LOT_BYTES, MIN_LOTS)
     one_tile = {name: F.lit(0) for name in ("block", "left", "right")}
-    links = _compare(candidates.where("blocks = 1").withColumns(one_tile), similarity)
+    small = candidates.where("blocks = 1").withColumns(one_tile)
+    links = _compare(small, F.pmod(F.xxhash64("group"), F.lit(lots)), similarity)
     large = candidates.where("blocks > 1")
-    return links if large.isEmpty() else links.unionByName(_in_large_groups(large, similarity))
+    if large.isEmpty():
+        return links
+    members = _with_core_flag(large, similarity, _near_consensus if counted else _connected)
+    return links.unionByName(_in_large_groups(materialize(members), similarity))
 
 
-def _in_large_groups(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    members = materialize(_with_core_flag(candidates, similarity))
+def _in_large_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
     in_core = F.col("in_core")
     layouts = members.groupBy("group").agg(
         blocks_needed(~in_core).alias("rim_blocks"),
@@ -91,7 +107,8 @@ def _in_large_groups(candidates: DataFrame, similarity: Similarity) -> DataFrame
     tiles = members.select("*", block.alias("block"), F.explode(partners).alias("other"))
     tiles = tiles.selectExpr("*", "least(block, other) AS left", "greatest(block, other) AS right")
 
-    parts = materialize(_compare(tiles, similarity).union(core))
+    lot = F.xxhash64("group", "left", "right")
+    parts = materialize(_compare(tiles, lot, similarity).union(core))
     edges = parts.where("node != root").selectExpr("node AS source", "root AS target").distinct()
     classes = connected_components(materialize(edges)).withColumnRenamed("component", "root")
     return parts.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
@@ -101,64 +118,78 @@ def _one_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks).cast("int")
 
 
-def _with_core_flag(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Mark the texts within half the allowed Jaccard distance of their group's consensus.
-
-    The distance is a metric, so these are all similar to each other. That holds whichever set is
-    taken for the consensus, and one block of the group is enough to pick it.
-    """
-    halfway = (1 + similarity.ratio) / 2
+def _with_core_flag(candidates: DataFrame, similarity: Similarity, rule: CoreRule) -> DataFrame:
+    """Add ``in_core``. Every block of a group is judged beside the same sample, its first block."""
     kept = candidates.select("node", "group", "copies", "n_shingles", "text").schema
 
-    def consensus(block: pa.Table) -> pa.Table:
-        sets = similarity.shingle_sets(block.to_batches())
-        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-        usual = shingles[2 * holders > len(sets)]
-        return pa.table({"group": block["group"][:1], "consensus": [usual.tobytes()]})
+    def mark(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by("node")
+        numbers = blocks["block"].to_numpy()
+        sample, own = (blocks.filter(numbers == n) for n in (0, blocks["judged"][0].as_py()))
+        sets = (similarity.shingle_sets(part.to_batches()) for part in (sample, own))
+        flags = rule(*sets, similarity.ratio) if len(sample) else np.zeros(len(own), bool)
+        return own.select(kept.names).append_column("in_core", pa.array(flags, pa.bool_()))
+
+    judged = F.when(F.col("block") == 0, positions(F.col("blocks"))).otherwise(F.array("block"))
+    dealt = candidates.withColumn("block", _one_of(F.col("blocks")))
+    dealt = dealt.withColumn("judged", F.explode(judged))
+    return map_groups(dealt, ["group", "judged"], mark, f"{kept.toDDL()}, in_core boolean")
 
-    def is_near(own: np.ndarray, serialized: bytes | None) -> bool:
-        usual = np.frombuffer(serialized or b"", np.uint64)
-        shared = len(np.intersect1d(own, usual, assume_unique=True))
-        return _reaches(shared, len(own) + len(usual), halfway)
 
-    def mark(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            usual = (value.as_py() for value in batch["consensus"])
-            flags = pa.array(map(is_near, similarity.shingle_sets([batch]), usual), pa.bool_())
-            yield batch.select(kept.names).append_column("in_core", flags)
+def _near_consensus(sample: Sets, texts: Sets, ratio: Fraction) -> np.ndarray:
+    """Which texts lie within half the allowed distance of what most of the sample has in common.
 
-    first_blocks = candidates.where(_one_of(F.col("blocks")) == 0).select("group", "text")
-    usual = map_groups(first_blocks, ["group"], consensus, "group long, consensus binary")
-    paired = lookup_join(candidates, materialize(usual), ["group"], "node", "left")
-    return map_batches(paired, mark, f"{kept.toDDL()}, in_core boolean")
+    The Jaccard distance is a metric, so these are all similar to each other.
+    """
+    shingles, holders = np.unique(np.concatenate(sample), return_counts=True)
+    usual = shingles[2 * holders > len(sample)]
+    rows = np.arange(len(texts) + 1)
+    return _linked([usual, *texts], rows[:1], rows[1:], (1 + ratio) / 2)[0]
 
 
-def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    keys = ["group", "left", "right"]
-    needed = tiles.select(*keys, "block", "node", "copies", "text")
-    compare = partial(_compare_blocks, similarity)
-    return map_groups(needed, keys, compare, "node long, root long, links long")
+def _connected(sample: Sets, texts: Sets, ratio: Fraction) -> np.ndarray:
+    """Which texts are similar to a member of the largest class within the sample."""
+    rows = np.arange(len(sample) + len(texts))
+    linked = _linked([*sample, *texts], rows[: len(sample)], rows, ratio)
+    roots = merge_roots(rows[: len(sample)], *np.nonzero(linked[:, : len(sample)]))
+    return linked[roots == np.bincount(roots).argmax(), len(sample) :].any(axis=0)
 
 
-def _compare_blocks(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """The links between the tile's left and right block, which may be the same one."""
-    tile = tile.sort_by("node")
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
-    sets = similarity.shingle_sets(tile.to_batches())
+def _compare(tiles: DataFrame, lot: Column, similarity: Similarity) -> DataFrame:
+    needed = tiles.select(lot.alias("lot"), *TILE, "block", "node", "copies", "text")
+    compare = partial(_compare_blocks, similarity)
+    return map_groups(needed, ["lot"], compare, "node long, root long, links long")
+
+
+def _compare_blocks(similarity: Similarity, lot: pa.Table) -> pa.Table:
+    """The links between each tile's left and right block, which may be the same one."""
+    lot = lot.sort_by([(name, "ascending") for name in (*TILE, "node")])
+    nodes, copies, blocks = (lot[name].to_numpy() for name in ("node", "copies", "block"))
+    tiles = np.column_stack([lot[name].to_numpy() for name in TILE])
+    sets = similarity.shingle_sets(lot.to_batches())
+
+    roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
+    firsts = np.flatnonzero(np.diff(tiles, axis=0).any(axis=1)) + 1
+    for first, end in pairwise([0, *firsts, len(nodes)]):
+        left, right = (np.flatnonzero(blocks[first:end] == side) for side in tiles[first, 1:])
+        linked = _linked(sets[first:end], left, right, similarity.ratio)
+        links[first + left] = linked @ copies[first + right]
+        links[first + right] = copies[first + left] @ linked
+        rows, columns = np.nonzero(linked)
+        merged = merge_roots(np.arange(end - first), left[rows], right[columns])
+        roots[first:end] = nodes[first + merged]
+    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+
+
+def _linked(sets: Sets, left: np.ndarray, right: np.ndarray, ratio: Fraction) -> np.ndarray:
+    """For the sets at two lists of places, which pairs of different ones reach the ratio."""
     sizes = np.array([len(shingles) for shingles in sets])
-
     shared = _shared_counts(sets, left, right)
-    linked = _reaches(shared, sizes[left, None] + sizes[right], similarity.ratio)
-    linked &= left[:, None] != right
-    links = np.zeros(len(nodes), np.int64)
-    links[left], links[right] = linked @ copies[right], copies[left] @ linked
-    rows, columns = np.nonzero(linked)
-    roots = merge_roots(np.arange(len(nodes)), left[rows], right[columns])
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+    united = sizes[left, None] + sizes[right] - shared
+    return (shared * ratio.denominator >= united * ratio.numerator) & (left[:, None] != right)
 
 
-def _shared_counts(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _shared_counts(sets: Sets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sizes of the intersections of different sets, as products of 0-1 matrices."""
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
@@ -178,10 +209,6 @@ def _shared_counts(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarr
     return counts
 
 
-def _reaches(shared: np.ndarray, summed_sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
-    return shared * ratio.denominator >= (summed_sizes - shared) * ratio.numerator
-
-
 def _distinct(values: np.ndarray) -> np.ndarray:
     """The same as ``np.unique``, which is several times slower on random numbers."""
     ordered = np.sort(values)

@@ -13,7 +13,8 @@ def with_note(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> Data
     """Add each row's note as the new column ``name``, null where it has none.
 
     This is a left join for wide rows of which a minority have a match. A Bloom filter of the notes'
-    keys picks the rows that may match; only those are shuffled, and the others pass by.
+    keys picks the rows that may match; only those are shuffled, and the others pass by. The notes
+    are saved first, which lets adaptive execution split the rows of a hot key over many tasks.
 
     Args:
         notes: The columns ``key`` and ``note``, with no key twice.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_marts.errors import UsageError
-from telemetry_marts.frames import materialize, unused_name
+from telemetry_marts.frames import frees_its_steps, materialize, unused_name
 from telemetry_marts.llm.chosen_path import candidate_links, signatures
 from telemetry_marts.llm.columns import document_key, whole_text
 from telemetry_marts.llm.exact_links import Similarity, blocks_needed, exact_links
@@ -43,7 +43,7 @@ def similarity_classes(
             most crowded buckets. At the default, such a pair elsewhere is missed about once in
             10,000 times, and a more similar one far less often.
     """
-    classified = _classified(documents, similarity, recall)
+    classified = _classified(documents, similarity, recall, counted=True)
     return classified.selectExpr("key.doc_id", "leader.doc_id AS class_id", "n_links")
 
 
@@ -51,7 +51,7 @@ def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), recall: float = 0.99
 ) -> DataFrame:
     """One row of each class of :func:`similarity_classes`: one that has its smallest id."""
-    linked = _classified(documents, similarity, recall).where("n_links > 0")
+    linked = _classified(documents, similarity, recall, counted=False).where("n_links > 0")
     counted = linked.groupBy("key", F.expr("key = leader AS leads")).count()
     surplus = materialize(counted.where("NOT leads OR count > 1"))
     kept = without_keys(documents, document_key(), surplus)
@@ -65,7 +65,10 @@ def drop_near_duplicates(
     return kept.union(returning.dropDuplicates([name]).drop(name))
 
 
-def _classified(documents: DataFrame, similarity: Similarity, recall: float) -> DataFrame:
+@frees_its_steps
+def _classified(
+    documents: DataFrame, similarity: Similarity, recall: float, counted: bool
+) -> DataFrame:
     """Per row its ``key``, the key of its class's ``leader``, and ``n_links``."""
     if not 0 < recall <= MAX_RECALL:
         raise UsageError(f"recall must be above 0 and at most {MAX_RECALL}, got {recall}")
@@ -81,7 +84,7 @@ def _classified(documents: DataFrame, similarity: Similarity, recall: float) ->
     sets = nodes.select("node", "signature")
     groups = connected_components(candidate_links(sets, similarity.threshold, recall, SMALL_BUCKET))
     nodes = nodes.drop("signature")
-    links = exact_links(_candidate_texts(texts, nodes, groups), similarity)
+    links = exact_links(_candidate_texts(texts, nodes, groups), similarity, counted)
 
     related = nodes.join(links, "node", "left").selectExpr(
         "digest", "key", "coalesce(root, node) AS root", "copies - 1 + nvl(links, 0) AS n_links"

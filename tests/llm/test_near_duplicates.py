@@ -62,6 +62,16 @@ def test_crowded_buckets_and_large_groups_lose_no_link(spark, large_cluster, mon
     assert rows_of(similarity_classes(corpus(spark, families()))) == plain_classes(families())
 
 
+@pytest.mark.parametrize("block_texts", [1, 16])
+def test_dropping_finds_the_same_classes_without_counting(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(exact_links, "BLOCK_TEXTS", block_texts)
+    documents = families()[:: 5 if block_texts == 1 else 1]
+    documents += numbered((edited(prose("flood", 200), seed, 6) for seed in range(9)), first_id=900)
+    leaders = {(class_id,) for _, class_id, _ in plain_classes(documents)}
+    kept = drop_near_duplicates(corpus(spark, documents))
+    assert rows_of(kept.select("doc_id")) == sorted(leaders)
+
+
 def test_other_widths_and_thresholds(spark):
     classes = similarity_classes(corpus(spark, families()), Similarity(words=3, threshold=0.6))
     assert rows_of(classes) == plain_classes(families(), width=3, percent=60)
