@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -16,10 +17,13 @@ from telemetry_marts.incremental.storage_rollup import (
     DailyStorageRollup,
     monitor_storage_incremental,
 )
+from telemetry_marts.session import run_concurrently
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.listings import JOB_RUNS
+from telemetry_marts.streaming.clusters import stream_cluster_state_changes
+from telemetry_marts.streaming.jobs import stream_job_metrics
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.feeds import CLOCK, PINNED, epoch_ms, frame, listing_line
+from tests.feeds import CLOCK, PINNED, epoch_ms, frame, listing_line, write_feeds
 
 # Out of order, and one of them twice.
 DELIVERY_ORDER = (2, 0, 1, 0)
@@ -95,6 +99,20 @@ def test_listing_tables(spark, odd_feeds, deliveries, tmp_path):
     assert_matches_sql(tables.outcomes(), listing_export_load, odd_feeds)
 
 
+def test_a_cut_off_page_is_quarantined_and_reaches_no_result(spark, tmp_path):
+    # Made up for the test: entries followed by the end of the list that they were cut from.
+    entry = '{"run_id":1,"job_id":1,"cluster_id":"c","state":"%s"}'
+    bodies = [entry % "RUNNING" + '],"next":[', entry % "ERROR" + '],"items":[' + entry % "ERROR"]
+    lines = [
+        {"line_id": n, "listing": listing, "polled_at": CLOCK + n * HOUR, "body": body}
+        for n, (listing, body) in enumerate(product(("clusters", "jobs", "job_runs"), bodies))
+    ]
+    source = write_feeds(tmp_path, {"raw_listing_lines": lines})
+    assert rows_of(listing_export_load(spark, source).select("outcome")) == [("malformed",)] * 6
+    jobs = job_runs_upsert, job_definition_history, stream_job_metrics, stream_cluster_state_changes
+    assert run_concurrently(spark, lambda job: job(spark, source).count(), jobs) == [0] * 4
+
+
 def test_daily_storage_rollup(spark, odd_feeds, deliveries, tmp_path):
     for log, batch in deliveries("raw_diagnostics"):
         rollup = DailyStorageRollup(spark, str(tmp_path))

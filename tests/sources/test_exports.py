@@ -4,7 +4,7 @@ from pathlib import Path
 
 from telemetry_marts.functions.times import DAY, MICROSECOND
 from telemetry_marts.plans.tables import derive
-from telemetry_marts.sources.listings import CLUSTERS, JOB_RUNS, rejected_lines
+from telemetry_marts.sources.listings import CLUSTERS, JOB_RUNS, classified, rejected
 from telemetry_marts.sources.log_exports import read_log_export, union_log_shards, write_log_export
 from tests.comparing import rows_of
 from tests.feeds import CLOCK, PINNED, at, frame, listing_line, log_event
@@ -26,7 +26,7 @@ def test_each_line_is_an_entry_or_a_reject(spark):
     runs = JOB_RUNS.entries(lines).select("run_id", "state", "start_time", "end_time")
     assert rows_of(clusters) == [("c", None, None)]
     assert rows_of(runs) == [(7, None, None, 2)]
-    assert dict(rows_of(rejected_lines(lines).select("line_id", "reason"))) == {
+    assert dict(rows_of(rejected(classified(lines)).select("line_id", "reason"))) == {
         2: "no_id",
         4: "no_id",
         5: "no_id",
