@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from telemetry_marts.frames import cached
+from telemetry_marts.functions.times import HOUR, slot_number
 from telemetry_marts.operators.bloom import possible_matches
 from telemetry_marts.operators.joins import join_null_safe
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 
+# The most stretches of time that are pushed into a scan as one filter.
+MAX_STRETCHES = 32
+
 
 def merge(
     table: SavedTable,
@@ -39,20 +45,30 @@ def merge(
 
 
 def append_unseen(
-    table: SavedTable, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
+    table: SavedTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    batch: Batch | None = None,
+    time: str | None = None,
 ) -> int:
     """Add, once each, the rows whose key the table lacks, and return their number.
 
     Rows with equal keys must be exact copies, so only the key columns of their own date have to be
     searched. Saved keys that the batch cannot have are dropped in the scan.
+
+    Args:
+        time: A timestamp column without nulls. The scan then skips what was stored for other hours.
     """
     if table.has_applied(batch):
         return 0
     if not table.dates():
         return table.append(rows.distinct(), batch)
     with cached(rows):
-        saved = possible_matches(table.read(_touched_dates(table, rows)).select(*keys), rows, keys)
-        return table.append(join_null_safe(rows.distinct(), saved, keys, "left_anti"), batch)
+        saved = table.read(_touched_dates(table, rows))
+        if time:
+            saved = saved.where(_in_touched_hours(rows, time))
+        seen = possible_matches(saved.select(*keys), rows, keys)
+        return table.append(join_null_safe(rows.distinct(), seen, keys, "left_anti"), batch)
 
 
 def _touched_dates(table: SavedTable, changes: DataFrame) -> set[date | None]:
@@ -60,3 +76,16 @@ def _touched_dates(table: SavedTable, changes: DataFrame) -> set[date | None]:
     if table.date_column is None:
         return {None}
     return {day for (day,) in changes.select(table.date_column).distinct().collect()}
+
+
+def _in_touched_hours(rows: DataFrame, time: str) -> Column:
+    """A filter for the times from a batch's first to its last, without the longest gaps."""
+    ends = (F.min(F.unix_micros(time)), F.max(F.unix_micros(time)))
+    hours = sorted(rows.groupBy(slot_number(time, HOUR)).agg(*ends).collect())
+    if not hours:
+        return F.lit(False)
+    gaps = [(last, first) for (_, _, last), (_, first, _) in pairwise(hours)]
+    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_STRETCHES - 1]
+    edges = sorted([hours[0][1], hours[-1][2], *chain(*longest)])
+    between = f"`{time}` BETWEEN timestamp_micros({{}}) AND timestamp_micros({{}})"
+    return F.expr(" OR ".join(between.format(*stretch) for stretch in batched(edges, 2)))

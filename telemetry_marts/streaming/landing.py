@@ -21,8 +21,8 @@ EVENT_COLUMNS = ("time_generated", "category", "status_s", "properties_s", "reso
 class DiagnosticsLanding(StreamJob):
     """``events`` by event date, and a ``quarantine`` of the deliveries without an event time.
 
-    Each event is stored with a ``digest`` of its columns. Only those are read to recognise a
-    redelivery, never the stored payloads.
+    Each event is stored with a ``digest`` of its columns. Only the digests of a batch's hours are
+    read to recognise a redelivery, never the stored payloads.
     """
 
     name = "diagnostics-landing"
@@ -49,7 +49,7 @@ class DiagnosticsLanding(StreamJob):
         run_together(
             self.spark,
             lambda: self.quarantine.append(untimed, batch),
-            lambda: append_unseen(self.events, events, ["digest"], batch),
+            lambda: append_unseen(self.events, events, ["digest"], batch, "time_generated"),
         )
 
     def result_sql(self) -> str:

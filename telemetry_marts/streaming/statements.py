@@ -24,7 +24,8 @@ SESSION_GAP = timedelta(minutes=30)
 
 def _first_deliveries(seen: SavedTable, statements: DataFrame, batch: Batch) -> DataFrame:
     """The batch's statements that no earlier batch had; the same ones if the batch is replayed."""
-    append_unseen(seen, statements.withColumn("day", utc_day("start_time")), ["query_id"], batch)
+    by_day = statements.withColumn("day", utc_day("start_time"))
+    append_unseen(seen, by_day, ["query_id"], batch, "start_time")
     return seen.read_last_append().withColumn("week", utc_week("start_time"))
 
 

@@ -5,6 +5,7 @@ import pytest
 from telemetry_marts.functions.times import DAY, MINUTE
 from telemetry_marts.registry import STREAM_JOBS
 from telemetry_marts.streaming.clusters import ClusterStateChanges
+from telemetry_marts.streaming.landing import DiagnosticsLanding
 from telemetry_marts.streaming.workspaces import WorkspaceSilences
 from tests.effort import measured
 from tests.feeds import CLOCK, PINNED, frame, listing_line, log_event, source_of
@@ -45,3 +46,12 @@ def test_a_batch_costs_its_own_size(spark, tmp_path, large_cluster, name):
         return effort["shuffled"] + effort["written"]
 
     assert 0 < cost_after(5000) <= 1.2 * cost_after(500) < 500
+
+
+def test_landing_reads_nothing_that_was_stored_for_other_hours(spark, tmp_path):
+    job, inbox = DiagnosticsLanding(spark, str(tmp_path / "job"), PINNED), str(tmp_path / "inbox")
+    for number, minutes in enumerate([[5], range(200, 1200), [5, 1300]]):
+        frame(spark, job.feed, made_up_rows(job.feed, minutes)).write.parquet(inbox, mode="append")
+        with measured(spark, tmp_path / f"events{number}") as effort:
+            job.catch_up(inbox)
+    assert effort["read"] < 100 and job.read().count() == 3 * 1002
