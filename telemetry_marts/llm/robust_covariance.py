@@ -19,7 +19,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import materialize, materialize_counted
+from telemetry_marts.frames import frees_its_steps, materialize, materialize_counted
 from telemetry_marts.operators.grouping import top_per_key
 from telemetry_marts.operators.joins import lookup_join
 
@@ -30,6 +30,7 @@ REWEIGHTED_SUPPORT = 0.975
 MODELS_PER_FILE = 20_000
 
 
+@frees_its_steps
 def fit_mcd(
     points: DataFrame,
     floors: Sequence[float],
@@ -44,7 +45,7 @@ def fit_mcd(
         floors: Per dimension, a standard deviation whose square is added to its variance (Boudt et
             al., 2020). Without it, a value that half of the points share would make any other
             value infinitely far.
-        tolerance: Steps end once no log-determinant falls by more than this.
+        tolerance: A fit ends with the first step that lowers its log-determinant by no more.
 
     Returns:
         ``group``, its number of points ``n``, the ``centre``, and the inverse covariance as the
@@ -55,19 +56,23 @@ def fit_mcd(
     points = materialize(salted.repartitionByRange(*salted.columns).drop("origin"))
     starts, count = materialize_counted(_starts(points, floors, min_points))
     files = count // MODELS_PER_FILE + 1
-    models = materialize(starts.coalesce(files))
 
     size = len(floors)
     in_half = f"least(greatest(((n + {size + 1}) div 2 - closer) / points, 0), 1)"
-    for step in range(max_steps):
-        models = materialize(_refit(points, models, floors, in_half, SUPPORT).coalesce(files))
-        if step > 0 and models.where(F.col("gain") > tolerance).isEmpty():
+    # A start is no estimate of a half, so its determinant says nothing about the first step's gain.
+    models = _refit(points, materialize(starts.coalesce(files)), floors, in_half, SUPPORT)
+    models = materialize(models.withColumn("gain", F.lit(math.inf)).coalesce(files))
+    is_improving = F.col("gain") > tolerance
+    for _ in range(max_steps):
+        if models.where(is_improving).isEmpty():
             break
+        stepped = _refit(points, models.where(is_improving), floors, in_half, SUPPORT)
+        models = materialize(stepped.union(models.where(~is_improving)).coalesce(files))
 
     best = top_per_key(models, ["group"], ["log_det", "start"], 1, "rank")
     inlying = f"if(ring < {RINGS} * ln({chi_square_quantile(REWEIGHTED_SUPPORT, size)}), 1D, 0D)"
     final = _refit(points, best, floors, f"greatest({inlying}, {in_half})", REWEIGHTED_SUPPORT)
-    return materialize(final.select("group", "n", "centre", "precision").coalesce(files))
+    return final.select("group", "n", "centre", "precision").coalesce(files)
 
 
 def squared_distance(size: int, vector: str, centre: str, precision: str) -> Column:

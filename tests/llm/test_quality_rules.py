@@ -63,7 +63,7 @@ def test_the_estimate_is_that_of_the_best_half(spark, large_cluster, monkeypatch
     draw, ridge = np.random.default_rng(1), np.eye(2) * 0.2**2
     clouds = {
         name: np.vstack([draw.normal(size=(11, 2)) @ shape, draw.normal(far, 3, size=(4, 2))])
-        for name, shape, far in (("round", np.eye(2), 30), ("slanted", [[1, 1], [0, 0.3]], -20))
+        for name, shape, far in (("even", np.eye(2), 30), ("slanted", [[1, 1], [0, 0.3]], -20))
     }
     rows = [(name, point) for name, cloud in clouds.items() for point in cloud.tolist()]
     points = spark.createDataFrame([*rows, ("too few", [0.0, 0.0])], ["group", "vector"])
