@@ -116,6 +116,8 @@ def load(options: Namespace) -> None:
             _live_job(options, CurrentRuns).merge_polls(delivery)
         case "job-definitions":
             _live_job(options, JobDefinitionHistory).merge_polls(delivery)
+        case "listings" if options.namespace:
+            raise UsageError("The listings are several tables and publish no view")
         case "listings":
             ListingTables(spark, options.root).load(delivery, _batch(options))
         case "query-history":
