@@ -82,7 +82,7 @@ def exact_links(candidates: DataFrame, similarity: Similarity, counted: bool = T
     lots = max(estimated_bytes(candidates) // LOT_BYTES, MIN_LOTS)
     one_tile = {name: F.lit(0) for name in ("block", "left", "right")}
     small = candidates.where("blocks = 1").withColumns(one_tile)
-    links = _compare(small, F.pmod(F.xxhash64("group"), F.lit(lots)), similarity)
+    links = materialize(_compare(small, F.pmod(F.xxhash64("group"), F.lit(lots)), similarity))
     large = candidates.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -109,8 +109,8 @@ def _in_large_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     lot = F.xxhash64("group", "left", "right")
     parts = materialize(_compare(tiles, lot, similarity).union(core))
-    edges = parts.where("node != root").selectExpr("node AS source", "root AS target").distinct()
-    classes = connected_components(materialize(edges)).withColumnRenamed("component", "root")
+    edges = parts.where("node != root").selectExpr("node AS source", "root AS target")
+    classes = connected_components(edges).withColumnRenamed("component", "root")
     return parts.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
 
 
