@@ -2,9 +2,12 @@
 
 A group that fits a block is compared by one task. A larger one is cut into blocks, and a task
 compares two of them. Its *core* is not compared with itself, so a flood of near copies of one text
-costs linear work; only the rest, the *rim*, is compared with the whole group. Where links are
+costs linear work; only the rest, the *rim*, is compared with the other blocks. Where links are
 counted, the core is the texts so near to the group's consensus that any two must be similar. Where
 only classes matter, it is all texts that one block shows to be connected.
+
+In a group with a wide rim, a text is sent only to the blocks that the prefix filter names for it.
+A group that merely hangs together, such as a chain of revisions, then costs linear work too.
 """
 
 from __future__ import annotations
@@ -21,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_marts.errors import UsageError
-from telemetry_marts.frames import estimated_bytes, materialize
+from telemetry_marts.frames import estimated_bytes, materialize, union_by_name
 from telemetry_marts.llm.columns import positions
+from telemetry_marts.llm.prefix_filter import partner_blocks
 from telemetry_marts.llm.union_find import merge_roots
 from telemetry_marts.llm.words import shingle_hashes, word_hashes
-from telemetry_marts.llm.workers import Batches, map_groups, text_slices
+from telemetry_marts.llm.workers import Batches, map_batches, map_groups, text_slices
 from telemetry_marts.operators.graphs import connected_components
 from telemetry_marts.operators.joins import lookup_join
 
@@ -33,6 +37,9 @@ BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1_000_000
 MATRIX_CELLS = 4_000_000
 
+# Up to this many blocks in the rim, meeting all of them costs less than finding out which matter.
+NARROW_RIM_BLOCKS = 8
+
 # Small groups are handed to Python in lots of about this size, since each call has a fixed cost.
 LOT_BYTES = 2**20
 MIN_LOTS = 32
@@ -98,22 +105,55 @@ def _in_large_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("sum(copies) FILTER (WHERE in_core) AS core_copies"),
         F.expr("min(node) FILTER (WHERE in_core) AS core_root"),
     )
-    members = lookup_join(members, materialize(layouts), ["group"], spread_by="node")
-    core = members.where(in_core).selectExpr("node", "core_root", "core_copies - copies")
+    layouts = materialize(layouts)
+    members = lookup_join(members, layouts, ["group"], spread_by="node")
+    core = members.where(in_core).selectExpr(
+        "node", "core_root AS root", "core_copies - copies AS links"
+    )
 
     rim_blocks, core_blocks = F.col("rim_blocks"), F.col("core_blocks")
     block = F.when(in_core, rim_blocks + _one_of(core_blocks)).otherwise(_one_of(rim_blocks))
-    partners = positions(rim_blocks + F.when(in_core, 0).otherwise(core_blocks))
-    tiles = members.select("*", block.alias("block"), F.explode(partners).alias("other"))
-    tiles = tiles.selectExpr("*", "least(block, other) AS left", "greatest(block, other) AS right")
+    members = members.withColumn("block", block)
+    is_wide = rim_blocks > NARROW_RIM_BLOCKS
+    found = [core, _against_every_block(members.where(~is_wide), similarity)]
+    if not layouts.where(is_wide).isEmpty():
+        found.append(_against_partner_blocks(members.where(is_wide), similarity))
 
-    lot = F.xxhash64("group", "left", "right")
-    parts = materialize(_compare(tiles, lot, similarity).union(core))
+    parts = materialize(union_by_name(found))
     edges = parts.where("node != root").selectExpr("node AS source", "root AS target")
     classes = connected_components(edges).withColumnRenamed("component", "root")
     return parts.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
 
 
+def _against_every_block(members: DataFrame, similarity: Similarity) -> DataFrame:
+    others = positions(F.expr("rim_blocks + if(in_core, 0, core_blocks)"))
+    tiles = _in_tiles(members.withColumn("other", F.explode(others)))
+    return _compare(tiles, F.xxhash64(*TILE), similarity)
+
+
+def _against_partner_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Most of these tiles hold few texts, so they are compared in lots."""
+    partners = partner_blocks(_shingled(members, similarity), similarity.ratio)
+    visits = members.join(partners, "node").where("NOT in_core OR other < rim_blocks")
+    size = visits.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    lot = F.pmod(F.xxhash64(*TILE), F.lit(max(size // LOT_BYTES, MIN_LOTS)))
+    return _compare(_in_tiles(visits), lot, similarity)
+
+
+def _in_tiles(visits: DataFrame) -> DataFrame:
+    return visits.selectExpr("*", "least(block, other) AS left", "greatest(block, other) AS right")
+
+
+def _shingled(members: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            sets = [shingles.view(np.int64) for shingles in similarity.shingle_sets([batch])]
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+
+    texts = members.select("node", "group", "block", "text")
+    return map_batches(texts, shingle, "node long, group long, block int, shingles array<long>")
+
+
 def _one_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks).cast("int")
 

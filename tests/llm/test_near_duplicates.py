@@ -56,7 +56,9 @@ def test_the_sample_corpus_has_the_classes_of_all_pairs(spark, sample_feeds):
     assert rows_of(near_duplicate_classes(spark, sample_feeds)) == plain_classes(documents)
 
 
-def test_crowded_buckets_and_large_groups_lose_no_link(spark, large_cluster, monkeypatch):
+@pytest.mark.parametrize("narrow", [0, 1000], ids=["partner blocks", "every block"])
+def test_crowded_buckets_and_large_groups_lose_no_link(spark, large_cluster, monkeypatch, narrow):
+    monkeypatch.setattr(exact_links, "NARROW_RIM_BLOCKS", narrow)
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
     monkeypatch.setattr(exact_links, "BLOCK_TEXTS", 16)
     assert rows_of(similarity_classes(corpus(spark, families()))) == plain_classes(families())
