@@ -43,6 +43,7 @@ NARROW_RIM_BLOCKS = 8
 # Small groups are handed to Python in lots of about this size, since each call has a fixed cost.
 LOT_BYTES = 2**20
 MIN_LOTS = 32
+SHINGLE_BYTES = 8
 
 TILE = ("group", "left", "right")
 
@@ -135,7 +136,7 @@ def _against_partner_blocks(members: DataFrame, similarity: Similarity) -> DataF
     """Most of these tiles hold few texts, so they are compared in lots."""
     partners = partner_blocks(_shingled(members, similarity), similarity.ratio)
     visits = members.join(partners, "node").where("NOT in_core OR other < rim_blocks")
-    size = visits.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = SHINGLE_BYTES * (visits.agg(F.sum("n_shingles")).first()[0] or 0)
     lot = F.pmod(F.xxhash64(*TILE), F.lit(max(size // LOT_BYTES, MIN_LOTS)))
     return _compare(_in_tiles(visits), lot, similarity)
 

@@ -21,7 +21,7 @@ def partners(spark, sets, ratio=FOUR_FIFTHS):
 
 def similar_pairs(sets, ratio=FOUR_FIFTHS):
     pairs = permutations(enumerate(sets), 2)
-    return {(m, n) for (m, one), (n, other) in pairs if len(one & other) >= ratio * len(one | other)}
+    return {(m, n) for (m, a), (n, b) in pairs if len(a & b) >= ratio * len(a | b)}
 
 
 @pytest.mark.parametrize("ratio", [Fraction(1, 2), FOUR_FIFTHS, Fraction(1)])
