@@ -18,6 +18,10 @@ from telemetry_marts.session import scratch_path
 
 SMALL_WRITE_TASKS = 8
 
+# A folder that got all rows of a frame would be written in slices of about this size.
+SLICE_BYTES = 64 * 2**20
+MAX_WRITE_SLICES = 65_536
+
 Arguments = ParamSpec("Arguments")
 
 _steps_made: ContextVar[list[str]] = ContextVar("steps_made")
@@ -69,11 +73,30 @@ def gathered_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def distinct_gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """:func:`gathered_by` of the distinct rows, in one shuffle instead of two.
+
+    A large value is split by a hash of its rows, so that copies meet in the task that writes them.
+    """
+    if fits_broadcast(rows):
+        return rows.repartition(SMALL_WRITE_TASKS, column).distinct()
+    slices = min(estimated_bytes(rows) // SLICE_BYTES + 1, MAX_WRITE_SLICES)
+    own_slice = unused_name(rows, "_slice")
+    sliced = rows.withColumn(own_slice, F.pmod(F.xxhash64("*"), F.lit(slices)))
+    return sliced.repartition(column, own_slice).distinct().drop(own_slice)
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write to a new folder. Times and digests rarely repeat, so they are given no dictionary."""
+    plain = (name for name, kind in rows.dtypes if kind in ("timestamp", "binary"))
+    writer = rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in plain})
+    writer.parquet(path, partitionBy=partition_by)
+
+
 def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Write Parquet to a new folder and return the number of rows, counted on the way."""
     observation = Observation()
-    writer = rows.observe(observation, F.count("*").alias("rows")).write
-    writer.parquet(path, partitionBy=partition_by)
+    write_parquet(rows.observe(observation, F.count("*").alias("rows")), path, partition_by)
     return observation.get["rows"]
 
 

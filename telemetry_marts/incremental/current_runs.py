@@ -57,7 +57,7 @@ class CurrentRuns(LiveJob):
         unpolled = listing.withColumns(
             {"polled_at": F.lit(None).cast("timestamp"), "line_id": F.lit(None).cast("bigint")}
         )
-        self.merge_versions(run_versions(unpolled))
+        self.runs.add_unfolded(_packed(run_versions(unpolled)))
         self.publish()
 
     def merge_polls(self, lines: DataFrame) -> None:
@@ -72,8 +72,7 @@ class CurrentRuns(LiveJob):
 
     def merge_versions(self, versions: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows of :func:`run_versions`."""
-        others = [name for name in versions.columns if name not in ("run_id", *PRECEDENCE)]
-        self.runs.add(versions.withColumn("version", F.struct(*PRECEDENCE, *others)), batch)
+        self.runs.add(_packed(versions), batch)
 
     def saved_versions_of(self, polled: DataFrame) -> DataFrame:
         """The current version of each polled run that the table has.
@@ -99,6 +98,11 @@ class CurrentRuns(LiveJob):
         return f"SELECT run_id, version.* FROM {self.runs.as_sql()}"
 
 
+def _packed(versions: DataFrame) -> DataFrame:
+    others = [name for name in versions.columns if name not in ("run_id", *PRECEDENCE)]
+    return versions.withColumn("version", F.struct(*PRECEDENCE, *others))
+
+
 def job_runs_upsert(spark: SparkSession, source: Source, deliveries: int = 2) -> DataFrame:
     """Start from the run listing, merge the later polls, and return each run's current state."""
     table = CurrentRuns(spark, scratch_path(spark, "current-runs"))

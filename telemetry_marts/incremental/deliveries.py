@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_marts.frames import cached
 from telemetry_marts.functions.values import flag
 
 # Per feed, the column that tells when a row reached the collector.
@@ -28,6 +30,22 @@ def split_at(rows: DataFrame, feed: str, cuts: Sequence[Column | datetime]) -> l
     return [*deliveries, left]
 
 
+@contextmanager
+def split_near_end(
+    rows: DataFrame, feed: str, cuts: Sequence[datetime]
+) -> Iterator[list[DataFrame]]:
+    """:func:`split_at` into a large backlog and small later deliveries, for use within a block.
+
+    The rows after the first cut are cached, so that their deliveries share one scan of the archive.
+    """
+    if not cuts:
+        yield [rows]
+        return
+    backlog, newer = split_at(rows, feed, cuts[:1])
+    with cached(newer):
+        yield [backlog, *split_at(newer, feed, cuts[1:])]
+
+
 def split_evenly(rows: DataFrame, feed: str, parts: int) -> list[DataFrame]:
     """``parts`` deliveries of about equal size, in the order in which the feed's rows arrived."""
     return split_at(rows, feed, _even_cuts(rows, feed, parts))

@@ -12,7 +12,7 @@ from telemetry_marts.frames import union_by_name
 from telemetry_marts.functions.rules import is_recent, is_slow
 from telemetry_marts.functions.times import DAY, utc_day
 from telemetry_marts.functions.values import exact_sum, ratio, totals
-from telemetry_marts.incremental.deliveries import split_at
+from telemetry_marts.incremental.deliveries import split_near_end
 from telemetry_marts.layers.bronze import recent_history
 from telemetry_marts.session import scratch_path
 from telemetry_marts.settings import Settings
@@ -56,10 +56,11 @@ class RollingQueryHistory(LiveJob):
         """
         loads = [settings.days_earlier(back) for back in reversed(range(days))]
         statements = read_feed(self.spark, source, "raw_query_history")
-        deliveries = split_at(statements, "raw_query_history", [load.as_of for load in loads[:-1]])
-        for delivery, load in zip(deliveries, loads):
-            self.load(delivery, load)
-        self.load(deliveries[-1], settings)
+        cuts = [load.as_of for load in loads[:-1]]
+        with split_near_end(statements, "raw_query_history", cuts) as deliveries:
+            for delivery, load in zip(deliveries, loads):
+                self.load(delivery, load)
+            self.load(deliveries[-1], settings)
 
     def result_sql(self) -> str:
         return f"SELECT * FROM {self.statements.as_sql()}"

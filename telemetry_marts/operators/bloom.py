@@ -14,6 +14,11 @@ KEYS_PER_WORD = 4
 BITS_PER_KEY = 3
 MAX_WORDS = 2**21
 
+# Building a filter shuffles a row per key. Beyond a few keys its broadcast counts too, and it pays
+# off only if there are several rows to sift per key.
+FEW_KEYS = 50_000
+ROWS_WORTH_A_KEY = 4
+
 
 class BloomFilter:
     """The values of ``key`` in ``keys``, as a broadcast table of bounded size.
@@ -52,3 +57,15 @@ class BloomFilter:
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that may share their keys with a wanted row. The keys' types must be the same."""
     return BloomFilter(wanted, F.struct(*keys)).possible(rows, F.struct(*keys))
+
+
+def sifted_if_worthwhile(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`possible_matches`, or all rows if the filter would cost more than it saves.
+
+    Both frames are counted, so they should be stored or cached.
+    """
+    key_count = wanted.count()
+    cost_in_rows = key_count if key_count <= FEW_KEYS else ROWS_WORTH_A_KEY * key_count
+    if rows.count() < cost_in_rows:
+        return rows
+    return possible_matches(rows, wanted, keys)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from telemetry_marts.frames import cached
 from telemetry_marts.functions.times import HOUR, slot_number
-from telemetry_marts.operators.bloom import possible_matches
+from telemetry_marts.operators.bloom import sifted_if_worthwhile
 from telemetry_marts.operators.joins import join_null_safe
 from telemetry_marts.sinks.saved_table import Batch, SavedTable
 
-# The most stretches of time that are pushed into a scan as one filter.
-MAX_STRETCHES = 32
+# The most stretches of time that are pushed into a scan as one filter. Every row that the scan
+# cannot skip is tested against them. Only the speed depends on their number.
+MAX_STRETCHES = 8
 
 
 def merge(
@@ -54,7 +55,8 @@ def append_unseen(
     """Add, once each, the rows whose key the table lacks, and return their number.
 
     Rows with equal keys must be exact copies, so only the key columns of their own date have to be
-    searched. Saved keys that the batch cannot have are dropped in the scan.
+    searched, and nothing for a date that is new to the table. Saved keys that a small batch cannot
+    have are dropped in the scan.
 
     Args:
         time: A timestamp column without nulls. The scan then skips what was stored for other hours.
@@ -62,13 +64,25 @@ def append_unseen(
     if table.has_applied(batch):
         return 0
     if not table.dates():
-        return table.append(rows.distinct(), batch)
-    with cached(rows):
-        saved = table.read(_touched_dates(table, rows))
+        return table.append(rows, batch, distinct=True)
+    on_saved_date = _on_saved_date(table)
+    with cached(rows.where(on_saved_date)) as doubtful:
+        saved = table.read(_touched_dates(table, doubtful))
         if time:
-            saved = saved.where(_in_touched_hours(rows, time))
-        seen = possible_matches(saved.select(*keys), rows, keys)
-        return table.append(join_null_safe(rows.distinct(), seen, keys, "left_anti"), batch)
+            saved = saved.where(_in_touched_hours(doubtful, time))
+        seen = sifted_if_worthwhile(saved.select(*keys), doubtful, keys)
+        unseen = join_null_safe(doubtful, seen, keys, "left_anti")
+        return table.append(rows.where(~on_saved_date).unionByName(unseen), batch, distinct=True)
+
+
+def _on_saved_date(table: SavedTable) -> Column:
+    """Whether a row belongs to a partition that the table already has; never null."""
+    if table.date_column is None:
+        return F.lit(True)
+    dates = table.dates()
+    days = ", ".join(f"DATE '{day}'" for day in sorted(dates - {None})) or "NULL"
+    column = f"`{table.date_column}`"
+    return F.expr(f"if({column} IS NULL, {None in dates}, ({column} IN ({days})) IS TRUE)")
 
 
 def _touched_dates(table: SavedTable, changes: DataFrame) -> set[date | None]:

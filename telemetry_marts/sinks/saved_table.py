@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from telemetry_marts.errors import MissingTableError
 from telemetry_marts.files import SharedPath
-from telemetry_marts.frames import empty_frame, gathered_by, write_counted
+from telemetry_marts.frames import distinct_gathered_by, empty_frame, gathered_by, write_counted
 from telemetry_marts.sinks.journal import Journal
 from telemetry_marts.sinks.statements import no_rows, quoted
 
@@ -161,11 +161,11 @@ class SavedTable:
         self._commit(old, replace(new, note=note or {}), batch)
         return row_count
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows and return their number."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, distinct: bool = False) -> int:
+        """Add rows, or just the ``distinct`` ones among them, and return their number."""
         if self.has_applied(batch):
             return 0
-        written, row_count = self._write(rows)
+        written, row_count = self._write(rows, distinct=distinct)
         old = self.state()
         folders = self._compacted(old) if old else []
         self._commit(old, TableState(rows.schema.jsonValue(), folders + written, written), batch)
@@ -201,10 +201,14 @@ class SavedTable:
         reader = self.spark.read.schema(schema).option("basePath", str(self.path))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
-    def _write(self, rows: DataFrame, tier: int = 0) -> tuple[list[str], int]:
+    def _write(
+        self, rows: DataFrame, tier: int = 0, distinct: bool = False
+    ) -> tuple[list[str], int]:
         write = f"write=w{uuid.uuid4().hex[:12]}-{tier}"
         if self.date_column and self._gather:
-            rows = gathered_by(rows, self.date_column)
+            rows = (distinct_gathered_by if distinct else gathered_by)(rows, self.date_column)
+        elif distinct:
+            rows = rows.distinct()
         row_count = write_counted(rows, f"{self.path}/{write}", self.date_column)
         logger.info("Wrote %d rows to %s/%s", row_count, self.path, write)
         self._own_writes.add(write)

@@ -30,6 +30,7 @@ class Tally:
     ) -> None:
         self._keys = list(keys)
         self._stored_keys = [*keys, date_column] if date_column else self._keys
+        self._figures = list(figures)
         self._aggregates = [f"{combine}({name}) AS {name}" for name, combine in figures.items()]
         self.parts = SavedTable(spark, path, date_column, fold=self._folded)
 
@@ -37,6 +38,13 @@ class Tally:
         """Count in rows that have the keys, the date column and the figures."""
         self.parts.append(self._folded(rows), batch)
 
+    def add_unfolded(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """:meth:`add` without a shuffle, for rows of which a key usually has only one or two.
+
+        Each figure must already have the type of its aggregate.
+        """
+        self.parts.append(rows.select(*self._stored_keys, *self._figures), batch)
+
     def as_sql(self, dates: Dates | None = None) -> str:
         """A subquery with one row per key, as the tally stands now."""
         columns, keys = ", ".join(self._keys + self._aggregates), ", ".join(self._keys)

@@ -7,7 +7,6 @@ from datetime import time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_marts.frames import cached
 from telemetry_marts.functions.rules import in_category, is_recent
 from telemetry_marts.functions.times import DAY, MICROSECOND, WEEK, utc_day, utc_week
 from telemetry_marts.incremental.poll_history import PollHistory
@@ -55,13 +54,9 @@ class ClusterMonitor(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         counts = startup_figures(rows).withColumn("week", utc_week("last_attempt"))
-        with cached(counts):
-            by_day = counts.withColumn("event_date", utc_day("last_attempt"))
-            run_together(
-                self.spark,
-                lambda: self.rollup.add(by_day, batch),
-                lambda: self.instants.append(counts, batch),
-            )
+        self.instants.append(counts, batch)
+        by_day = self.instants.read_last_append().withColumn("event_date", utc_day("last_attempt"))
+        self.rollup.add(by_day, batch)
 
     def result_sql(self) -> str:
         start = self.settings.current().lookback_start
@@ -87,9 +82,9 @@ class ClusterMonitor(StreamJob):
 class ClusterStartups(StreamJob):
     """Each start request paired with its outcome.
 
-    ``requests`` holds each request's earliest start, outcome and failure, which batches can lower
-    in any order. That settles a request unless an outcome is dated before its start; for those
-    few, the answer is looked up among all ``outcomes``.
+    ``requests`` holds each request's earliest start, which batches can lower in any order, and
+    ``outcomes`` every outcome. The earliest one settles a request unless it is dated before the
+    start; for those few, the answer is looked up among all of them.
     """
 
     name = "cluster-startup-times"
@@ -103,55 +98,55 @@ class ClusterStartups(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
         super().__init__(spark, root, settings)
-        earliest = dict.fromkeys(("started_at", "finished_at", "failed_at"), "min")
-        self.requests = self.tally("requests", REQUEST, **earliest)
+        self.requests = self.tally("requests", REQUEST, started_at="min")
         self.outcomes = self.table("outcomes", "week")
 
     def wants(self) -> Column:
         is_step = F.col("status_s").isin("Started", "Succeeded", "Failed")
         return in_category("Clusters") & is_step & F.isnotnull("time_generated")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        events = cluster_events(stream, "request_id").where("'' NOT IN (cluster_id, request_id)")
-        return events.select(
-            *REQUEST,
-            utc_week("time_generated").alias("week"),
-            F.expr("if(status_s = 'Started', time_generated, NULL) AS started_at"),
-            F.expr("if(status_s != 'Started', time_generated, NULL) AS finished_at"),
-            F.expr("if(status_s = 'Failed', time_generated, NULL) AS failed_at"),
-        )
-
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            run_together(
-                self.spark,
-                lambda: self.requests.add(rows, batch),
-                lambda: self.outcomes.append(rows.where("finished_at IS NOT NULL"), batch),
-            )
+        starts = _request_steps(rows.where("status_s = 'Started'"))
+        outcomes = _request_steps(rows.where("status_s != 'Started'"))
+        run_together(
+            self.spark,
+            lambda: self.requests.add_unfolded(starts, batch),
+            lambda: self.outcomes.append(outcomes, batch),
+        )
 
     def result_sql(self) -> str:
         """An answer lies in its start's time slot or the next, which spreads a hot request."""
         limit = ANSWER_WITHIN // MICROSECOND
         return f"""
-            WITH requests AS {self.requests.as_sql()},
+            WITH starts AS (SELECT * FROM {self.requests.as_sql()} WHERE started_at IS NOT NULL),
+            outcomes AS (
+                SELECT * EXCEPT (started_at), unix_micros(finished_at) div {limit} AS slot
+                FROM {self.outcomes.as_sql()}
+            ),
+            earliest AS (
+                SELECT cluster_id, request_id,
+                       min(finished_at) AS first_end, min(failed_at) AS first_failure
+                FROM outcomes GROUP BY cluster_id, request_id
+            ),
+            requests AS (SELECT * FROM starts LEFT JOIN earliest USING (cluster_id, request_id)),
             unsettled AS (
                 SELECT cluster_id, request_id, started_at,
                        unix_micros(started_at) div {limit} + step AS slot
                 FROM requests LATERAL VIEW explode(array(0, 1)) AS step
-                WHERE finished_at < started_at
+                WHERE first_end < started_at
             ),
-            outcomes AS (
-                SELECT * EXCEPT (started_at), unix_micros(finished_at) div {limit} AS slot
-                FROM {self.outcomes.as_sql()}
+            looked_up AS (
+                SELECT cluster_id, request_id,
+                       min(finished_at) AS next_end, min(failed_at) AS next_failure
+                FROM unsettled JOIN outcomes USING (cluster_id, request_id, slot)
+                WHERE finished_at >= started_at
+                GROUP BY cluster_id, request_id
             ),
             settled AS (
-                SELECT * FROM requests WHERE coalesce(finished_at, started_at) >= started_at
-                UNION ALL
                 SELECT cluster_id, request_id, started_at,
-                       min(finished_at) FILTER (WHERE finished_at >= started_at),
-                       min(failed_at) FILTER (WHERE failed_at >= started_at)
-                FROM unsettled LEFT JOIN outcomes USING (cluster_id, request_id, slot)
-                GROUP BY cluster_id, request_id, started_at
+                       if(first_end < started_at, next_end, first_end) AS finished_at,
+                       if(first_end < started_at, next_failure, first_failure) AS failed_at
+                FROM requests LEFT JOIN looked_up USING (cluster_id, request_id)
             ),
             timed AS (
                 SELECT *, unix_micros(finished_at) - unix_micros(started_at) AS micros FROM settled
@@ -166,6 +161,17 @@ class ClusterStartups(StreamJob):
         """
 
 
+def _request_steps(log: DataFrame) -> DataFrame:
+    events = cluster_events(log, "request_id").where("'' NOT IN (cluster_id, request_id)")
+    return events.select(
+        *REQUEST,
+        utc_week("time_generated").alias("week"),
+        F.expr("if(status_s = 'Started', time_generated, NULL) AS started_at"),
+        F.expr("if(status_s != 'Started', time_generated, NULL) AS finished_at"),
+        F.expr("if(status_s = 'Failed', time_generated, NULL) AS failed_at"),
+    )
+
+
 class ClusterStateChanges(StreamJob):
     """Changes of state between consecutive polls of the cluster listing."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,7 @@ from telemetry_marts.sources.feeds import Source
 from telemetry_marts.streaming.clusters import ClusterMonitor, ClusterStartups, ClusterStateChanges
 from telemetry_marts.streaming.jobs import JobMetrics
 from telemetry_marts.streaming.landing import DiagnosticsLanding
-from telemetry_marts.streaming.replays import replay_deliveries
-from telemetry_marts.streaming.runner import StreamJob
+from telemetry_marts.streaming.replays import DELIVERIES, replay_deliveries
 from telemetry_marts.streaming.statements import QueryPerformance, UserSessions
 from telemetry_marts.streaming.storage import StorageErrorAlerts
 from telemetry_marts.streaming.workspaces import WorkspaceAvailability, WorkspaceSilences
@@ -46,11 +46,16 @@ def load_live_results(results: LiveResults, source: Source, settings: Settings)
     Each result can be queried from its job's start on. Called again with the same feeds and clock,
     after a stop or after it has finished, this counts no row twice.
     """
-    spark = results.spark
-
-    def stream(job_class: type[StreamJob]) -> None:
+    spark, followers = results.spark, defaultdict(list)
+    for job_class in DASHBOARD_STREAMS:
+        # A job that has begun with deliveries of its own would take the shared ones for new rows.
+        own = f"{job_class.result_name}/{DELIVERIES}"
+        folder = own if (results.root / own).exists() else f"{DELIVERIES}/{job_class.feed}"
         static = job_class.static_inputs(spark, source)
-        replay_deliveries(partial(results.open, job_class, settings, **static), source)
+        followers[folder].append(partial(results.open, job_class, settings, **static))
+
+    def stream(folder: str) -> None:
+        replay_deliveries(followers[folder], source, results.root / folder)
 
     run_together(
         spark,
@@ -58,7 +63,7 @@ def load_live_results(results: LiveResults, source: Source, settings: Settings)
         lambda: results.open(JobDefinitionHistory).replay(source),
         lambda: results.open(RollingQueryHistory).replay(source, settings),
         lambda: results.open(DailyStorageRollup).replay(source, settings),
-        *(partial(stream, job_class) for job_class in DASHBOARD_STREAMS),
+        *(partial(stream, folder) for folder in followers),
     )
 
 

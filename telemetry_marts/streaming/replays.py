@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telemetry_marts.files import SharedPath
+from telemetry_marts.frames import write_parquet
+from telemetry_marts.functions.values import flag
 from telemetry_marts.incremental.deliveries import delivery_number
-from telemetry_marts.session import scratch_path
+from telemetry_marts.session import run_concurrently, scratch_path
 from telemetry_marts.settings import Settings
 from telemetry_marts.sources.feeds import Source, read_feed, read_feed_stream, streamable_folder
 from telemetry_marts.streaming.runner import StreamJob
 
+DELIVERIES = "_deliveries"
+
 
 def replay(
     job_class: type[StreamJob],
@@ -39,28 +43,35 @@ def replay(
         folder = streamable_folder(spark, source, job_class.feed)
         _replay_folder(open_job, folder, SharedPath(spark, folder).file_count() // batches + 1)
     else:
-        replay_deliveries(open_job, source, batches)
+        replay_deliveries([open_job], source, SharedPath(spark, root) / DELIVERIES, batches)
     return open_job().read()
 
 
-def replay_deliveries(open_job: Callable[[], StreamJob], source: Source, parts: int = 3) -> None:
-    """Deliver a feed to a job in its original order of arrival, and stop the job after each part.
+def replay_deliveries(
+    openers: Sequence[Callable[[], StreamJob]], source: Source, folder: SharedPath, parts: int = 3
+) -> None:
+    """Deliver a feed to its jobs in its original order of arrival, and stop them after each part.
 
-    The deliveries lie under the job's root, so a second call goes on with those still left.
+    The feed is copied once, and all jobs follow the same inbox. The deliveries lie in ``folder``,
+    so a second call goes on with those still left.
     """
-    job = open_job()
-    folder = SharedPath(job.spark, job.root) / "_deliveries"
-    pending, inbox = folder / "pending", folder / "inbox"
+    jobs = [open_job() for open_job in openers]
+    spark, pending, inbox = jobs[0].spark, folder / "pending", folder / "inbox"
+
+    def catch_up() -> None:
+        run_concurrently(spark, lambda open_job: open_job().catch_up(str(inbox)), openers)
+
     if not pending.exists():
         draft = folder / f"draft-{uuid.uuid4().hex[:12]}"
-        _write_deliveries(job, read_feed(job.spark, source, job.feed), parts, draft)
+        _write_deliveries(jobs, read_feed(spark, source, jobs[0].feed), parts, draft)
         draft.move_to(pending)
     elif inbox.exists():
-        job.catch_up(str(inbox))
+        catch_up()
 
-    for name in pending.names("delivery=*"):
-        (pending / name).move_to(inbox / name.removeprefix("delivery="))
-        open_job().catch_up(str(inbox))
+    numbers = [name.removeprefix("delivery=") for name in pending.names("delivery=*")]
+    for number in sorted(numbers, key=int):
+        (pending / f"delivery={number}").move_to(inbox / number)
+        catch_up()
 
 
 def _replay_folder(open_job: Callable[[], StreamJob], folder: str, files_per_batch: int) -> None:
@@ -76,8 +87,14 @@ def _replay_folder(open_job: Callable[[], StreamJob], folder: str, files_per_bat
     open_job().catch_up(folder, files_per_batch)
 
 
-def _write_deliveries(job: StreamJob, archive: DataFrame, parts: int, folder: SharedPath) -> None:
-    rows = archive.where(job.wants())
-    delivery = F.lpad(delivery_number(rows, job.feed, parts), len(str(parts)), "0")
-    by_delivery = rows.select(*job.columns, delivery.alias("delivery"))
-    by_delivery.write.parquet(str(folder), partitionBy="delivery")
+def _write_deliveries(
+    jobs: Sequence[StreamJob], archive: DataFrame, parts: int, folder: SharedPath
+) -> None:
+    """Rows that the same jobs want lie together, so a job's scan skips the pages of the others."""
+    rows = archive.where(reduce(or_, (job.wants() for job in jobs)))
+    rows = rows.withColumn("delivery", delivery_number(rows, jobs[0].feed, parts))
+    if len(jobs) > 1:
+        audience = sum(flag(job.wants()) * 2**place for place, job in enumerate(jobs))
+        rows = rows.withColumn("audience", audience).sortWithinPartitions("delivery", "audience")
+    columns = dict.fromkeys(column for job in jobs for column in job.columns)
+    write_parquet(rows.select(*columns, "delivery"), str(folder), "delivery")

@@ -96,5 +96,7 @@ class StreamJob(LiveJob):
         return Tally(self.spark, f"{self.root}/{name}", "week", keys, **figures)
 
     def _take_batch(self, rows: DataFrame, number: int) -> None:
+        # This session is the stream's own. Spark's default, INT96, has no statistics to skip by.
+        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         self.apply(rows, Batch("stream", number))
         self.publish()

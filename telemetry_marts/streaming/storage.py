@@ -9,7 +9,7 @@ from telemetry_marts.functions.rules import in_category
 from telemetry_marts.functions.times import utc_week
 from telemetry_marts.functions.values import totals
 from telemetry_marts.layers.bronze import connectivity_counts
-from telemetry_marts.operators.bloom import possible_matches
+from telemetry_marts.operators.bloom import possible_matches, sifted_if_worthwhile
 from telemetry_marts.settings import Settings
 from telemetry_marts.sinks.saved_table import Batch
 from telemetry_marts.sources.feeds import Source
@@ -28,8 +28,8 @@ class StorageErrorAlerts(StreamJob):
     """The sliding windows in which at least half of a storage account's connections failed.
 
     Counts are kept for every window, since late rows can raise an alert or withdraw one. A batch
-    adds up only the windows that it has rows for, and saves the totals of those with enough errors
-    in ``alerts``. Totals only grow, so a window's greatest ones are its latest.
+    looks for windows with enough errors among those that it may have changed, and saves their
+    totals in ``alerts``. Totals only grow, so a window's greatest ones are its latest.
     """
 
     name = "storage-error-alerts"
@@ -50,13 +50,16 @@ class StorageErrorAlerts(StreamJob):
         return in_category("Storage") & F.isnotnull("time_generated")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.windows.add(_window_counts(rows), batch)
+        self.windows.add_unfolded(_window_counts(rows), batch)
         parts = self.windows.parts
         changed = parts.read_last_append()
         (earliest,) = changed.agg(F.min(F.unix_seconds("window_start"))).first()
         in_range = F.col("window_start") >= F.timestamp_seconds(F.lit(earliest))
         nearby = parts.read(parts.last_append_dates()).where(in_range)
-        added_up = possible_matches(nearby, changed, WINDOW).groupBy(*WINDOW, "week")
+        failing = sifted_if_worthwhile(nearby.where("connectivity_errors > 0"), changed, WINDOW)
+        errors = failing.groupBy(*WINDOW).agg(*totals("connectivity_errors"))
+        suspect = possible_matches(nearby, errors.where(HAS_ENOUGH_ERRORS), WINDOW)
+        added_up = suspect.groupBy(*WINDOW, "week")
         self.alerts.add(added_up.agg(*totals(*COUNTS)).where(HAS_ENOUGH_ERRORS), batch)
 
     def result_sql(self) -> str:

@@ -7,13 +7,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from telemetry_marts import MissingTableError
+from telemetry_marts import MissingTableError, frames
 from telemetry_marts.functions.values import totals
+from telemetry_marts.operators import bloom
 from telemetry_marts.sinks import journal, saved_table
 from telemetry_marts.sinks.merging import append_unseen, merge
 from telemetry_marts.sinks.saved_table import Batch, SavedTable, unused_folders_under
 from telemetry_marts.sinks.tally import Tally
 from tests.comparing import rows_of
+from tests.effort import measured
+from tests.sessions import session_conf
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -91,6 +94,39 @@ def test_only_unseen_keys_are_appended(table, rows):
     assert append_unseen(table, delivery, ["key"]) == 0
 
 
+@pytest.mark.parametrize("few_keys", [0, bloom.FEW_KEYS])
+def test_unseen_keys_are_found_on_saved_new_and_unknown_dates(
+    open_table, rows, monkeypatch, few_keys
+):
+    monkeypatch.setattr(bloom, "FEW_KEYS", few_keys)
+    table, known, undated = open_table(), (FIRST, "a", 1), (None, "b", 2)
+    assert append_unseen(table, rows(undated, undated), ["key"]) == 1
+    assert append_unseen(table, rows(undated, known, known), ["key"]) == 1
+    table.drop_dates({None})
+    assert append_unseen(table, rows(undated, known, (SECOND, "c", 3)), ["key"]) == 2
+    assert rows_of(table.read()) == [undated, known, (SECOND, "c", 3)]
+
+
+def test_rows_of_a_new_date_are_shuffled_once(spark, rows, tmp_path, large_cluster):
+    table = SavedTable(spark, str(tmp_path / "table"), "day", gather=True)
+    table.append(rows((FIRST, "old", 0)))
+    delivery = rows((FIRST, "old", 0), *((SECOND, str(n), n) for n in range(1000)))
+    with measured(spark, tmp_path / "events") as effort:
+        assert append_unseen(table, delivery, ["key"]) == 1000
+    assert effort["shuffled"] < 1100
+
+
+def test_a_large_date_loses_its_copies_in_several_tasks(
+    spark, tmp_path, large_cluster, monkeypatch
+):
+    monkeypatch.setattr(frames, "SLICE_BYTES", 1000)
+    copies = spark.range(3000).select(F.lit(FIRST).alias("day"), (F.col("id") % 1000).alias("n"))
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        gathered = frames.distinct_gathered_by(copies, "day")
+        numbers, tasks = zip(*gathered.select("n", F.spark_partition_id()).collect())
+    assert sorted(numbers) == list(range(1000)) and len(set(tasks)) > 1
+
+
 def test_dropping_old_dates_keeps_the_last_append_for_a_replayed_batch(table, rows):
     table.append(rows((FIRST, "b", 4), (SECOND, "b", 5)), Batch("stream"))
     table.drop_dates({FIRST})

@@ -6,6 +6,7 @@ from telemetry_marts.functions.times import DAY, MINUTE
 from telemetry_marts.registry import STREAM_JOBS
 from telemetry_marts.streaming.clusters import ClusterStateChanges
 from telemetry_marts.streaming.landing import DiagnosticsLanding
+from telemetry_marts.streaming.storage import StorageErrorAlerts
 from telemetry_marts.streaming.workspaces import WorkspaceSilences
 from tests.effort import measured
 from tests.feeds import CLOCK, PINNED, frame, listing_line, log_event, source_of
@@ -48,6 +49,16 @@ def test_a_batch_costs_its_own_size(spark, tmp_path, large_cluster, name):
     assert 0 < cost_after(5000) <= 1.2 * cost_after(500) < 500
 
 
+def test_windows_without_errors_are_shuffled_once(spark, tmp_path, large_cluster):
+    job, inbox = StorageErrorAlerts(spark, str(tmp_path / "job"), PINNED), str(tmp_path / "inbox")
+    attempts = [*(("Succeeded", f"made-up {n}") for n in range(1000)), *[("Failed", "down")] * 3]
+    log = [log_event("Storage", end, CLOCK, storage_account_name=name) for end, name in attempts]
+    frame(spark, job.feed, log).write.parquet(inbox)
+    with measured(spark, tmp_path / "events") as effort:
+        job.catch_up(inbox)
+    assert effort["shuffled"] < 1100 and job.read().count() == 2
+
+
 def test_landing_reads_nothing_that_was_stored_for_other_hours(spark, tmp_path):
     job, inbox = DiagnosticsLanding(spark, str(tmp_path / "job"), PINNED), str(tmp_path / "inbox")
     for number, minutes in enumerate([[5], range(200, 1200), [5, 1300]]):

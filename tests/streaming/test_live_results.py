@@ -12,9 +12,10 @@ from telemetry_marts.registry import one_call_jobs
 from telemetry_marts.sinks.publishing import LiveResults
 from telemetry_marts.sources.feeds import read_feed_stream
 from telemetry_marts.streaming.live_results import describe_results, load_live_results
-from telemetry_marts.streaming.workspaces import WorkspaceSilences
+from telemetry_marts.streaming.workspaces import WorkspaceAvailability, WorkspaceSilences
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
-from tests.feeds import CLOCK, PINNED, frame, log_event
+from tests.feeds import CLOCK, PINNED, frame, log_event, write_feeds
+from tests.sessions import session_conf
 
 SILENCES = WorkspaceSilences.result_name
 
@@ -94,6 +95,30 @@ def test_all_results_are_those_of_their_jobs_also_after_a_rerun(spark, results,
     assert len(described) == 14 and rows_of(describe_results(reader)) == described
 
 
+def test_jobs_share_one_copy_of_a_feed_unless_they_began_with_their_own(spark, results, tmp_path):
+    root, checks = tmp_path / "live results", [log_event("Workspace", "Succeeded", CLOCK - DAY)]
+    begun = results.open(WorkspaceAvailability, PINNED)
+    own = root / begun.result_name / "_deliveries"
+    (own / "pending").mkdir(parents=True)
+    frame(spark, begun.feed, checks).write.parquet(str(own / "inbox" / "0"))
+    begun.catch_up(str(own / "inbox"))
+
+    load_live_results(results, write_feeds(tmp_path / "feeds", {begun.feed: checks}), PINNED)
+    assert set(root.rglob("_deliveries")) == {own, root / "_deliveries"}
+    assert rows_of(results.read(begun.result_name).select("uptime_checks")) == [(1,)]
+    filled = describe_results(results).where("row_count > 0").select("result_name", "row_count")
+    names = ("stream_diagnostics_landing", begun.result_name, SILENCES)
+    assert rows_of(filled) == [(name, 1) for name in names]
+
+
+def test_a_job_leaves_the_callers_settings_alone(spark, results, inbox, deliver_check):
+    setting = "spark.sql.parquet.outputTimestampType"
+    with session_conf(spark, {setting: "INT96"}):
+        deliver_check(1)
+        results.open(WorkspaceSilences, PINNED).catch_up(inbox)
+        assert spark.conf.get(setting) == "INT96" and results.read(SILENCES).count() == 1
+
+
 def test_the_namespace_of_another_root_is_left_alone(spark, results, tmp_path):
     with pytest.raises(MartsError, match="belongs to someone else"):
         LiveResults(spark, str(tmp_path / "elsewhere"), results.namespace)
